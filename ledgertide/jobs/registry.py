@@ -19,6 +19,9 @@ class Registry:
         self._entries = Table(spark, warehouse.path("known_entities"), columns)
         self._deciding = Table(spark, warehouse.path("deciding_edits"), schemas.ENTITY_UPDATES)
 
+    def exists(self) -> bool:
+        return self._entries.version() > 0
+
     def read(self) -> DataFrame:
         return self._entries.read()
 

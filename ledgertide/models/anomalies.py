@@ -77,7 +77,7 @@ def transfer_traits(transfers: DataFrame, transactions: DataFrame, entities: Dat
         "sender_lifetime": F.log10(F.col("sender.lifetime") + 1),
         "recipient_lifetime": F.log10(F.col("recipient.lifetime") + 1),
         "gas_premium": F.col("premium") * 2,
-        "risky_party": F.coalesce("sender_risk", "recipient_risk").isNotNull().cast("int"),
+        "risky_party": F.when(F.coalesce("sender_risk", "recipient_risk").isNotNull(), _MAX_BIN),
     }
     bins = [
         F.greatest(F.least(F.round(F.zeroifnull(value)), F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))
@@ -101,12 +101,17 @@ def fit_histograms(described: DataFrame) -> Histograms:
 
 
 def _surprise(trait: str, shares: Mapping[int, float]) -> Column:
-    """ln(commonest bin's share / this bin's share); an unseen bin is half as likely as the rarest."""
-    commonest, rarest = max(shares.values(), default=1), min(shares.values(), default=1)
-    per_bin = (
-        math.log(commonest / shares.get(bin_number, rarest / 2))
-        for bin_number in range(-_MAX_BIN, _MAX_BIN + 1)
-    )
+    """The log of how much commoner the trait's commonest bin is than a transfer's own.
+
+    Each bin is smoothed with its neighbours, or a value just over the edge of a full bin would
+    look rare. An empty region counts as half as common as the rarest bin.
+    """
+    floor = min(shares.values(), default=1) / 2
+    smoothed = [
+        max(floor, shares.get(at, 0) + (shares.get(at - 1, 0) + shares.get(at + 1, 0)) / 4)
+        for at in range(-_MAX_BIN, _MAX_BIN + 1)
+    ]
+    per_bin = (math.log(max(smoothed) / share) for share in smoothed)
     table = F.expr(f"array({', '.join(f'{value}D' for value in per_bin)})")
     return F.get(table, F.col(f"traits.{trait}") + _MAX_BIN)
 

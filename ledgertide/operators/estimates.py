@@ -76,7 +76,8 @@ def busy_routes(transfers: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(route, {slots})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")

@@ -1,6 +1,7 @@
 """The live tables, each brought up to date with the files that have arrived and then returned.
 
-Running one again with the same `output` resumes it and reads only the new files.
+Running one again with the same `output` resumes it and reads only the new files. Without `drain`
+it keeps following the files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,91 +14,105 @@ from ledgertide.streaming.ingestion import LiveTransfers
 from ledgertide.streaming.windows import LiveVolumeWindows
 
 
-def whale_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def whale_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """An alert message for every whale transfer."""
     live = alerts.LiveWhaleAlerts(spark, output_folder(spark, output))
-    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain).awaitTermination()
     return live.read()
 
 
 def stream_risky_contacts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
     """Transfers to or from mixers, sanctioned wallets and thieves, each reported once."""
     data = Dataset(spark, data_dir)
     live = alerts.LiveRiskyContacts(spark, output_folder(spark, output))
-    live.start(data.stream("token_transfers"), data.entities, drain=True).awaitTermination()
+    live.start(data.stream("token_transfers"), data.entities, drain).awaitTermination()
     return live.read()
 
 
 def stream_whale_incidents(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
     """Each sender's whale alerts that follow each other closely, as one incident."""
     live = alerts.LiveIncidents(spark, output_folder(spark, output))
-    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain).awaitTermination()
     return live.read()
 
 
 def stream_whale_context(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
     """Whale transfers with who started their transactions, and at what gas price."""
     data = Dataset(spark, data_dir)
     live = alerts.LiveWhaleContext(spark, output_folder(spark, output))
     transfers, transactions = data.stream("token_transfers"), data.stream("eth_transactions")
-    live.start(transfers, transactions, drain=True).awaitTermination()
+    live.start(transfers, transactions, drain).awaitTermination()
     return live.read()
 
 
 def stream_ecosystem_kpis(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
     """The overview's four headline figures."""
     data = Dataset(spark, data_dir)
     live = totals.LiveKpis(spark, output_folder(spark, output))
     transactions, transfers = data.stream("eth_transactions"), data.stream("token_transfers")
-    live.start(transactions, transfers, drain=True).awaitTermination()
+    live.start(transactions, transfers, drain).awaitTermination()
     return live.read()
 
 
-def stream_block_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_block_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """Transaction count and gas prices of every block."""
     live = totals.LiveBlockStats(spark, output_folder(spark, output))
-    live.start(Dataset(spark, data_dir).stream("eth_transactions"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("eth_transactions"), drain).awaitTermination()
     return live.read()
 
 
-def stream_top_senders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_top_senders(
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
+) -> DataFrame:
     """The leaderboard of the ten largest senders."""
     data = Dataset(spark, data_dir)
     live = totals.LiveTopSenders(spark, output_folder(spark, output))
-    live.start(data.stream("token_transfers"), data.entities, drain=True).awaitTermination()
+    live.start(data.stream("token_transfers"), data.entities, drain).awaitTermination()
     return live.read()
 
 
 def stream_wallet_balances(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:
     """Every wallet's net position, with each transfer counted exactly once."""
     live = totals.LiveBalances(spark, output_folder(spark, output))
-    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("token_transfers"), drain).awaitTermination()
     return live.read()
 
 
 def stream_block_upsert(
-    spark: SparkSession, data_dir: str, token: Token = TOKEN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    token: Token = TOKEN,
+    output: str | None = None,
+    drain: bool = True,
 ) -> DataFrame:
     """The feed's transfers without repeats, with reorganised blocks replaced."""
     live = LiveTransfers(spark, output_folder(spark, output), token)
-    live.start(Dataset(spark, data_dir).stream("block_feed"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("block_feed"), drain).awaitTermination()
     return live.read()
 
 
 def stream_volume_windows(
-    spark: SparkSession, data_dir: str, token: Token = TOKEN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    token: Token = TOKEN,
+    output: str | None = None,
+    drain: bool = True,
 ) -> DataFrame:
     """The feed's volume and whale activity in sliding ten-minute windows."""
     live = LiveVolumeWindows(spark, output_folder(spark, output), token)
-    live.start(Dataset(spark, data_dir).stream("block_feed"), drain=True).awaitTermination()
+    live.start(Dataset(spark, data_dir).stream("block_feed"), drain).awaitTermination()
     return live.read()

@@ -58,6 +58,9 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet export as a stream of the files that are added to it."""
+        folder = Folder(self.spark, self.root)
+        if folder.has(name) or folder.has(f"{name}.json"):
+            raise ValueError(f"only a Parquet export can be followed, and {name} is none")
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
