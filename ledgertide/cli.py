@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgertide.jobs import dashboard, loading, maintenance
 from ledgertide.jobs.fetch import fetch_blocks
 from ledgertide.jobs.registry import Registry
-from ledgertide.operators import overview
+from ledgertide.operators import audit, overview
 from ledgertide.operators.registry import mainnet_registry
 from ledgertide.queries.catalog import all_queries
 from ledgertide.queries.defaults import TRADING_DESK
@@ -47,8 +47,13 @@ def _setting(text: str) -> tuple[str, Any]:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch a block range from the first JSON-RPC endpoint that answers, and land it."""
-    requests = nodes.block_requests(spark, *args.blocks, args.connections)
+    """Fetch blocks from the first JSON-RPC endpoint that answers, and land them."""
+    if args.blocks:
+        requests = nodes.block_requests(spark, *args.blocks, args.connections)
+    else:
+        data = Dataset(spark, args.root)
+        ranges = audit.refetch_ranges(data.headers, data.transactions, data.transfers, args.token)
+        requests = nodes.range_requests(ranges, args.connections)
     transport, failures = nodes.json_rpc_transport(args.token), f"{args.root}/failed_blocks"
     outcomes = fetch_blocks(requests, args.endpoint, transport, args.landing, failures)
     _show(outcomes.groupBy("endpoint").count())
@@ -150,7 +155,12 @@ _ARGUMENTS = {
     "--address": {"default": TRADING_DESK, "help": "a wallet, in any letter case"},
     "--drain": {"action": "store_true", "help": "stop once caught up instead of polling"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
-    "--blocks": {"required": True, "type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "--blocks": {
+        "type": int,
+        "nargs": 2,
+        "metavar": ("FIRST", "LAST"),
+        "help": "an inclusive range; by default, whatever is missing or damaged in the tables",
+    },
     "--endpoint": {"required": True, "action": "append", "help": "a URL; repeat for failover"},
     "--connections": {"type": int, "default": 8, "help": "requests open at a time"},
     "--publish": {"metavar": "PATH", "help": "also publish the whole result as a table"},

@@ -11,7 +11,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def floor_divide(dividend: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down and never passes through a double."""
+    """The floor of a quotient of whole numbers, which never passes through a double."""
     return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
 
 

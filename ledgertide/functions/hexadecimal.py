@@ -1,4 +1,8 @@
-"""Checking, spelling and decoding the hex text in which nodes report everything."""
+"""Checking, spelling and decoding the hex text in which nodes report everything.
+
+The checks run several times for every record on the chain. They cut text as bytes and let `unhex`
+judge the digits, which is several times faster than counting characters and matching patterns.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,33 +11,51 @@ from pyspark.sql import functions as F
 _SURROUNDING_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    return F.coalesce(F.rlike(text, F.lit(rf"\A{pattern}\z")), F.lit(False))
+def _part(text: Column | str, start: int, length: Column | int) -> Column:
+    column = F.col(text) if isinstance(text, str) else text
+    return F.substring(column.cast("binary"), start, length).cast("string")
 
 
-def is_address(text: Column | str) -> Column:
-    """`0x` and 40 hex digits. Like every check here, it is false for null."""
-    return _matches(text, r"0[xX]\p{XDigit}{40}")
+def _has_prefix(text: Column | str) -> Column:
+    return F.startswith(text, F.lit("0x")) | F.startswith(text, F.lit("0X"))
 
 
-def is_hash(text: Column | str) -> Column:
-    """64 hex digits, with or without `0x`."""
-    return _matches(text, r"(?:0[xX])?\p{XDigit}{64}")
+def _digits(text: Column | str) -> Column:
+    return _part(text, 3, 64)
+
+
+def _fits_digits(text: Column | str, count: int) -> Column:
+    """Whether only zeros stand between the prefix and the last `count` digits."""
+    return F.lit("0" * 64).startswith(_part(text, 3, F.octet_length(text) - (2 + count)))
+
+
+def _is_hex(text: Column | str) -> Column:
+    return _has_prefix(text) & F.unhex(_digits(text)).isNotNull()
+
+
+def is_address(text: Column | str) -> Column:
+    """`0x` and 40 hex digits. Like every check here, it is false for null."""
+    return (F.octet_length(text) == 42) & _is_hex(text)
 
 
 def is_word(text: Column | str) -> Column:
     """`0x` and a full 32-byte word."""
-    return _matches(text, r"0[xX]\p{XDigit}{64}")
+    return (F.octet_length(text) == 66) & _is_hex(text)
+
+
+def is_hash(text: Column | str) -> Column:
+    """64 hex digits, with or without `0x`."""
+    return is_word(text) | ((F.octet_length(text) == 64) & F.unhex(text).isNotNull())
 
 
 def is_uint256(text: Column | str) -> Column:
     """`0x` and 1 to 64 hex digits."""
-    return _matches(text, r"0[xX]\p{XDigit}{1,64}")
+    return F.octet_length(text).between(3, 66) & _is_hex(text)
 
 
 def is_quantity(text: Column | str) -> Column:
     """`0x` and 1 to 64 hex digits worth less than 2^124, which fits a 38-digit decimal."""
-    return _matches(text, r"0[xX]0{0,33}\p{XDigit}{1,31}")
+    return is_uint256(text) & _fits_digits(text, 31)
 
 
 def canonical_hash(text: Column | str) -> Column:
@@ -54,18 +76,18 @@ def address_literal(typed: str) -> Column:
 
 def topic_address(topic: Column | str) -> Column:
     """The address in the last 20 bytes of a log topic."""
-    return F.concat(F.lit("0x"), F.lower(F.substring(topic, -40, 40)))
+    return F.concat(F.lit("0x"), F.lower(_part(topic, -40, 40)))
 
 
 def hex_integer(text: Column | str) -> Column:
     """A `0x` number below 2^60, such as a height or a timestamp; null for anything else."""
-    digits = F.substr(text, F.lit(3))
-    return F.when(_matches(text, r"0[xX]0*\p{XDigit}{1,15}"), F.conv(digits, 16, 10).cast("long"))
+    digits = F.regexp_extract(text, r"\A0[xX]0*(\p{XDigit}{1,15})\z", 1)
+    return F.conv(digits, 16, 10).cast("long")
 
 
 def word_digits(text: Column | str) -> Column:
     """The digits of a `0x` number of up to 256 bits, padded on the left to 64."""
-    return F.lpad(F.substring(text, 3, 64), 64, "0")
+    return F.lpad(_digits(text), 64, "0")
 
 
 def quantity_digits(text: Column | str) -> Column:
@@ -74,12 +96,11 @@ def quantity_digits(text: Column | str) -> Column:
     `conv` stops at 64 bits, about 18 ETH in wei, so larger values are put together from two
     halves.
     """
-    digits = word_digits(text)
-    high = F.conv(F.substring(digits, 34, 15), 16, 10)
-    low = F.conv(F.substring(digits, 49, 16), 16, 10)
+    low = F.conv(_part(_digits(text), -16, 16), 16, 10)
+    high = F.conv(_part(word_digits(text), 34, 15), 16, 10)
     shift = F.lit(str(2**64)).cast("decimal(20,0)")
     combined = high.cast("decimal(19,0)") * shift + low.cast("decimal(20,0)")
-    return F.when(high == "0", low).otherwise(combined.cast("string"))
+    return F.when(_fits_digits(text, 16), low).otherwise(combined.cast("string"))
 
 
 def scale_units(digits: Column, decimals: Column | int, scale: int) -> Column:

@@ -26,11 +26,9 @@ def publish_profile(
     transactions: DataFrame, transfers: DataFrame, entities: DataFrame, address: str, folder: str
 ) -> dict[str, DataFrame]:
     """Publish a typed address's `eth_history`, `token_history` and `profile` under `folder`."""
-    histories = {
-        "eth_history": wallets.eth_history(transactions, entities, address),
-        "token_history": reports.history_report(wallets.token_history(transfers, entities, address)),
-    }
-    published = _publish_all(histories, folder)
+    sent = wallets.eth_history(transactions, entities, address)
+    moved = reports.history_report(wallets.token_history(transfers, entities, address))
+    published = _publish_all({"eth_history": sent, "token_history": moved}, folder)
     profile = wallets.summarize_histories(*published.values(), entities, address)
     return {**published, "profile": publish(profile, f"{folder}/profile")}
 
@@ -57,13 +55,18 @@ def publish_dashboard(
 
 
 def refresh_dashboard(
-    landing: str, warehouse: Warehouse, entities: DataFrame, address: str, token: Token = MAINNET_USDT
+    landing: str,
+    warehouse: Warehouse,
+    entities: DataFrame,
+    address: str,
+    token: Token = MAINNET_USDT,
 ) -> dict[str, DataFrame]:
     """Ingest what has landed since the last run, then publish the panels under `dashboard`."""
     deliveries = stream_landed(warehouse.spark, landing)
     start_ingestion(deliveries, warehouse, token=token, drain=True).awaitTermination()
     transactions, transfers = warehouse.transactions.read(), warehouse.transfers.read()
-    return publish_dashboard(transactions, transfers, entities, address, warehouse.path("dashboard"))
+    folder = warehouse.path("dashboard")
+    return publish_dashboard(transactions, transfers, entities, address, folder)
 
 
 def headline_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,9 +82,10 @@ def headline_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
 
     names = ("total_eth_txs", "total_usdt_txs", "total_usdt_vol", "total_alerts")
     kpis = panels["kpis"].select(*(F.col(name).cast("double") for name in names))
+    senders, payers = panels["top_senders"], panels["top_gas_consumers"]
     return stack(
         entries(kpis.unpivot([], names, "name", "value"), "kpi", "name", "value"),
         entries(panels["recent_blocks"], "block", "block_number", "avg_gas"),
-        entries(panels["top_senders"], "sender", "wallet_address", "total_usdt_sent", "entity_label"),
-        entries(panels["top_gas_consumers"], "gas", "wallet_address", "avg_gas_gwei", "entity_label"),
+        entries(senders, "sender", "wallet_address", "total_usdt_sent", "entity_label"),
+        entries(payers, "gas", "wallet_address", "avg_gas_gwei", "entity_label"),
     )

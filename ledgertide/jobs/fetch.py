@@ -26,7 +26,8 @@ def fetch_blocks(
         F.struct(F.count("*").alias("asked"), F.count("payload").alias("answered")),
     )
     if counts.answered < counts.asked:
-        quarantine(outcomes.where(F.isnull("payload")).select("requested_block", "errors"), failures)
+        failed = outcomes.where(F.isnull("payload"))
+        quarantine(failed.select("requested_block", "errors"), failures)
     if counts.asked and not counts.answered:
         raise ConnectionError(
             f"none of the {len(endpoints)} endpoints delivered any of the {counts.asked} blocks;"

@@ -75,7 +75,9 @@ def block_totals(warehouse: Warehouse, **counted: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(deliveries: DataFrame, warehouse: Warehouse, token: Token = MAINNET_USDT) -> DataFrame:
+def merge_feed(
+    deliveries: DataFrame, warehouse: Warehouse, token: Token = MAINNET_USDT
+) -> DataFrame:
     """Add new heights, and replace refetched or reorganised ones whole.
 
     A delivery without logs would wipe out a block's stored transfers and is ignored. Returns the

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.operators import logs
@@ -13,7 +13,7 @@ from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import stage
 from ledgertide.settings import MAINNET_USDT, Token
 from ledgertide.sources.dataset import FACT_TABLES, Dataset, canonical_spelling
-from ledgertide.sources.tables import Batch, quarantine
+from ledgertide.sources.tables import Batch, BlockTable, quarantine
 from ledgertide.sources.warehouse import Warehouse
 
 
@@ -26,8 +26,24 @@ def import_tables(
     run_together(warehouse.spark, *copies)
 
 
+def _compaction_report(before: DataFrame, after: DataFrame, bucket: Column) -> DataFrame:
+    spelling = canonical_spelling()
+    index = F.col("tx_index" if "tx_index" in before.columns else "log_index")
+    respelled_index = F.when(F.array(*spelling) != F.array(*spelling.values()), index)
+    old = before.groupBy(bucket).agg(
+        F.count("*").alias("rows_before"),
+        F.count_distinct("block_number", respelled_index).alias("rows_respelled"),
+    )
+    new = after.groupBy(bucket).agg(
+        F.count("*").alias("rows_after"), F.count_distinct("from_address").alias("sender_count")
+    )
+    return old.join(new, "block_bucket").select(
+        "block_bucket", "rows_before", "rows_after", "rows_respelled", "sender_count"
+    )
+
+
 def compact_tables(source: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Store the transactions and transfers of `source` once each and in one spelling.
+    """Replace the warehouse's fact tables by those of `source`, each row once and respelled.
 
     Returns, per table and bucket, the rows before and after, the kept rows that were respelled,
     and the distinct senders.
@@ -35,31 +51,9 @@ def compact_tables(source: Dataset, warehouse: Warehouse) -> DataFrame:
 
     def compact(name: str) -> DataFrame:
         table, before = warehouse.fact_tables()[name], source.raw(name)
-        spelling = canonical_spelling()
-        table.overwrite(before.withColumns(spelling).distinct())
-
-        index = "tx_index" if "tx_index" in before.columns else "log_index"
-        is_respelled = F.array(*spelling) != F.array(*spelling.values())
-        old = before.groupBy(table.bucket()).agg(
-            F.count("*").alias("rows_before"),
-            F.count_distinct("block_number", F.when(is_respelled, F.col(index))).alias("rows_respelled"),
-        )
-        new = (
-            table.read()
-            .groupBy(table.bucket())
-            .agg(
-                F.count("*").alias("rows_after"),
-                F.count_distinct("from_address").alias("sender_count"),
-            )
-        )
-        return old.join(new, "block_bucket").select(
-            F.lit(name).alias("table_name"),
-            "block_bucket",
-            "rows_before",
-            "rows_after",
-            "rows_respelled",
-            "sender_count",
-        )
+        table.overwrite(table.clustered(before.withColumns(canonical_spelling()).distinct()))
+        report = _compaction_report(before, table.read(), table.bucket())
+        return report.select(F.lit(name).alias("table_name"), "*")
 
     return stack(*run_together(warehouse.spark, *(partial(compact, name) for name in FACT_TABLES)))
 
@@ -69,13 +63,18 @@ def compact_warehouse(
 ) -> None:
     """In place, drop copies and merge the small files that ingestion leaves.
 
-    Only the buckets that overlap the block range are rewritten, and ingestion can keep running.
+    Only the buckets that overlap the block range are rewritten. Rows that are appended meanwhile
+    are kept.
     """
+
+    def compact(table: BlockTable) -> None:
+        table.rewrite_buckets(lambda rows: rows.distinct(), first_block, last_block)
+
     tables = (warehouse.transactions, warehouse.transfers, warehouse.alerts, warehouse.headers)
     run_together(
         warehouse.spark,
-        *(partial(t.rewrite_buckets, lambda rows: rows.distinct(), first_block, last_block) for t in tables),
-        partial(warehouse.rejects.rewrite, lambda rows: rows.hint("rebalance")),
+        *(partial(compact, table) for table in tables),
+        lambda: warehouse.rejects.rewrite(lambda rows: rows.hint("rebalance")),
     )
 
 

@@ -36,9 +36,13 @@ class Registry:
         thus cannot win, and batches may be applied in any order and more than once.
         """
         valid, invalid = registry.valid_edits(updates), registry.invalid_edits(updates)
+
+        def decide(earlier: DataFrame) -> DataFrame:
+            return registry.deciding_edits(earlier.unionByName(valid))
+
         run_together(
             self._warehouse.spark,
-            lambda: self._deciding.rewrite(lambda old: registry.deciding_edits(old.unionByName(valid))),
+            lambda: self._deciding.rewrite(decide),
             lambda: quarantine(invalid, self._warehouse.path("rejected_edits")),
         )
         self._store(registry.apply_edits(self.read(), self._deciding.read()))

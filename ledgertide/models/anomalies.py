@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ledgertide.functions.amounts import mean
 from ledgertide.operators.labels import of_category, with_entry
 from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, parties
-from ledgertide.plans.joins import splittable
-from ledgertide.plans.staging import stage
+from ledgertide.plans.joins import skewed_join
+from ledgertide.plans.staging import shared, stage
 from ledgertide.settings import RISKY_CATEGORIES
 
 # The share of all transfers in each bin of each trait.
@@ -46,20 +46,23 @@ def _with_wallet_context(moves: DataFrame, entities: DataFrame) -> DataFrame:
     )
     risky = of_category(entities, RISKY_CATEGORIES)
     for address, role in (("from_address", "sender"), ("to_address", "recipient")):
-        moves = moves.join(splittable(wallets.toDF(address, role)), address)
+        moves = skewed_join(moves, wallets.toDF(address, role), address)
         moves = with_entry(moves, risky, address, **{f"{role}_risk": "category"})
     return moves
 
 
 def _gas_premiums(transactions: DataFrame) -> DataFrame:
     """By how much each transaction's log gas price exceeds the mean of its block."""
-    bids = transactions.groupBy("block_number", "tx_hash").agg(F.max(_log("gas_price_gwei")).alias("bid"))
+    bid = F.max(_log("gas_price_gwei")).alias("bid")
+    bids = shared(transactions.groupBy("block_number", "tx_hash").agg(bid))
     usual = bids.groupBy("block_number").agg(mean("bid").alias("usual"))
     premium = (F.col("bid") - F.col("usual")).alias("premium")
-    return bids.join(splittable(usual), "block_number").select("block_number", "tx_hash", premium)
+    return skewed_join(bids, usual, "block_number").select("block_number", "tx_hash", premium)
 
 
-def transfer_traits(transfers: DataFrame, transactions: DataFrame, entities: DataFrame) -> DataFrame:
+def transfer_traits(
+    transfers: DataFrame, transactions: DataFrame, entities: DataFrame
+) -> DataFrame:
     """Each distinct transfer with `traits`, a struct with the bin of each trait."""
     moves = distinct_transfers(transfers, "tx_hash", "from_address", "to_address", "amount")
     rows = _with_wallet_context(moves.withColumn("size", _log("amount")), entities)
@@ -119,17 +122,16 @@ def _surprise(trait: str, shares: Mapping[int, float]) -> Column:
 def score_transfers(described: DataFrame, histograms: Histograms) -> DataFrame:
     """Add `anomaly_score`, which is 0 for a wholly ordinary transfer, and its `main_reason`."""
     names = described.schema["traits"].dataType.names
-    surprises = {name: _surprise(name, histograms.get(name, {})) for name in names}
-    strongest = F.greatest(
-        *(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items())
-    )
-    return described.select(
+    surprises = [_surprise(name, histograms.get(name, {})) for name in names]
+    largest = F.array_max("surprises")
+    strongest = F.element_at(F.lit(names), F.array_position("surprises", largest).cast("int"))
+    return described.withColumn("surprises", F.array(*surprises)).select(
         *CHAIN_ORDER,
         "from_address",
         "to_address",
         "amount",
-        sum(surprises.values()).alias("anomaly_score"),
-        F.when(strongest["value"] > 0, strongest["name"]).alias("main_reason"),
+        sum(surprises).alias("anomaly_score"),
+        F.when(largest > 0, strongest).alias("main_reason"),
     )
 
 

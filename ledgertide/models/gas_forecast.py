@@ -62,12 +62,15 @@ def forecast_gas_prices(transactions: DataFrame, train_share: float = 0.8) -> Da
     is_training = F.col("ordinal") <= train_count
     columns = ("block_number", "actual_gas", "previous_gas")
     if train_count < 2:
-        return examples.where(~is_training).select(*columns, F.col("previous_gas").alias("predicted_gas"))
+        repeated = F.col("previous_gas").alias("predicted_gas")
+        return examples.where(~is_training).select(*columns, repeated)
 
     model = LinearRegression(regParam=0.001, solver="normal").fit(examples.where(is_training))
     fitted, level = model.transform(examples), F.col("last_level") + F.col("prediction")
-    gaps = fitted.where(is_training).agg(F.percentile_approx(F.log1p("actual_gas") - level, 0.5))
-    log_forecast = F.greatest(F.least(level + gaps.first()[0], F.lit(_MAX_LOG_PRICE)), F.lit(0.0))
+    # Rounding leaves few distinct gaps, so their exact median takes little memory.
+    gap = F.round(F.log1p("actual_gas") - level, 3)
+    (usual_gap,) = fitted.where(is_training).agg(F.median(gap)).first()
+    log_forecast = F.greatest(F.least(level + usual_gap, F.lit(_MAX_LOG_PRICE)), F.lit(0.0))
     return fitted.where(~is_training).select(*columns, F.expm1(log_forecast).alias("predicted_gas"))
 
 

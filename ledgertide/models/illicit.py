@@ -61,7 +61,9 @@ def _behaviour() -> dict[str, Column]:
     }
 
 
-def wallet_features(transfers: DataFrame, transactions: DataFrame, entities: DataFrame) -> DataFrame:
+def wallet_features(
+    transfers: DataFrame, transactions: DataFrame, entities: DataFrame
+) -> DataFrame:
     """An array of `features` for every wallet in the transfers, from one aggregate."""
     sides = with_entry(
         legs(distinct_transfers(transfers)),
@@ -100,16 +102,16 @@ def _fit(judged: DataFrame) -> LogisticRegressionModel:
     # A prior of one blank wallet per verdict keeps the fit defined while a verdict is missing.
     blank = F.array_repeat(F.lit(0.0), len(_behaviour()))
     prior = judged.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
-    examples = judged.select(F.col("verdict").cast("double").alias("label"), "features").union(prior)
-    learner = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")
+    examples = judged.select(F.col("verdict").cast("double"), "features").union(prior)
+    learner = LogisticRegression(labelCol="verdict", family="binomial", regParam=0.01, tol=1e-4)
     return learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 
 
 def score_wallets(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
-    """Turn `wallet_features` into an `illicit_score` from 0 to 1, with a trained or loaded model."""
+    """Turn `wallet_features` into an `illicit_score` from 0 to 1, by a trained or loaded model."""
     terms = (F.get("features", place) * float(w) for place, w in enumerate(model.coefficients))
-    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return features.withColumn("illicit_score", F.round(probability, _SCORE_PLACES)).drop("features")
+    score = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), _SCORE_PLACES)
+    return features.withColumn("illicit_score", score).drop("features")
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:

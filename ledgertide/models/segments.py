@@ -42,8 +42,8 @@ def segment_wallets(transfers: DataFrame, segment_count: int = 8, seed: int = 1)
 
     if any(spread for _, spread in moments):
         points = wallets.withColumn("features", array_to_vector(F.array(*point)))
-        learner = KMeans(k=segment_count, seed=seed, maxIter=100, tol=0.01, predictionCol="segment_id")
-        assigned = learner.fit(points).transform(points).drop("features")
+        model = KMeans(k=segment_count, seed=seed, maxIter=100, tol=0.01).fit(points)
+        assigned = model.setPredictionCol("segment_id").transform(points).drop("features")
     else:
         assigned = wallets.withColumn("segment_id", F.lit(0))
     segments = assigned.groupBy("segment_id").agg(

@@ -24,27 +24,32 @@ def ingest_summary(headers: DataFrame, transactions: DataFrame, transfers: DataF
     )
 
 
-def block_gaps(*tables: DataFrame) -> DataFrame:
-    """The runs of heights between the lowest and highest block that none of the tables holds."""
-    held = stack(*(table.select("block_number") for table in tables)).distinct()
-    spans = held.groupBy(block_span().alias("span")).agg(
-        F.sort_array(F.collect_list("block_number")).alias("blocks")
-    )
-    inside_spans = spans.select("blocks", F.posexplode("blocks").alias("index", "after")).select(
-        F.get("blocks", F.col("index") - 1).alias("before"), "after"
+def _steps(blocks: DataFrame) -> DataFrame:
+    """Each distinct `block_number` as `after`, with the next lower one as `before`."""
+    spans = (
+        blocks.distinct()
+        .groupBy(block_span().alias("span"))
+        .agg(F.sort_array(F.collect_list("block_number")).alias("blocks"))
+    )
+    inside_spans = (
+        spans.select("blocks", F.posexplode("blocks").alias("index", "after"))
+        .where(F.col("index") > 0)
+        .select(F.get("blocks", F.col("index") - 1).alias("before"), "after")
     )
     # This window sees two numbers per span, however many rows the tables have.
     ends = spans.select(F.array_min("blocks").alias("after"), F.array_max("blocks").alias("last"))
-    between_spans = ends.select(F.lag("last").over(Window.orderBy("after")).alias("before"), "after")
-    return (
-        stack(inside_spans, between_spans)
-        .select(
-            (F.col("before") + 1).alias("first_missing"),
-            (F.col("after") - 1).alias("last_missing"),
-            (F.col("after") - F.col("before") - 1).alias("missing_count"),
-        )
-        .where(F.col("missing_count") > 0)
-    )
+    before = F.lag("last").over(Window.orderBy("after"))
+    return stack(inside_spans, ends.select(before.alias("before"), "after"))
+
+
+def block_gaps(*tables: DataFrame) -> DataFrame:
+    """The runs of heights between the lowest and highest block that none of the tables holds."""
+    steps = _steps(stack(*(table.select("block_number") for table in tables)))
+    return steps.select(
+        (F.col("before") + 1).alias("first_missing"),
+        (F.col("after") - 1).alias("last_missing"),
+        (F.col("after") - F.col("before") - 1).alias("missing_count"),
+    ).where(F.col("missing_count") > 0)
 
 
 def block_findings(
@@ -97,6 +102,27 @@ def block_findings(
     )
 
 
+def refetch_ranges(
+    headers: DataFrame, transactions: DataFrame, transfers: DataFrame, token: Token = MAINNET_USDT
+) -> DataFrame:
+    """The inclusive block ranges to ask the nodes for again, with the `reasons`.
+
+    They are the gaps, and the blocks with damage that compaction cannot mend. No two overlap.
+    """
+    gaps = block_gaps(headers, transactions, transfers)
+    damaged = (
+        block_findings(headers, transactions, transfers, token)
+        .where(~F.col("finding").startswith("repeated_"))
+        .groupBy("block_number")
+        .agg(F.array_join(F.sort_array(F.collect_list("finding")), ",").alias("reasons"))
+    )
+    return (
+        gaps.select("first_missing", "last_missing", F.lit("missing"))
+        .union(damaged.select("block_number", "block_number", "reasons"))
+        .toDF("first_block", "last_block", "reasons")
+    )
+
+
 def endpoint_health(deliveries: DataFrame) -> DataFrame:
     """Each endpoint's failures per UTC day, and how long after their time its blocks arrived."""
     is_readable = F.isnotnull("block_number")

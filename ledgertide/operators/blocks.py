@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgertide.functions import hexadecimal
 from ledgertide.functions.chain import in_block_range
 from ledgertide.operators import logs
-from ledgertide.plans.joins import stack
 from ledgertide.plans.ranking import top_per_group
+from ledgertide.plans.staging import shared
 from ledgertide.settings import MAINNET_USDT, Token
 from ledgertide.sources import schemas
 
@@ -93,22 +93,33 @@ def scan_blocks(
     )
 
 
-def _block_transactions(parsed: DataFrame) -> DataFrame:
-    return readable(parsed).select("*", F.posexplode("transactions").alias("tx_index", "tx"))
+def _log_index() -> Column:
+    return hexadecimal.hex_integer("log.logIndex").try_cast("int")
+
+
+def _log_fields() -> dict[str, Column]:
+    return {
+        "transaction_hash": F.col("log.transactionHash"),
+        "contract_address": F.col("log.address"),
+        "topics": F.col("log.topics"),
+        "log_data": F.col("log.data"),
+    }
 
 
 def block_logs(parsed: DataFrame) -> DataFrame:
     """One row per log of the readable deliveries, in the form that `logs` works on."""
     rows = readable(parsed).select("*", F.explode("logs").alias("log"))
-    return rows.withColumns(
-        {
-            "log_index": hexadecimal.hex_integer("log.logIndex").try_cast("int"),
-            "transaction_hash": F.col("log.transactionHash"),
-            "contract_address": F.col("log.address"),
-            "topics": F.col("log.topics"),
-            "log_data": F.col("log.data"),
-        }
-    ).drop("log", "logs", "transactions")
+    fields = {"log_index": _log_index(), **_log_fields()}
+    return rows.withColumns(fields).drop("log", "logs", "transactions")
+
+
+def scan_logs(
+    deliveries: DataFrame, first_block: int | None = None, last_block: int | None = None
+) -> DataFrame:
+    """Every log, of any contract and as given, of the readable deliveries in a block range."""
+    in_range = in_block_range(F.col("block_number"), first_block, last_block)
+    found = block_logs(parse_deliveries(deliveries).where(in_range))
+    return found.select("delivery_id", "block_number", "log_index", *_log_fields())
 
 
 def _transaction_fault() -> Column:
@@ -128,7 +139,8 @@ def _from_wei(quantity: str, digits: int) -> Column:
 def flatten_transactions(parsed: DataFrame) -> DataFrame:
     """One row per sound transaction, with its value in ETH and gas price in gwei, to the wei."""
     return (
-        _block_transactions(parsed)
+        readable(parsed)
+        .select("*", F.posexplode("transactions").alias("tx_index", "tx"))
         .where(_transaction_fault().isNull())
         .select(
             "delivery_id",
@@ -148,31 +160,51 @@ def decode_transfers(parsed: DataFrame, token: Token = MAINNET_USDT, *carried: s
     return logs.decode_token(block_logs(parsed), token, "delivery_id", *carried)
 
 
+def _records_side_by_side(parsed: DataFrame) -> DataFrame:
+    """Each delivery's n-th `tx` and n-th `log` at `place` n, or one row if it has no records."""
+    lists = [
+        F.coalesce(F.when(F.isnotnull("block_number"), F.col(records)), F.array()).alias(name)
+        for name, records in (("tx", "transactions"), ("log", "logs"))
+    ]
+    return (
+        parsed.withColumn("tx_count", F.array_size("transactions"))
+        .select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("place", "records"))
+        .select("*", "records.*")
+    )
+
+
 def rejected_records(parsed: DataFrame, token: Token = MAINNET_USDT) -> DataFrame:
     """Every delivery, log list, transaction and transfer that cannot be stored, and why.
 
     A bad record costs only itself: the rest of its block is still decoded.
     """
-
-    def rejects(rows: DataFrame, kind: Column, index: Column, reason: Column) -> DataFrame:
-        return rows.select(
-            "delivery_id",
-            F.coalesce("requested_block", "block_number").alias("block_number"),
-            kind.alias("kind"),
-            index.cast("int").alias("item_index"),
-            reason.alias("reason"),
-        ).where(F.isnotnull("reason"))
-
-    unreadable = F.isnull("block_number")
+    is_readable, place, kind = F.isnotnull("block_number"), F.col("place"), F.col("kind")
     delivery_fault = (
         F.when(~F.col("has_reply"), "no_reply")
-        .when(unreadable, "unreadable")
-        .when(~F.col("has_logs"), "logs_missing")
+        .when(~is_readable, "unreadable")
+        .when(~F.col("has_logs") & (F.zeroifnull(place) == 0), "logs_missing")
+    )
+    # All checks in one projection would generate a method too long for the JVM to compile.
+    half_checked = shared(
+        _records_side_by_side(parsed).select(
+            "delivery_id",
+            F.coalesce("requested_block", "block_number").alias("block_number"),
+            "place",
+            "log",
+            F.when(is_readable, "logs").otherwise("envelope").alias("delivery_part"),
+            delivery_fault.alias("delivery_fault"),
+            F.when(place < F.col("tx_count"), _transaction_fault()).alias("transaction_fault"),
+        )
     )
-    transactions = _block_transactions(parsed)
-    transfer_logs = block_logs(parsed).where(logs.is_transfer(token))
-    return stack(
-        rejects(parsed, F.when(unreadable, "envelope").otherwise("logs"), F.lit(None), delivery_fault),
-        rejects(transactions, F.lit("transaction"), F.col("tx_index"), _transaction_fault()),
-        rejects(transfer_logs, F.lit("transfer"), F.col("log_index"), logs.transfer_fault()),
+    transfer_fault = F.when(logs.is_transfer(token), logs.transfer_fault())
+    faults = F.map_from_arrays(
+        F.array("delivery_part", F.lit("transaction"), F.lit("transfer")),
+        F.array("delivery_fault", "transaction_fault", transfer_fault),
+    )
+    index = F.when(kind == "transaction", place).when(kind == "transfer", _log_index())
+    return (
+        half_checked.withColumns(_log_fields())
+        .select("*", F.explode(faults).alias("kind", "reason"))
+        .where(F.isnotnull("reason"))
+        .select("delivery_id", "block_number", "kind", index.alias("item_index"), "reason")
     )

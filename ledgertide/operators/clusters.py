@@ -12,7 +12,7 @@ from ledgertide.plans.components import (
     named_components,
     strong_components,
 )
-from ledgertide.plans.joins import splittable, stack
+from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.staging import stage
 
 _AS_EDGE = {"from_address": "src", "to_address": "dst"}
@@ -71,5 +71,5 @@ def circular_flow_groups(
         )
         .where(F.col("group_size") > 1)
     )
-    grouped = members.join(splittable(groups), "root")
+    grouped = skewed_join(members, groups, "root")
     return grouped.drop("root").withColumnRenamed("node", "wallet_address")

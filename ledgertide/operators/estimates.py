@@ -17,7 +17,8 @@ _MERGE_GROUPS = 256
 def wallet_sketches(transactions: DataFrame, transfers: DataFrame, headers: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the wallets that were active on each UTC `day`."""
     sketch = F.hll_sketch_agg("wallet_address", _WALLET_SKETCH_BITS)
-    return daily_parties(transactions, transfers, headers).groupBy("day").agg(sketch.alias("sketch"))
+    days = daily_parties(transactions, transfers, headers).groupBy("day")
+    return days.agg(sketch.alias("sketch"))
 
 
 def active_wallets_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -48,15 +49,14 @@ def gas_quantiles(
 ) -> DataFrame:
     """Each UTC day's median, 90th and 99th percentile gas price, within `rank_error`."""
     quantiles = F.percentile_approx("gas_price_gwei", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
-    names = ("p50_gas", "p90_gas", "p99_gas")
-    return (
-        with_day(transactions, headers)
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("tx_count"),
-            *(quantiles[place].alias(name) for place, name in enumerate(names)),
-        )
-    )
+    # The sketch holds doubles, so the last digits of a huge price can stray past the extremes.
+    lowest, highest = F.min("gas_price_gwei"), F.max("gas_price_gwei")
+    estimates = [
+        F.greatest(F.least(quantiles[place], highest), lowest).alias(name)
+        for place, name in enumerate(("p50_gas", "p90_gas", "p99_gas"))
+    ]
+    days = with_day(transactions, headers).groupBy("day")
+    return days.agg(F.count("*").alias("tx_count"), *estimates)
 
 
 def busy_routes(transfers: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -67,18 +67,18 @@ def busy_routes(transfers: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     # A frequent-items sketch with m slots errs by at most 3.5 / m of the rows.
     slots, cutoff = math.ceil(14 / min_share), 0.75 * min_share
-    route = F.concat_ws(">", "from_address", "to_address")
-    partial = (
-        transfers.select(route.alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(route, {slots})").alias("sketch"),
-        )
+    routes = transfers.select(
+        F.concat_ws(">", "from_address", "to_address").alias("route"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+    )
+    partial = routes.groupBy("group").agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(route, {slots})").alias("sketch"),
     )
     # Grouping by a constant gives no row for an empty table, where there is no sketch to combine.
     merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch")
+        F.sum("rows").alias("rows"),
+        F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     return (

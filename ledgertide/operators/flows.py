@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.amounts import is_whale, money
+from ledgertide.functions.amounts import is_whale
 from ledgertide.functions.chain import block_span, position
 from ledgertide.operators.labels import of_category, with_entry, with_owner
 from ledgertide.operators.ledger import with_running_totals
@@ -20,9 +20,9 @@ from ledgertide.operators.transfers import (
     payments,
     whale_transfers,
 )
-from ledgertide.plans.joins import splittable, stack
+from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.scans import as_of_join
-from ledgertide.plans.staging import stage
+from ledgertide.plans.staging import shared, stage
 from ledgertide.settings import WHALE_THRESHOLD
 
 UNKNOWN_OWNER = "(unknown)"
@@ -80,7 +80,7 @@ def transaction_net_flows(transfers: DataFrame, transactions: DataFrame) -> Data
     Routers and pools that pass on all they get net to zero and are left out.
     """
     transaction = ["block_number", "tx_hash"]
-    per_wallet = (
+    per_wallet = shared(
         legs(distinct_transfers(transfers, "tx_hash", "from_address", "to_address", "amount"))
         .groupBy(*transaction, "wallet_address")
         .agg(
@@ -98,7 +98,7 @@ def transaction_net_flows(transfers: DataFrame, transactions: DataFrame) -> Data
         .where(F.col("transfer_count") > 0)
     )
     changed = per_wallet.where(F.col("net_amount") != 0).drop("sent_count")
-    return changed.join(splittable(per_transaction), transaction)
+    return skewed_join(changed, per_transaction, transaction)
 
 
 def with_parents(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def with_parents(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     parents = transactions.groupBy(*transaction).agg(F.min_by(parent, "tx_index").alias("parent"))
     children = distinct_transfers(transfers, "tx_hash", "from_address", "amount")
-    joined = children.join(splittable(parents), transaction, "left")
+    joined = skewed_join(children, parents, transaction, "left")
     return joined.select(*children.columns, "parent.*")
 
 
@@ -171,8 +171,11 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
     its payments likewise, and the matches are the overlaps. Whole block spans are overlaid first,
     so that single transfers meet only within one pair of spans.
     """
-    entries = with_running_totals(legs(distinct_transfers(payments(transfers))))
-    is_payment, amount = F.col("is_sender"), F.col("amount")
+    sides = legs(distinct_transfers(payments(transfers)))
+    entries = with_running_totals(
+        sides.select("wallet_address", *CHAIN_ORDER, "is_sender", "sent", "received")
+    )
+    is_payment, amount = F.col("is_sender"), F.greatest("sent", "received")
     spent_before = F.col("sent_before") - F.col("shortfall_before")
     start = F.when(is_payment, spent_before).otherwise(F.col("received_before"))
     end = F.when(is_payment, F.least(start + amount, "received_before")).otherwise(start + amount)
@@ -201,7 +204,8 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
     )
     clipped = (
         stretches.join(cells, side)
-        .withColumns({"start": F.greatest("start", "cell_start"), "end": F.least("end", "cell_end")})
+        .withColumn("start", F.greatest("start", "cell_start"))
+        .withColumn("end", F.least("end", "cell_end"))
         .where(F.col("start") < F.col("end"))
     )
     matched = _overlay(clipped, ["wallet_address", "cell_end"], "place").select(
@@ -211,7 +215,9 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
         (F.col("end") - F.col("start")).alias("matched_amount"),
     )
     uncovered = placed.where(F.col("uncovered") > 0).select(
-        "wallet_address", F.col("place").alias("payment"), F.col("uncovered").alias("matched_amount")
+        "wallet_address",
+        F.col("place").alias("payment"),
+        F.col("uncovered").alias("matched_amount"),
     )
     return stack(matched, uncovered).select(
         "wallet_address",

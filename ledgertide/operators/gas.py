@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import mean
 from ledgertide.functions.chain import block_span, floor_divide
-from ledgertide.plans.joins import splittable
+from ledgertide.plans.joins import skewed_join
 from ledgertide.plans.ranking import order_statistics, percentile_place
 from ledgertide.plans.scans import with_overlapping_spans
+from ledgertide.plans.staging import shared
 
 
 def gas_prices(transactions: DataFrame) -> DataFrame:
     """The place and gas price of each distinct transaction."""
-    return transactions.select("block_number", "tx_index", "gas_price_gwei").distinct()
+    return shared(transactions.select("block_number", "tx_index", "gas_price_gwei").distinct())
 
 
 def gas_volatility(transactions: DataFrame, trend_length: int = 20) -> DataFrame:
@@ -73,7 +74,7 @@ def gas_price_outliers(
     )
     columns = ("block_number", "tx_index", "tx_hash", "from_address", "gas_price_gwei")
     return (
-        transactions.join(splittable(medians), "block_number")
+        skewed_join(transactions, medians, "block_number")
         .where(is_outlier)
         .select(*columns, "median_gas_gwei")
         .distinct()

@@ -1,53 +1,82 @@
 """Scores that spread along the flow of money. Copies of a transfer count once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.functions.chain import floor_divide
 from ledgertide.operators.labels import of_category, unlisted
 from ledgertide.operators.transfers import parties, route_volumes
-from ledgertide.plans.joins import splittable, stack
-from ledgertide.plans.staging import stage, stage_measured
+from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.staging import cached, stage, stage_measured
 from ledgertide.settings import RISKY_CATEGORIES
 
+# A wallet with more routes than this passes its rank on from several tasks.
+ROUTES_PER_SLICE = 10_000
 
-def _route_shares(routes: DataFrame, end: str) -> DataFrame:
-    """Each route's `share` of the volume at one of its ends, staged."""
-    totals = routes.groupBy(end).agg(F.sum("volume").alias("whole"))
-    share = F.col("volume").cast("double") / F.col("whole").cast("double")
-    shared = routes.join(splittable(totals), end)
-    return stage(shared.select("from_address", "to_address", share.alias("share")))
 
+def _share(part: str, whole: str) -> Column:
+    return (F.col(part).cast("double") / F.col(whole).cast("double")).alias("share")
 
-def _spread(shares: DataFrame, scores: DataFrame, floor: float | None = None) -> DataFrame:
-    """For each recipient, the sum of its senders' scores weighted by the routes' shares.
 
-    With a `floor`, every sender has that much besides any score of its own.
-    """
-    senders = scores.withColumnRenamed("wallet_address", "from_address")
-    if floor is None:
-        passed, score = shares.join(senders, "from_address"), F.col("score")
-    else:
-        passed, score = shares.join(senders, "from_address", "left"), F.zeroifnull("score") + floor
-    recipients = passed.groupBy(F.col("to_address").alias("wallet_address"))
-    return recipients.agg(F.sum(score * F.col("share")).alias("score"))
+def _numbered_wallets(transfers: DataFrame, routes: DataFrame, routes_per_slice: int) -> DataFrame:
+    """Every address with a short `id`, all that it `paid`, and the last slice of its routes."""
+    outgoing = routes.select(F.col("from_address").alias("wallet_address"), "volume")
+    return (
+        stack(parties(transfers), outgoing)
+        .groupBy("wallet_address")
+        .agg(
+            F.sum("volume").alias("paid"),
+            floor_divide(F.count("volume"), routes_per_slice).alias("last_slice"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
 
 
-def flow_ranks(transfers: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
+def flow_ranks(
+    transfers: DataFrame,
+    iterations: int = 15,
+    damping: float = 0.85,
+    routes_per_slice: int = ROUTES_PER_SLICE,
+) -> DataFrame:
     """Every address's PageRank, with routes weighted by their volume. The ranks sum to 1.
 
     A rank is what the routes pass to an address plus a floor that all addresses share: whatever
     the routes do not pass on, by damping or for lack of a route, divided evenly.
+
+    The routes are partitioned once, by sender and slice, and only the ranks travel to them.
     """
-    wallets, wallet_count = stage_measured(parties(transfers).distinct())
-    shares = _route_shares(route_volumes(transfers), "from_address")
-    shares = shares.withColumn("share", F.col("share") * damping)
-
-    passed, floor = wallets.withColumn("score", F.lit(0.0)).limit(0), 1 / max(wallet_count, 1)
-    for _ in range(iterations):
-        passed, passed_total = stage_measured(_spread(shares, passed, floor), F.sum("score"))
-        floor = (1 - (passed_total or 0.0)) / max(wallet_count, 1)
-    return wallets.join(passed, "wallet_address", "left").select(
-        "wallet_address", (F.zeroifnull("score") + floor).alias("flow_rank")
+    routes = stage(route_volumes(transfers))
+    wallets, wallet_count = stage_measured(_numbered_wallets(transfers, routes, routes_per_slice))
+    key = ["sender", "slice"]
+    links = (
+        routes.join(wallets.alias("payer"), F.col("from_address") == F.col("payer.wallet_address"))
+        .join(wallets.alias("payee"), F.col("to_address") == F.col("payee.wallet_address"))
+        .select(
+            F.col("payer.id").alias("sender"),
+            F.pmod(F.xxhash64("payee.id"), F.col("payer.last_slice") + 1).alias("slice"),
+            "payee.id",
+            "payee.last_slice",
+            _share("volume", "payer.paid"),
+        )
+        .repartition(*key)
+        .sortWithinPartitions(*key)
+    )
+
+    passed, floor = wallets.withColumn("passed", F.lit(0.0)).limit(0), 1 / max(wallet_count, 1)
+    every_slice = F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice")
+    with cached(links):
+        for _ in range(iterations if wallet_count else 0):
+            senders = passed.select(F.col("id").alias("sender"), every_slice, "passed")
+            flow = (F.zeroifnull("passed") + floor) * F.col("share") * damping
+            passed, passed_total = stage_measured(
+                links.join(senders, key, "left")
+                .groupBy("id", "last_slice")
+                .agg(F.sum(flow).alias("passed")),
+                F.zeroifnull(F.sum("passed")),
+            )
+            floor = (1 - passed_total) / wallet_count
+    return wallets.join(passed.select("id", "passed"), "id", "left").select(
+        "wallet_address", (F.zeroifnull("passed") + floor).alias("flow_rank")
     )
 
 
@@ -58,13 +87,24 @@ def risk_exposure(transfers: DataFrame, entities: DataFrame, depth: int = 8) ->
     have an exposure of 1 and other listed ones of 0. Only exposed wallets are carried along, and
     all steps are one plan, so the routes are shuffled once for all of them.
     """
-    shares = _route_shares(route_volumes(unlisted(transfers, entities, "to_address")), "to_address")
+    routes = route_volumes(unlisted(transfers, entities, "to_address"))
+    incomes = routes.groupBy("to_address").agg(F.sum("volume").alias("income"))
+    shares = stage(
+        skewed_join(routes, incomes, "to_address").select(
+            F.col("from_address").alias("wallet_address"), "to_address", _share("volume", "income")
+        )
+    )
     risky = of_category(entities, RISKY_CATEGORIES).select(
         F.col("address").alias("wallet_address"), F.lit(1.0).alias("score")
     )
-    direct = exposed = stack(risky, _spread(shares, risky))
+
+    def spread(exposed: DataFrame) -> DataFrame:
+        received = shares.join(exposed, "wallet_address").groupBy("to_address")
+        return risky.union(received.agg(F.sum(F.col("score") * F.col("share"))))
+
+    direct = exposed = spread(risky)
     for _ in range(depth - 1):
-        exposed = stack(risky, _spread(shares, exposed))
+        exposed = spread(exposed)
 
     scores = stack(
         parties(transfers).withColumn("is_active", F.lit(True)),

@@ -16,7 +16,7 @@ from ledgertide.operators.transfers import (
     route_volumes,
 )
 from ledgertide.plans.components import connected_components
-from ledgertide.plans.joins import splittable, stack
+from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.staging import stage
 from ledgertide.settings import WHALE_THRESHOLD
 
@@ -76,16 +76,15 @@ def three_wallet_cycles(transfers: DataFrame) -> DataFrame:
     its payers with its payees, and the work stays within routes^1.5 however skewed they are.
     """
     routes = stage(route_volumes(transfers).withColumnRenamed("volume", "amount"))
-    degrees = splittable(
+    degrees = (
         legs(routes)
         .groupBy("wallet_address")
         .agg(F.count("*").alias("degree"), F.count_if("is_sender").alias("outgoing"))
         .where(F.col("outgoing").between(1, F.col("degree") - 1))
         .drop("outgoing")
     )
-    ranked = routes.join(degrees.toDF("from_address", "from_degree"), "from_address").join(
-        degrees.toDF("to_address", "to_degree"), "to_address"
-    )
+    ranked = skewed_join(routes, degrees.toDF("from_address", "from_degree"), "from_address")
+    ranked = skewed_join(ranked, degrees.toDF("to_address", "to_degree"), "to_address")
     sender_degree, recipient_degree = F.col("from_degree"), F.col("to_degree")
     leads_up = (sender_degree < recipient_degree) | (
         (sender_degree == recipient_degree) & (F.col("from_address") < F.col("to_address"))
@@ -233,7 +232,7 @@ def peel_chains(transfers: DataFrame, min_wallets: int = 3, min_percent: int = 8
     paths, so each connected component is one chain, and time tells its two ends.
     """
     wallets = stage(_peel_wallets(transfers, min_percent))
-    links = wallets.select(F.col("wallet_address").alias("src"), F.col("bulk_recipient").alias("dst"))
+    links = wallets.select("wallet_address", "bulk_recipient").toDF("src", "dst")
     links = links.join(links.select(F.col("src").alias("dst")), "dst", "left_semi")
     return (
         wallets.join(connected_components(links).toDF("wallet_address", "chain"), "wallet_address")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.amounts import money
 from ledgertide.functions.chain import block_span
 from ledgertide.operators.transfers import CHAIN_ORDER
+from ledgertide.plans.staging import shared
 
 
 def with_running_totals(entries: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def with_running_totals(entries: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     deficit = F.col("sent_before") - F.col("received_before")
-    local = (
+    local = shared(
         entries.withColumn("span", block_span())
         .withColumns(
             {

@@ -89,8 +89,11 @@ def decode_token(logs: DataFrame, token: Token, *carried: str) -> DataFrame:
 
 def listed_transfer_logs(logs: DataFrame, tokens: DataFrame) -> DataFrame:
     """The Transfer logs of the followed tokens, matched by contract since symbols can be faked."""
-    transfers = logs.where(is_transfer()).withColumn("contract_address", F.lower("contract_address"))
-    return transfers.join(broadcast_if_small(tokens), "contract_address")
+    return (
+        logs.where(is_transfer())
+        .withColumn("contract_address", F.lower("contract_address"))
+        .join(broadcast_if_small(tokens), "contract_address")
+    )
 
 
 def decode_listed_tokens(logs: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgertide.functions.chain import utc_day
 from ledgertide.operators.labels import with_labels
 from ledgertide.operators.transfers import CHAIN_ORDER, parties, whale_transfers
 from ledgertide.plans.joins import broadcast_if_small, stack
-from ledgertide.plans.ranking import top
+from ledgertide.plans.ranking import sort_selection, top
 from ledgertide.settings import WHALE_THRESHOLD
 
 # Lower bounds in dollars: zero, dust, then up to and past the whale threshold.
@@ -65,8 +65,15 @@ def block_stats(transactions: DataFrame) -> DataFrame:
 
 
 def recent_block_stats(transactions: DataFrame, limit: int = 20) -> DataFrame:
-    """Transaction count and mean gas price of the newest blocks, newest first."""
-    return block_stats(transactions).drop("max_gas").orderBy(F.desc("block_number")).limit(limit)
+    """Transaction count and mean gas price of the newest blocks, newest first.
+
+    The oldest of them is found from the block numbers alone, and the scan for the prices then
+    skips every row group below it.
+    """
+    newest = transactions.select("block_number").distinct().orderBy(F.desc("block_number"))
+    oldest = newest.limit(limit).agg(F.min("block_number")).scalar()
+    stats = block_stats(transactions.where(F.col("block_number") >= oldest))
+    return stats.drop("max_gas").orderBy(F.desc("block_number")).limit(limit)
 
 
 def sender_totals(transfers: DataFrame) -> DataFrame:
@@ -116,18 +123,15 @@ def whale_feed(
 ) -> DataFrame:
     """Every whale transfer with both parties labelled, newest block and largest amount first."""
     whales = whale_transfers(transfers, threshold)
-    return (
-        with_labels(whales, entities, from_entity="from_address", to_entity="to_address")
-        .orderBy(F.desc("block_number"), F.desc("amount"), "log_index")
-        .select(
-            "block_number",
-            F.col("amount").alias("usdt_amount"),
-            "from_address",
-            "to_address",
-            "tx_hash",
-            "from_entity",
-            "to_entity",
-        )
+    labelled = with_labels(whales, entities, from_entity="from_address", to_entity="to_address")
+    return sort_selection(labelled, F.desc("block_number"), F.desc("amount"), "log_index").select(
+        "block_number",
+        F.col("amount").alias("usdt_amount"),
+        "from_address",
+        "to_address",
+        "tx_hash",
+        "from_entity",
+        "to_entity",
     )
 
 

@@ -14,7 +14,7 @@ from ledgertide.operators.transfers import (
     payments,
     whale_transfers,
 )
-from ledgertide.plans.joins import broadcast_if_small, splittable, stack
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.scans import as_of_join, with_history, with_overlapping_spans
 from ledgertide.settings import RISKY_CATEGORIES, WHALE_THRESHOLD
 
@@ -52,7 +52,7 @@ def risky_contacts(transfers: DataFrame, entities: DataFrame) -> DataFrame:
 def risk_flags(
     transfers: DataFrame, entities: DataFrame, threshold: float = WHALE_THRESHOLD
 ) -> DataFrame:
-    """Five plain risk flags per wallet, and their count as its score. Self-transfers are ignored."""
+    """Five plain flags per wallet, and their count as its score. Self-transfers are ignored."""
     moves = distinct_transfers(transfers.where(changes_hands()))
     risky = of_category(entities, RISKY_CATEGORIES)
     sides = with_entry(legs(moves), risky, "counterparty", counterparty_risk="category")
@@ -62,12 +62,12 @@ def risk_flags(
         .where(F.col("burst") >= FAN_OUT_RECIPIENTS)
     )
 
-    is_near = (F.col("sent") * 100 >= money(threshold) * NEAR_THRESHOLD_PERCENT) & ~is_whale(threshold)
+    is_near = F.col("sent") * 100 >= money(threshold) * NEAR_THRESHOLD_PERCENT
     sent, received = F.sum("sent"), F.sum("received")
     passed_on = (sent * 100).between(received * PASS_THROUGH_PERCENT, received * 100)
     flags = {
         "is_whale": F.bool_or(is_whale(threshold)),
-        "near_threshold": F.count_if(is_near) >= NEAR_THRESHOLD_TRANSFERS,
+        "near_threshold": F.count_if(is_near & ~is_whale(threshold)) >= NEAR_THRESHOLD_TRANSFERS,
         "risky_contact": F.bool_or(F.isnotnull("counterparty_risk") & (F.col("amount") > 0)),
         "pass_through": (received >= PASS_THROUGH_VOLUME) & passed_on,
         "fan_out": F.count("burst") > 0,
@@ -109,7 +109,8 @@ def structuring_alerts(
     per_block = (
         per_recipient.withColumn("leaves_at", F.least(block + window_blocks, paid_again))
         .withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1))))
-        .groupBy(*sender_span, F.when(enters, block).otherwise(F.col("leaves_at")).alias("block_number"))
+        .withColumn("block_number", F.when(enters, block).otherwise(F.col("leaves_at")))
+        .groupBy(*sender_span, block)
         .agg(
             F.sum(F.when(enters, F.col("pieces"))).alias("pieces"),
             F.sum(F.when(enters, F.col("amount"))).alias("amount"),
@@ -159,9 +160,10 @@ def dormant_wakeups(
     Anyone can forge a zero transfer from any wallet, so those are no sign of life.
     """
     act = ("from_address", "block_number")
-    acts = stack(transactions.select(*act), transfers.where(F.col("amount") > 0).select(*act))
+    real_transfers = transfers.where(F.col("amount") > 0)
+    acts = stack(transactions.select(*act), real_transfers.select(*act)).distinct()
     whales = distinct_transfers(whale_transfers(transfers, threshold), "from_address", "amount")
-    rows = as_of_join(whales, acts.distinct(), "from_address", block_span(), ["block_number"], "last")
+    rows = as_of_join(whales, acts, "from_address", block_span(), ["block_number"], "last")
     return rows.select(
         *CHAIN_ORDER,
         F.col("from_address").alias("wallet_address"),
@@ -201,8 +203,7 @@ def address_poisoning(transfers: DataFrame, dust_limit: float = 1) -> DataFrame:
         .agg(F.count("*").alias("bait_count"), F.min("bait").alias("first_bait"))
     )
     losses = (
-        paid.withColumnRenamed("to_address", "lookalike")
-        .join(splittable(baited), ["victim", "lookalike"])
+        skewed_join(paid.withColumnRenamed("to_address", "lookalike"), baited, case[:2])
         .where(F.col("paid_at") > F.col("first_bait"))
         .select(*case, "paid_at", "amount")
         .distinct()

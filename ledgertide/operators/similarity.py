@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.operators.labels import unlisted
 from ledgertide.operators.transfers import payments
-from ledgertide.plans.joins import splittable, stack
+from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.scans import with_running
 from ledgertide.plans.staging import stage
 
@@ -29,7 +29,7 @@ def _wallets_by_set(routes: DataFrame, min_recipients: int) -> DataFrame:
     )
     identity = ["size", *digests]
     sets = wallets.groupBy(*identity).agg(F.min("wallet").alias("set_id"))
-    return wallets.join(splittable(sets), identity).select("wallet", "set_id", "size")
+    return skewed_join(wallets, sets, identity).select("wallet", "set_id", "size")
 
 
 def _qualifies(shared: Column, least: Fraction) -> Column:
@@ -43,7 +43,7 @@ def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     spread = F.pmod(F.xxhash64("recipient"), _CHUNKS_PER_POPULARITY)
     rarity = F.floor(F.log2("payers")) * _CHUNKS_PER_POPULARITY + spread
     ranked = with_running(
-        members.join(splittable(popularity), "recipient").withColumn("rarity", rarity),
+        skewed_join(members, popularity, "recipient").withColumn("rarity", rarity),
         ["set_id"],
         F.when(F.col("size") > _LARGE_SET, F.col("rarity")).otherwise(0),
         ["rarity", "recipient"],

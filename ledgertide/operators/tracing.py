@@ -14,16 +14,15 @@ from ledgertide.operators.labels import listed, of_category, unlisted, with_labe
 from ledgertide.operators.ledger import with_running_totals
 from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs, payments
 from ledgertide.operators.wallets import sent_by
-from ledgertide.plans.joins import broadcast_if_small, stack
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.scans import with_recurrence
 from ledgertide.plans.staging import stage, stage_measured
 
 
 def _onward(transfers: DataFrame, wallets: DataFrame, entities: DataFrame) -> DataFrame:
     """The transfers sent by the unlisted ones of some staged wallets, with the wallets' columns."""
-    senders = unlisted(wallets, entities, "wallet_address")
-    senders = senders.withColumnRenamed("wallet_address", "from_address")
-    return transfers.join(broadcast_if_small(senders), "from_address")
+    senders = broadcast_if_small(wallets.withColumnRenamed("wallet_address", "from_address"))
+    return unlisted(transfers, entities, "from_address").join(senders, "from_address")
 
 
 def multi_hop_reach(
@@ -124,12 +123,8 @@ def stolen_funds(
     thefts = listed(moves, of_category(entities, ["theft"]), "from_address")
     holders = broadcast_if_small(_possible_holders(moves, thefts, entities, max_hops))
     entry = ["wallet_address", *CHAIN_ORDER]
-    entries = (
-        legs(moves)
-        .join(holders, "wallet_address", "left_semi")
-        .select(*entry, "counterparty", "sent", "received")
-        .distinct()
-    )
+    held = skewed_join(legs(moves), holders, "wallet_address", "left_semi")
+    entries = held.select(*entry, "counterparty", "sent", "received").distinct()
     before = F.col("opening_balance") + F.col("received_before") - F.col("sent_before")
     entries = stage(
         with_running_totals(entries).select(

@@ -13,10 +13,11 @@ from ledgertide.functions.hexadecimal import typed_address
 from ledgertide.operators.labels import with_labels
 from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.operators.wallets import sent_by
-from ledgertide.plans.joins import broadcast_if_small, splittable, stack
+from ledgertide.plans.joins import broadcast_if_small, shuffle_partitions, skewed_join, stack
 from ledgertide.plans.ranking import top, top_per_group
-from ledgertide.plans.staging import stage
+from ledgertide.plans.staging import shared, stage
 
+_HOP_COLUMNS = (*CHAIN_ORDER, "from_address", "to_address", "amount")
 _TRAIL_COLUMNS = (
     "place",
     "source_wallet",
@@ -47,7 +48,21 @@ def _trail_order() -> list[Column | str]:
 
 
 def _recipients(transfers: DataFrame) -> DataFrame:
-    return transfers.select(F.col("to_address").alias("from_address"))
+    return transfers.select("to_address")
+
+
+def _sent_by_one(transfers: DataFrame, address: str) -> DataFrame:
+    return transfers.select(*_HOP_COLUMNS).where(sent_by(address))
+
+
+def _sent_by_any(transfers: DataFrame, addresses: DataFrame) -> DataFrame:
+    senders = broadcast_if_small(addresses.toDF("from_address").distinct())
+    return skewed_join(transfers.select(*_HOP_COLUMNS), senders, "from_address", "left_semi")
+
+
+def _largest_of_each(transfers: DataFrame, addresses: DataFrame, limit: int) -> DataFrame:
+    sent = _sent_by_any(transfers, addresses)
+    return top_per_group(sent, ["from_address"], _largest_first(), limit)
 
 
 def trace_two_hop(
@@ -58,9 +73,8 @@ def trace_two_hop(
     Every first hop gives at least one row, so only the `limit` largest can appear, and of each
     recipient's transfers only the `limit` largest. The join is never larger than `limit` squared.
     """
-    first_hops = transfers.where(sent_by(address)).orderBy(*_largest_first()).limit(limit)
-    onward = transfers.join(broadcast_if_small(_recipients(first_hops)), "from_address", "left_semi")
-    second_hops = top_per_group(onward, ["from_address"], _largest_first(), limit)
+    first_hops = stage(_sent_by_one(transfers, address).orderBy(*_largest_first()).limit(limit))
+    second_hops = _largest_of_each(transfers, _recipients(first_hops), limit)
     pairs = _as_hop(first_hops, 1).join(_as_hop(second_hops, 2), "hop_1_recipient", "left")
     return with_labels(
         top(pairs, _trail_order(), limit).select(*_TRAIL_COLUMNS),
@@ -74,13 +88,11 @@ def trace_two_hop(
 def trace_lookups(lookups: DataFrame, transfers: DataFrame, limit: int = 20) -> DataFrame:
     """The first rows of the trail for every lookup. An address is traced once however popular."""
     asked = lookups.select("lookup_id", typed_address("address_text").alias("source_wallet"))
-    # Both hops are drawn from each sender's largest transfers, so one ranking serves the two.
-    largest = top_per_group(transfers, ["from_address"], _largest_first(), limit)
-    sources = asked.select("source_wallet").distinct()
-    first_hops = _as_hop(largest, 1).join(sources, "source_wallet")
-    pairs = first_hops.join(_as_hop(largest, 2), "hop_1_recipient", "left")
+    first_hops = stage(_largest_of_each(transfers, asked.select("source_wallet"), limit))
+    second_hops = _largest_of_each(transfers, _recipients(first_hops), limit)
+    pairs = skewed_join(_as_hop(first_hops, 1), _as_hop(second_hops, 2), "hop_1_recipient", "left")
     trails = top_per_group(pairs, ["source_wallet"], _trail_order(), limit)
-    return asked.join(splittable(trails), "source_wallet").select("lookup_id", *_TRAIL_COLUMNS)
+    return skewed_join(asked, trails, "source_wallet").select("lookup_id", *_TRAIL_COLUMNS)
 
 
 def all_paths(transfers: DataFrame, address: str, slices: int = 32) -> DataFrame:
@@ -89,18 +101,18 @@ def all_paths(transfers: DataFrame, address: str, slices: int = 32) -> DataFrame
     A busy recipient multiplies rows, which input sizes do not reveal to adaptive execution. Its
     transfers are therefore dealt into `slices`, each of which meets its own copy of the first hops.
     """
-    sent = stage(transfers.where(sent_by(address)).drop("tx_hash", "token_symbol"))
-    recipients = splittable(_recipients(sent).distinct())
-    onward = transfers.join(broadcast_if_small(recipients), "from_address", "left_semi")
+    sent = stage(_sent_by_one(transfers, address))
+    onward = _sent_by_any(transfers, _recipients(sent))
     first_hops, second_hops = _as_hop(sent, 1).drop("source_wallet"), _as_hop(onward, 2)
 
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     own_slice = F.pmod(F.hash("hop_2_block", "hop_2_log_index"), slices)
-    paths = first_hops.withColumn("slice", every_slice).join(
-        second_hops.withColumn("slice", own_slice), ["hop_1_recipient", "slice"]
-    )
-    senders = splittable(second_hops.select("hop_1_recipient").distinct())
-    dead_ends = first_hops.join(senders, "hop_1_recipient", "left_anti")
+    key = ["hop_1_recipient", "slice"]
+    # An explicit count keeps partitions that are small before the join from being merged.
+    dealt = second_hops.withColumn("slice", own_slice).repartition(shuffle_partitions(sent), *key)
+    paths = dealt.join(first_hops.withColumn("slice", every_slice), key)
+    senders = second_hops.select("hop_1_recipient").distinct()
+    dead_ends = skewed_join(first_hops, senders, "hop_1_recipient", "left_anti")
     return stack(paths, dead_ends).select(*first_hops.columns, *second_hops.columns[1:])
 
 
@@ -117,9 +129,9 @@ def destinations(transfers: DataFrame, address: str) -> DataFrame:
             F.sum(f"hop_{hop}_amount").alias(f"hop_{hop}_total"),
         )
 
-    first = stage(totals(_as_hop(transfers.where(sent_by(address)), 1), 1, "hop_1_recipient"))
-    onward = _as_hop(transfers, 2).join(broadcast_if_small(first), "hop_1_recipient", "left_semi")
-    second = totals(onward, 2, "hop_1_recipient", "hop_2_recipient")
+    first = stage(totals(_as_hop(_sent_by_one(transfers, address), 1), 1, "hop_1_recipient"))
+    onward = _sent_by_any(transfers, first.select("hop_1_recipient"))
+    second = shared(totals(_as_hop(onward, 2), 2, "hop_1_recipient", "hop_2_recipient"))
 
     # An inner join can be split on the side of a busy intermediary, which an outer join cannot.
     continued = second.join(broadcast_if_small(first), "hop_1_recipient")

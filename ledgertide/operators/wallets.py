@@ -8,9 +8,15 @@ from ledgertide.functions.chain import block_span
 from ledgertide.functions.hexadecimal import address_literal, typed_address
 from ledgertide.operators.labels import resolve_labels, with_labels
 from ledgertide.operators.transfers import changes_hands, counts_once, distinct_transfers, legs
-from ledgertide.plans.joins import splittable, stack
-from ledgertide.plans.ranking import order_statistics, percentile_place, top_per_group
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
+from ledgertide.plans.ranking import (
+    order_statistics,
+    percentile_place,
+    sort_selection,
+    top_per_group,
+)
 from ledgertide.plans.scans import with_running
+from ledgertide.plans.staging import shared
 
 
 def sent_by(address: str) -> Column:
@@ -24,21 +30,18 @@ def _involves(address: str) -> Column:
 
 def eth_history(transactions: DataFrame, entities: DataFrame, address: str) -> DataFrame:
     """Every transaction that a typed address sent, newest block first."""
-    return (
-        with_labels(transactions.where(sent_by(address)), entities, to_label="to_address")
-        .orderBy(F.desc("block_number"), "tx_index")
-        .select("block_number", "tx_hash", "to_address", "value_eth", "gas_price_gwei", "to_label")
+    sent = with_labels(transactions.where(sent_by(address)), entities, to_label="to_address")
+    return sort_selection(sent, F.desc("block_number"), "tx_index").select(
+        "block_number", "tx_hash", "to_address", "value_eth", "gas_price_gwei", "to_label"
     )
 
 
 def token_history(transfers: DataFrame, entities: DataFrame, address: str) -> DataFrame:
     """Every transfer that a typed address sent or received, newest block first."""
     own = transfers.where(_involves(address))
-    columns = ("block_number", "tx_hash", "from_address", "to_address", "amount")
-    return (
-        with_labels(own, entities, from_label="from_address", to_label="to_address")
-        .orderBy(F.desc("block_number"), "log_index")
-        .select(*columns, "from_label", "to_label")
+    labelled = with_labels(own, entities, from_label="from_address", to_label="to_address")
+    return sort_selection(labelled, F.desc("block_number"), "log_index").select(
+        "block_number", "tx_hash", "from_address", "to_address", "amount", "from_label", "to_label"
     )
 
 
@@ -95,7 +98,7 @@ def case_histories(
         )
     )
     asked = lookups.select(typed_address("address_text").alias("wallet_address")).distinct()
-    records = stack(eth, token).join(splittable(asked), "wallet_address", "left_semi").distinct()
+    records = skewed_join(stack(eth, token), broadcast_if_small(asked), "wallet_address").distinct()
     direction = (
         F.when(F.col("counterparty") == F.col("wallet_address"), "self")
         .when(F.col("is_sender"), "out")
@@ -230,9 +233,9 @@ def first_funders(transactions: DataFrame, entities: DataFrame) -> DataFrame:
         ).alias("funding"),
     )
     first = fundings.groupBy("wallet_address").agg(F.min("funding").alias("funding"))
-    first = first.select("wallet_address", "funding.*")
+    first = shared(first.select("wallet_address", "funding.*"))
     siblings = first.groupBy("funder").agg(F.count("*").alias("sibling_count"))
-    funded = first.join(splittable(siblings), "funder")
+    funded = skewed_join(first, siblings, "funder")
     return with_labels(funded, entities, funder_label="funder").select(
         "wallet_address", "funder", "block_number", "value_eth", "funder_label", "sibling_count"
     )

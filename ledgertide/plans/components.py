@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.plans import kernels
-from ledgertide.plans.joins import splittable, stack
+from ledgertide.plans.joins import shuffle_partitions, skewed_join, stack
 from ledgertide.plans.staging import stage, stage_measured
 
 # About the most edges that one task holds in memory.
@@ -63,13 +63,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         components = finer.join(components.toDF("root", "final"), "root", "left").select(
             "node", F.coalesce("final", "root").alias("root")
         )
-    return components
+    return stage(components) if levels else components
 
 
 def named_components(roots: DataFrame) -> DataFrame:
     """Replace `root` by `component`, the component's smallest node, and add its `size`."""
     totals = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(splittable(totals), "root").drop("root")
+    return skewed_join(roots, totals, "root").drop("root")
 
 
 def edges_within(edges: DataFrame, groups: DataFrame, group: str) -> DataFrame:
@@ -117,19 +117,17 @@ def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     by the same lowest draw form a group. The others fall apart by their pair of lowest draws, and
     the pieces are treated the same way.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = []
     for attempt in count():
-        edges = edges.select("src", "dst")
-        on_a_path, edge_count = stage_measured(
-            edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-            .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        )
-        pieces = on_a_path.join(connected_components(on_a_path, task_edges).toDF("src", "piece"), "src")
+        entered = edges.select(F.col("dst").alias("src")).distinct()
+        exited = edges.select(F.col("src").alias("dst")).distinct()
+        inner = skewed_join(skewed_join(edges, entered, "src", "semi"), exited, "dst", "semi")
+        inner, edge_count = stage_measured(inner.select("src", "dst"))
+        pieces = inner.join(connected_components(inner, task_edges).toDF("src", "piece"), "src")
         large, large_count = stage_measured(
             pieces.groupBy("piece").count().where(F.col("count") > task_edges)
         )
-        bundles = max(partitions, edge_count // task_edges + 1)
+        bundles = max(shuffle_partitions(edges), edge_count // task_edges + 1)
         found.append(
             pieces.join(large, "piece", "left_anti")
             .groupBy(F.pmod(F.xxhash64("piece"), bundles))

@@ -8,28 +8,36 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for a table, which comes from its files, is under the limit."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table of checked size.
+    """Broadcast a stored or staged table if the size that its files give it is under the limit.
 
     A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    return F.broadcast(table) if fits_broadcast(table) else table
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
+
 
+def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(key, F.explode(F.array(key)))
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its grouping key, to rows in which a key may be hot.
+
+def skewed_join(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows in which a key may be hot to a table with one or few rows per key.
 
     Adaptive execution splits a hot partition only if both sides reach the join through shuffles
-    of their own. An aggregate is already partitioned by its key and would get none, so one that
-    is too large to broadcast is reshuffled.
+    of their own, and no later step counts on the join's partitioning. An aggregate by the same
+    key before the join, or a finer grouping after it, would silently prevent that. Passing the
+    key through a one-element `explode` makes the planner treat it as a new column.
     """
-    return per_key if fits_broadcast(per_key) else per_key.hint("rebalance")
+    key = on if isinstance(on, str) else on[0]
+    return _forget_partitioning(rows.join(_forget_partitioning(per_key, key), on, how), key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
-    """For every `max_edges` edges or so, map each node to the lowest draw that they connect it to."""
+    """Within each `max_edges` edges or so, map every node to the lowest draw connected to it."""
     held, edge_count = [], 0
     for batch in batches:
         held.append(batch)

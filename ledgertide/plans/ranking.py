@@ -1,4 +1,4 @@
-"""Top-k lists and exact order statistics."""
+"""Sorted lists, top-k lists and exact order statistics."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import floor_divide
+from ledgertide.plans.staging import shared
 
 # Bins are about 0.3% wide, and the whole range of a decimal column needs some 32,000 of them.
 _BINS_PER_DOUBLING = 256
 
 
+def sort_selection(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that were filtered out of a large table.
+
+    A sort reads its input twice, first to sample it. With a shuffle in between, that repeats only
+    the selected rows and not the scan.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows with their `place` from 1. Only those rows are numbered."""
     place = F.row_number().over(Window.orderBy(*order))
@@ -44,7 +54,8 @@ def order_statistics(
     the wanted places, and only the distinct values in those bins are ranked.
     """
     bin_number = F.floor(F.log2(F.col(value).cast("double") + 1e-18) * _BINS_PER_DOUBLING)
-    tallies = rows.groupBy(key, value).agg(F.count("*").alias("_n")).withColumn("_bin", bin_number)
+    tallies = rows.groupBy(key, value).agg(F.count("*").alias("_n"))
+    tallies = shared(tallies.withColumn("_bin", bin_number))
 
     group = Window.partitionBy(key).orderBy("_bin")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

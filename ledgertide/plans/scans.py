@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ledgertide.functions.chain import SPAN_BLOCKS, block_span, floor_divide
 from ledgertide.plans import kernels
 from ledgertide.plans.joins import stack
+from ledgertide.plans.ranking import top_per_group
+from ledgertide.plans.staging import stage
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Fold = tuple[Callable[[str], Column], Column]
@@ -99,26 +101,23 @@ def with_history(
 
     `order` must tell a key's rows apart, and `value` must not be null.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    chunked = rows.withColumn("_chunk", chunk).withColumns(
-        {
-            "history": F.reverse(F.collect_list(value).over(in_chunk.rowsBetween(-length, -1))),
-            "_closes": F.lead(value).over(in_chunk).isNull(),
-        }
-    )
-
+    chunked = rows.withColumn("_chunk", chunk)
+    last_rows = top_per_group(chunked, [*keys, "_chunk"], [*map(F.desc, order)], length)
+    tail = F.sort_array(F.collect_list(F.struct("place", value)))[value]
     # No chunk is empty, so `length` earlier chunks always hold enough values.
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-length, -1)
-    tails = F.collect_list(F.concat(F.array(value), "history")).over(earlier_chunks)
-    openings = chunked.where("_closes").select(
-        *keys, "_chunk", F.slice(F.flatten(F.reverse(tails)), 1, length).alias("_opening")
-    )
-    return (
-        chunked.join(openings, [*keys, "_chunk"])
-        .withColumn("history", F.slice(F.concat("history", "_opening"), 1, length))
-        .drop("_chunk", "_closes", "_opening")
+    earlier_tails = F.reverse(F.collect_list("_tail").over(earlier_chunks))
+    openings = (
+        last_rows.groupBy(*keys, "_chunk")
+        .agg(tail.alias("_tail"))
+        .select(*keys, "_chunk", F.slice(F.flatten(earlier_tails), 1, length).alias("_opening"))
     )
 
+    just_before = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(-length, -1)
+    in_chunk = F.reverse(F.collect_list(value).over(just_before))
+    history = F.slice(F.concat(in_chunk, "_opening"), 1, length)
+    return chunked.join(openings, [*keys, "_chunk"]).select(*rows.columns, history.alias("history"))
+
 
 def _compose_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     run = Window.partitionBy(*keys).orderBy(*order)
@@ -143,7 +142,7 @@ def with_recurrence(
     Such steps compose into one step of the same form, and that is a chunk's summary.
     """
     steps = rows.withColumns({"_chunk": chunk, "_keep": keep, "_add": add})
-    in_chunk = _compose_steps(steps, [*keys, "_chunk"], order)
+    in_chunk = stage(_compose_steps(steps, [*keys, "_chunk"], order))
     summaries = in_chunk.where("_closes").select(*keys, "_chunk", "_keep", "_add")
     opening = F.lag("_add", default=0.0).over(Window.partitionBy(*keys).orderBy("_chunk"))
     openings = _compose_steps(summaries, keys, ["_chunk"]).select(

@@ -1,4 +1,4 @@
-"""Intermediate results kept in shared storage, where losing an executor cannot lose them."""
+"""Using an intermediate result more than once, in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -24,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for this application under the session's `spark.checkpoint.dir`."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_root(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -58,3 +58,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """Mark rows that several branches of one plan read, so that their shuffles run once.
+
+    Spark reuses a shuffle only if the plans below it are equal, and it makes them differ by
+    pushing each branch's filters and column choices down. Neither passes this generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

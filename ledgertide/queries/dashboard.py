@@ -61,6 +61,23 @@ def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.stored_totals(data.transactions, data.transfers)
 
 
+def transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of transactions stored, without reading the transfers."""
+    return overview.transaction_count(Dataset(spark, data_dir).transactions)
+
+
+def transfer_totals(spark: SparkSession, data_dir: str, round_to: int | None = None) -> DataFrame:
+    """The number of transfers stored and their volume, exact unless `round_to` is given."""
+    return overview.transfer_totals(Dataset(spark, data_dir).transfers, round_to)
+
+
+def whale_count(
+    spark: SparkSession, data_dir: str, threshold: float = WHALE_THRESHOLD
+) -> DataFrame:
+    """The number of alerts that a threshold raises."""
+    return overview.whale_count(Dataset(spark, data_dir).transfers, threshold)
+
+
 def recent_block_stats(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Transaction count and mean gas price of the newest blocks."""
     return overview.recent_block_stats(Dataset(spark, data_dir).transactions, limit)

@@ -92,6 +92,17 @@ def block_range_scan(
     return blocks.scan_blocks(Dataset(spark, data_dir).deliveries, first_block, last_block)
 
 
+def block_range_logs(
+    spark: SparkSession,
+    data_dir: str,
+    first_block: int | None = None,
+    last_block: int | None = None,
+) -> DataFrame:
+    """Every event log of the delivered blocks in an inclusive range, with its topics as text."""
+    found = blocks.scan_logs(Dataset(spark, data_dir).deliveries, first_block, last_block)
+    return found.withColumn("topics", F.array_join("topics", ","))
+
+
 def filter_transfer_logs(
     spark: SparkSession,
     data_dir: str,

@@ -29,6 +29,12 @@ def stored_block_audit(spark: SparkSession, data_dir: str, token: Token = TOKEN)
     return audit.block_findings(data.headers, data.transactions, data.transfers, token)
 
 
+def refetch_ranges(spark: SparkSession, data_dir: str, token: Token = TOKEN) -> DataFrame:
+    """The missing and damaged block ranges that the fetch job should ask for again."""
+    data = Dataset(spark, data_dir)
+    return audit.refetch_ranges(data.headers, data.transactions, data.transfers, token)
+
+
 def compact_stored_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH baits AS (
-    SELECT dust.wallet_address AS victim, dust.counterparty AS lookalike, paid.to_address AS imitated,
+    SELECT dust.wallet_address AS victim, dust.counterparty AS lookalike,
+           paid.to_address AS imitated,
            count(DISTINCT dust.moment) AS bait_count, min(dust.block_number) AS first_bait_block,
            min(dust.moment) AS first_bait
     FROM legs dust JOIN transfers paid

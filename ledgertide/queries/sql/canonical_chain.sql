@@ -11,7 +11,8 @@ WITH RECURSIVE versions AS MATERIALIZED (
     UNION ALL
     SELECT below.block_number, below.block_hash, below.parent_hash
     FROM canonical above JOIN versions below ON below.block_number = above.block_number - 1
-    WHERE if(list_contains(rivals, above.parent_hash), below.block_hash = above.parent_hash, is_latest)
+    WHERE if(list_contains(rivals, above.parent_hash),
+             below.block_hash = above.parent_hash, is_latest)
 )
 SELECT block_number, block_hash, parent_hash, delivery_count,
        block_hash IN (SELECT block_hash FROM canonical) AS is_canonical

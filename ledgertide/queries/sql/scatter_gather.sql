@@ -9,7 +9,8 @@ WITH sides AS (
 )
 SELECT got.partner AS source_wallet, paid.partner AS collector_wallet, count(*) AS mule_count,
        sum(got.total) AS amount_in, sum(paid.total) AS amount_out,
-       min(least(got.low, paid.low)) AS first_block, max(greatest(got.high, paid.high)) AS last_block
+       min(least(got.low, paid.low)) AS first_block,
+       max(greatest(got.high, paid.high)) AS last_block
 FROM sides got JOIN sides paid USING (wallet_address)
 WHERE NOT got.is_sender AND paid.is_sender AND got.began < paid.began
 GROUP BY ALL

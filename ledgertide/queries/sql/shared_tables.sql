@@ -102,8 +102,8 @@ WITH transfer_rows AS (
     FROM event_logs
 ), transfer_logs AS (
     SELECT *,
-           CASE WHEN (topics[2] SIMILAR TO '0x[0-9a-f]{64}' AND topics[3] SIMILAR TO '0x[0-9a-f]{64}') IS NOT TRUE
-                     THEN 'topics'
+           CASE WHEN (topics[2] SIMILAR TO '0x[0-9a-f]{64}'
+                      AND topics[3] SIMILAR TO '0x[0-9a-f]{64}') IS NOT TRUE THEN 'topics'
                 WHEN (data_text SIMILAR TO '0x[0-9a-f]{1,64}'
                       AND length(ltrim(data_text[3:], '0')) <= 31) IS NOT TRUE THEN 'data'
                 WHEN (hash_text SIMILAR TO '(0x)?[0-9a-f]{64}') IS NOT TRUE THEN 'transactionHash'

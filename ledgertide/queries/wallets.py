@@ -35,6 +35,12 @@ def wallet_profile(
     return published["profile"]
 
 
+def wallet_summary(spark: SparkSession, data_dir: str, address: str = TRADING_DESK) -> DataFrame:
+    """One address's label and activity counts, without extracting its histories."""
+    data = Dataset(spark, data_dir)
+    return wallets.wallet_summary(data.transactions, data.transfers, data.entities, address)
+
+
 def wallet_eth_history(
     spark: SparkSession, data_dir: str, address: str = TRADING_DESK
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.hexadecimal import canonical_hash
 from ledgertide.sources import schemas
 from ledgertide.sources.folders import Folder
-from ledgertide.sources.landing import read_landed
+from ledgertide.sources.landing import file_stream, read_landed
 from ledgertide.sources.tables import Table
 
 FACT_TABLES = ("eth_transactions", "token_transfers")
@@ -27,8 +27,9 @@ def canonical_spelling() -> dict[str, Column]:
 class Dataset:
     """The tables in one folder, ready for the operators.
 
-    A table is either an export, `<name>.parquet` or `<name>.json` with one record per line, or a
-    warehouse table `<name>`. If it is neither, it was never written and reads as empty.
+    A table is either an export or a warehouse table `<name>`. An export is `<name>.parquet`,
+    `<name>.json` with one record per line, or a folder `<name>` that Spark wrote Parquet to. A
+    table that is none of these was never written and reads as empty.
 
     Exported transactions and transfers may spell an address in any case and are respelled as they
     are read. Warehouse tables need no respelling, so filters on an address reach their files.
@@ -40,19 +41,20 @@ class Dataset:
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as it is stored."""
-        schema, form = schemas.BY_TABLE[name], self._export_format(name)
-        if form is None:
+        schema, export = schemas.BY_TABLE[name], self._export(name)
+        if export is None:
             return Table(self.spark, f"{self.root}/{name}", schema).read()
-        path = f"{self.root}/{name}.{form}"
-        if form == "parquet":
+        path = f"{self.root}/{export}"
+        if not export.endswith(".json"):
             return self.spark.read.schema(schema).parquet(path)
         if name == "block_feed":
             return read_landed(self.spark, path)
         return self.spark.read.json(path, schema, mode="FAILFAST")
 
     def table(self, name: str) -> DataFrame:
+        """A table as the operators expect it."""
         rows = self.raw(name)
-        if name in FACT_TABLES and self._export_format(name):
+        if name in FACT_TABLES and self._export(name):
             return rows.withColumns(canonical_spelling())
         return rows
 
@@ -60,10 +62,8 @@ class Dataset:
         """A Parquet export as a stream of the files that are added to it."""
         folder = Folder(self.spark, self.root)
         if folder.has(name) or folder.has(f"{name}.json"):
-            raise ValueError(f"only a Parquet export can be followed, and {name} is none")
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            raise ValueError(f"{name} can be followed only as an export named {name}.parquet")
+        reader = file_stream(self.spark, files_per_batch).schema(schemas.BY_TABLE[name])
         # As a pattern, the path may be a folder, a single file or not there yet.
         rows = reader.parquet(f"{self.root}/{{{name}.parquet}}")
         return rows.withColumns(canonical_spelling()) if name in FACT_TABLES else rows
@@ -75,9 +75,10 @@ class Dataset:
         `transactions` is a second name for `eth_transactions`.
         """
         isolated = Dataset(self.spark.newSession(), self.root)
-        for name in schemas.BY_TABLE:
-            isolated.table(name).createTempView(name)
-        isolated.transactions.createTempView("transactions")
+        views = {**{name: name for name in schemas.BY_TABLE}, "transactions": "eth_transactions"}
+        for view, name in views.items():
+            if name in FACT_TABLES or name in statement.lower():
+                isolated.table(name).createTempView(view)
         return isolated.spark.sql(statement, args=list(parameters))
 
     @property
@@ -120,6 +121,9 @@ class Dataset:
     def verdicts(self) -> DataFrame:
         return self.table("wallet_reviews")
 
-    def _export_format(self, name: str) -> str | None:
+    def _export(self, name: str) -> str | None:
         folder = Folder(self.spark, self.root)
-        return next((form for form in ("parquet", "json") if folder.has(f"{name}.{form}")), None)
+        for export in (f"{name}.parquet", f"{name}.json"):
+            if folder.has(export):
+                return export
+        return name if folder.has(f"{name}/_SUCCESS") else None

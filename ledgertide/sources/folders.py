@@ -32,13 +32,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; an existing one is never replaced."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns False if the name is taken."""
         draft = self._path_of(self._path, f".{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._path_of(self._path, name)):
-            raise FileExistsError(f"another job has just written {self._path.toString()}/{name}")
+        if not self.has(name) and self._system.rename(draft, self._path_of(self._path, name)):
+            return True
+        if self.has(name):
+            return False
+        raise OSError(f"could not create {self._path.toString()}/{name}")

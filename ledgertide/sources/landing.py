@@ -7,12 +7,14 @@ the quarantine instead of dropping it.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgertide.sources import schemas
 from ledgertide.sources.folders import Folder
 
 # Spark's default would cut arrival times to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_MAX_BATCH_BYTES = 256 * 2**30
 
 
 def land(deliveries: DataFrame, landing: str) -> None:
@@ -21,9 +23,16 @@ def land(deliveries: DataFrame, landing: str) -> None:
 
 
 def _as_deliveries(lines: DataFrame) -> DataFrame:
-    records = lines.select("value", F.inline(F.array(F.from_json("value", schemas.DELIVERIES))))
+    records = lines.select(
+        "value",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.inline(F.array(F.from_json("value", schemas.DELIVERIES))),
+    )
+    # A bare reply gets an id that rises with its file's time, as fetched ones do with their own.
+    made_id = F.unix_millis("landed_at") * 1_000_000 + F.pmod(F.xxhash64("value"), 1_000_000)
     payload = F.when(F.isnull("delivery_id"), F.col("value")).otherwise(F.col("payload"))
-    return records.withColumn("payload", payload).drop("value")
+    columns = {"delivery_id": F.coalesce("delivery_id", made_id), "payload": payload}
+    return records.withColumns(columns).drop("value", "landed_at")
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -31,12 +40,16 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return _as_deliveries(spark.read.text(landing))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that works through a backlog in bounded batches, so a stop repeats little."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+
+
 def stream_landed(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The deliveries of a landing folder as a stream, which may start before the first arrives."""
     Folder(spark, landing).make()
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.text(landing))
+    return _as_deliveries(file_stream(spark, files_per_batch).text(landing))

@@ -33,6 +33,7 @@ _OUTCOME = pa.schema(
 )
 # A reply can be megabytes long, so a task hands them over a few at a time.
 _REPLIES_PER_BATCH = 64
+_BLOCKS_PER_PIECE = 100
 
 
 def json_rpc_transport(token: Token = MAINNET_USDT) -> Transport:
@@ -66,6 +67,17 @@ def block_requests(
     return spark.range(first_block, last_block + 1, numPartitions=connections).toDF("block_number")
 
 
+def range_requests(ranges: DataFrame, connections: int = 8) -> DataFrame:
+    """Requests for the blocks from each row's `first_block` to its `last_block`.
+
+    Ranges are dealt out in pieces, so that a long one keeps all connections busy.
+    """
+    starts = F.explode(F.sequence("first_block", "last_block", F.lit(_BLOCKS_PER_PIECE)))
+    pieces = ranges.select(starts.alias("start"), "last_block").repartition(connections, "start")
+    end = F.least(F.col("start") + _BLOCKS_PER_PIECE - 1, "last_block")
+    return pieces.select(F.explode(F.sequence("start", end)).alias("block_number"))
+
+
 def _ask_in_turn(
     request: Mapping[str, Any], endpoints: Sequence[str], transport: Transport, timeout: float
 ) -> dict[str, Any]:

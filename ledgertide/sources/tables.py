@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgertide.functions.chain import floor_divide, in_block_range
-from ledgertide.plans.joins import stack
+from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
 from ledgertide.sources.folders import Folder
 
@@ -129,16 +129,19 @@ class Table:
             self._commit(replaced, self._write(rows), batch)
 
     def _commit(self, replaced: list[str], written: list[str], batch: Batch | None) -> None:
-        current = self._listing()
-        if not set(replaced) <= set(current.folders):
-            raise RuntimeError(f"another job rewrote {self.path} meanwhile; run this one again")
-        following = _Listing(
-            version=current.version + 1,
-            folders=sorted(set(current.folders) - set(replaced)) + written,
-            last_batches=current.last_batches | ({batch.source: batch.number} if batch else {}),
-            schema=self.schema.jsonValue(),
-        )
-        self._listings.create_text(_listing_name(following.version), json.dumps(asdict(following)))
+        while True:
+            current = self._listing()
+            if not set(replaced) <= set(current.folders):
+                raise RuntimeError(f"another job rewrote {self.path} meanwhile; run this one again")
+            following = _Listing(
+                version=current.version + 1,
+                folders=sorted(set(current.folders) - set(replaced)) + written,
+                last_batches=current.last_batches | ({batch.source: batch.number} if batch else {}),
+                schema=self.schema.jsonValue(),
+            )
+            name, text = _listing_name(following.version), json.dumps(asdict(following))
+            if self._listings.create_text(name, text):
+                return
 
 
 class BlockTable(Table):
@@ -163,6 +166,15 @@ class BlockTable(Table):
     def bucket(self) -> Column:
         return floor_divide(F.col("block_number"), self.bucket_blocks).alias("block_bucket")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to give few files of even size, each in block order.
+
+        Writes do not shuffle, because blocks arrive nearly in order. Rows that a shuffle has
+        scattered need this, or every task writes a file to every bucket.
+        """
+        spread = rows.select("*", self.bucket()).hint("rebalance", "block_bucket")
+        return spread.sortWithinPartitions("block_bucket", "block_number").drop("block_bucket")
+
     def read_range(self, first_block: int | None, last_block: int | None) -> DataFrame:
         """The rows of an inclusive block range; None leaves that end open."""
         rows = self._read(self._folders_between(first_block, last_block))
@@ -176,11 +188,9 @@ class BlockTable(Table):
         extents = self._extents(blocks)
         first_block = min((first for first, _ in extents.values()), default=None)
         last_block = max((last for _, last in extents.values()), default=None)
-        return (
-            self._read([folder for folder in folders if self._bucket_of(folder) in extents])
-            .where(in_block_range(F.col("block_number"), first_block, last_block))
-            .join(blocks.select("block_number").distinct(), "block_number", "left_semi")
-        )
+        rows = self._read([folder for folder in folders if self._bucket_of(folder) in extents])
+        nearby = rows.where(in_block_range(F.col("block_number"), first_block, last_block))
+        return skewed_join(nearby, blocks.select("block_number").distinct(), "block_number", "semi")
 
     def replace_blocks(
         self, blocks: DataFrame, rows: DataFrame, batch: Batch | None = None
@@ -203,7 +213,7 @@ class BlockTable(Table):
     ) -> None:
         """Like `rewrite`, for the whole buckets that overlap an inclusive block range."""
         folders = self._folders_between(first_block, last_block)
-        self._swap(folders, change(self._read(folders)), None)
+        self._swap(folders, self.clustered(change(self._read(folders))), None)
 
     @staticmethod
     def _bucket_of(folder: str) -> int:
@@ -226,16 +236,8 @@ class BlockTable(Table):
         folder = uuid.uuid4().hex
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self._searched}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        # Rebalancing merges small buckets and splits large ones, giving files of even size.
-        (
-            self._conform(rows)
-            .select("*", self.bucket())
-            .hint("rebalance", "block_bucket")
-            .sortWithinPartitions("block_bucket", "block_number")
-            .write.options(**options)
-            .partitionBy("block_bucket")
-            .parquet(f"{self.path}/{folder}")
-        )
+        writer = self._conform(rows).select("*", self.bucket()).write.options(**options)
+        writer.partitionBy("block_bucket").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return [f"{folder}/{name}" for name in names if name.startswith("block_bucket=")]
 
@@ -260,7 +262,7 @@ class KeyedTable:
         self._max_changes = max_changes
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching` in its key columns."""
+        """The current rows, or those that agree with a row of `matching` in its key columns."""
         folders = self._changes._listing().folders
         changes = self._changes._read(folders)
         if matching is not None:

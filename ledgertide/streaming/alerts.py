@@ -47,7 +47,9 @@ class LiveRiskyContacts:
         self._spark = spark
         self._path, self._checkpoint = f"{folder}/contacts", f"{folder}/_checkpoint"
 
-    def start(self, transfers: DataFrame, entities: DataFrame, drain: bool = False) -> StreamingQuery:
+    def start(
+        self, transfers: DataFrame, entities: DataFrame, drain: bool = False
+    ) -> StreamingQuery:
         hits = screening.risky_contacts(transfers, entities)
         return append_to_files(hits, self._path, self._checkpoint, drain)
 

@@ -80,7 +80,7 @@ class LiveTransfers:
         )
 
     def _replace_older(self, offered: DataFrame, batch: Batch) -> None:
-        # Each block has one row without a log index, which remembers a winner that has no transfers.
+        # Each block has one row without a log index, to remember a winner without transfers.
         standing = self._rows.read_blocks(offered).where(F.isnull("log_index"))
         standing = standing.select("block_number", F.col("delivery_id").alias("standing_id"))
         is_newer = F.isnull("standing_id") | (F.col("delivery_id") > F.col("standing_id"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -36,7 +38,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if drain else {"processingTime": f"{POLL_SECONDS} seconds"}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -67,7 +67,9 @@ class LiveTopSenders:
         self._checkpoint = f"{folder}/_checkpoint"
         self._limit = limit
 
-    def start(self, transfers: DataFrame, entities: DataFrame, drain: bool = False) -> StreamingQuery:
+    def start(
+        self, transfers: DataFrame, entities: DataFrame, drain: bool = False
+    ) -> StreamingQuery:
         def publish(changed: DataFrame, batch: Batch) -> None:
             figures = (F.max(name).alias(name) for name in ("total_transfers", "total_usdt_sent"))
             contenders = stack(changed, self.read()).groupBy("wallet_address").agg(*figures)

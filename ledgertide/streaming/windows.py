@@ -68,7 +68,8 @@ class LiveVolumeWindows:
         delivery = ("block_number", "delivery_id", "block_time")
         transfers = blocks.decode_transfers(timely, self._token, "block_time")
         offered = (
-            stack(timely.select(*delivery), transfers)
+            stack(timely.select(*delivery), transfers.select(*delivery, "log_index", "amount"))
+            .distinct()
             .groupBy(*delivery)
             .agg(
                 F.lit(1).alias("block_count"),

@@ -16,7 +16,8 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in BY_TABLE:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

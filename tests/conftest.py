@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 
 from ledgertide.session import build_session
-from tests.tangled_chain import tangled_tables
 from tests.builders import write_tables
+from tests.tangled_chain import tangled_tables
+
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +18,10 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that a result which depends on the zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -129,7 +129,8 @@ def _raw_transaction(draw: random.Random) -> dict:
     ]
     sound = {"value": hex(draw.getrandbits(80)), "gasPrice": hex(draw.getrandbits(36))}
     sound["from"] = draw.choice(WALLETS)
-    return builders.raw_transaction(**sound | (draw.choice(oddities) if draw.random() < 0.4 else {}))
+    oddity = draw.choice(oddities) if draw.random() < 0.4 else {}
+    return builders.raw_transaction(**sound | oddity)
 
 
 def _raw_log(draw: random.Random, index: int) -> dict:
@@ -154,7 +155,8 @@ def _reply(draw: random.Random, block: int) -> str | None:
     transactions = [_raw_transaction(draw) for _ in range(draw.randrange(4))]
     logs = [_raw_log(draw, 3 * index) for index in range(draw.randrange(5))]
     parent_fork = (block * 7 + fork * (1 + block % 2)) % 4
-    text = builders.payload(block, transactions, draw.choice([logs] * 5 + [None]), fork, parent_fork)
+    logs = draw.choice([logs] * 5 + [None])
+    text = builders.payload(block, transactions, logs, fork, parent_fork)
     # Deliberately broken replies.
     broken = [None, "", "null", text[:-1], text[:90], text + "x", text * 2, f"[{text}]"]
     broken += ['{"number":null}', '{"error":{"code":-32005}}', "<html>", text.replace('"', "'")]

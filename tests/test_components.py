@@ -51,7 +51,8 @@ def test_connected_components_of_a_long_path_a_hub_and_loose_ends(spark, configu
     )
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(300)] + [(500, leaf) for leaf in range(501, 700)]
-    edges += [(draw.randrange(800, 950), draw.randrange(800, 950)) for _ in range(80)] + [(999, 999)]
+    edges += [(draw.randrange(800, 950), draw.randrange(800, 950)) for _ in range(80)]
+    edges += [(999, 999)]
     roots = components.connected_components(spark.createDataFrame(edge_table(edges)), task_edges=20)
     expected = mutually_reachable(edges + [edge[::-1] for edge in edges])
     named = values(components.named_components(roots), "node", "component", "size")

@@ -1,8 +1,11 @@
 """A folder in which nothing was ever written."""
 
+import re
+
 import pytest
 
 from ledgertide.queries.catalog import all_queries
+from tests.parallel import run_cases
 
 # Queries that report zeros, or just their starting wallet, instead of nothing.
 FIXED_ROWS = {
@@ -12,15 +15,24 @@ FIXED_ROWS = {
     "parameterized_sql": 4,
     "stored_totals": 1,
     "stream_ecosystem_kpis": 1,
+    "transaction_count": 1,
     "transfer_size_histogram": 10,
+    "transfer_totals": 1,
     "wallet_profile": 1,
+    "wallet_summary": 1,
+    "whale_count": 1,
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    yield from run_cases(request, lambda name: all_queries()[name](spark, folder).collect())
+
+
 @pytest.mark.parametrize("name", sorted(all_queries()))
-def test_query_runs_without_data(spark, tmp_path, name):
-    result = all_queries()[name](spark, str(tmp_path))
-    rows = result.collect()
+def test_query_runs_without_data(results, name):
+    rows = results(name=name)
     assert len(rows) == FIXED_ROWS.get(name, 0)
-    figures = [c for c in result.columns if c.startswith(("total_", "figure")) or c.endswith("_count")]
-    assert all(row[column] == 0 for row in rows for column in figures)
+    cells = [cell for row in rows for cell in row.asDict().items()]
+    assert all(value == 0 for column, value in cells if re.search("^total_|_count$|figure", column))

@@ -54,7 +54,8 @@ FEED = [
 
 
 def totals(warehouse) -> list:
-    return sorted(values(loading.block_totals(warehouse), "block_number", "tx_count", "usdt_volume"))
+    stored = loading.block_totals(warehouse)
+    return sorted(values(stored, "block_number", "tx_count", "usdt_volume"))
 
 
 def test_overlapping_backfills_equal_one_and_double_nothing(spark, warehouse):
@@ -89,13 +90,14 @@ def test_compacting_compacted_tables_changes_nothing(spark, tangled_dir, warehou
     first = maintenance.compact_tables(Dataset(spark, tangled_dir), warehouse).collect()
     compacted = warehouse.transfers.read().collect()
     second = maintenance.compact_tables(Dataset(spark, warehouse.root), warehouse).collect()
-    unchanged = [(name, bucket, after, after, 0, senders) for name, bucket, _, after, _, senders in first]
+    unchanged = [(*row[:2], row.rows_after, row.rows_after, 0, row.sender_count) for row in first]
     assert_same_rows(second, unchanged)
     assert_same_rows(warehouse.transfers.read().collect(), compacted)
 
 
 def test_a_stopped_compaction_loses_no_rows_and_other_buckets_are_left_alone(spark, warehouse):
-    rows = [transfer(block, index, address(1), address(2), 1) for block in (1, 200_000) for index in (0, 1)]
+    places = [(1, 0), (1, 1), (200_000, 0), (200_000, 1)]
+    rows = [transfer(*place, address(1), address(2), 1) for place in places]
     for _ in range(2):
         warehouse.transfers.append(frame(spark, "token_transfers", rows))
     with stopped_before_commit_to("token_transfers"):
@@ -111,7 +113,8 @@ def test_a_second_import_or_repair_adds_nothing(spark, tangled_dir, warehouse):
     for _ in range(2):
         maintenance.import_tables(data, warehouse, ["token_transfers"])
         added.append(maintenance.repair_transfers(data.event_logs, warehouse, TOKEN).count())
-        rejected.append(sorted(values(read_published(spark, warehouse.path("rejected_logs")), "reason")))
+        quarantined = read_published(spark, warehouse.path("rejected_logs"))
+        rejected.append(sorted(values(quarantined, "reason")))
     assert added[0] > 0 == added[1]
     assert warehouse.transfers.read().count() == data.transfers.count() + added[0]
     assert rejected[0] == rejected[1] and set(rejected[0]) == {"topics", "data", "transactionHash"}
@@ -142,11 +145,17 @@ def test_a_dashboard_refresh_takes_only_new_deliveries(spark, tmp_path, warehous
         panels = dashboard.refresh_dashboard(landing, warehouse, entities, address(1), TOKEN)
         assert values(panels["kpis"])[0][:4] == figures
 
-    published = {name: read_published(spark, warehouse.path(f"dashboard/{name}")) for name in panels}
+    folder = warehouse.path("dashboard")
+    published = {name: read_published(spark, f"{folder}/{name}") for name in panels}
     assert published["trail"].columns == ["place", *TRAIL_HEADINGS.values()]
     assert values(published["profile"]) == [(address(1), address(1), 3, 3)]
-    lengths = {name: published[name].count() for name in ("eth_history", "token_history", "whale_feed")}
-    assert lengths == {"eth_history": 3, "token_history": 3, "whale_feed": 1}
+    lengths = {"eth_history": 3, "token_history": 3, "whale_feed": 1}
+    assert {name: published[name].count() for name in lengths} == lengths
+
+
+def test_ranges_become_one_request_per_block(spark):
+    ranges = spark.createDataFrame([(5, 5), (10, 310)], "first_block long, last_block long")
+    assert sorted(values(nodes.range_requests(ranges, connections=2))) == [5, *range(10, 311)]
 
 
 def test_fetching_fails_over_and_lands_what_ingestion_can_read(spark, tmp_path):

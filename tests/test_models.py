@@ -61,7 +61,8 @@ def test_the_latest_decided_verdict_holds(spark):
         (2, wallet.upper(), True, instant(2)),
         (3, wallet, None, instant(3)),
     ]
-    assert values(illicit.latest_verdicts(frame(spark, "wallet_reviews", verdicts))) == [(wallet, True)]
+    latest = illicit.latest_verdicts(frame(spark, "wallet_reviews", verdicts))
+    assert values(latest) == [(wallet, True)]
 
 
 def test_segments_are_tight_and_described(spark, sample_dir, tmp_path):
@@ -95,7 +96,8 @@ def test_the_gas_forecast_beats_repeating_the_previous_block(spark, sample_dir,
     held_out = """SELECT block_number, avg(gas_price_gwei) AS actual_gas,
                          lag(avg(gas_price_gwei)) OVER (ORDER BY block_number) AS previous_gas
                   FROM transactions GROUP BY block_number
-                  QUALIFY row_number() OVER (ORDER BY block_number) > ceil(0.8 * count(*) OVER ())"""
+                  QUALIFY row_number() OVER (ORDER BY block_number)
+                      > ceil(0.8 * count(*) OVER ())"""
     assert_matches_sql(forecasts.drop("predicted_gas"), sample_dir, with_shared_tables(held_out))
 
     _, actual, previous, predicted = np.array(forecasts.collect()).T

@@ -14,9 +14,9 @@ from tests.comparing import assert_same_rows
 
 _draw = random.Random(7)
 # Key, time and value. One key holds most rows, and some chunks are empty.
-ROWS = sorted(
-    (_draw.choice("aaaaaabbc"), time, _draw.randint(-9, 9)) for time in _draw.sample(range(600), 250)
-) + [("lone", 5, 1)]
+_TIMES = _draw.sample(range(600), 250)
+ROWS = sorted((_draw.choice("aaaaaabbc"), time, _draw.randint(-9, 9)) for time in _TIMES)
+ROWS.append(("lone", 5, 1))
 
 
 def chunk():
@@ -89,7 +89,8 @@ def test_order_statistics_with_ties_zeros_and_crowded_bins(spark):
     rows = [(key, value) for key, group in groups.items() for value in group]
     percents = (1, 25, 50, 99, 100)
     places = {f"p{percent}": ranking.percentile_place(percent) for percent in percents}
-    result = ranking.order_statistics(table(spark, rows, ("key", "value")), "key", "value", **places)
+    amounts = table(spark, rows, ("key", "value"))
+    result = ranking.order_statistics(amounts, "key", "value", **places)
     expected = [
         (key, len(group), *(sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in percents))
         for key, group in groups.items()

@@ -5,6 +5,7 @@ import pytest
 from ledgertide.queries.catalog import all_queries
 from ledgertide.queries.definitions import defined_queries, sql_definition
 from tests.comparing import assert_matches_sql
+from tests.parallel import run_cases
 
 ORDERED = {
     "largest_transfers",
@@ -20,9 +21,18 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["tangled_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tangled_dir, sample_dir):
+    def compare(name: str, tables: str) -> int:
+        folder = {"tangled": tangled_dir, "sample": sample_dir}[tables]
+        result = all_queries()[name](spark, folder)
+        return assert_matches_sql(result, folder, sql_definition(name), name in ORDERED)
+
+    yield from run_cases(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["tangled", "sample"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = all_queries()[name](spark, folder)
-    assert assert_matches_sql(result, folder, sql_definition(name), name in ORDERED) > 0
+def test_query_matches_its_definition(comparisons, name, tables):
+    matching_rows = comparisons(name=name, tables=tables)
+    assert matching_rows > 0

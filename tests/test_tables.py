@@ -61,7 +61,7 @@ def test_a_stopped_overwrite_changes_nothing_and_readers_keep_their_version(spar
     assert (held(table), values(opened)) == ([(2, "new")], [(1, "old")])
 
 
-def test_a_rewrite_keeps_a_concurrent_append_and_refuses_a_concurrent_rewrite(spark, tmp_path, rows):
+def test_a_rewrite_keeps_a_concurrent_append_but_not_another_rewrite(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(rows("a", 1))
 
@@ -126,6 +126,13 @@ def test_sql_parameters_are_only_ever_values(spark, tmp_path):
     assert not spark.catalog.tableExists("token_transfers")
 
 
+def test_a_plain_parquet_folder_is_read_as_an_export(spark, tangled_dir, tmp_path):
+    exported = Dataset(spark, tangled_dir)
+    exported.raw("token_transfers").write.parquet(str(tmp_path / "token_transfers"))
+    copied = Dataset(spark, str(tmp_path))
+    assert sorted(values(copied.transfers)) == sorted(values(exported.transfers))
+
+
 def test_an_unreadable_table_is_an_error_and_not_an_empty_table(spark, tmp_path):
     # Deliberately corrupt content, made up for the test.
     (tmp_path / "token_transfers.parquet").write_text("not parquet")

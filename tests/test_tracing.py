@@ -5,8 +5,10 @@ from collections import Counter, defaultdict, deque
 import pyarrow.parquet as pq
 import pytest
 
+from ledgertide.operators.influence import flow_ranks
 from ledgertide.queries import networks, trails
 from ledgertide.settings import RISKY_CATEGORIES
+from ledgertide.sources.dataset import Dataset
 from tests.builders import Transfer, cleaned
 from tests.comparing import assert_same_rows
 
@@ -59,7 +61,8 @@ def test_stolen_funds_equal_a_replay_of_every_transfer(spark, chain):
 
     held, arrived = defaultdict(Counter), Counter()
     for *_, payer, payee, amount in chain.payments:
-        moved = {hop: stolen * float(amount / balance[payer]) for hop, stolen in held[payer].items()}
+        fraction = float(amount / balance[payer])
+        moved = {hop: stolen * fraction for hop, stolen in held[payer].items()}
         held[payer].subtract(moved)
         if payer in chain.categories:
             moved = {0: float(amount)} if chain.categories[payer] == "theft" else {}
@@ -85,7 +88,8 @@ def test_flow_ranks_equal_the_power_iteration(spark, chain):
             following[payee] += 0.85 * ranks[payer] * float(amount / sent[payer])
         ranks = following
     assert sum(ranks.values()) == pytest.approx(1)
-    assert_same_rows(networks.wallet_pagerank(spark, chain.folder).collect(), ranks.items())
+    sliced = flow_ranks(Dataset(spark, chain.folder).transfers, routes_per_slice=10)
+    assert_same_rows(sliced.collect(), ranks.items())
 
 
 def test_risk_exposure_equals_repeated_averaging(spark, chain):
