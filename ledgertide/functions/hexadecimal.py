@@ -1,7 +1,11 @@
 """Checking, spelling and decoding the hex text in which nodes report everything.
 
+`text` is a column's name or any SQL expression, such as `get(topics, 1)`.
+
 The checks run several times for every record on the chain. They cut text as bytes and let `unhex`
 judge the digits, which is several times faster than counting characters and matching patterns.
+They are written in SQL because a stream builds them anew for every batch, and text reaches the
+JVM in one call.
 """
 
 from pyspark.sql import Column
@@ -11,102 +15,102 @@ from pyspark.sql import functions as F
 _SURROUNDING_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
 
-def _part(text: Column | str, start: int, length: Column | int) -> Column:
-    column = F.col(text) if isinstance(text, str) else text
-    return F.substring(column.cast("binary"), start, length).cast("string")
+def _part(text: str, start: int, length: int | str) -> str:
+    return f"string(substring(binary({text}), {start}, {length}))"
 
 
-def _has_prefix(text: Column | str) -> Column:
-    return F.startswith(text, F.lit("0x")) | F.startswith(text, F.lit("0X"))
+def _digits(text: str) -> str:
+    return _part(text, 3, 64)
 
 
-def _digits(text: Column | str) -> Column:
-    return _part(text, 3, 64)
+def _padded_digits(text: str) -> str:
+    return f"lpad({_digits(text)}, 64, '0')"
 
 
-def _fits_digits(text: Column | str, count: int) -> Column:
+def _fits_digits(text: str, count: int) -> str:
     """Whether only zeros stand between the prefix and the last `count` digits."""
-    return F.lit("0" * 64).startswith(_part(text, 3, F.octet_length(text) - (2 + count)))
+    leading = _part(text, 3, f"octet_length({text}) - {2 + count}")
+    return f"startswith(repeat('0', 64), {leading})"
 
 
-def _is_hex(text: Column | str) -> Column:
-    return _has_prefix(text) & F.unhex(_digits(text)).isNotNull()
+def _is_hex(text: str) -> str:
+    has_prefix = f"startswith({text}, '0x') OR startswith({text}, '0X')"
+    return f"({has_prefix}) AND unhex({_digits(text)}) IS NOT NULL"
 
 
-def is_address(text: Column | str) -> Column:
+def is_address(text: str) -> Column:
     """`0x` and 40 hex digits. Like every check here, it is false for null."""
-    return (F.octet_length(text) == 42) & _is_hex(text)
+    return F.expr(f"octet_length({text}) = 42 AND {_is_hex(text)}")
 
 
-def is_word(text: Column | str) -> Column:
+def is_word(text: str) -> Column:
     """`0x` and a full 32-byte word."""
-    return (F.octet_length(text) == 66) & _is_hex(text)
+    return F.expr(f"octet_length({text}) = 66 AND {_is_hex(text)}")
 
 
-def is_hash(text: Column | str) -> Column:
+def is_hash(text: str) -> Column:
     """64 hex digits, with or without `0x`."""
-    return is_word(text) | ((F.octet_length(text) == 64) & F.unhex(text).isNotNull())
+    return is_word(text) | F.expr(f"octet_length({text}) = 64 AND unhex({text}) IS NOT NULL")
 
 
-def is_uint256(text: Column | str) -> Column:
+def is_uint256(text: str) -> Column:
     """`0x` and 1 to 64 hex digits."""
-    return F.octet_length(text).between(3, 66) & _is_hex(text)
+    length = f"octet_length({text})"
+    return F.expr(f"{length} > 2 AND {length} <= 66 AND {_is_hex(text)}")
 
 
-def is_quantity(text: Column | str) -> Column:
+def is_quantity(text: str) -> Column:
     """`0x` and 1 to 64 hex digits worth less than 2^124, which fits a 38-digit decimal."""
-    return is_uint256(text) & _fits_digits(text, 31)
+    return is_uint256(text) & F.expr(_fits_digits(text, 31))
 
 
-def canonical_hash(text: Column | str) -> Column:
+def canonical_hash(text: str) -> Column:
     """A well-formed hash in lower case with `0x`."""
-    lowered = F.lower(text)
-    return F.when(lowered.startswith("0x"), lowered).otherwise(F.concat(F.lit("0x"), lowered))
-
+    return F.expr(f"lower(if(octet_length({text}) = 64, concat('0x', {text}), {text}))")
 
-def typed_address(text: Column | str) -> Column:
-    """An address as a person typed or pasted it, in lower case and without padding."""
-    return F.regexp_replace(F.lower(text), _SURROUNDING_SPACE, "")
-
-
-def address_literal(typed: str) -> Column:
-    """A typed address as a constant, which Spark folds and can push down to the scan."""
-    return typed_address(F.lit(typed))
 
-
-def topic_address(topic: Column | str) -> Column:
+def topic_address(text: str) -> Column:
     """The address in the last 20 bytes of a log topic."""
-    return F.concat(F.lit("0x"), F.lower(_part(topic, -40, 40)))
+    return F.expr(f"concat('0x', lower({_part(text, -40, 40)}))")
 
 
-def hex_integer(text: Column | str) -> Column:
+def hex_integer(text: str) -> Column:
     """A `0x` number below 2^60, such as a height or a timestamp; null for anything else."""
-    digits = F.regexp_extract(text, r"\A0[xX]0*(\p{XDigit}{1,15})\z", 1)
+    digits = F.regexp_extract(F.expr(text), r"\A0[xX]0*(\p{XDigit}{1,15})\z", 1)
     return F.conv(digits, 16, 10).cast("long")
 
 
-def word_digits(text: Column | str) -> Column:
+def word_digits(text: str) -> Column:
     """The digits of a `0x` number of up to 256 bits, padded on the left to 64."""
-    return F.lpad(_digits(text), 64, "0")
+    return F.expr(_padded_digits(text))
 
 
-def quantity_digits(text: Column | str) -> Column:
+def quantity_digits(text: str) -> Column:
     """The decimal digits of text that passes `is_quantity`; unspecified for other text.
 
     `conv` stops at 64 bits, about 18 ETH in wei, so larger values are put together from two
     halves.
     """
-    low = F.conv(_part(_digits(text), -16, 16), 16, 10)
-    high = F.conv(_part(word_digits(text), 34, 15), 16, 10)
-    shift = F.lit(str(2**64)).cast("decimal(20,0)")
-    combined = high.cast("decimal(19,0)") * shift + low.cast("decimal(20,0)")
-    return F.when(_fits_digits(text, 16), low).otherwise(combined.cast("string"))
+    low = f"conv({_part(_digits(text), -16, 16)}, 16, 10)"
+    high = f"conv({_part(_padded_digits(text), 34, 15)}, 16, 10)"
+    combined = f"CAST({high} AS DECIMAL(19, 0)) * {2**64} + CAST({low} AS DECIMAL(20, 0))"
+    return F.expr(f"if({_fits_digits(text, 16)}, {low}, string({combined}))")
 
 
 def scale_units(digits: Column, decimals: Column | int, scale: int) -> Column:
     """`digits / 10^decimals` as decimal(38, scale); null if it is too large for that type.
 
-    The point is moved in the text, because decimal division would round to six places.
+    The point is moved in the text, because decimal division would keep only six places.
     """
     scientific = F.concat(digits, F.lit("E-"), F.lit(decimals).cast("string"))
     return scientific.try_cast(f"decimal(38,{scale})")
+
+
+def typed_address(typed: Column | str) -> Column:
+    """A column of addresses as people typed or pasted them, in lower case and without padding."""
+    return F.regexp_replace(F.lower(typed), _SURROUNDING_SPACE, "")
+
+
+def address_literal(typed: str) -> Column:
+    """One typed address as a constant, which Spark folds and can push down to the scan."""
+    return typed_address(F.lit(typed))

@@ -43,21 +43,20 @@ def parse_deliveries(deliveries: DataFrame, *, with_records: bool = True) -> Dat
     # Filters are not pushed through a generator, so none of them repeats the parsing.
     parsed = deliveries.select("*", F.inline(F.array(F.from_json(enclosed, schema, options))))
 
-    block = F.get("objects", 0)
     is_whole = F.isnull("malformed") & F.col("closed") & (F.array_size("objects") == 1)
-    return parsed.select(
+    return parsed.withColumn("block", F.get("objects", 0)).select(
         "delivery_id",
         "requested_block",
         "endpoint",
         "received_at",
         F.isnotnull("payload").alias("has_reply"),
-        F.when(is_whole, hexadecimal.hex_integer(block["number"])).alias("block_number"),
-        block["hash"].alias("block_hash"),
-        block["parentHash"].alias("parent_hash"),
-        F.timestamp_seconds(hexadecimal.hex_integer(block["timestamp"])).alias("block_time"),
-        block["transactions"].alias("transactions"),
-        block["logs"].alias("logs"),
-        block["logs"].isNotNull().alias("has_logs"),
+        F.when(is_whole, hexadecimal.hex_integer("block.number")).alias("block_number"),
+        F.col("block.hash").alias("block_hash"),
+        F.col("block.parentHash").alias("parent_hash"),
+        hexadecimal.hex_integer("block.timestamp").try_cast("timestamp").alias("block_time"),
+        "block.transactions",
+        "block.logs",
+        F.isnotnull("block.logs").alias("has_logs"),
     )
 
 
@@ -125,8 +124,8 @@ def scan_logs(
 def _transaction_fault() -> Column:
     return (
         F.when(~hexadecimal.is_hash("tx.hash"), "hash")
-        .when(~hexadecimal.is_address("tx.from"), "from")
-        .when(F.isnotnull("tx.to") & ~hexadecimal.is_address("tx.to"), "to")
+        .when(~hexadecimal.is_address("tx.`from`"), "from")
+        .when(F.isnotnull("tx.to") & ~hexadecimal.is_address("tx.`to`"), "to")
         .when(~hexadecimal.is_quantity("tx.value"), "value")
         .when(~hexadecimal.is_quantity("tx.gasPrice"), "gasPrice")
     )

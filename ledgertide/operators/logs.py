@@ -12,6 +12,9 @@ from ledgertide.functions.chain import in_block_range
 from ledgertide.plans.joins import broadcast_if_small
 from ledgertide.settings import MAINNET_USDT, TRANSFER_TOPIC, Token
 
+_SENDER_TOPIC = "get(topics, 1)"
+_RECIPIENT_TOPIC = "get(topics, 2)"
+
 
 def with_log_place(event_logs: DataFrame) -> DataFrame:
     """Add `block_number` and `log_index` to a raw log export."""
@@ -36,7 +39,7 @@ def is_transfer(token: Token | None = None) -> Column:
 
 def transfer_fault() -> Column:
     """The name of a Transfer log's first damaged field, or null if it is sound."""
-    has_parties = hexadecimal.is_word(F.get("topics", 1)) & hexadecimal.is_word(F.get("topics", 2))
+    has_parties = hexadecimal.is_word(_SENDER_TOPIC) & hexadecimal.is_word(_RECIPIENT_TOPIC)
     return (
         F.when(~has_parties, "topics")
         .when(~hexadecimal.is_quantity("log_data"), "data")
@@ -48,8 +51,8 @@ def _decode(transfer_logs: DataFrame) -> DataFrame:
     return transfer_logs.where(transfer_fault().isNull()).withColumns(
         {
             "tx_hash": hexadecimal.canonical_hash("transaction_hash"),
-            "from_address": hexadecimal.topic_address(F.get("topics", 1)),
-            "to_address": hexadecimal.topic_address(F.get("topics", 2)),
+            "from_address": hexadecimal.topic_address(_SENDER_TOPIC),
+            "to_address": hexadecimal.topic_address(_RECIPIENT_TOPIC),
             "raw_digits": hexadecimal.quantity_digits("log_data"),
         }
     )
@@ -67,8 +70,8 @@ def filter_transfer_logs(
         "block_number",
         "log_index",
         "transaction_hash",
-        F.get("topics", 1).alias("sender_topic"),
-        F.get("topics", 2).alias("recipient_topic"),
+        F.expr(_SENDER_TOPIC).alias("sender_topic"),
+        F.expr(_RECIPIENT_TOPIC).alias("recipient_topic"),
         "log_data",
     )
 

@@ -1,6 +1,6 @@
 """Analysts' edits to the registry of known entities, and what it said in the past."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import block_span
@@ -19,20 +19,21 @@ def mainnet_registry(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(MAINNET_ENTITIES), schemas.ENTITIES)
 
 
-def _edit_fault() -> Column:
+def _checked(updates: DataFrame) -> DataFrame:
     lacks_label = ~F.col("is_removal") & F.isnull("entity_label")
-    has_address = is_address(typed_address("address"))
-    return F.when(~has_address, "bad_address").when(lacks_label, "missing_label")
+    fault = F.when(~is_address("cleaned"), "bad_address").when(lacks_label, "missing_label")
+    return updates.withColumn("cleaned", typed_address("address")).withColumn("reason", fault)
 
 
 def valid_edits(updates: DataFrame) -> DataFrame:
     """The edits that can be applied, with their addresses cleaned."""
-    return updates.where(_edit_fault().isNull()).withColumn("address", typed_address("address"))
+    valid = _checked(updates).where(F.isnull("reason"))
+    return valid.withColumn("address", F.col("cleaned")).drop("cleaned", "reason")
 
 
 def invalid_edits(updates: DataFrame) -> DataFrame:
     """The other edits as they were typed, with the `reason`."""
-    return updates.withColumn("reason", _edit_fault()).where(F.isnotnull("reason"))
+    return _checked(updates).where(F.isnotnull("reason")).drop("cleaned")
 
 
 def deciding_edits(edits: DataFrame) -> DataFrame:
