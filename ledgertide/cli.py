@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.jobs import dashboard, loading, maintenance
+from ledgertide.jobs import dashboard, loading, maintenance, scoring
 from ledgertide.jobs.fetch import fetch_blocks
 from ledgertide.jobs.registry import Registry
 from ledgertide.operators import audit, overview
@@ -125,6 +125,13 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(panels["profile"])
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish every wallet's risk score as the table wallet_scores, by the saved model."""
+    score = scoring.train_and_score if args.train else scoring.score_with_saved_model
+    scores = score(Dataset(spark, args.root), args.root).select("wallet_address", "illicit_score")
+    _show(publish(scores, f"{args.root}/wallet_scores").orderBy("illicit_score", ascending=False))
+
+
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the stored totals and the largest transfers."""
     data = Dataset(spark, args.root)
@@ -154,6 +161,7 @@ _ARGUMENTS = {
     "--threshold": {"type": float, "default": WHALE_THRESHOLD, "help": "dollars that alert"},
     "--address": {"default": TRADING_DESK, "help": "a wallet, in any letter case"},
     "--drain": {"action": "store_true", "help": "stop once caught up instead of polling"},
+    "--train": {"action": "store_true", "help": "first train a new model on the verdicts"},
     "--files-per-batch": {"type": int, "help": "the most files that one micro-batch takes"},
     "--blocks": {
         "type": int,
@@ -181,6 +189,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "registry": (_registry, "--data"),
     "dashboard": (_dashboard, "--landing --address --token"),
     "profile": (_profile, "--address"),
+    "score": (_score, "--train"),
     "summary": (_summary, ""),
     "sql": (_sql, "statement parameters --publish"),
     "run": (_run, "query settings --publish"),
@@ -198,16 +207,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parameter_names(query: str) -> list[str]:
+    return list(inspect.signature(all_queries()[query]).parameters)[2:]
+
+
 def _list_queries() -> None:
     for name, query in sorted(all_queries().items()):
-        parameters = ", ".join(list(inspect.signature(query).parameters)[2:])
-        print(f"{name}({parameters})\n    {inspect.getdoc(query)}")
+        print(f"{name}({', '.join(_parameter_names(name))})\n    {inspect.getdoc(query)}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         _list_queries()
         return
+    if args.command == "run":
+        unknown = dict(args.settings).keys() - set(_parameter_names(args.query))
+        if unknown:
+            parser.error(f"{args.query} has no parameter {', '.join(sorted(unknown))}")
     handler, _ = _COMMANDS[args.command]
     handler(SparkSession.getActiveSession() or build_session(), args)

@@ -100,7 +100,7 @@ def _possible_holders(
 ) -> DataFrame:
     """The unlisted wallets near enough to a theft to pass stolen money on."""
     recipient = F.col("to_address").alias("wallet_address")
-    holders = stage(thefts.select(recipient).distinct())
+    holders = thefts.select(recipient).distinct()
     for _ in range(max_hops - 2):
         further = _onward(moves, holders, entities).select(recipient)
         holders = stage(stack(holders, further).distinct())
@@ -120,7 +120,8 @@ def stolen_funds(
     previous hop's amounts alone, so the hops are solved in turn and the wallets in parallel.
     """
     moves = payments(transfers)
-    thefts = listed(moves, of_category(entities, ["theft"]), "from_address")
+    from_thieves = listed(moves, of_category(entities, ["theft"]), "from_address")
+    thefts = stage(distinct_transfers(from_thieves, "to_address", "amount"))
     holders = broadcast_if_small(_possible_holders(moves, thefts, entities, max_hops))
     entry = ["wallet_address", *CHAIN_ORDER]
     held = skewed_join(legs(moves), holders, "wallet_address", "left_semi")
@@ -137,15 +138,17 @@ def stolen_funds(
         )
     )
 
-    tainted = distinct_transfers(thefts, "to_address", "amount").select(
+    tainted = thefts.select(
         F.col("to_address").alias("wallet_address"),
         *CHAIN_ORDER,
         F.col("amount").cast("double").alias("stolen"),
     )
     arrivals = [tainted.withColumn("hop", F.lit(1))]
     for hop in range(2, max_hops + 1):
+        recipients = broadcast_if_small(tainted.select("wallet_address").distinct())
+        affected = skewed_join(entries, recipients, "wallet_address", "left_semi")
         shares = with_recurrence(
-            entries.join(tainted, entry, "left"),
+            affected.join(tainted, entry, "left"),
             ["wallet_address"],
             F.col("span"),
             CHAIN_ORDER,

@@ -16,9 +16,11 @@ def sort_selection(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows that were filtered out of a large table.
 
     A sort reads its input twice, first to sample it. With a shuffle in between, that repeats only
-    the selected rows and not the scan.
+    the selected rows and not the scan. Equal rows are ordered by the task that found them, so a
+    mass of copies can still be divided among partitions.
     """
-    return rows.hint("rebalance").orderBy(*order)
+    found = rows.withColumn("_found_by", F.spark_partition_id()).hint("rebalance")
+    return found.orderBy(*order, "_found_by").drop("_found_by")
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -143,13 +143,18 @@ def with_recurrence(
     """
     steps = rows.withColumns({"_chunk": chunk, "_keep": keep, "_add": add})
     in_chunk = stage(_compose_steps(steps, [*keys, "_chunk"], order))
-    summaries = in_chunk.where("_closes").select(*keys, "_chunk", "_keep", "_add")
-    opening = F.lag("_add", default=0.0).over(Window.partitionBy(*keys).orderBy("_chunk"))
-    openings = _compose_steps(summaries, keys, ["_chunk"]).select(
-        *keys, "_chunk", opening.alias("_opening")
+    following = F.lead("_chunk").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    summaries = in_chunk.where("_closes").select(
+        *keys, "_chunk", "_keep", "_add", following.alias("_following")
     )
-    value = F.col("_keep") * F.col("_opening") + F.col("_add")
-    return in_chunk.join(openings, [*keys, "_chunk"]).select(*rows.columns, value.alias(name))
+    openings = (
+        _compose_steps(summaries, keys, ["_chunk"])
+        .where(F.col("_add") != 0)
+        .select(*keys, F.col("_following").alias("_chunk"), F.col("_add").alias("_opening"))
+    )
+    value = F.col("_keep") * F.zeroifnull("_opening") + F.col("_add")
+    opened = in_chunk.join(openings, [*keys, "_chunk"], "left")
+    return opened.select(*rows.columns, value.alias(name))
 
 
 def with_overlapping_spans(rows: DataFrame, reach: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgertide.jobs.dashboard import headline_figures, refresh_dashboard
 from ledgertide.jobs.maintenance import import_tables
 from ledgertide.operators import gas, overview, reports
+from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import stack
 from ledgertide.queries.defaults import EXCHANGE_WALLET, TOKEN, TRADING_DESK, output_folder
 from ledgertide.queries.ingestion import replay_feed
@@ -42,8 +43,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Add the feed to copies of the stored tables, publish every panel, and list the figures."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_folder(spark, output))
-    import_tables(data, warehouse)
-    landing = replay_feed(data, warehouse)
+    landing, _ = run_together(
+        spark, lambda: replay_feed(data, warehouse), lambda: import_tables(data, warehouse)
+    )
     return headline_figures(refresh_dashboard(landing, warehouse, data.entities, address, token))
 
 

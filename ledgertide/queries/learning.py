@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.models import anomalies, gas_forecast, illicit, segments
-from ledgertide.plans.concurrency import run_together
+from ledgertide.jobs.scoring import train_and_score
+from ledgertide.models import anomalies, gas_forecast, segments
 from ledgertide.queries.defaults import output_folder
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.tables import publish
@@ -13,15 +13,7 @@ def illicit_wallet_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Score every wallet from investigators' verdicts; save the model and its test quality."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
-    features = illicit.wallet_features(data.transfers, data.transactions, data.entities)
-    training = illicit.train(features, data.verdicts)
-    run_together(
-        spark,
-        lambda: training.model.save(f"{folder}/illicit_model"),
-        lambda: publish(training.quality, f"{folder}/illicit_quality"),
-    )
-    return training.scores
+    return train_and_score(Dataset(spark, data_dir), output_folder(spark, output))
 
 
 def wallet_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

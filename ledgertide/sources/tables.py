@@ -236,6 +236,7 @@ class BlockTable(Table):
         folder = uuid.uuid4().hex
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self._searched}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        options["parquet.enable.dictionary#tx_hash"] = "false"
         writer = self._conform(rows).select("*", self.bucket()).write.options(**options)
         writer.partitionBy("block_bucket").parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from ledgertide.jobs.scoring import score_with_saved_model
 from ledgertide.models import anomalies, gas_forecast, illicit, segments
 from ledgertide.operators.communities import wallet_communities
 from ledgertide.queries import learning, networks
@@ -30,13 +30,10 @@ def test_illicit_scores_rank_held_out_wallets_and_can_be_reloaded(spark, sample_
     )
     area = np.mean(np.sign(bad[:, None] - good) + 1) / 2
     assert area >= 0.8
-    quality = values(read_published(spark, str(tmp_path / "illicit_quality")))
-    assert quality == [(len(bad), len(good), pytest.approx(area))]
+    quality = read_published(spark, str(tmp_path / "illicit_model")).drop("saved_as")
+    assert values(quality) == [(len(bad), len(good), pytest.approx(area))]
 
-    data = Dataset(spark, sample_dir)
-    features = illicit.wallet_features(data.transfers, data.transactions, data.entities)
-    model = LogisticRegressionModel.load(str(tmp_path / "illicit_model"))
-    rescored = dict(values(illicit.score_wallets(model, features)))
+    rescored = dict(values(score_with_saved_model(Dataset(spark, sample_dir), str(tmp_path))))
     assert rescored == {row.wallet_address: row.illicit_score for row in scores}
 
 
