@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import block_span, utc_day
-from ledgertide.operators.blocks import parse_deliveries, readable
-from ledgertide.plans.joins import stack
-from ledgertide.plans.staging import stage, stage_measured
-from ledgertide.settings import MAINNET_USDT, Token
+from ledgertide.operators.blocks import decode_transfers, parse_deliveries, readable
+from ledgertide.operators.transfers import whale_transfers
+from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.staging import shared, stage, stage_measured
+from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 
 
 def ingest_summary(headers: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -196,3 +197,28 @@ def canonical_chain(deliveries: DataFrame) -> DataFrame:
         "delivery_count",
         F.coalesce(F.col("picked") == F.col("version"), F.lit(True)).alias("is_canonical"),
     )
+
+
+def alert_confirmations(
+    deliveries: DataFrame, token: Token = MAINNET_USDT, threshold: float = WHALE_THRESHOLD
+) -> DataFrame:
+    """Each whale transfer that the deliveries alerted on, how often, and whether it stands.
+
+    Alerts are raised as a block arrives. `status` is `confirmed` if that block is canonical,
+    `moved` if it lost but the transaction made a whale transfer in one that won, and `retracted`
+    otherwise.
+    """
+    transfers = decode_transfers(parse_deliveries(deliveries), token, "block_hash")
+    alert = ("block_number", "block_hash", "log_index", "tx_hash", "amount")
+    versions = canonical_chain(deliveries).select("block_hash", "is_canonical")
+    counted = whale_transfers(transfers, threshold).groupBy(*alert).count()
+    alerts = shared(skewed_join(counted, versions, "block_hash"))
+    survivors = alerts.groupBy("tx_hash").agg(F.bool_or("is_canonical").alias("survives"))
+    status = (
+        F.when(F.col("is_canonical"), "confirmed")
+        .when(F.col("survives"), "moved")
+        .otherwise("retracted")
+    )
+    return skewed_join(alerts, survivors, "tx_hash").select(
+        *alert, F.col("count").alias("times_raised"), status.alias("status")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, money
-from ledgertide.functions.chain import floor_divide, position
+from ledgertide.functions.chain import block_span, floor_divide, position
 from ledgertide.operators.labels import unlisted
 from ledgertide.operators.transfers import (
     CHAIN_ORDER,
@@ -17,6 +17,7 @@ from ledgertide.operators.transfers import (
 )
 from ledgertide.plans.components import connected_components
 from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.scans import as_of_join
 from ledgertide.plans.staging import stage
 from ledgertide.settings import WHALE_THRESHOLD
 
@@ -69,6 +70,34 @@ def scatter_gather(transfers: DataFrame, entities: DataFrame, min_mules: int = 3
     )
 
 
+def returned_funds(
+    transfers: DataFrame,
+    min_amount: float = 10_000,
+    max_wait_blocks: int = 7_200,
+    min_percent: int = 90,
+) -> DataFrame:
+    """Sizeable transfers that came straight back, the simplest way to fake volume.
+
+    A transfer came back if its recipient's next sizeable payment to its sender follows within
+    `max_wait_blocks`, by default a day, and is from `min_percent` to all of its amount.
+    """
+    sizeable = distinct_transfers(payments(transfers).where(F.col("amount") >= money(min_amount)))
+    outward = sizeable.withColumn("way_back", F.concat("to_address", "from_address"))
+    inward = sizeable.select(
+        F.concat("from_address", "to_address").alias("way_back"), *CHAIN_ORDER, "amount"
+    )
+    paired = as_of_join(
+        outward, inward, "way_back", block_span(), CHAIN_ORDER, "back", forward=True
+    )
+    is_soon = F.col("back.block_number") - F.col("block_number") <= max_wait_blocks
+    return paired.where(is_soon & _is_most_of("back.amount", "amount", min_percent)).select(
+        *sizeable.columns,
+        F.col("back.block_number").alias("return_block"),
+        F.col("back.log_index").alias("return_log_index"),
+        F.col("back.amount").alias("returned_amount"),
+    )
+
+
 def three_wallet_cycles(transfers: DataFrame) -> DataFrame:
     """Every ring of three wallets that pay each other in turn, starting at the smallest address.
 

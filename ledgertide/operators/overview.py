@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, mean, money, quotient, total
-from ledgertide.functions.chain import utc_day
+from ledgertide.functions.chain import in_block_range, utc_day
 from ledgertide.operators.labels import with_labels
 from ledgertide.operators.transfers import CHAIN_ORDER, parties, whale_transfers
 from ledgertide.plans.joins import broadcast_if_small, stack
@@ -71,8 +71,8 @@ def recent_block_stats(transactions: DataFrame, limit: int = 20) -> DataFrame:
     skips every row group below it.
     """
     newest = transactions.select("block_number").distinct().orderBy(F.desc("block_number"))
-    oldest = newest.limit(limit).agg(F.min("block_number")).scalar()
-    stats = block_stats(transactions.where(F.col("block_number") >= oldest))
+    (oldest,) = newest.limit(limit).agg(F.min("block_number")).first()
+    stats = block_stats(transactions.where(in_block_range(F.col("block_number"), oldest, None)))
     return stats.drop("max_gas").orderBy(F.desc("block_number")).limit(limit)
 
 

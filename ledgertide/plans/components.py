@@ -37,12 +37,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     levels = []
     for level in count():
         draws = {"src_draw": _draw("src", level), "dst_draw": _draw("dst", level)}
+        # The full sort makes a task that is run again cut its edges in the same places.
         shared_out = (
             edges.select("src", "dst")
             .withColumns(draws)
             .withColumn("share", F.greatest(*draws))
             .hint("rebalance", "share")
-            .sortWithinPartitions("share")
+            .sortWithinPartitions("share", *draws)
         )
         # A node has at most one root for every `task_edges` edges or task, whatever its degree.
         roots, undecided = stage_measured(

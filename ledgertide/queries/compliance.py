@@ -47,6 +47,11 @@ def scatter_gather(spark: SparkSession, data_dir: str, min_mules: int = 3) -> Da
     return laundering.scatter_gather(data.transfers, data.entities, min_mules)
 
 
+def returned_funds(spark: SparkSession, data_dir: str, min_amount: float = 10_000) -> DataFrame:
+    """Sizeable transfers that their recipient sent back almost whole within a day."""
+    return laundering.returned_funds(Dataset(spark, data_dir).transfers, min_amount)
+
+
 def three_wallet_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of three wallets that pay each other in turn, a sign of wash transfers."""
     return laundering.three_wallet_cycles(Dataset(spark, data_dir).transfers)

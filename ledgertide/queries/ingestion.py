@@ -136,6 +136,11 @@ def canonical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.canonical_chain(Dataset(spark, data_dir).deliveries)
 
 
+def alert_confirmations(spark: SparkSession, data_dir: str, token: Token = TOKEN) -> DataFrame:
+    """Which whale alerts stand after reorganisations, and which must be withdrawn."""
+    return audit.alert_confirmations(Dataset(spark, data_dir).deliveries, token)
+
+
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily failures and delivery delay of each node endpoint."""
     return audit.endpoint_health(Dataset(spark, data_dir).deliveries)

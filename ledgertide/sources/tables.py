@@ -7,7 +7,8 @@ listing names that folder:
     <table>/<write id>/block_bucket=190/part-*.parquet
     <table>/_listings/0000000007.json
 
-Nothing is changed in place or deleted, so a running reader keeps the version it opened.
+Nothing is changed in place or deleted, so a running reader keeps the version it opened. Folders
+that the newest listing does not name may be cleared away, but the listings must all stay.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ class Table:
         """The paths that hold the current rows. Any Parquet reader can be pointed at them."""
         return [f"{self.path}/{folder}" for folder in self._listing().folders]
 
-    def has_taken(self, batch: Batch | None) -> bool:
+    def _has_taken(self, batch: Batch | None) -> bool:
         if batch is None:
             return False
         return batch.number <= self._listing().last_batches.get(batch.source, -1)
@@ -88,7 +89,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. If there are none, the table stays as it is, or stays unwritten."""
-        if not self.has_taken(batch) and (written := self._write(rows)):
+        if not self._has_taken(batch) and (written := self._write(rows)):
             self._commit([], written, batch)
 
     def append_new(self, rows: DataFrame) -> None:
@@ -96,7 +97,7 @@ class Table:
         self.append(self._conform(rows).subtract(self.read()))
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.rewrite(lambda _: rows, batch)
+        self._swap(self._listing().folders, rows, batch)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Replace the rows by a function of them. Rows appended meanwhile are kept."""
@@ -125,7 +126,7 @@ class Table:
         return [folder] if observation.get["rows"] else []
 
     def _swap(self, replaced: list[str], rows: DataFrame, batch: Batch | None) -> None:
-        if not self.has_taken(batch):
+        if not self._has_taken(batch):
             self._commit(replaced, self._write(rows), batch)
 
     def _commit(self, replaced: list[str], written: list[str], batch: Batch | None) -> None:
