@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Work that follows one wallet in order is cut into spans of this many blocks. The gas limit caps
-# the transfers of a block, so one wallet's share of a span fits a task however busy it is.
+# Work that follows one wallet in order is cut into spans of this many blocks, a few hours.
 SPAN_BLOCKS = 1024
 
+# Log indexes that put something which concerns a whole block at its start or at its end.
+BEFORE_ALL_LOGS = -1
+AFTER_ALL_LOGS = 2**31 - 1
+
 _MICROS_PER_DAY = 86_400_000_000
 
 

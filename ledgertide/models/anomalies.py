@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.amounts import mean
 from ledgertide.operators.labels import of_category, with_entry
 from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, parties
 from ledgertide.plans.joins import skewed_join
@@ -25,11 +24,12 @@ Histograms = Mapping[str, Mapping[int, float]]
 
 # Traits are binned on log scales and clipped to this many bins on either side of zero.
 _MAX_BIN = 32
+_LOG_STEPS = 1000
 
 
 def _log(value: str) -> Column:
-    """ln(1 + x) as a decimal, so that its sums do not depend on the order of the rows."""
-    return F.log1p(value).cast("decimal(18,9)")
+    """ln(1 + x) in whole steps, so that its sums do not depend on the order of the rows."""
+    return F.floor(F.log1p(value) * _LOG_STEPS)
 
 
 def _with_wallet_context(moves: DataFrame, entities: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _gas_premiums(transactions: DataFrame) -> DataFrame:
     """By how much each transaction's log gas price exceeds the mean of its block."""
     bid = F.max(_log("gas_price_gwei")).alias("bid")
     bids = shared(transactions.groupBy("block_number", "tx_hash").agg(bid))
-    usual = bids.groupBy("block_number").agg(mean("bid").alias("usual"))
+    usual = bids.groupBy("block_number").agg(F.avg("bid").alias("usual"))
     premium = (F.col("bid") - F.col("usual")).alias("premium")
     return skewed_join(bids, usual, "block_number").select("block_number", "tx_hash", premium)
 
@@ -70,20 +70,20 @@ def transfer_traits(
 
     def departure(role: str) -> Column:
         """How far the size lies from that of the wallet's other transfers."""
-        others = (F.col(f"{role}.sizes") - F.col("size")).cast("double")
-        return F.col("size") - F.try_divide(others, F.col(f"{role}.transfers") - 1)
+        size, wallet = F.col("size"), F.col(role)
+        return (size - F.try_divide(wallet["sizes"] - size, wallet["transfers"] - 1)) / _LOG_STEPS
 
     traits = {
-        "amount": F.col("size"),
+        "amount": F.col("size") / _LOG_STEPS,
         "amount_for_sender": departure("sender"),
         "amount_for_recipient": departure("recipient"),
         "sender_lifetime": F.log10(F.col("sender.lifetime") + 1),
         "recipient_lifetime": F.log10(F.col("recipient.lifetime") + 1),
-        "gas_premium": F.col("premium") * 2,
+        "gas_premium": F.col("premium") * 2 / _LOG_STEPS,
         "risky_party": F.when(F.coalesce("sender_risk", "recipient_risk").isNotNull(), _MAX_BIN),
     }
     bins = [
-        F.greatest(F.least(F.round(F.zeroifnull(value)), F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))
+        F.greatest(F.least(F.rint(F.zeroifnull(value)), F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))
         .cast("int")
         .alias(name)
         for name, value in traits.items()

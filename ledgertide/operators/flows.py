@@ -1,17 +1,13 @@
-"""Where money moves: between owners, inside transactions, and from receipts to payments.
+"""Where money moves: between owners, inside transactions, and on from a whale's recipient.
 
 Copies of a transfer count once.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale
-from ledgertide.functions.chain import block_span, position
 from ledgertide.operators.labels import of_category, with_entry, with_owner
-from ledgertide.operators.ledger import with_running_totals
 from ledgertide.operators.overview import with_day
 from ledgertide.operators.transfers import (
     CHAIN_ORDER,
@@ -21,8 +17,8 @@ from ledgertide.operators.transfers import (
     whale_transfers,
 )
 from ledgertide.plans.joins import skewed_join, stack
-from ledgertide.plans.scans import as_of_join
-from ledgertide.plans.staging import shared, stage
+from ledgertide.plans.scans import as_of_join, chain_chunks
+from ledgertide.plans.staging import shared
 from ledgertide.settings import WHALE_THRESHOLD
 
 UNKNOWN_OWNER = "(unknown)"
@@ -122,7 +118,7 @@ def whale_next_hops(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) ->
         whales.withColumnRenamed("to_address", "recipient"),
         distinct_transfers(payments(transfers)).withColumnRenamed("from_address", "recipient"),
         "recipient",
-        block_span(),
+        chain_chunks(transfers),
         CHAIN_ORDER,
         "next",
         forward=True,
@@ -137,93 +133,3 @@ def whale_next_hops(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) ->
         F.col("next.amount").alias("next_amount"),
         (F.col("next.block_number") - F.col("block_number")).alias("blocks_waited"),
     )
-
-
-def _overlay(stretches: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Intersect the stretches of receipts with those of payments on each key's money line.
-
-    Each side's stretches follow one another without gaps. Every piece between two neighbouring
-    ends therefore belongs to the receipt and to the payment that end next; these come back as
-    the structs `receipt` and `payment`, with the `label` and `start` of each.
-    """
-    downwards = Window.partitionBy(*keys).orderBy(F.desc("end"))
-    stretch = F.struct(label, "start")
-    pieces = stretches.select(
-        *keys,
-        "end",
-        F.last(F.when(~F.col("is_sender"), stretch), True).over(downwards).alias("receipt"),
-        F.last(F.when(F.col("is_sender"), stretch), True).over(downwards).alias("payment"),
-        F.lag("end").over(downwards).eqNullSafe(F.col("end")).alias("is_repeat"),
-    )
-    return (
-        pieces.where(~F.col("is_repeat") & F.isnotnull("receipt") & F.isnotnull("payment"))
-        .withColumn("start", F.greatest("receipt.start", "payment.start"))
-        .where(F.col("start") < F.col("end"))
-    )
-
-
-def fifo_matches(transfers: DataFrame) -> DataFrame:
-    """Attribute each payment to the earlier receipts that funded it, oldest first.
-
-    What they cannot cover gets a row without a receipt and is never charged to later receipts.
-
-    No queue is replayed. A wallet's receipts are laid end to end on a line, the covered parts of
-    its payments likewise, and the matches are the overlaps. Whole block spans are overlaid first,
-    so that single transfers meet only within one pair of spans.
-    """
-    sides = legs(distinct_transfers(payments(transfers)))
-    entries = with_running_totals(
-        sides.select("wallet_address", *CHAIN_ORDER, "is_sender", "sent", "received")
-    )
-    is_payment, amount = F.col("is_sender"), F.greatest("sent", "received")
-    spent_before = F.col("sent_before") - F.col("shortfall_before")
-    start = F.when(is_payment, spent_before).otherwise(F.col("received_before"))
-    end = F.when(is_payment, F.least(start + amount, "received_before")).otherwise(start + amount)
-    side = ["wallet_address", "is_sender", "span"]
-    placed = stage(
-        entries.select(
-            *side,
-            position().alias("place"),
-            start.alias("start"),
-            end.alias("end"),
-            (start + amount - end).alias("uncovered"),
-        )
-    )
-
-    stretches = placed.where(F.col("start") < F.col("end"))
-    spans = stretches.groupBy(*side).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    both_sides = F.array(
-        F.struct(F.lit(False).alias("is_sender"), "receipt.span"),
-        F.struct(F.lit(True).alias("is_sender"), "payment.span"),
-    )
-    cells = _overlay(spans, ["wallet_address"], "span").select(
-        "wallet_address",
-        F.inline(both_sides),
-        F.col("start").alias("cell_start"),
-        F.col("end").alias("cell_end"),
-    )
-    clipped = (
-        stretches.join(cells, side)
-        .withColumn("start", F.greatest("start", "cell_start"))
-        .withColumn("end", F.least("end", "cell_end"))
-        .where(F.col("start") < F.col("end"))
-    )
-    matched = _overlay(clipped, ["wallet_address", "cell_end"], "place").select(
-        "wallet_address",
-        F.col("payment.place").alias("payment"),
-        F.col("receipt.place").alias("receipt"),
-        (F.col("end") - F.col("start")).alias("matched_amount"),
-    )
-    uncovered = placed.where(F.col("uncovered") > 0).select(
-        "wallet_address",
-        F.col("place").alias("payment"),
-        F.col("uncovered").alias("matched_amount"),
-    )
-    return stack(matched, uncovered).select(
-        "wallet_address",
-        F.col("payment.block_number").alias("out_block"),
-        F.col("payment.log_index").alias("out_log_index"),
-        F.col("receipt.block_number").alias("in_block"),
-        F.col("receipt.log_index").alias("in_log_index"),
-        "matched_amount",
-    )

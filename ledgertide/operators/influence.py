@@ -12,6 +12,7 @@ from ledgertide.settings import RISKY_CATEGORIES
 
 # A wallet with more routes than this passes its rank on from several tasks.
 ROUTES_PER_SLICE = 10_000
+_ROUTES_PER_TASK = 2_000_000
 
 
 def _share(part: str, whole: str) -> Column:
@@ -45,9 +46,9 @@ def flow_ranks(
 
     The routes are partitioned once, by sender and slice, and only the ranks travel to them.
     """
-    routes = stage(route_volumes(transfers))
+    routes, route_count = stage_measured(route_volumes(transfers))
     wallets, wallet_count = stage_measured(_numbered_wallets(transfers, routes, routes_per_slice))
-    key = ["sender", "slice"]
+    key, cores = ["sender", "slice"], transfers.sparkSession.sparkContext.defaultParallelism
     links = (
         routes.join(wallets.alias("payer"), F.col("from_address") == F.col("payer.wallet_address"))
         .join(wallets.alias("payee"), F.col("to_address") == F.col("payee.wallet_address"))
@@ -58,7 +59,7 @@ def flow_ranks(
             "payee.last_slice",
             _share("volume", "payer.paid"),
         )
-        .repartition(*key)
+        .repartition(max(cores, route_count // _ROUTES_PER_TASK), *key)
         .sortWithinPartitions(*key)
     )
 

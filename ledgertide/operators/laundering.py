@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, money
-from ledgertide.functions.chain import block_span, floor_divide, position
+from ledgertide.functions.chain import floor_divide, position
 from ledgertide.operators.labels import unlisted
 from ledgertide.operators.transfers import (
     CHAIN_ORDER,
@@ -17,7 +17,7 @@ from ledgertide.operators.transfers import (
 )
 from ledgertide.plans.components import connected_components
 from ledgertide.plans.joins import skewed_join, stack
-from ledgertide.plans.scans import as_of_join
+from ledgertide.plans.scans import as_of_join, chain_chunks
 from ledgertide.plans.staging import stage
 from ledgertide.settings import WHALE_THRESHOLD
 
@@ -87,7 +87,7 @@ def returned_funds(
         F.concat("from_address", "to_address").alias("way_back"), *CHAIN_ORDER, "amount"
     )
     paired = as_of_join(
-        outward, inward, "way_back", block_span(), CHAIN_ORDER, "back", forward=True
+        outward, inward, "way_back", chain_chunks(transfers), CHAIN_ORDER, "back", forward=True
     )
     is_soon = F.col("back.block_number") - F.col("block_number") <= max_wait_blocks
     return paired.where(is_soon & _is_most_of("back.amount", "amount", min_percent)).select(

@@ -1,77 +1,74 @@
-"""Each wallet's totals just before each of its transfers."""
+"""Each wallet's transfers as a ledger that is worked through span by span.
 
-from pyspark.sql import DataFrame, Window
+As in `plans.scans`, `span_balances` tells every span the state in which it starts. Joined to the
+entries, that lets `so_far_in_span` stand in for a window over the wallet's whole history.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import money
-from ledgertide.functions.chain import block_span
 from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.plans.staging import shared
 
+WALLET_SPAN = ["wallet_address", "span"]
+
+
+def ledger_entries(sides: DataFrame, span: Column, *carried: str) -> DataFrame:
+    """The `legs` of distinct payments with their signed `change`, in spans from `chain_chunks`."""
+    change = F.when(F.col("is_sender"), -F.col("amount")).otherwise(F.col("amount"))
+    entries = sides.select(
+        "wallet_address",
+        span.alias("span"),
+        *CHAIN_ORDER,
+        change.alias("change"),
+        F.greatest(change, money(0)).alias("received"),
+        *carried,
+    )
+    # A join would add this filter on one branch only, and the branches would not share a shuffle.
+    return shared(entries).where(F.isnotnull("wallet_address") & F.isnotnull("span"))
+
+
+def so_far_in_span(last_row: int = Window.currentRow) -> WindowSpec:
+    """A wallet's entries from the start of the span up to a row, counted from the current one."""
+    in_order = Window.partitionBy(*WALLET_SPAN).orderBy(*CHAIN_ORDER)
+    return in_order.rowsBetween(Window.unboundedPreceding, last_row)
 
-def with_running_totals(entries: DataFrame) -> DataFrame:
-    """Add a wallet's state to the `legs` of distinct transfers between different addresses.
 
-    - `received_before`, `sent_before`: its totals up to, but without, this transfer.
-    - `shortfall_before`: the most by which it had sent more than it received up to then.
-    - `opening_balance`: the least it must have held at the start never to go negative.
-    - `span`: the block span of the transfer.
+def span_balances(entries: DataFrame) -> DataFrame:
+    """A wallet's state before and after each of its spans.
 
-    As in `plans.scans`, each span is worked out alone and then shifted by what came before it.
+    - `received_before`, `received_after`: all it has received.
+    - `net_before`, `net_after`: that less all it has sent.
+    - `lowest_before`, `lowest_after`, `lowest_ever`: the lowest that the net has been, at most 0.
     """
-    wallet_span = ["wallet_address", "span"]
-    sent, received = F.col("sent"), F.col("received")
-    so_far = (
-        Window.partitionBy(*wallet_span)
-        .orderBy(*CHAIN_ORDER)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    deficit = F.col("sent_before") - F.col("received_before")
-    local = shared(
-        entries.withColumn("span", block_span())
-        .withColumns(
-            {
-                "received_before": F.sum(received).over(so_far) - received,
-                "sent_before": F.sum(sent).over(so_far) - sent,
-            }
+    spans = (
+        entries.withColumn("net", F.sum("change").over(so_far_in_span()))
+        .groupBy(*WALLET_SPAN)
+        .agg(
+            F.sum("received").alias("received"),
+            F.sum("change").alias("change"),
+            F.min("net").alias("dip"),
         )
-        .withColumn("shortfall_before", F.max(deficit).over(so_far))
     )
-
     in_order = Window.partitionBy("wallet_address").orderBy("span")
+    totals = spans.withColumns(
+        {
+            "received_after": F.sum("received").over(in_order),
+            "net_after": F.sum("change").over(in_order),
+        }
+    )
+    net_before = F.col("net_after") - F.col("change")
+    lowest = F.min(F.least(net_before + F.col("dip"), money(0)))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    deepest = F.col("_sent") - F.col("_received") + F.col("deepest")
-    openings = (
-        local.groupBy(*wallet_span)
-        .agg(
-            F.sum(received).alias("received"),
-            F.sum(sent).alias("sent"),
-            F.max(deficit + sent - received).alias("deepest"),
-        )
-        .withColumns(
-            {
-                "_received": F.sum(received).over(in_order) - received,
-                "_sent": F.sum(sent).over(in_order) - sent,
-            }
-        )
-        .select(
-            *wallet_span,
-            "_received",
-            "_sent",
-            F.max(deepest).over(earlier).alias("_shortfall"),
-            F.greatest(F.max(deepest).over(ever), money(0)).alias("opening_balance"),
-        )
-    )
-    shifted_shortfall = F.col("shortfall_before") + F.col("_sent") - F.col("_received")
-    return (
-        local.join(openings, wallet_span)
-        .withColumns(
-            {
-                "received_before": F.col("received_before") + F.col("_received"),
-                "sent_before": F.col("sent_before") + F.col("_sent"),
-                "shortfall_before": F.greatest(shifted_shortfall, "_shortfall", money(0)),
-            }
-        )
-        .drop("_received", "_sent", "_shortfall")
+    return totals.select(
+        *WALLET_SPAN,
+        (F.col("received_after") - F.col("received")).alias("received_before"),
+        "received_after",
+        net_before.alias("net_before"),
+        "net_after",
+        F.coalesce(lowest.over(earlier), money(0)).alias("lowest_before"),
+        lowest.over(in_order).alias("lowest_after"),
+        lowest.over(ever).alias("lowest_ever"),
     )

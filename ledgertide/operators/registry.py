@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.functions.chain import block_span
+from ledgertide.functions.chain import BEFORE_ALL_LOGS
 from ledgertide.functions.hexadecimal import is_address, typed_address
 from ledgertide.operators.labels import with_labels
-from ledgertide.operators.transfers import distinct_transfers, legs, whale_transfers
+from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs, whale_transfers
 from ledgertide.plans.joins import stack
 from ledgertide.plans.ranking import top_per_group
-from ledgertide.plans.scans import as_of_join
+from ledgertide.plans.scans import as_of_join, chain_chunks
 from ledgertide.settings import MAINNET_ENTITIES, WHALE_THRESHOLD
 from ledgertide.sources import schemas
 
@@ -66,16 +66,16 @@ def whale_labels_as_of(
             F.col("address").alias("wallet_address"), F.col("effective_block").alias("block_number")
         )
         .agg(F.max_by(name, "update_id").alias("name"))
+        .withColumn("log_index", F.lit(BEFORE_ALL_LOGS))
     )
     whales = distinct_transfers(whale_transfers(transfers, threshold))
     sides = as_of_join(
         with_labels(legs(whales), entities, first_name="wallet_address"),
         namings,
         "wallet_address",
-        block_span(),
-        ["block_number"],
+        chain_chunks(transfers),
+        CHAIN_ORDER,
         "naming",
-        inclusive=True,
     )
     label = F.coalesce("naming.name", "first_name")
     return sides.groupBy(*whales.columns).agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, money
-from ledgertide.functions.chain import block_span, position
+from ledgertide.functions.chain import AFTER_ALL_LOGS, block_span, position
 from ledgertide.operators.labels import of_category, unlisted, with_entry
 from ledgertide.operators.transfers import (
     CHAIN_ORDER,
@@ -15,7 +15,7 @@ from ledgertide.operators.transfers import (
     whale_transfers,
 )
 from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
-from ledgertide.plans.scans import as_of_join, with_history, with_overlapping_spans
+from ledgertide.plans.scans import as_of_join, chain_chunks, with_history, with_overlapping_spans
 from ledgertide.settings import RISKY_CATEGORIES, WHALE_THRESHOLD
 
 # Transfers from this percentage of the whale threshold up look like attempts to stay under it.
@@ -26,6 +26,8 @@ PASS_THROUGH_VOLUME = 10_000
 PASS_THROUGH_PERCENT = 95
 FAN_OUT_RECIPIENTS = 10
 
+_SENDER_SPAN = ["from_address", "span"]
+
 
 def risky_contacts(transfers: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per transfer and side that is a risky address. Works on a stream too.
@@ -80,56 +82,63 @@ def risk_flags(
     )
 
 
-def structuring_alerts(
-    transfers: DataFrame,
-    entities: DataFrame,
-    threshold: float = WHALE_THRESHOLD,
-    window_blocks: int = 25,
-    min_pieces: int = 3,
-) -> DataFrame:
-    """Unlisted wallets whose small payments add up to a whale transfer within a few blocks.
-
-    There is one row for each block with such a payment that ends such a window.
+def _pieces_per_block(pieces: DataFrame, window_blocks: int) -> DataFrame:
+    """A sender's `pieces` and `amount` per block, and the `change` in its window's recipients.
 
-    Distinct recipients are counted without collecting them: a recipient enters the count at a
-    block in which it is paid, and leaves when that block drops out of the window or it is paid
-    again.
+    A recipient enters the count at a block in which it is paid, and leaves when that block drops
+    out of the window or it is paid again. So they are counted without being collected.
     """
-    pieces = unlisted(payments(transfers).where(~is_whale(threshold)), entities, "from_address")
-    sender_span = ["from_address", "span"]
-    per_recipient = (
-        with_overlapping_spans(distinct_transfers(pieces), window_blocks - 1)
-        .repartition(*sender_span)
-        .groupBy(*sender_span, "to_address", "block_number")
+    block, enters = F.col("block_number"), F.col("change") == 1
+    paid_again = F.lead(block).over(Window.partitionBy(*_SENDER_SPAN, "to_address").orderBy(block))
+    return (
+        pieces.groupBy(*_SENDER_SPAN, "to_address", block)
         .agg(F.count("*").alias("pieces"), F.sum("amount").alias("amount"))
-    )
-    block = F.col("block_number")
-    paid_again = F.lead(block).over(Window.partitionBy(*sender_span, "to_address").orderBy(block))
-    enters = F.col("change") == 1
-    per_block = (
-        per_recipient.withColumn("leaves_at", F.least(block + window_blocks, paid_again))
+        .withColumn("leaves_at", F.least(block + window_blocks, paid_again))
         .withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1))))
         .withColumn("block_number", F.when(enters, block).otherwise(F.col("leaves_at")))
-        .groupBy(*sender_span, block)
+        .groupBy(*_SENDER_SPAN, block)
         .agg(
             F.sum(F.when(enters, F.col("pieces"))).alias("pieces"),
             F.sum(F.when(enters, F.col("amount"))).alias("amount"),
             F.sum("change").alias("change"),
         )
     )
-    in_order = Window.partitionBy(*sender_span).orderBy(block)
+
+
+def structuring_alerts(
+    transfers: DataFrame,
+    entities: DataFrame,
+    threshold: float = WHALE_THRESHOLD,
+    window_blocks: int = 25,
+    min_pieces: int = 3,
+) -> DataFrame:
+    """Unlisted wallets whose small payments add up to a whale transfer within a few blocks.
+
+    There is one row for each block with such a payment that ends such a window. Windows are
+    formed only for the few senders whose payments in the whole span would be enough.
+    """
+    is_enough = (F.col("piece_count") >= min_pieces) & (F.col("total_amount") >= money(threshold))
+    small = unlisted(payments(transfers).where(~is_whale(threshold)), entities, "from_address")
+    pieces = with_overlapping_spans(distinct_transfers(small), window_blocks - 1)
+    suspects = (
+        pieces.groupBy(*_SENDER_SPAN)
+        .agg(F.count("*").alias("piece_count"), F.sum("amount").alias("total_amount"))
+        .where(is_enough)
+    )
+
+    in_order = Window.partitionBy(*_SENDER_SPAN).orderBy("block_number")
     recent = in_order.rangeBetween(1 - window_blocks, 0)
     figures = {
         "piece_count": F.sum("pieces").over(recent),
         "total_amount": F.sum("amount").over(recent),
         "recipient_count": F.sum("change").over(in_order),
-        "first_block": F.min(F.when(F.isnotnull("pieces"), block)).over(recent),
+        "first_block": F.min(F.when(F.isnotnull("pieces"), F.col("block_number"))).over(recent),
     }
     return (
-        per_block.withColumns(figures)
-        .where(F.isnotnull("pieces") & (F.col("span") == block_span()))
-        .where((F.col("piece_count") >= min_pieces) & (F.col("total_amount") >= money(threshold)))
-        .select(F.col("from_address").alias("wallet_address"), block, *figures)
+        _pieces_per_block(skewed_join(pieces, suspects, _SENDER_SPAN, "left_semi"), window_blocks)
+        .withColumns(figures)
+        .where(F.isnotnull("pieces") & (F.col("span") == block_span()) & is_enough)
+        .select(F.col("from_address").alias("wallet_address"), "block_number", *figures)
     )
 
 
@@ -138,7 +147,8 @@ def unusual_transfers(
 ) -> DataFrame:
     """Transfers more than `factor` times as large as any of their sender's last few."""
     sent = distinct_transfers(transfers, "from_address", "amount")
-    rows = with_history(sent, ["from_address"], block_span(), CHAIN_ORDER, "amount", history_length)
+    chunk = chain_chunks(transfers)
+    rows = with_history(sent, ["from_address"], chunk, CHAIN_ORDER, "amount", history_length)
     stands_out = F.col("amount") > F.col("history_max") * factor
     return rows.select(
         *CHAIN_ORDER,
@@ -162,8 +172,9 @@ def dormant_wakeups(
     act = ("from_address", "block_number")
     real_transfers = transfers.where(F.col("amount") > 0)
     acts = stack(transactions.select(*act), real_transfers.select(*act)).distinct()
+    acts = acts.withColumn("log_index", F.lit(AFTER_ALL_LOGS))
     whales = distinct_transfers(whale_transfers(transfers, threshold), "from_address", "amount")
-    rows = as_of_join(whales, acts, "from_address", block_span(), ["block_number"], "last")
+    rows = as_of_join(whales, acts, "from_address", chain_chunks(transfers), CHAIN_ORDER, "last")
     return rows.select(
         *CHAIN_ORDER,
         F.col("from_address").alias("wallet_address"),

@@ -5,17 +5,17 @@ from it. Each hop is one pass over the transfers. They are not shuffled as long
 reached by the previous hop are few enough to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import position
 from ledgertide.functions.hexadecimal import address_literal
 from ledgertide.operators.labels import listed, of_category, unlisted, with_labels
-from ledgertide.operators.ledger import with_running_totals
+from ledgertide.operators.ledger import WALLET_SPAN, ledger_entries, so_far_in_span, span_balances
 from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs, payments
 from ledgertide.operators.wallets import sent_by
 from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
-from ledgertide.plans.scans import with_recurrence
+from ledgertide.plans.scans import chain_chunks, with_recurrence
 from ledgertide.plans.staging import stage, stage_measured
 
 
@@ -107,65 +107,73 @@ def _possible_holders(
     return unlisted(holders, entities, "wallet_address")
 
 
+def _spendings(sides: DataFrame, chunk: Column) -> DataFrame:
+    """The payments among some legs, with the parts of the balance each `takes` and `leaves`."""
+    entries = ledger_entries(sides.distinct(), chunk, "counterparty")
+    opening = (F.col("net_before") - F.col("lowest_ever")).alias("opening")
+    paid, left = -F.col("change").cast("double"), (F.col("opening") + F.col("net")).cast("double")
+    return (
+        entries.withColumn("net", F.sum("change").over(so_far_in_span()))
+        .where(F.col("change") < 0)
+        .join(span_balances(entries).select(*WALLET_SPAN, opening), WALLET_SPAN)
+        .select(
+            "wallet_address",
+            *CHAIN_ORDER,
+            "counterparty",
+            (paid / (paid + left)).alias("takes"),
+            (left / (paid + left)).alias("leaves"),
+        )
+    )
+
+
+def _passed_on(tainted: DataFrame, spendings: DataFrame, chunk: Column) -> DataFrame:
+    """From the `stolen` amounts that transfers brought to `to_address`, those of the next hop."""
+    receipts = tainted.withColumnRenamed("to_address", "wallet_address")
+    recipients = broadcast_if_small(receipts.select("wallet_address").distinct())
+    holdings = with_recurrence(
+        stack(skewed_join(spendings, recipients, "wallet_address", "left_semi"), receipts),
+        ["wallet_address"],
+        chunk,
+        CHAIN_ORDER,
+        "held",
+        keep=F.coalesce("leaves", F.lit(1.0)),
+        add=F.zeroifnull("stolen"),
+    )
+    return holdings.select(
+        *CHAIN_ORDER,
+        F.col("counterparty").alias("to_address"),
+        (F.col("held") * F.col("takes")).alias("stolen"),
+    ).where(F.col("stolen") > 0)
+
+
 def stolen_funds(
     transfers: DataFrame, entities: DataFrame, max_hops: int = 4, min_amount: float = 0.005
 ) -> DataFrame:
     """How much stolen money reached each address at each hop, diluted wherever it mixed.
 
-    Everything a listed thief sends is stolen. Any other unlisted wallet pays out the same mix of
-    clean and stolen money that it holds, starting from the least clean balance it must have had.
+    Everything a listed thief sends is stolen. An unlisted wallet pays out the same mix of clean
+    and stolen money that it holds, starting from the least clean balance it must have had.
 
-    Paying leaves the stolen share of a balance as it is, and receiving turns it into
-    `(share * balance + stolen) / (balance + amount)`. That recurrence involves one wallet and the
-    previous hop's amounts alone, so the hops are solved in turn and the wallets in parallel.
+    The part of its balance that a payment takes is known from the amounts alone. What a wallet
+    holds of one hop's money then depends only on its own payments and on what that hop brought
+    it, so the hops are solved in turn and the wallets in parallel.
     """
     moves = payments(transfers)
     from_thieves = listed(moves, of_category(entities, ["theft"]), "from_address")
     thefts = stage(distinct_transfers(from_thieves, "to_address", "amount"))
     holders = broadcast_if_small(_possible_holders(moves, thefts, entities, max_hops))
-    entry = ["wallet_address", *CHAIN_ORDER]
-    held = skewed_join(legs(moves), holders, "wallet_address", "left_semi")
-    entries = held.select(*entry, "counterparty", "sent", "received").distinct()
-    before = F.col("opening_balance") + F.col("received_before") - F.col("sent_before")
-    entries = stage(
-        with_running_totals(entries).select(
-            *entry,
-            "span",
-            "counterparty",
-            F.col("sent").cast("double"),
-            before.cast("double").alias("held"),
-            (before + F.col("received")).cast("double").alias("mixed"),
-        )
+    sides = skewed_join(legs(moves), holders, "wallet_address", "left_semi").select(
+        "wallet_address", *CHAIN_ORDER, "counterparty", "is_sender", "amount"
     )
+    chunk = chain_chunks(transfers)
+    spendings = stage(_spendings(sides, chunk))
 
-    tainted = thefts.select(
-        F.col("to_address").alias("wallet_address"),
-        *CHAIN_ORDER,
-        F.col("amount").cast("double").alias("stolen"),
-    )
-    arrivals = [tainted.withColumn("hop", F.lit(1))]
-    for hop in range(2, max_hops + 1):
-        recipients = broadcast_if_small(tainted.select("wallet_address").distinct())
-        affected = skewed_join(entries, recipients, "wallet_address", "left_semi")
-        shares = with_recurrence(
-            affected.join(tainted, entry, "left"),
-            ["wallet_address"],
-            F.col("span"),
-            CHAIN_ORDER,
-            "share",
-            keep=F.col("held") / F.col("mixed"),
-            add=F.coalesce("stolen", F.lit(0.0)) / F.col("mixed"),
-        )
-        passed_on = shares.select(
-            F.col("counterparty").alias("wallet_address"),
-            *CHAIN_ORDER,
-            (F.col("sent") * F.col("share")).alias("stolen"),
-        )
-        tainted = stage(passed_on.where(F.col("stolen") > 0))
-        arrivals.append(tainted.withColumn("hop", F.lit(hop)))
+    hops = [thefts.withColumn("stolen", F.col("amount").cast("double")).drop("amount")]
+    while len(hops) < max_hops:
+        hops.append(stage(_passed_on(hops[-1], spendings, chunk)))
     return (
-        stack(*arrivals)
-        .groupBy("wallet_address", "hop")
+        stack(*(tainted.withColumn("hop", F.lit(hop)) for hop, tainted in enumerate(hops, 1)))
+        .groupBy(F.col("to_address").alias("wallet_address"), "hop")
         .agg(F.sum("stolen").alias("stolen_received"))
         .where(F.col("stolen_received") > min_amount)
     )

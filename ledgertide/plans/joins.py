@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the size that its files give a stored or staged table is under the limit."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored or staged table if the size that its files give it is under the limit.
+    """Broadcast a table of checked size.
 
     A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:

@@ -12,24 +12,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def compose_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each step `x -> _keep * x + _add` by all steps since the last `_opens` row."""
+    """For rows that are steps `x -> _keep * x + _add`, add the effect of the steps before each.
+
+    That effect is `x -> _kept * x + _added`, and starts afresh at every row that `_opens` a run.
+    """
     carried_keep, carried_add = 1.0, 0.0
     for batch in filter(len, batches):
         keep, add, done = (np.array(batch[name]) for name in ("_keep", "_add", "_opens"))
-        if not done[0]:
-            add[0], keep[0], done[0] = add[0] + keep[0] * carried_add, keep[0] * carried_keep, True
-        stride = 1
+        kept = np.where(done, 1.0, np.append(carried_keep, keep[:-1]))
+        added = np.where(done, 0.0, np.append(carried_add, add[:-1]))
+        done[0], stride = True, 1
         while not done.all():
             later = np.flatnonzero(~done)
             earlier = later - stride
-            add[later] += keep[later] * add[earlier]
-            keep[later] *= keep[earlier]
+            added[later] += kept[later] * added[earlier]
+            kept[later] *= kept[earlier]
             done[later] = done[earlier]
             stride *= 2
-        carried_keep, carried_add = keep[-1], add[-1]
-        for name, values in (("_keep", keep), ("_add", add)):
-            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
-        yield batch
+        carried_keep, carried_add = keep[-1] * kept[-1], keep[-1] * added[-1] + add[-1]
+        yield batch.append_column("_kept", pa.array(kept)).append_column("_added", pa.array(added))
 
 
 def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

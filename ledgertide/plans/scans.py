@@ -6,23 +6,50 @@ a window over those few summaries gives each chunk its starting state, and the c
 finished side by side.
 
 `chunk` must never decrease along `order`, and must bound both the rows of a key in one chunk and
-the number of chunks. `block_span` does so for anything in chain order.
+the number of chunks. `block_span` does so where a key has one row per block, and `chain_chunks`
+where it has one per transfer.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgertide.functions.chain import SPAN_BLOCKS, block_span, floor_divide
 from ledgertide.plans import kernels
-from ledgertide.plans.joins import stack
+from ledgertide.plans.joins import is_small, shuffle_partitions, stack
 from ledgertide.plans.ranking import top_per_group
 from ledgertide.plans.staging import stage
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Fold = tuple[Callable[[str], Column], Column]
 
+_MIN_CROWDED_ROWS = 100_000
+_LOGS_PER_CHUNK = 2**15
+
+
+def chain_chunks(transfers: DataFrame) -> Column:
+    """A chunk number for any place in chain order, fitted to where these transfers lie.
+
+    A chunk is normally a block span. A span with more rows than an average shuffle partition is
+    cut into its blocks, and those into runs of log indexes, so that not even a burst from one
+    wallet within one block ends up in one task.
+    """
+    if is_small(transfers):
+        return block_span()
+    partitions = shuffle_partitions(transfers)
+    sizes = transfers.rollup(block_span().alias("span")).count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+    limit = max(largest.pop(None, 0) / partitions, _MIN_CROWDED_ROWS)
+    crowded = [span for span, rows in largest.items() if rows > limit]
+
+    chunks_per_block = 2**31 // _LOGS_PER_CHUNK
+    in_block = floor_divide(F.col("log_index"), _LOGS_PER_CHUNK)
+    fine = F.col("block_number") * chunks_per_block + in_block
+    coarse = block_span() * SPAN_BLOCKS * chunks_per_block
+    return F.when(block_span().isin(crowded), fine).otherwise(coarse)
+
 
 def with_running(
     rows: DataFrame,
@@ -69,21 +96,19 @@ def as_of_join(
     name: str,
     *,
     forward: bool = False,
-    inclusive: bool = False,
 ) -> DataFrame:
     """Give each probe its key's nearest earlier fact, or the nearest later one if `forward`.
 
     Both sides have the `key` and `order` columns. The fact's columns other than the key arrive
-    as the struct `name`, null if there is no such fact. A fact at the probe's own place counts
-    only if `inclusive`. Among facts at one place the remaining columns decide, in their order:
-    the greatest wins looking back, and the least looking forward.
+    as the struct `name`, null if there is no such fact. A fact at the probe's own place does not
+    count, and a key must not have two facts at one place.
     """
     details = [column for column in facts.columns if column not in (key, *order)]
     packed = facts.select(key, *order, F.struct(*order, *details).alias(name))
     both = stack(probes, packed).withColumn("_probe", F.isnull(name))
 
     direction = F.desc if forward else F.asc
-    scan_order = [*map(direction, order), F.asc("_probe") if inclusive else F.desc("_probe")]
+    scan_order = [*map(direction, order), F.desc("_probe")]
     nearest = {name: (F.min if forward else F.max, F.col(name))}
     scanned = with_running(both, [key], -chunk if forward else chunk, scan_order, **nearest)
     return scanned.where("_probe").drop("_probe")
@@ -124,8 +149,8 @@ def _compose_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str])
     marked = steps.withColumns(
         {"_opens": F.lag("_keep").over(run).isNull(), "_closes": F.lead("_keep").over(run).isNull()}
     )
-    ordered = marked.sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(kernels.compose_steps, marked.schema)
+    schema = StructType(list(marked.schema)).add("_kept", "double").add("_added", "double")
+    return marked.sortWithinPartitions(*keys, *order).mapInArrow(kernels.compose_steps, schema)
 
 
 def with_recurrence(
@@ -137,24 +162,26 @@ def with_recurrence(
     keep: Column,
     add: Column,
 ) -> DataFrame:
-    """Add `name`, which starts at 0 for each key and becomes `keep * name + add` on every row.
+    """Add as `name` a key's state before each row. It starts at 0, and a row makes it keep*x + add.
 
     Such steps compose into one step of the same form, and that is a chunk's summary.
     """
     steps = rows.withColumns({"_chunk": chunk, "_keep": keep, "_add": add})
     in_chunk = stage(_compose_steps(steps, [*keys, "_chunk"], order))
-    following = F.lead("_chunk").over(Window.partitionBy(*keys).orderBy("_chunk"))
     summaries = in_chunk.where("_closes").select(
-        *keys, "_chunk", "_keep", "_add", following.alias("_following")
+        *keys,
+        "_chunk",
+        (F.col("_keep") * F.col("_kept")).alias("_keep"),
+        (F.col("_keep") * F.col("_added") + F.col("_add")).alias("_add"),
     )
     openings = (
         _compose_steps(summaries, keys, ["_chunk"])
-        .where(F.col("_add") != 0)
-        .select(*keys, F.col("_following").alias("_chunk"), F.col("_add").alias("_opening"))
+        .select(*keys, "_chunk", F.col("_added").alias("_opening"))
+        .where(F.col("_opening") != 0)
     )
-    value = F.col("_keep") * F.zeroifnull("_opening") + F.col("_add")
+    state = F.col("_kept") * F.zeroifnull("_opening") + F.col("_added")
     opened = in_chunk.join(openings, [*keys, "_chunk"], "left")
-    return opened.select(*rows.columns, value.alias(name))
+    return opened.select(*rows.columns, state.alias(name))
 
 
 def with_overlapping_spans(rows: DataFrame, reach: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.operators import flows, reports, tracing, trails
+from ledgertide.operators import fifo, flows, reports, tracing, trails
 from ledgertide.queries.defaults import SUSPECT, TRADING_DESK, output_folder
 from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources.dataset import Dataset
@@ -79,7 +79,7 @@ def whale_next_hop(
 
 def fifo_fund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier receipts that funded each payment, first in, first out."""
-    return flows.fifo_matches(Dataset(spark, data_dir).transfers)
+    return fifo.fifo_matches(Dataset(spark, data_dir).transfers)
 
 
 def transaction_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:

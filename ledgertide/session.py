@@ -25,3 +25,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

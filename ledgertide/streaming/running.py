@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgertide.plans.staging import cached
+from ledgertide.session import is_local
 from ledgertide.settings import POLL_SECONDS
 from ledgertide.sources.tables import Batch
 
@@ -22,11 +23,15 @@ _STARTING = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a stream copies its settings."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open, for the moment in which a stream copies it."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and each costs a commit in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -38,7 +43,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if drain else {"processingTime": f"{POLL_SECONDS} seconds"}
-    with _STARTING, _state_on_disk(spark):
+    with _STARTING, _stream_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

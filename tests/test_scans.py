@@ -39,22 +39,19 @@ def test_running_aggregates(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize("inclusive", [False, True])
-def test_as_of_join(spark, forward, inclusive):
+def test_as_of_join(spark, forward):
     probes = [(key, time) for key in ("a", "c", "lone", "unknown") for time in range(-5, 620, 5)]
 
     def nearest(key, time):
         facts = [
             (abs(at - time), value)
             for other, at, value in ROWS
-            if other == key and (inclusive if at == time else (at > time) == forward)
+            if other == key and at != time and (at > time) == forward
         ]
         return min(facts)[1] if facts else None
 
     sides = table(spark, probes, ("key", "time")), table(spark, ROWS)
-    joined = scans.as_of_join(
-        *sides, "key", chunk(), ["time"], "fact", forward=forward, inclusive=inclusive
-    )
+    joined = scans.as_of_join(*sides, "key", chunk(), ["time"], "fact", forward=forward)
     expected = [(*probe, nearest(*probe)) for probe in probes]
     assert_same_rows(values(joined, "key", "time", "fact.value"), expected)
 
@@ -71,13 +68,13 @@ def test_recurrence_carries_over_chunks_and_arrow_batches(spark, configure):
     steps = {"keep": F.abs("value") / 9, "add": F.col("value") * 1.0}
     result = scans.with_recurrence(table(spark, ROWS), ["key"], chunk(), ["time"], "x", **steps)
 
-    def solve(key, time):
+    def state_before(key, time):
         x = 0.0
-        for value in so_far(key, time):
+        for value in so_far(key, time - 1):
             x = abs(value) / 9 * x + value
         return x
 
-    assert_same_rows(result.collect(), [(*row, solve(*row[:2])) for row in ROWS])
+    assert_same_rows(result.collect(), [(*row, state_before(*row[:2])) for row in ROWS])
 
 
 def test_order_statistics_with_ties_zeros_and_crowded_bins(spark):
