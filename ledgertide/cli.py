@@ -18,6 +18,7 @@ from ledgertide.queries.defaults import TRADING_DESK
 from ledgertide.session import build_session
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources import nodes
+from ledgertide.sources.chain_head import stream_chain
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import read_landed, stream_landed
 from ledgertide.sources.tables import publish
@@ -71,6 +72,25 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the chain's head through JSON-RPC endpoints, and ingest each new block."""
+    deliveries = stream_chain(
+        spark,
+        args.endpoint,
+        nodes.json_rpc_transport(args.token),
+        nodes.json_rpc_head,
+        first_block=args.first_block,
+        confirmations=args.confirmations,
+    )
+    start_ingestion(
+        deliveries,
+        Warehouse(spark, args.root),
+        source="chain",
+        token=args.token,
+        threshold=args.threshold,
+    ).awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a range of landed blocks, replacing what was stored for them."""
     deliveries, warehouse = read_landed(spark, args.landing), Warehouse(spark, args.root)
@@ -171,6 +191,7 @@ _ARGUMENTS = {
     },
     "--endpoint": {"required": True, "action": "append", "help": "a URL; repeat for failover"},
     "--connections": {"type": int, "default": 8, "help": "requests open at a time"},
+    "--confirmations": {"type": int, "default": 0, "help": "blocks to stay behind the head"},
     "--publish": {"metavar": "PATH", "help": "also publish the whole result as a table"},
     "statement": {},
     "parameters": {"nargs": "*", "type": _value},
@@ -181,6 +202,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "fetch": (_fetch, "--endpoint --blocks --landing --token --connections"),
     "ingest": (_ingest, "--landing --first-block --token --threshold --files-per-batch --drain"),
+    "follow": (_follow, "--endpoint --first-block --confirmations --token --threshold"),
     "backfill": (_backfill, "--landing --first-block --last-block --token"),
     "merge": (_merge, "--landing --token"),
     "import": (_import, "--data"),

@@ -5,6 +5,7 @@ import sys
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgertide.settings import MAINNET_USDT, REQUEST_TIMEOUT_SECONDS, TRANSFER_TOPIC, Token
 
@@ -36,23 +38,29 @@ _REPLIES_PER_BATCH = 64
 _BLOCKS_PER_PIECE = 100
 
 
+def _call(url: str, method: str, parameters: list, timeout: float) -> Any:
+    body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": parameters})
+    request = urllib.request.Request(url, body.encode(), {"Content-Type": "application/json"})
+    with urllib.request.urlopen(request, timeout=timeout) as response:
+        return json.load(response).get("result")
+
+
+def json_rpc_head(url: str, timeout: float) -> int:
+    """The number of the newest block at an Ethereum JSON-RPC URL."""
+    return int(_call(url, "eth_blockNumber", [], timeout), 16)
+
+
 def json_rpc_transport(token: Token = MAINNET_USDT) -> Transport:
     """A transport for Ethereum JSON-RPC URLs. It nests the token's Transfer logs in the block."""
     log_filter = {"address": token.contract, "topics": [TRANSFER_TOPIC]}
 
-    def call(url: str, method: str, parameters: list, timeout: float) -> Any:
-        body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": parameters})
-        request = urllib.request.Request(url, body.encode(), {"Content-Type": "application/json"})
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return json.load(response).get("result")
-
     def transport(url: str, request: Mapping[str, Any], timeout: float) -> str | None:
-        block = call(url, "eth_getBlockByNumber", [hex(request["block_number"]), True], timeout)
+        block = _call(url, "eth_getBlockByNumber", [hex(request["block_number"]), True], timeout)
         if block is None:
             return None
         try:
             # Asking by hash keeps the logs with this block if the chain reorganises in between.
-            logs = call(url, "eth_getLogs", [{**log_filter, "blockHash": block["hash"]}], timeout)
+            logs = _call(url, "eth_getLogs", [{**log_filter, "blockHash": block["hash"]}], timeout)
         except (OSError, ValueError):
             logs = None
         return json.dumps({**block, "logs": logs}, separators=(",", ":"))
@@ -92,9 +100,32 @@ def _ask_in_turn(
             # The transport is the caller's, and any failure of it means the next endpoint's turn.
             outcome["errors"].append(f"{endpoint}: {type(error).__name__}: {error}")
         else:
-            answer = {"endpoint": endpoint, "payload": payload, "block_hash": block.get("hash")}
-            return {**outcome, **answer, "received_at": datetime.now(timezone.utc)}
-    return outcome
+            outcome.update(endpoint=endpoint, payload=payload, block_hash=block.get("hash"))
+            break
+    return {**outcome, "received_at": datetime.now(timezone.utc)}
+
+
+def ask_nodes(
+    requests: Iterable[Mapping[str, Any]],
+    endpoints: Sequence[str],
+    transport: Transport,
+    timeout: float = REQUEST_TIMEOUT_SECONDS,
+) -> Iterator[pa.RecordBatch]:
+    """One task's requests, made one after the other, as rows of `outcome_schema`."""
+    outcomes = (_ask_in_turn(request, endpoints, transport, timeout) for request in requests)
+    while some := list(islice(outcomes, _REPLIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _OUTCOME)
+
+
+def outcome_schema() -> StructType:
+    """A delivery without its id, plus the `block_hash` and the `errors` met on the way."""
+    return from_arrow_schema(_OUTCOME)
+
+
+def with_delivery_id(outcomes: DataFrame) -> DataFrame:
+    """Add ids that rise with arrival; a block's last digits separate replies of one microsecond."""
+    delivery_id = F.unix_micros("received_at") * 1000 + F.pmod("requested_block", 1000)
+    return outcomes.select(delivery_id.alias("delivery_id"), "*")
 
 
 def request_blocks(
@@ -105,18 +136,12 @@ def request_blocks(
 ) -> DataFrame:
     """For each `block_number`, ask the endpoints in order until one replies with a block.
 
-    The result has the columns of a delivery, null if all failed, plus `block_hash` and the
-    `errors` met on the way. Every action on it asks again, so stage it.
+    If all fail, the outcome's endpoint and payload are null. Every action on the result asks
+    again, so stage it.
     """
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _REPLIES_PER_BATCH):
-                rows = batch.slice(start, _REPLIES_PER_BATCH).to_pylist()
-                outcomes = [_ask_in_turn(row, endpoints, transport, timeout) for row in rows]
-                yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return ask_nodes(rows, endpoints, transport, timeout)
 
-    # Ids rise with arrival; the block's last digits separate replies of one microsecond.
-    delivery_id = F.unix_micros("received_at") * 1000 + F.pmod("requested_block", 1000)
-    outcomes = requests.mapInArrow(ask, from_arrow_schema(_OUTCOME))
-    return outcomes.select(delivery_id.alias("delivery_id"), "*")
+    return with_delivery_id(requests.mapInArrow(ask, outcome_schema()))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -30,6 +31,10 @@ from ledgertide.plans.ranking import top_per_group
 from ledgertide.sources.folders import Folder
 
 BUCKET_BLOCKS = 100_000
+# For tables whose buckets a stream rewrites within a micro-batch.
+SMALL_BUCKET_BLOCKS = 10_000
+# A stream's writes are merged once a reader would have to open more folders than this.
+MAX_FOLDERS = 64
 
 
 class Batch(NamedTuple):
@@ -216,6 +221,14 @@ class BlockTable(Table):
         folders = self._folders_between(first_block, last_block)
         self._swap(folders, self.clustered(change(self._read(folders))), None)
 
+    def merge_fragments(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite, with the same rows, each bucket that appends have left in too many folders."""
+        folders = self._listing().folders
+        per_bucket = Counter(map(self._bucket_of, folders))
+        fragments = [name for name in folders if per_bucket[self._bucket_of(name)] > max_folders]
+        if fragments:
+            self._swap(fragments, self.clustered(self._read(fragments)), None)
+
     @staticmethod
     def _bucket_of(folder: str) -> int:
         return int(folder.rpartition("=")[2])
@@ -257,7 +270,7 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        max_changes: int = 64,
+        max_changes: int = MAX_FOLDERS,
     ):
         self._changes = Table(spark, path, f"{schema}, revision bigint, is_deleted boolean")
         self._key = key

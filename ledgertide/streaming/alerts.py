@@ -12,7 +12,7 @@ from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources import schemas
-from ledgertide.sources.tables import Batch, BlockTable, KeyedTable
+from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, KeyedTable
 from ledgertide.streaming.running import append_to_files, for_each_batch
 
 
@@ -118,8 +118,10 @@ class LiveWhaleContext:
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = WHALE_THRESHOLD):
         self._alerts = KeyedTable(spark, f"{folder}/alerts", self._SCHEMA, CHAIN_ORDER)
-        self._whales = BlockTable(spark, f"{folder}/whales", schemas.TRANSFERS)
-        self._transactions = BlockTable(spark, f"{folder}/transactions", schemas.TRANSACTIONS)
+        self._whales = BlockTable(spark, f"{folder}/whales", schemas.TRANSFERS, SMALL_BUCKET_BLOCKS)
+        self._transactions = BlockTable(
+            spark, f"{folder}/transactions", schemas.TRANSACTIONS, SMALL_BUCKET_BLOCKS
+        )
         self._checkpoint = f"{folder}/_checkpoint"
         self._threshold = threshold
 
@@ -140,3 +142,5 @@ class LiveWhaleContext:
         )
         whales = self._whales.read_blocks(arrivals)
         self._alerts.upsert(with_parents(whales, self._transactions.read_blocks(whales)), batch)
+        self._whales.merge_fragments()
+        self._transactions.merge_fragments()

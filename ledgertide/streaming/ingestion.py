@@ -12,7 +12,7 @@ from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources import schemas
-from ledgertide.sources.tables import Batch, BlockTable, Table
+from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, Table
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.running import for_each_batch
 
@@ -21,6 +21,7 @@ def start_ingestion(
     deliveries: DataFrame,
     warehouse: Warehouse,
     *,
+    source: str = "landing",
     start_block: int | None = None,
     token: Token = MAINNET_USDT,
     threshold: float = WHALE_THRESHOLD,
@@ -29,8 +30,8 @@ def start_ingestion(
     """Append the transactions, transfers, whale alerts and rejects of every delivery.
 
     A block that is delivered twice is stored twice, until `compact_warehouse` or `merge_feed`
-    settles it; only its header is replaced. The checkpoint lies in the warehouse, so starting
-    again on the same root resumes.
+    settles it; only its header is replaced. The checkpoint lies in the warehouse under the name
+    of the `source`, so starting again on the same root resumes.
     """
 
     def store(parsed: DataFrame, batch: Batch) -> None:
@@ -44,11 +45,13 @@ def start_ingestion(
             lambda: warehouse.headers.replace_blocks(headers, headers, batch),
             lambda: warehouse.rejects.append(blocks.rejected_records(parsed, token), batch),
         )
+        warehouse.headers.merge_fragments()
+        warehouse.alerts.merge_fragments()
 
     height = F.coalesce("block_number", "requested_block")
     wanted = height.isNull() | in_block_range(height, start_block, None)
     parsed = blocks.parse_deliveries(deliveries).where(wanted)
-    return for_each_batch(parsed, store, warehouse.path("_ingestion_checkpoint"), drain)
+    return for_each_batch(parsed, store, warehouse.path(f"_checkpoints/{source}"), drain)
 
 
 class LiveTransfers:
@@ -59,8 +62,7 @@ class LiveTransfers:
         from_address string, to_address string, amount decimal(38,6)"""
 
     def __init__(self, spark: SparkSession, folder: str, token: Token = MAINNET_USDT):
-        # Buckets are small because a reorganisation rewrites one within a micro-batch.
-        self._rows = BlockTable(spark, f"{folder}/transfers", self._SCHEMA, bucket_blocks=10_000)
+        self._rows = BlockTable(spark, f"{folder}/transfers", self._SCHEMA, SMALL_BUCKET_BLOCKS)
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self._checkpoint = f"{folder}/_checkpoint"
         self._token = token
@@ -89,3 +91,4 @@ class LiveTransfers:
             markers = newer.select("block_number", "delivery_id", "block_hash")
             transfers = blocks.decode_transfers(newer, self._token, "block_hash")
             self._rows.replace_blocks(markers, stack(markers, transfers), batch)
+        self._rows.merge_fragments()

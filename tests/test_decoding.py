@@ -10,7 +10,18 @@ from ledgertide.queries.defaults import TOKEN
 from ledgertide.settings import MAINNET_USDT, TRANSFER_TOPIC, Token
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import land, read_landed
-from tests.builders import address, delivery, frame, payload, raw_log, raw_transaction, values, word
+from ledgertide.sources.tables import read_published
+from tests.builders import (
+    address,
+    delivery,
+    frame,
+    payload,
+    raw_log,
+    raw_transaction,
+    values,
+    word,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -101,6 +112,16 @@ def test_json_and_parquet_exports_give_equal_results(spark, tangled_dir, tmp_pat
         assert_same_rows(query(spark, str(tmp_path)).collect(), query(spark, tangled_dir).collect())
 
 
+def test_only_the_followed_tokens_damaged_logs_are_quarantined(spark, tmp_path):
+    topics = [TRANSFER_TOPIC, word(1), word(2)]
+    logs = [("0x1", hex(n), word(1), address(n), topics, "0xzz") for n in (1, 1, 2)]
+    tables = {"event_logs": logs, "token_contracts": [(address(1), "ONE", 6)]}
+    output = str(tmp_path / "output")
+    assert ingestion.decode_listed_tokens(spark, write_tables(tmp_path, tables), output).isEmpty()
+    quarantined = read_published(spark, f"{output}/rejected_logs")
+    assert values(quarantined, "log_index", "log_data", "reason") == [(1, "0xzz", "data")]
+
+
 @pytest.mark.parametrize(
     ("first", "last", "expected"),
     [(2, 3, [2, 3]), (None, 2, [1, 2]), (3, None, [3, 4]), (None, None, [1, 2, 3, 4])],

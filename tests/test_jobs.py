@@ -199,3 +199,8 @@ def test_the_json_rpc_transport_nests_the_logs_or_notes_their_loss(logs):
     assert json.loads(text) == {**block, "logs": logs}
     assert calls[0] == (["0x10", True], 10)
     assert calls[1][0][0].items() >= {("address", TOKEN.contract), ("blockHash", "0xabc")}
+
+
+def test_the_json_rpc_head_is_a_number():
+    with patch("urllib.request.urlopen", return_value=io.BytesIO(b'{"result": "0x1f"}')):
+        assert nodes.json_rpc_head("https://node.invalid", 10) == 31

@@ -8,6 +8,7 @@ from ledgertide.jobs.loading import block_totals
 from ledgertide.queries import live
 from ledgertide.queries.defaults import TOKEN
 from ledgertide.queries.definitions import sql_definition
+from ledgertide.sources.chain_head import stream_chain
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import land, stream_landed
 from ledgertide.sources.warehouse import Warehouse
@@ -112,6 +113,31 @@ def test_polling_ingestion_begins_at_its_start_block(spark, tmp_path):
     assert warehouse.transactions.version() == 0
 
 
+def test_following_the_chain_starts_at_its_head_and_then_misses_nothing(spark, tmp_path):
+    # Made-up nodes: one is down, and the other lacks block 12.
+    replies = {block: payload(block, logs=[raw_log(0)]) for block in (9, 10, 11, 13, 14)}
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def follow(heads: dict[str, int]) -> None:
+        deliveries = stream_chain(
+            spark,
+            ["down", "up"],
+            lambda endpoint, request, timeout: {"up": replies}[endpoint][request["block_number"]],
+            lambda endpoint, timeout: heads[endpoint],
+            confirmations=1,
+        )
+        start_ingestion(deliveries, warehouse, token=TOKEN, drain=True).awaitTermination()
+
+    with pytest.raises(Exception, match="none of the 2 endpoints"):
+        follow({})
+    with stopped_before_commit_to("token_transfers"):
+        follow({"up": 11})
+    follow({"up": 12})
+    follow({"up": 14})
+    assert sorted(values(warehouse.transfers.read(), "block_number")) == [10, 11, 13]
+    assert values(warehouse.rejects.read(), "block_number", "reason") == [(12, "no_reply")]
+
+
 def test_a_late_whale_unites_two_incidents(spark, tmp_path):
     def incidents_after(*blocks: int) -> list:
         whales = [transfer(block, 0, address(1), address(2), 50_000) for block in blocks]
@@ -143,6 +169,12 @@ def test_a_winner_without_transfers_keeps_older_deliveries_out(spark, tmp_path):
         assert table.read().count() == expected
 
 
+def test_the_live_transfers_table_quarantines_what_it_cannot_store(spark, tangled_dir, tmp_path):
+    live.stream_block_upsert(spark, tangled_dir, output=str(tmp_path))
+    rejects = LiveTransfers(spark, str(tmp_path)).rejects.read()
+    assert_matches_sql(rejects, tangled_dir, sql_definition("rejected_records"))
+
+
 def test_late_deliveries_are_set_aside(spark, tmp_path):
     feed = [delivery(n, n, payload(n), delay) for n, delay in ((1, 3600), (2, 3600.000001))]
     deliveries = Dataset(spark, write_tables(tmp_path, {"block_feed": feed})).stream("block_feed")

@@ -96,6 +96,16 @@ def test_reading_blocks_opens_only_their_buckets(spark, tmp_path, rows):
         assert all("block_bucket=1" in path for path in found.inputFiles())
 
 
+def test_only_fragmented_buckets_are_merged(spark, tmp_path, rows):
+    table = BlockTable(spark, str(tmp_path), SCHEMA, bucket_blocks=10)
+    for blocks in ((1, 11), (1, 12), (2,)):
+        table.append(rows("a", *blocks))
+    before = held(table)
+    table.merge_fragments(max_folders=2)
+    assert held(table) == before
+    assert sorted(folder[-1] for folder in table.folders()) == ["0", "1", "1"]
+
+
 def test_upserts_and_deletions_survive_folding(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], max_changes=2)
     table.upsert(rows("a", 1, 2, 3), Batch("s", 0))
