@@ -120,6 +120,7 @@ class Table:
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
+            # Unlike a DataFrame made from an empty list, this is one the optimizer knows is empty.
             return self.spark.range(1).limit(0).select().to(self.schema.toNullable())
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,6 +1,7 @@
 """Small inputs. Every address, hash and node reply built here is made up for the tests."""
 
 import json
+import random
 import uuid
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -133,3 +134,9 @@ def cleaned(transfers: list[Transfer]) -> list[Transfer]:
         for row in transfers
     )
     return sorted(set(lowered))
+
+
+def shuffled_thirds(rows: list) -> list[list]:
+    """Rows dealt at random, but always alike, into three batches."""
+    shuffled = random.Random(11).sample(rows, len(rows))
+    return [shuffled[start::3] for start in range(3)]

@@ -5,6 +5,7 @@ import pytest
 
 from ledgertide.session import build_session
 from tests.builders import write_tables
+from tests.faults import stoppable_commits
 from tests.tangled_chain import tangled_tables
 
 # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
@@ -49,6 +50,12 @@ def tangled_dir(tangled, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("tangled"), tangled)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def commits_can_be_stopped():
+    with stoppable_commits():
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

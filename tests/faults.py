@@ -7,17 +7,34 @@ import pytest
 
 from ledgertide.sources.tables import Table
 
+_stopping: set[str] = set()
 
-@contextmanager
-def stopped_before_commit_to(table_name: str):
-    """Expect the block to fail once the table's files are written but before they take effect."""
+
+def stoppable_commits():
+    """A patch under which `stopped_before_commit_to` works, from any number of threads."""
     commit = Table._commit
 
     def commit_or_stop(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+        if table.path.endswith(tuple(_stopping)):
             raise OSError("stopped for the test")
         commit(table, *arguments)
 
-    with patch.object(Table, "_commit", commit_or_stop):
+    return patch.object(Table, "_commit", commit_or_stop)
+
+
+@contextmanager
+def stopped_before_commit_to(path_ending: str):
+    """Expect the block to fail once the table's files are written but before they take effect."""
+    _stopping.add(path_ending)
+    try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+    finally:
+        _stopping.remove(path_ending)
+
+
+def forget_last_commit(checkpoint) -> None:
+    """Leave a checkpoint as if the stream had died right after writing its last batch."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -1,6 +1,4 @@
-"""Arrival order, batch sizes, stops and restarts do not change what a stream ends up with."""
-
-import random
+"""How single streams treat stops, late rows and bad input."""
 
 import pytest
 
@@ -20,6 +18,7 @@ from tests.builders import (
     frame,
     payload,
     raw_log,
+    shuffled_thirds,
     transaction,
     transfer,
     values,
@@ -28,54 +27,6 @@ from tests.builders import (
 from tests.comparing import assert_matches_sql
 from tests.faults import stopped_before_commit_to
 
-STREAMED = ("token_transfers", "eth_transactions", "block_feed")
-
-
-def shuffled_thirds(rows: list) -> list[list]:
-    shuffled = random.Random(11).sample(rows, len(rows))
-    return [shuffled[start::3] for start in range(3)]
-
-
-def forget_last_commit(checkpoint) -> None:
-    """Leave a checkpoint as if the stream had died right after writing its last batch."""
-    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-@pytest.mark.parametrize(
-    ("query", "last_table"),
-    [
-        (live.whale_alerts, None),
-        (live.stream_risky_contacts, None),
-        (live.stream_ecosystem_kpis, None),
-        (live.stream_top_senders, None),
-        (live.stream_wallet_balances, None),
-        (live.stream_whale_incidents, None),
-        (live.stream_block_stats, "block_stats"),
-        (live.stream_whale_context, "alerts"),
-        (live.stream_block_upsert, "rejects"),
-        (live.stream_volume_windows, "counted_blocks"),
-    ],
-    ids=lambda value: getattr(value, "__name__", value),
-)
-def test_shuffled_batches_and_a_replay_give_the_defined_result(
-    spark, tangled, tmp_path, query, last_table
-):
-    arrivals, output = tmp_path / "arrivals", tmp_path / "output"
-    folder = write_tables(arrivals, {"known_entities": tangled["known_entities"]})
-    write_tables(arrivals, {"event_logs": []})
-    for third in range(3):
-        write_tables(arrivals, {name: shuffled_thirds(tangled[name])[third] for name in STREAMED})
-        if third == 1 and last_table:
-            with stopped_before_commit_to(last_table):
-                query(spark, folder, output=str(output))
-            continue
-        result = query(spark, folder, output=str(output))
-        if third == 1:
-            forget_last_commit(output / "_checkpoint")
-    assert_matches_sql(result, folder, sql_definition(query.__name__))
-
 
 def test_ingestion_resumes_after_a_stop_between_its_tables(spark, tangled, tangled_dir, tmp_path):
     landing, warehouse = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
