@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.operators.overview import daily_parties, with_day
+from ledgertide.operators.days import daily_parties, with_day
 
 # 2^14 registers take 8 KB and have a standard error of 0.8%.
 _WALLET_SKETCH_BITS = 14

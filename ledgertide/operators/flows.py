@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale
+from ledgertide.operators.days import with_day
 from ledgertide.operators.labels import of_category, with_entry, with_owner
-from ledgertide.operators.overview import with_day
 from ledgertide.operators.transfers import (
     CHAIN_ORDER,
     distinct_transfers,

@@ -11,9 +11,10 @@ from ledgertide.plans.scans import with_overlapping_spans
 from ledgertide.plans.staging import shared
 
 
-def gas_prices(transactions: DataFrame) -> DataFrame:
-    """The place and gas price of each distinct transaction."""
-    return shared(transactions.select("block_number", "tx_index", "gas_price_gwei").distinct())
+def gas_prices(transactions: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct transaction's place, any `carried` columns, and its gas price."""
+    prices = transactions.select("block_number", "tx_index", *carried, "gas_price_gwei")
+    return shared(prices.distinct())
 
 
 def gas_volatility(transactions: DataFrame, trend_length: int = 20) -> DataFrame:
@@ -60,22 +61,15 @@ def gas_price_outliers(
     transactions: DataFrame, factor: int = 5, min_transactions: int = 5
 ) -> DataFrame:
     """Transactions that paid more than `factor` times their block's lower median gas price."""
+    prices = gas_prices(transactions, "tx_hash", "from_address")
     medians = order_statistics(
-        gas_prices(transactions),
-        "block_number",
-        "gas_price_gwei",
-        median_gas_gwei=percentile_place(50),
-    ).where(F.col("value_count") >= min_transactions)
+        prices, "block_number", "gas_price_gwei", median_gas_gwei=percentile_place(50)
+    )
+    judged = medians.where(F.col("value_count") >= min_transactions).drop("value_count")
 
     # A product of the full-width type loses decimal places, so narrow the median where it fits.
     price, median = F.col("gas_price_gwei"), F.col("median_gas_gwei")
     is_outlier = F.coalesce(
         price > median.try_cast("decimal(27,9)") * factor, price > median * factor
     )
-    columns = ("block_number", "tx_index", "tx_hash", "from_address", "gas_price_gwei")
-    return (
-        skewed_join(transactions, medians, "block_number")
-        .where(is_outlier)
-        .select(*columns, "median_gas_gwei")
-        .distinct()
-    )
+    return skewed_join(prices, judged, "block_number").where(is_outlier)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, mean, money, quotient, total
-from ledgertide.functions.chain import in_block_range, utc_day
+from ledgertide.functions.chain import in_block_range
+from ledgertide.operators.days import daily_parties, with_day
 from ledgertide.operators.labels import with_labels
-from ledgertide.operators.transfers import CHAIN_ORDER, parties, whale_transfers
-from ledgertide.plans.joins import broadcast_if_small, stack
+from ledgertide.operators.transfers import CHAIN_ORDER, whale_transfers
+from ledgertide.plans.joins import stack
 from ledgertide.plans.ranking import sort_selection, top
 from ledgertide.settings import WHALE_THRESHOLD
 
@@ -146,19 +147,6 @@ def whale_alerts(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) -> Da
     )
 
 
-def with_day(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the UTC `day` of each row's block; null for a block without a header."""
-    days = headers.select("block_number", utc_day("block_time").alias("day"))
-    return rows.join(broadcast_if_small(days), "block_number", "left")
-
-
-def daily_parties(transactions: DataFrame, transfers: DataFrame, headers: DataFrame) -> DataFrame:
-    """`day` and `wallet_address` for every sender and recipient in either table."""
-    columns = ("block_number", "from_address", "to_address")
-    rows = stack(transactions.select(*columns), transfers.select(*columns))
-    return parties(with_day(rows, headers), "day")
-
-
 def daily_kpis(
     transactions: DataFrame,
     transfers: DataFrame,

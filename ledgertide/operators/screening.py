@@ -16,6 +16,7 @@ from ledgertide.operators.transfers import (
 )
 from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.scans import as_of_join, chain_chunks, with_history, with_overlapping_spans
+from ledgertide.plans.staging import shared
 from ledgertide.settings import RISKY_CATEGORIES, WHALE_THRESHOLD
 
 # Transfers from this percentage of the whale threshold up look like attempts to stay under it.
@@ -191,8 +192,8 @@ def _abbreviated(address: str) -> Column:
 
 def address_poisoning(transfers: DataFrame, dust_limit: float = 1) -> DataFrame:
     """Dust to or from look-alikes of addresses a victim has paid, and what it then sent them."""
-    is_dust = F.col("amount") < money(dust_limit)
-    paid = transfers.where(~is_dust).select(
+    moves, is_dust = distinct_transfers(transfers), F.col("amount") < money(dust_limit)
+    paid = moves.where(~is_dust).select(
         F.col("from_address").alias("victim"), "to_address", position().alias("paid_at"), "amount"
     )
     payees = (
@@ -200,14 +201,14 @@ def address_poisoning(transfers: DataFrame, dust_limit: float = 1) -> DataFrame:
         .agg(F.min("paid_at").alias("first_paid"))
         .select("*", _abbreviated("imitated"))
     )
-    dust = legs(distinct_transfers(transfers.where(is_dust & changes_hands()))).select(
+    dust = legs(moves.where(is_dust & changes_hands())).select(
         F.col("wallet_address").alias("victim"),
         F.col("counterparty").alias("lookalike"),
         position().alias("bait"),
         _abbreviated("counterparty"),
     )
     case = ["victim", "lookalike", "imitated"]
-    baited = (
+    baited = shared(
         dust.join(payees, ["victim", "shown"])
         .where((F.col("lookalike") != F.col("imitated")) & (F.col("first_paid") < F.col("bait")))
         .groupBy(*case)
@@ -216,8 +217,7 @@ def address_poisoning(transfers: DataFrame, dust_limit: float = 1) -> DataFrame:
     losses = (
         skewed_join(paid.withColumnRenamed("to_address", "lookalike"), baited, case[:2])
         .where(F.col("paid_at") > F.col("first_bait"))
-        .select(*case, "paid_at", "amount")
-        .distinct()
+        .select(*case, "amount")
     )
     return (
         stack(baited, losses)

@@ -14,7 +14,7 @@ from ledgertide.operators.labels import listed, of_category, unlisted, with_labe
 from ledgertide.operators.ledger import WALLET_SPAN, ledger_entries, so_far_in_span, span_balances
 from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs, payments
 from ledgertide.operators.wallets import sent_by
-from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
+from ledgertide.plans.joins import broadcast_if_small, reduce_matching, skewed_join, stack
 from ledgertide.plans.scans import chain_chunks, with_recurrence
 from ledgertide.plans.staging import stage, stage_measured
 
@@ -109,7 +109,7 @@ def _possible_holders(
 
 def _spendings(sides: DataFrame, chunk: Column) -> DataFrame:
     """The payments among some legs, with the parts of the balance each `takes` and `leaves`."""
-    entries = ledger_entries(sides.distinct(), chunk, "counterparty")
+    entries = ledger_entries(sides, chunk, "counterparty")
     opening = (F.col("net_before") - F.col("lowest_ever")).alias("opening")
     paid, left = -F.col("change").cast("double"), (F.col("opening") + F.col("net")).cast("double")
     return (
@@ -161,9 +161,11 @@ def stolen_funds(
     moves = payments(transfers)
     from_thieves = listed(moves, of_category(entities, ["theft"]), "from_address")
     thefts = stage(distinct_transfers(from_thieves, "to_address", "amount"))
-    holders = broadcast_if_small(_possible_holders(moves, thefts, entities, max_hops))
-    sides = skewed_join(legs(moves), holders, "wallet_address", "left_semi").select(
-        "wallet_address", *CHAIN_ORDER, "counterparty", "is_sender", "amount"
+    sides = reduce_matching(
+        legs(moves).select("wallet_address", *CHAIN_ORDER, "counterparty", "is_sender", "amount"),
+        _possible_holders(moves, thefts, entities, max_hops),
+        "wallet_address",
+        lambda rows: rows.distinct(),
     )
     chunk = chain_chunks(transfers)
     spendings = stage(_spendings(sides, chunk))

@@ -5,6 +5,9 @@ connections, not causes: the second hop may be the earlier one, cycles and copie
 first hop repeats on each of its rows, so it must not be summed. `tracing` respects time.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,13 @@ from ledgertide.functions.hexadecimal import typed_address
 from ledgertide.operators.labels import with_labels
 from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.operators.wallets import sent_by
-from ledgertide.plans.joins import broadcast_if_small, shuffle_partitions, skewed_join, stack
+from ledgertide.plans.joins import (
+    broadcast_if_small,
+    reduce_matching,
+    shuffle_partitions,
+    skewed_join,
+    stack,
+)
 from ledgertide.plans.ranking import top, top_per_group
 from ledgertide.plans.staging import shared, stage
 
@@ -55,14 +64,15 @@ def _sent_by_one(transfers: DataFrame, address: str) -> DataFrame:
     return transfers.select(*_HOP_COLUMNS).where(sent_by(address))
 
 
-def _sent_by_any(transfers: DataFrame, addresses: DataFrame) -> DataFrame:
-    senders = broadcast_if_small(addresses.toDF("from_address").distinct())
-    return skewed_join(transfers.select(*_HOP_COLUMNS), senders, "from_address", "left_semi")
+def _sent_by_any(
+    transfers: DataFrame, addresses: DataFrame, reduction: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return reduce_matching(transfers.select(*_HOP_COLUMNS), addresses, "from_address", reduction)
 
 
 def _largest_of_each(transfers: DataFrame, addresses: DataFrame, limit: int) -> DataFrame:
-    sent = _sent_by_any(transfers, addresses)
-    return top_per_group(sent, ["from_address"], _largest_first(), limit)
+    largest = partial(top_per_group, keys=["from_address"], order=_largest_first(), limit=limit)
+    return _sent_by_any(transfers, addresses, largest)
 
 
 def trace_two_hop(
@@ -102,7 +112,8 @@ def all_paths(transfers: DataFrame, address: str, slices: int = 32) -> DataFrame
     transfers are therefore dealt into `slices`, each of which meets its own copy of the first hops.
     """
     sent = stage(_sent_by_one(transfers, address))
-    onward = _sent_by_any(transfers, _recipients(sent))
+    recipients = broadcast_if_small(_recipients(sent).toDF("from_address").distinct())
+    onward = skewed_join(transfers, recipients, "from_address", "left_semi")
     first_hops, second_hops = _as_hop(sent, 1).drop("source_wallet"), _as_hop(onward, 2)
 
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
@@ -123,15 +134,14 @@ def destinations(transfers: DataFrame, address: str) -> DataFrame:
     are counted without being formed.
     """
 
-    def totals(rows: DataFrame, hop: int, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.count("*").alias(f"hop_{hop}_count"),
-            F.sum(f"hop_{hop}_amount").alias(f"hop_{hop}_total"),
-        )
+    def totals(rows: DataFrame) -> DataFrame:
+        routes = rows.groupBy("from_address", "to_address")
+        return routes.agg(F.count("*").alias("count"), F.sum("amount").alias("total"))
 
-    first = stage(totals(_as_hop(_sent_by_one(transfers, address), 1), 1, "hop_1_recipient"))
-    onward = _sent_by_any(transfers, first.select("hop_1_recipient"))
-    second = shared(totals(_as_hop(onward, 2), 2, "hop_1_recipient", "hop_2_recipient"))
+    outgoing = stage(totals(_sent_by_one(transfers, address)))
+    onward = shared(_sent_by_any(transfers, _recipients(outgoing), totals))
+    first = outgoing.drop("from_address").toDF("hop_1_recipient", "hop_1_count", "hop_1_total")
+    second = onward.toDF("hop_1_recipient", "hop_2_recipient", "hop_2_count", "hop_2_total")
 
     # An inner join can be split on the side of a busy intermediary, which an outer join cannot.
     continued = second.join(broadcast_if_small(first), "hop_1_recipient")

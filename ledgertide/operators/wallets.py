@@ -8,7 +8,7 @@ from ledgertide.functions.chain import block_span
 from ledgertide.functions.hexadecimal import address_literal, typed_address
 from ledgertide.operators.labels import resolve_labels, with_labels
 from ledgertide.operators.transfers import changes_hands, counts_once, distinct_transfers, legs
-from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
+from ledgertide.plans.joins import reduce_matching, skewed_join, stack
 from ledgertide.plans.ranking import (
     order_statistics,
     percentile_place,
@@ -97,8 +97,10 @@ def case_histories(
             "amount",
         )
     )
-    asked = lookups.select(typed_address("address_text").alias("wallet_address")).distinct()
-    records = skewed_join(stack(eth, token), broadcast_if_small(asked), "wallet_address").distinct()
+    asked = lookups.select(typed_address("address_text"))
+    records = reduce_matching(
+        stack(eth, token), asked, "wallet_address", lambda rows: rows.distinct()
+    )
     direction = (
         F.when(F.col("counterparty") == F.col("wallet_address"), "self")
         .when(F.col("is_sender"), "out")

@@ -1,5 +1,6 @@
 """Joins and unions in which one key may be very frequent."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,20 @@ def skewed_join(
     return _forget_partitioning(rows.join(_forget_partitioning(per_key, key), on, how), key)
 
 
+def reduce_matching(
+    rows: DataFrame, keys: DataFrame, on: str, reduction: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a per-key reduction, such as `distinct` or a top-k, to the rows with one of the keys.
+
+    Few keys are broadcast and filter first. Otherwise the reduction goes first, so that it has
+    shrunk a hot key or a mass of copies before anything is shuffled.
+    """
+    wanted = keys.toDF(on).distinct()
+    if is_small(wanted):
+        return reduction(rows.join(F.broadcast(wanted), on, "left_semi"))
+    return skewed_join(reduction(rows), wanted, on, "left_semi")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of these rows starts out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -35,6 +35,7 @@ BUCKET_BLOCKS = 100_000
 SMALL_BUCKET_BLOCKS = 10_000
 # A stream's writes are merged once a reader would have to open more folders than this.
 MAX_FOLDERS = 64
+_MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 class Batch(NamedTuple):
@@ -197,7 +198,10 @@ class BlockTable(Table):
         last_block = max((last for _, last in extents.values()), default=None)
         rows = self._read([folder for folder in folders if self._bucket_of(folder) in extents])
         nearby = rows.where(in_block_range(F.col("block_number"), first_block, last_block))
-        return skewed_join(nearby, blocks.select("block_number").distinct(), "block_number", "semi")
+        wanted = blocks.select("block_number").distinct()
+        if sum(last - first + 1 for first, last in extents.values()) <= _MAX_BROADCAST_BLOCKS:
+            wanted = F.broadcast(wanted)
+        return skewed_join(nearby, wanted, "block_number", "left_semi")
 
     def replace_blocks(
         self, blocks: DataFrame, rows: DataFrame, batch: Batch | None = None

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgertide.plans import joins, scans
-from ledgertide.queries import compliance, trails, wallets
+from ledgertide.queries import compliance, dashboard, trails, wallets
 from ledgertide.queries.definitions import sql_definition
 from tests.builders import values
 from tests.comparing import assert_matches_sql
@@ -37,9 +37,13 @@ def test_a_burst_in_one_block_is_cut_up_and_quiet_spans_are_not(spark):
         compliance.dormant_wallet_wakeups,
         compliance.returned_funds,
         compliance.unusual_transfers,
+        dashboard.daily_ecosystem_kpis,
         trails.batch_two_hop_trails,
+        trails.exchange_daily_net_flow,
         trails.fifo_fund_matching,
+        trails.trail_destinations,
         trails.whale_next_hop,
+        wallets.batch_wallet_histories,
         wallets.whale_labels_as_of,
     ],
 )
