@@ -74,7 +74,7 @@ def compact_warehouse(
     run_together(
         warehouse.spark,
         *(partial(compact, table) for table in tables),
-        lambda: warehouse.rejects.rewrite(lambda rows: rows.hint("rebalance")),
+        lambda: warehouse.rejects.merge_fragments(max_folders=1),
     )
 
 

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import floor_divide
-from ledgertide.operators.transfers import distinct_transfers, whale_transfers
-from ledgertide.settings import WHALE_THRESHOLD
 
 MAX_GAP_BLOCKS = 25
 
 
-def single_alerts(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) -> DataFrame:
-    """Each distinct whale transfer as an incident of its own. Works on a stream too."""
-    whales = distinct_transfers(whale_transfers(transfers, threshold), "from_address", "amount")
+def single_alerts(whales: DataFrame) -> DataFrame:
+    """Each of some distinct whale transfers as an incident of its own."""
     return whales.select(
         F.col("from_address").alias("wallet_address"),
         F.col("block_number").alias("first_block"),

@@ -1,4 +1,4 @@
-"""Rules that flag single wallets and transfers for compliance. Copies of a row count once."""
+"""Rules that flag single wallets and transfers for compliance."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +31,7 @@ _SENDER_SPAN = ["from_address", "span"]
 
 
 def risky_contacts(transfers: DataFrame, entities: DataFrame) -> DataFrame:
-    """One row per transfer and side that is a risky address. Works on a stream too.
-
-    Copies are dropped after the screening, so a stream keeps state only for its hits.
-    """
+    """One row per input row and side that is a risky address. Works on a stream too."""
     risky = of_category(entities, RISKY_CATEGORIES).withColumnRenamed("address", "wallet_address")
     return (
         legs(transfers)
@@ -48,7 +45,6 @@ def risky_contacts(transfers: DataFrame, entities: DataFrame) -> DataFrame:
             "counterparty",
             "amount",
         )
-        .dropDuplicates([*CHAIN_ORDER, "side"])
     )
 
 

@@ -14,11 +14,11 @@ def distinct_transfers(transfers: DataFrame, *columns: str) -> DataFrame:
     """Each transfer once: its place and `columns`, by default its parties and amount.
 
     Rows at one place are copies, so a plain `distinct` removes them. It hashes where
-    `dropDuplicates` would sort, and it discards copies before the shuffle. A stream does better
-    to keep only the place in its state. Filter before calling this, not after.
+    `dropDuplicates` would sort, and it discards copies before the shuffle. Filter before calling
+    this, not after.
     """
     rows = transfers.select(*CHAIN_ORDER, *(columns or ("from_address", "to_address", "amount")))
-    return rows.dropDuplicates(list(CHAIN_ORDER)) if rows.isStreaming else shared(rows.distinct())
+    return shared(rows.distinct())
 
 
 def changes_hands() -> Column:

@@ -154,17 +154,24 @@ def wallet_profiles(
     return labelled.select("wallet_address", "entity_label", *figures)
 
 
-def wallet_balances(transfers: DataFrame) -> DataFrame:
-    """Every wallet's net position, counting each transfer once. Works on a stream too."""
+def updated_balances(balances: DataFrame, new_transfers: DataFrame) -> DataFrame:
+    """Wallets' net positions after distinct transfers that `balances` does not count yet."""
+    changes = legs(new_transfers).select(
+        "wallet_address",
+        F.col("received").alias("usdt_received"),
+        F.col("sent").alias("usdt_sent"),
+        counts_once().cast("long").alias("transfer_count"),
+        F.col("block_number").alias("last_block"),
+    )
     return (
-        legs(distinct_transfers(transfers))
+        stack(balances, changes)
         .groupBy("wallet_address")
         .agg(
-            F.sum("received").alias("usdt_received"),
-            F.sum("sent").alias("usdt_sent"),
-            (F.sum("received") - F.sum("sent")).alias("net_balance"),
-            F.count_if(counts_once()).alias("transfer_count"),
-            F.max("block_number").alias("last_block"),
+            F.sum("usdt_received").alias("usdt_received"),
+            F.sum("usdt_sent").alias("usdt_sent"),
+            (F.sum("usdt_received") - F.sum("usdt_sent")).alias("net_balance"),
+            F.sum("transfer_count").alias("transfer_count"),
+            F.max("last_block").alias("last_block"),
         )
     )
 

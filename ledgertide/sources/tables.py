@@ -110,6 +110,11 @@ class Table:
         folders = self._listing().folders
         self._swap(folders, change(self._read(folders)), batch)
 
+    def merge_fragments(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the table, with the same rows, if appends have left it in too many folders."""
+        if len(self._listing().folders) > max_folders:
+            self.rewrite(lambda rows: rows.hint("rebalance"))
+
     def _listing(self) -> _Listing:
         version = self.version()
         if version == 0:

@@ -12,7 +12,8 @@ from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources import schemas
-from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, KeyedTable
+from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, KeyedTable, Table
+from ledgertide.streaming.copies import for_new_transfers
 from ledgertide.streaming.running import append_to_files, for_each_batch
 
 
@@ -44,17 +45,21 @@ class LiveRiskyContacts:
         category string, counterparty string, amount decimal(38,6)"""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._path, self._checkpoint = f"{folder}/contacts", f"{folder}/_checkpoint"
+        self._contacts = Table(spark, f"{folder}/contacts", self._SCHEMA)
+        self._folder = folder
 
     def start(
         self, transfers: DataFrame, entities: DataFrame, drain: bool = False
     ) -> StreamingQuery:
         hits = screening.risky_contacts(transfers, entities)
-        return append_to_files(hits, self._path, self._checkpoint, drain)
+        return for_new_transfers(hits, self._report, self._folder, drain)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path)
+        return self._contacts.read()
+
+    def _report(self, hits: DataFrame, batch: Batch) -> None:
+        self._contacts.append(hits, batch)
+        self._contacts.merge_fragments()
 
 
 class LiveIncidents:
@@ -77,18 +82,20 @@ class LiveIncidents:
         max_gap_blocks: int = incidents.MAX_GAP_BLOCKS,
     ):
         self._incidents = KeyedTable(spark, f"{folder}/incidents", self._SCHEMA, self._KEY)
-        self._checkpoint = f"{folder}/_checkpoint"
+        self._folder = folder
         self._threshold = threshold
         self._gap = max_gap_blocks
 
     def start(self, transfers: DataFrame, drain: bool = False) -> StreamingQuery:
-        arrivals = incidents.single_alerts(transfers, self._threshold)
-        return for_each_batch(arrivals, self._merge, self._checkpoint, drain)
+        sent = transfers.select(*CHAIN_ORDER, "from_address", "amount")
+        whales = whale_transfers(sent, self._threshold)
+        return for_new_transfers(whales, self._merge, self._folder, drain)
 
     def read(self) -> DataFrame:
         return self._incidents.read()
 
-    def _merge(self, arrivals: DataFrame, batch: Batch) -> None:
+    def _merge(self, whales: DataFrame, batch: Batch) -> None:
+        arrivals = incidents.single_alerts(whales)
         reach = arrivals.groupBy("wallet_address").agg(
             (F.min("first_block") - self._gap).alias("low"),
             (F.max("last_block") + self._gap).alias("high"),

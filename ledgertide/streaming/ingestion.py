@@ -45,8 +45,8 @@ def start_ingestion(
             lambda: warehouse.headers.replace_blocks(headers, headers, batch),
             lambda: warehouse.rejects.append(blocks.rejected_records(parsed, token), batch),
         )
-        warehouse.headers.merge_fragments()
-        warehouse.alerts.merge_fragments()
+        for small_table in (warehouse.headers, warehouse.alerts, warehouse.rejects):
+            small_table.merge_fragments()
 
     height = F.coalesce("block_number", "requested_block")
     wanted = height.isNull() | in_block_range(height, start_block, None)

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.amounts import total
 from ledgertide.operators import overview, wallets
+from ledgertide.operators.transfers import CHAIN_ORDER, parties
 from ledgertide.plans.joins import stack
 from ledgertide.sources.tables import Batch, KeyedTable, Table
+from ledgertide.streaming.copies import for_new_transfers
 from ledgertide.streaming.running import for_each_batch
 
 
@@ -84,7 +86,7 @@ class LiveTopSenders:
 
 
 class LiveBalances:
-    """Every wallet's net position. The state remembers each transfer, so a copy never counts."""
+    """Every wallet's net position, with each transfer counted exactly once."""
 
     _SCHEMA = """
         wallet_address string, usdt_received decimal(38,6), usdt_sent decimal(38,6),
@@ -92,11 +94,15 @@ class LiveBalances:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._wallets = KeyedTable(spark, f"{folder}/balances", self._SCHEMA, ["wallet_address"])
-        self._checkpoint = f"{folder}/_checkpoint"
+        self._folder = folder
 
     def start(self, transfers: DataFrame, drain: bool = False) -> StreamingQuery:
-        changed = wallets.wallet_balances(transfers)
-        return for_each_batch(changed, self._wallets.upsert, self._checkpoint, drain, "update")
+        moves = transfers.select(*CHAIN_ORDER, "from_address", "to_address", "amount")
+        return for_new_transfers(moves, self._add, self._folder, drain)
 
     def read(self) -> DataFrame:
         return self._wallets.read()
+
+    def _add(self, new_transfers: DataFrame, batch: Batch) -> None:
+        affected = self._wallets.read(matching=parties(new_transfers))
+        self._wallets.upsert(wallets.updated_balances(affected, new_transfers), batch)

@@ -14,7 +14,7 @@ from ledgertide.queries import compliance, dashboard, ingestion, trails, wallets
 from ledgertide.queries.defaults import TRADING_DESK
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.warehouse import Warehouse
-from ledgertide.streaming.totals import LiveBalances
+from ledgertide.streaming.totals import LiveBlockStats
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -105,8 +105,8 @@ def test_a_hot_key_is_split_between_an_aggregate_and_a_finer_grouping(spark, con
 
 
 def test_streams_keep_their_state_on_disk_and_leave_the_session_alone(spark, tangled_dir, tmp_path):
-    transfers = Dataset(spark, tangled_dir).stream("token_transfers")
-    stream = LiveBalances(spark, str(tmp_path)).start(transfers, drain=True)
+    transactions = Dataset(spark, tangled_dir).stream("eth_transactions")
+    stream = LiveBlockStats(spark, str(tmp_path)).start(transactions, drain=True)
     stream.awaitTermination()
     assert "rocksdb" in stream.lastProgress.json
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -11,27 +11,29 @@ from tests.parallel import run_cases
 
 STREAMED = ("token_transfers", "eth_transactions", "block_feed")
 
-# Each stream is stopped in its second batch: before it commits this table, or else after them all.
-STOPPED_AT = {
-    "whale_alerts": None,
-    "stream_risky_contacts": None,
-    "stream_ecosystem_kpis": None,
-    "stream_top_senders": None,
-    "stream_wallet_balances": None,
-    "stream_whale_incidents": None,
-    "stream_block_stats": "block_stats",
-    "stream_whale_context": "alerts",
-    "stream_block_upsert": "rejects",
-    "stream_volume_windows": "counted_blocks",
-}
+# A stream is stopped in its second batch: before it commits this table, or else after them all.
+STOPS = [
+    ("whale_alerts", None),
+    ("stream_risky_contacts", None),
+    ("stream_ecosystem_kpis", None),
+    ("stream_top_senders", None),
+    ("stream_wallet_balances", None),
+    ("stream_wallet_balances", "seen"),
+    ("stream_whale_incidents", None),
+    ("stream_whale_incidents", "seen"),
+    ("stream_block_stats", "block_stats"),
+    ("stream_whale_context", "alerts"),
+    ("stream_block_upsert", "rejects"),
+    ("stream_volume_windows", "counted_blocks"),
+]
 
 
 @pytest.fixture(scope="module")
 def recoveries(request, spark, tangled, tmp_path_factory):
     scratch = tmp_path_factory.mktemp("recovery")
 
-    def run_stop_and_compare(name: str) -> int:
-        arrivals, output = scratch / name / "arrivals", scratch / name / "output"
+    def run_stop_and_compare(name: str, stop: str | None) -> int:
+        arrivals, output = (scratch / f"{name}-{stop}" / part for part in ("arrivals", "output"))
         write_tables(arrivals, {"known_entities": tangled["known_entities"], "event_logs": []})
 
         def run_with(third: int):
@@ -39,8 +41,8 @@ def recoveries(request, spark, tangled, tmp_path_factory):
             return all_queries()[name](spark, write_tables(arrivals, files), output=str(output))
 
         run_with(0)
-        if STOPPED_AT[name]:
-            with stopped_before_commit_to(str(output / STOPPED_AT[name])):
+        if stop:
+            with stopped_before_commit_to(str(output / stop)):
                 run_with(1)
         else:
             run_with(1)
@@ -50,7 +52,7 @@ def recoveries(request, spark, tangled, tmp_path_factory):
     yield from run_cases(request, run_stop_and_compare)
 
 
-@pytest.mark.parametrize("name", STOPPED_AT)
-def test_shuffled_batches_and_a_stop_give_the_defined_result(recoveries, name):
-    matching_rows = recoveries(name=name)
+@pytest.mark.parametrize(("name", "stop"), STOPS)
+def test_shuffled_batches_and_a_stop_give_the_defined_result(recoveries, name, stop):
+    matching_rows = recoveries(name=name, stop=stop)
     assert matching_rows > 0
