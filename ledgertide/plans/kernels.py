@@ -39,21 +39,25 @@ def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, sources, targets
 
 
+def lowest_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges between them, the lowest node connected to each."""
+    parent = np.arange(node_count)
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent
+
+
 def _roots(edges: pa.Table) -> pa.RecordBatch:
     nodes, sources, targets = _number_nodes(edges)
     draws = np.empty(len(nodes), dtype=np.int64)
     draws[sources], draws[targets] = edges["src_draw"], edges["dst_draw"]
     by_draw = np.argsort(draws)
     rank = np.argsort(by_draw)
-
-    parent = np.arange(len(nodes))
-    left, right = rank[sources], rank[targets]
-    while (left != right).any():
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        left, right = parent[left], parent[right]
-    return pa.record_batch({"node": nodes, "root": nodes.take(by_draw[parent[rank]])})
+    lowest = lowest_connected(len(nodes), rank[sources], rank[targets])
+    return pa.record_batch({"node": nodes, "root": nodes.take(by_draw[lowest[rank]])})
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._path_of(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, however its path was spelled."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._path_of(self._path, name))
 
