@@ -14,6 +14,8 @@ _PRIOR_POSITIVE_SHARE = 0.05
 _PRIOR_FIRING = np.array([0.02, 0.4])
 _PRIOR_DOCUMENTS = 2.0
 
+# Weaker links are cut, since they would explain away agreement that is due to the label.
+_MIN_CORRELATION = 0.5
 _MAX_PASSES = 200
 
 
@@ -21,7 +23,7 @@ _MAX_PASSES = 200
 class LabelModel:
     """`firing[label, voter, vote of its parent]` is the chance that the voter fires.
 
-    The root of the tree has the parent -1, which counts as silent.
+    A voter that depends on no other has the parent -1, which counts as silent.
     """
 
     positive_share: float
@@ -69,22 +71,24 @@ def _estimate(votes: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> Lab
     firsts, seconds = pairs.sum(axis=2, keepdims=True), pairs.sum(axis=1, keepdims=True)
     totals = firsts.sum(axis=1, keepdims=True)
     independent = firsts * seconds / totals
+    covariance = (pairs - independent)[:, 1, 1].sum(axis=0)
+    spread = np.sqrt((firsts.prod(axis=1) / totals[:, 0]).sum(axis=(0, 1)))
+    correlations = covariance / (spread * spread.T)
     parents = _strongest_tree((pairs * np.log(pairs / independent)).sum(axis=(0, 1, 2)))
+    parents[abs(correlations[np.arange(len(parents)), parents]) < _MIN_CORRELATION] = -1
 
     beside = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
     fired = np.stack([weights @ (votes * rows) for rows in beside], axis=2)
     asked = np.stack([weights @ rows for rows in beside], axis=2)
     firing = (fired + _PRIOR_DOCUMENTS * _PRIOR_FIRING[:, None, None]) / (asked + _PRIOR_DOCUMENTS)
 
-    covariance = (pairs - independent)[:, 1, 1].sum(axis=0)
-    spread = np.sqrt((firsts.prod(axis=1) / totals[:, 0]).sum(axis=(0, 1)))
     documents = counts.sum() + _PRIOR_DOCUMENTS
     return LabelModel(
         positive_share=(weights[1].sum() + _PRIOR_DOCUMENTS * _PRIOR_POSITIVE_SHARE) / documents,
         parents=parents,
         firing=firing,
         accuracies=(weights[1] @ votes + 0.5) / (counts @ votes + 1),
-        correlations=covariance / (spread * spread.T),
+        correlations=correlations,
     )
 
 

@@ -17,20 +17,30 @@ from pyspark.sql import functions as F
 from ledgertide.llm.columns import bounded_sample, row_key, whole_text
 from ledgertide.llm.label_model import LabelModel, fit_label_model
 from ledgertide.llm.texts import Words, describe_texts, per_text, sliced, struct_of, window_hashes
-from ledgertide.llm.voters import SEED_VOTERS, Panel, TermCounts, Voter, strength
-from ledgertide.plans.joins import broadcast_if_small, skewed_join
+from ledgertide.llm.voters import (
+    SEED_VOTERS,
+    Panel,
+    TermCounts,
+    Voter,
+    density_voters,
+    outburst_voter,
+    strength,
+)
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
-from ledgertide.plans.staging import stage, stage_measured
+from ledgertide.plans.staging import release, stage, stage_measured
 
 THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 20_000
 MAX_TERMS = 400
 
 # This bounds the distinct rows of votes, which are counted in the cluster and then collected.
-MAX_VOTERS = 18
+MAX_VOTERS = 20
 
-_MINED_VOTERS = 4
-_MIN_TERM_EVIDENCE = 3.0
+_MINED_VOTERS = 6
+# A text that repeats a term vouches for it more, but at most like this many texts.
+_MAX_TERM_WEIGHT = 2.5
+_MIN_TERM_EVIDENCE = 5.0
 _MIN_TERM_PRECISION = 0.5
 _SURE_TERM_PRECISION = 0.85
 
@@ -76,7 +86,8 @@ def _term_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in sliced(batches):
         counts, labels = TermCounts(batch["text"]), batch["label"].to_numpy()
         for terms, text, term, uses in counts.of_all_terms():
-            weights = strength(uses, counts.sizes[text])
+            repetition = np.minimum(np.log2(1 + uses), _MAX_TERM_WEIGHT)
+            weights = strength(uses, counts.sizes[text]) * repetition
             toxic, seen = (
                 np.bincount(term, each, len(terms)).astype(float)
                 for each in (weights * labels[text], weights)
@@ -105,7 +116,8 @@ def _telling_terms(sample: DataFrame, toxic_share: float | None, max_terms: int)
         .groupBy("term")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "seen")))
         .withColumn("precision", (toxic + toxic_share) / (seen + 1))
-        .where((precision >= max(_MIN_TERM_PRECISION, toxic_share)) & (evidence >= _MIN_TERM_EVIDENCE))
+        .where(precision >= max(_MIN_TERM_PRECISION, toxic_share))
+        .where(evidence >= _MIN_TERM_EVIDENCE)
         .orderBy(evidence.desc(), F.length("term").desc(), "term")
         .limit(8 * max_terms)
     )
@@ -116,19 +128,13 @@ def _telling_terms(sample: DataFrame, toxic_share: float | None, max_terms: int)
     return chosen[:max_terms]
 
 
-def _mined_voters(
-    documents: DataFrame, known: DataFrame, sample_documents: int, max_terms: int
-) -> tuple[Voter, ...]:
-    """Lexicons learned from a sample of the labelled documents, in whatever languages they use."""
-    chosen = stage(bounded_sample(known, F.col("doc_id"), sample_documents).coalesce(1))
-    found = _telling_terms(*_varied(documents.join(broadcast_if_small(chosen), "doc_id")), max_terms)
-    every = tuple(row.term for row in found)
+def _learned_voters(found: list[Row]) -> tuple[Voter, ...]:
     sure = tuple(row.term for row in found if row.precision >= _SURE_TERM_PRECISION)
+    every = tuple(row.term for row in found)
     return (
-        Voter("learned_terms", every, is_hint=True),
-        Voter("many_learned_terms", every, needs_many=True),
-        Voter("sure_terms", sure),
-        Voter("many_sure_terms", sure, needs_many=True),
+        Voter("sure_terms", sure, min_strength=0.25),
+        *density_voters("learned_terms", every),
+        outburst_voter(sure),
     )
 
 
@@ -140,24 +146,28 @@ def _label_model(documents: DataFrame, known: DataFrame, panel: Panel) -> LabelM
     tally = skewed_join(ballots, known, "doc_id", "left").groupBy("ballot", "label").count()
     table = tally.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
     votes = table["ballot"].to_numpy()[:, None] >> bits & 1
-    trusted = votes[:, [not voter.is_hint for voter in panel.voters]].sum(axis=1)
-    return fit_label_model(
-        votes, table["count"].to_numpy(), table["label"].to_numpy(), 1 - 0.4**trusted
-    )
+    counts, labels = table["count"].to_numpy(), table["label"].to_numpy()
+    return fit_label_model(votes, counts, labels, panel.first_guess(votes))
 
 
-def _fit_classifier(sample: DataFrame, panel: Panel) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: each text counts for both classes, by its chance."""
+def _fit_classifier(
+    sample: DataFrame, panel: Panel, label_model: LabelModel
+) -> tuple[np.ndarray, float]:
+    """Logistic regression in which each text counts for both classes, by its posterior label.
+
+    Where a text has a `label`, that is its posterior.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
-        features = panel.read(texts)[1]
+        votes, features = panel.read(texts)
         rows = pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1])
-        return struct_of(features=rows.cast(pa.list_(pa.float64())))
+        chances = label_model.posterior(votes).clip(1e-4, 1 - 1e-4)
+        return struct_of(features=rows.cast(pa.list_(pa.float64())), posterior=chances)
 
-    described = describe_texts(sample, describe, "features array<double>", "label")
-    training = described.select(
+    fields, chance = "features array<double>, posterior double", F.coalesce("label", "posterior")
+    training = describe_texts(sample, describe, fields, "label").select(
         array_to_vector("features").alias("features"),
-        F.posexplode(F.array(1 - F.col("label"), "label")).alias("label", "weight"),
+        F.posexplode(F.array(1 - chance, chance)).alias("label", "weight"),
     )
     regression = LogisticRegression(
         weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
@@ -175,11 +185,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Train on a corpus, helped by `labels` (`doc_id`, `toxic` 0 or 1) for some of it, if any.
 
-    1. Labelled documents add four voters, from up to `max_terms` words and stems that mark them.
-    2. All documents are voted on, and the label model is fitted to the counts of their ballots.
-    3. Its posterior labels choose `max_terms` terms as further features and train the classifier.
+    1. Up to `max_terms` words and stems that mark the labelled toxic texts make further voters.
+    2. So do as many that go with the votes so far in unlabelled texts.
+    3. All documents are voted on, and the label model is fitted to the counts of their ballots.
+    4. Its posterior labels train the classifier, on the voters' hits and the single terms.
 
-    Steps 1 and 3 each fit on a sample of about `sample_documents` whole documents. Labels with a
+    Steps 1, 2 and 4 fit on samples of about `sample_documents` whole documents. Labels with a
     null are ignored, and conflicting ones count by their mean. If there are no documents, the
     model gives every text the same low score.
     """
@@ -194,20 +205,26 @@ def train_toxicity_model(
         .groupBy("doc_id")
         .agg(F.round(F.avg("toxic"), 1).alias("label"))
     )
-    panel = Panel((*voters, *_mined_voters(documents, known, sample_documents, max_terms)))
-    label_model = _label_model(documents, known, panel)
-
-    def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(panel.read(texts)[0]).clip(1e-4, 1 - 1e-4))
+    chosen = stage(bounded_sample(known, F.col("doc_id"), sample_documents).repartition(1))
+    labelled, toxic_share = _varied(documents.join(broadcast_if_small(chosen), "doc_id"))
+    learned = _telling_terms(labelled, toxic_share, max_terms)
+    first = Panel((*voters, *_learned_voters(learned)))
 
+    guess = per_text(lambda texts: pa.array(first.first_guess(first.read(texts)[0])), "double")
     drawn = bounded_sample(documents, row_key(), sample_documents)
-    sample, toxic_share = _varied(drawn.withColumn("label", per_text(posterior, "double")))
-    terms = tuple(row.term for row in _telling_terms(sample, toxic_share, max_terms))
-    reader = Panel(panel.voters, terms)
+    sample, toxic_share = _varied(drawn.withColumn("label", guess))
+    related = tuple(row.term for row in _telling_terms(sample, toxic_share, max_terms))
+    vocabulary = tuple(dict.fromkeys([*(row.term for row in learned), *related]))
+    panel = Panel((*first.voters, *density_voters("related_terms", related)), vocabulary)
+
+    label_model = _label_model(documents, known, panel)
     if toxic_share is None:
         share = label_model.positive_share
-        return ToxicityModel(reader, label_model, np.zeros(1), np.log(share / (1 - share)))
-    return ToxicityModel(reader, label_model, *_fit_classifier(sample, reader))
+        classifier = np.zeros(1), np.log(share / (1 - share))
+    else:
+        classifier = _fit_classifier(stack(labelled, sample.drop("label")), panel, label_model)
+    release(known, chosen, labelled, sample)
+    return ToxicityModel(panel, label_model, *classifier)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

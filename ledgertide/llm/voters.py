@@ -32,24 +32,41 @@ _OTHER_LANGUAGES = """
     cabrón estúpido gilipollas idiota imbécil mierda pendejo
     abruti connard connasse crétin merde ordure salope
 """
+_ABUSE = _INSULTS, _CONTEMPT, _DEHUMANISING, _PROFANITY, _OTHER_LANGUAGES
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires if a text has any of the `terms`, or else a match of the RE2 `pattern`.
+    """Fires if a text uses the `terms`, or else matches the RE2 `pattern`, often enough.
 
-    With `needs_many`, it takes two uses at least and one for every hundred words. An `is_hint`
-    voter is not believed on its own until the data show that it can be.
+    That takes `min_uses`, with a `strength` of at least `min_strength`. With `within_words`, only
+    the terms in the densest passage of that length count. An `is_hint` voter is not believed on its
+    own until the data show that it can be.
     """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
-    needs_many: bool = False
+    min_uses: int = 1
+    min_strength: float = 0.0
+    within_words: int | None = None
     is_hint: bool = False
 
 
-def _lexicon(name: str, *lists: str, **options: bool) -> Voter:
+def density_voters(name: str, terms: tuple[str, ...]) -> tuple[Voter, Voter]:
+    """For terms that any long text may have by chance: a vote for some, and one for many."""
+    return (
+        Voter(f"some_{name}", terms, min_strength=0.5, is_hint=True),
+        Voter(f"many_{name}", terms, min_uses=2, min_strength=1),
+    )
+
+
+def outburst_voter(terms: tuple[str, ...]) -> Voter:
+    """A vote for one abusive passage, by these terms or the seeds, however long the rest is."""
+    return _lexicon("outburst", *_ABUSE, *terms, min_uses=3, within_words=_TELLING_SPAN_WORDS)
+
+
+def _lexicon(name: str, *lists: str, **options) -> Voter:
     return Voter(name, tuple(" ".join(lists).split()), **options)
 
 
@@ -60,7 +77,7 @@ SEED_VOTERS = (
     _lexicon("profanity", _PROFANITY),
     _lexicon("violence", _VIOLENCE, is_hint=True),
     _lexicon("other_languages", _OTHER_LANGUAGES),
-    _lexicon("much_abuse", _INSULTS, _CONTEMPT, _DEHUMANISING, _PROFANITY, needs_many=True),
+    _lexicon("much_abuse", *_ABUSE, min_uses=2, min_strength=1),
     Voter("personal_attack", pattern=r"(?i)\b(you(?:'re| are) (?:such|nothing but)|i hate you)\b"),
     Voter("dismissal", pattern=r"(?i)\b(shut up|get lost|go to hell|drop dead|kill yourself)\b"),
     Voter("masked_profanity", pattern=r"(?i)\b(f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[$*]{2}hole)"),
@@ -79,16 +96,13 @@ class TermCounts:
 
     def __init__(self, texts: pa.Array):
         words = folded_words(texts)
-        self.texts, self.sizes, self._vocabulary = texts, words.counts, words.vocabulary
+        self.texts, self.sizes = texts, words.counts
         self._owner, self._codes = words.owner, words.codes
-
-    def _forms(self) -> Iterator[pa.Array]:
-        """The distinct words, and then their stems of each length, null where too short."""
-        yield self._vocabulary
-        lengths = pc.utf8_length(self._vocabulary)
+        # The distinct words, and then their stems of each length, null where too short.
+        self._forms, lengths = [words.vocabulary], pc.utf8_length(words.vocabulary)
         for length in STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(self._vocabulary, length, 2**31 - 1, "*")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+            stems = pc.utf8_replace_slice(words.vocabulary, length, 2**31 - 1, "*")
+            self._forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
 
     def _uses(self, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Given a term number or null for each distinct word: rows of (text, term, uses)."""
@@ -99,7 +113,7 @@ class TermCounts:
 
     def of_all_terms(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
         """For words and for each length of stem: the terms, and rows of (text, term, uses)."""
-        for forms in self._forms():
+        for forms in self._forms:
             coded = forms.dictionary_encode()
             yield coded.dictionary, *self._uses(coded.indices)
 
@@ -107,11 +121,22 @@ class TermCounts:
         """A table of uses by text and by each of the distinct `terms`."""
         table = np.zeros((len(self.texts), len(terms)), np.int32)
         wanted = pa.array(terms, pa.large_string())
-        for forms in self._forms():
+        for forms in self._forms:
             text, term, uses = self._uses(pc.index_in(forms, value_set=wanted))
             table[text, term] = uses
         return table
 
+    def in_densest_passage(self, terms: Sequence[str], words: int) -> np.ndarray:
+        """For each text, the most uses of the terms within so many consecutive words."""
+        wanted = pa.array(terms, pa.large_string())
+        is_term = np.any([pc.is_in(forms, value_set=wanted) for forms in self._forms], axis=0)
+        places = np.flatnonzero(is_term[self._codes])
+        owners = self._owner[places]
+        apart = places + owners * words
+        most = np.zeros(len(self.texts), np.int64)
+        np.maximum.at(most, owners, np.searchsorted(apart, apart + words) - np.arange(len(apart)))
+        return most
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -120,22 +145,27 @@ class Panel:
     voters: tuple[Voter, ...]
     vocabulary: tuple[str, ...] = ()
 
+    def first_guess(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of toxicity if every voter but the hints were right three times in five."""
+        return 1 - 0.4 ** votes[:, [not voter.is_hint for voter in self.voters]].sum(axis=1)
+
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, a row of 0/1 votes and a row of features for a linear classifier."""
         terms = [*self.vocabulary, *(term for voter in self.voters for term in voter.terms)]
         column = {term: place for place, term in enumerate(dict.fromkeys(terms))}
         counts = TermCounts(texts)
         uses, sizes = counts.of_terms(list(column)), counts.sizes[:, None]
-        hits = np.column_stack(
-            [
-                pc.count_substring_regex(texts, voter.pattern).to_numpy()
-                if voter.pattern
-                else uses[:, [column[term] for term in voter.terms]].sum(axis=1)
-                for voter in self.voters
-            ]
-        )
-        are_many = (hits >= 2) & (strength(hits, sizes) == 1)
-        votes = np.where([voter.needs_many for voter in self.voters], are_many, hits > 0)
-        own_uses = uses[:, : len(self.vocabulary)]
-        features = votes, strength(hits, sizes), strength(own_uses, sizes)
+
+        def hits_of(voter: Voter) -> np.ndarray:
+            if voter.pattern:
+                return pc.count_substring_regex(texts, voter.pattern).to_numpy()
+            if voter.within_words:
+                return counts.in_densest_passage(voter.terms, voter.within_words)
+            return uses[:, [column[term] for term in voter.terms]].sum(axis=1)
+
+        hits = np.column_stack(list(map(hits_of, self.voters)))
+        strengths = strength(hits, sizes)
+        votes = hits >= [voter.min_uses for voter in self.voters]
+        votes &= strengths >= [voter.min_strength for voter in self.voters]
+        features = votes, strengths, strength(uses[:, : len(self.vocabulary)], sizes)
         return votes.astype(np.int8), np.hstack(features, dtype=np.float64)
