@@ -123,7 +123,8 @@ def _best_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
     paths = chosen.select(branch.alias("branch"), "node", "depth")
     # Every distance from the leaf is one sum of powers of two, so each ancestor is met once.
     for power, jump in reversed(list(enumerate(jumps))):
-        ancestor = F.struct(F.col("above").alias("node"), (F.col("depth") - 2**power).alias("depth"))
+        depth_above = F.col("depth") - 2**power
+        ancestor = F.struct(F.col("above").alias("node"), depth_above.alias("depth"))
         paths = (
             paths.join(jump, "node", "left")
             .select("branch", F.inline(F.array(F.struct("node", "depth"), ancestor)))

@@ -98,7 +98,8 @@ class BenchmarkIndex:
         self._matching = matching
         words = folded_words(texts)
         self._ids, by_size = defaultdict(set), defaultdict(list)
-        for item_id, item in zip(item_ids, np.split(words.hashes(), words.bounds[1:]), strict=False):
+        hashed = np.split(words.hashes(), words.bounds[1:])[:-1]
+        for item_id, item in zip(item_ids, hashed, strict=True):
             if len(item) >= matching.min_words:
                 self._ids[item.tobytes()].add(item_id)
         for item in map(lambda data: np.frombuffer(data, np.uint64), self._ids):

@@ -142,12 +142,13 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` for the attention mask."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -26,6 +26,31 @@ from ledgertide.plans.staging import scratch_folder
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 RECORD_TOKENIZER, RECORD_END_ID = "byte_bpe_50k.json", 2
 
+# What `substring_dedup` computes, for DuckDB.
+SUBSTRING_DEDUP_SQL = r"""
+WITH words AS MATERIALIZED (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS found FROM documents)
+), windows AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+    FROM words
+), repeats AS (
+    SELECT *, len(run) = 20
+              AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(is_repeat) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One Parquet table of the folder."""

@@ -30,6 +30,8 @@ _MIN_ASSIGNED_CHARS = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_KEY = "[0-9a-f]{24,}"
 _LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
+# A filler such as xxxx is unlike any identifier, but no secret.
+_MIN_DISTINCT_CHARS = 8
 
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _ALPHABET = "".join(_CHARACTER_CLASSES)
@@ -203,13 +205,14 @@ def secret_spans(text: Column, model: SecretModel, min_log_ratio: float = MIN_LO
     - `assign`: a value of 6 or more characters given to a password, secret, token or API key.
     - `access`: a cloud access key id of 20 or more characters.
     - `hex`: 24 or more lower-case hex digits.
-    - `random`: 16 or more base64 characters whose log-likelihood ratio reaches `min_log_ratio`.
+    - `random`: 16 or more varied base64 characters with a log ratio of at least `min_log_ratio`.
 
     Spans of one kind never overlap, but one secret may be found as several kinds.
     """
 
     def is_random(token: Column) -> Column:
-        return model.log_ratio(token) >= min_log_ratio
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= _MIN_DISTINCT_CHARS
+        return is_varied & (model.log_ratio(token) >= min_log_ratio)
 
     def of_all_kinds(known: Column) -> Column:
         return F.concat(
