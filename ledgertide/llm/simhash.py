@@ -7,7 +7,7 @@ wildcard. For k = 3 that gives keys of 31 bits, where asking for equal segments
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +81,11 @@ def _spanning_links(tiles: Iterable[pa.RecordBatch], max_distance: int) -> Itera
 
 def _segments(prints: DataFrame, max_distance: int) -> DataFrame:
     count = max_distance // 2 + 1
-    cuts = [64 * number // count for number in range(count)]
-    segments = [
-        F.struct(
-            F.lit(first).alias("first_bit"),
-            F.lit(end - first).alias("bits"),
-            F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + first).alias(
-                "value"
-            ),
-        )
-        for first, end in zip(cuts, chain(cuts[1:], [64]), strict=True)
-    ]
+    segments = []
+    for first, end in pairwise(64 * number // count for number in range(count + 1)):
+        value = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + first)
+        place = F.lit(first).alias("first_bit"), F.lit(end - first).alias("bits")
+        segments.append(F.struct(*place, value.alias("value")))
     return prints.select("fingerprint", F.inline(F.array(*segments)))
 
 
@@ -155,7 +149,7 @@ def fingerprint_links(
         .select("members", "other_members")
     )
     verify = partial(_spanning_links, max_distance=max_distance)
-    return tiles.mapInArrow(verify, "src long, dst long").distinct()
+    return tiles.mapInArrow(verify, "src long, dst long")
 
 
 def _identity() -> Column:
@@ -164,22 +158,16 @@ def _identity() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), row_key().alias("key"))
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint, its own `first` document and the `leader` of its group."""
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    links = fingerprint_links(distinct, max_distance)
-    roots = connected_components(links.selectExpr("string(src)", "string(dst)"))
-    linked = distinct.join(roots.selectExpr("bigint(node) AS fingerprint", "root"), "fingerprint")
-    leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
-    led = skewed_join(linked, leaders, "root").select("fingerprint", "leader")
-    return distinct.join(led, "fingerprint", "left").withColumn(
-        "leader", F.coalesce("leader", "first")
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each document's `identity` and `fingerprint`, and as `group` one fingerprint of its group."""
+    prints = stage(
+        documents.select(_identity(), fingerprint(shingle_words)).toDF("identity", "fingerprint")
     )
-
-
-def _prints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    return documents.select(
-        _identity().alias("identity"), fingerprint(shingle_words).alias("fingerprint")
+    links = fingerprint_links(stage(prints.select("fingerprint").distinct()), max_distance)
+    roots = connected_components(links.selectExpr("string(src)", "string(dst)"))
+    roots = roots.selectExpr("bigint(node) AS fingerprint", "bigint(root)")
+    return prints.join(roots, "fingerprint", "left").select(
+        "identity", "fingerprint", F.coalesce("root", "fingerprint").alias("group")
     )
 
 
@@ -194,9 +182,10 @@ def near_copy_groups(
     Null and empty texts have the fingerprint 0 and so form one group. Every input row gives one
     row; `component_id` is null only if all ids of the group are. Other columns are left out.
     """
-    prints = stage(_prints(documents, shingle_words))
-    return skewed_join(prints, _leaders(prints, max_distance), "fingerprint").select(
-        "identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
+    grouped = stage(_grouped(documents, shingle_words, max_distance))
+    smallest = grouped.groupBy("group").agg(F.min("identity.doc_id").alias("component_id"))
+    return skewed_join(grouped, smallest, "group").select(
+        "identity.doc_id", "fingerprint", "component_id"
     )
 
 
@@ -208,8 +197,8 @@ def drop_near_copies(
     That is the one with the smallest `doc_id`, nulls last. Under one id the text's hash decides,
     and of rows that agree in both, any one stays.
     """
-    leaders = _leaders(_prints(documents, shingle_words), max_distance)
-    kept = leaders.where(F.col("first") == F.col("leader")).select(F.col("first").alias("identity"))
+    grouped = _grouped(documents, shingle_words, max_distance)
+    kept = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
     return (
         documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
         .dropDuplicates(["identity"])
