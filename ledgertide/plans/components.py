@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.plans import kernels
-from ledgertide.plans.joins import shuffle_partitions, skewed_join, stack
-from ledgertide.plans.staging import stage, stage_measured
+from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.staging import release, shared, stage, stage_measured
 
 # About the most edges that one task holds in memory.
 TASK_EDGES = 500_000
 
+_MIN_TRIMMED_SHARE = 0.1
 _ROOTS = "node string, root string"
 
 
@@ -25,6 +26,13 @@ def _draw(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(str(seed)), node)
 
 
+def _merged(members: DataFrame, coarser: DataFrame) -> DataFrame:
+    """Nodes with the roots of their roots, where those have any."""
+    return members.join(coarser.toDF("root", "final"), "root", "left").select(
+        "node", F.coalesce("final", "root").alias("root")
+    )
+
+
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Group nodes that are linked in either direction. A lone node needs an edge to itself.
 
@@ -53,18 +61,19 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             .withColumn("root", F.array_min("roots")),
             F.count_if(F.size("roots") > 1),
         )
-        levels.append(roots.select("node", "root"))
+        levels.append(roots)
         if not undecided:
             break
         links = roots.select(F.col("root").alias("src"), F.explode("roots").alias("dst"))
         edges = links.where(F.col("src") != F.col("dst")).distinct()
 
-    components = levels.pop()
-    for finer in reversed(levels):
-        components = finer.join(components.toDF("root", "final"), "root", "left").select(
-            "node", F.coalesce("final", "root").alias("root")
-        )
-    return stage(components) if levels else components
+    components = levels[-1].select("node", "root")
+    if len(levels) > 1:
+        for finer in reversed(levels[:-1]):
+            components = _merged(finer.select("node", "root"), components)
+        components = stage(components)
+        release(*levels)
+    return components
 
 
 def named_components(roots: DataFrame) -> DataFrame:
@@ -96,6 +105,7 @@ def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
     while changes:
         shortcuts = known.select("ahead", F.col("node").alias("asker"), "lowest.node")
         answers = stack(asks, shortcuts).join(known, ["ahead", "node"])
+        outdated = known
         known, changes = stage_measured(
             stack(
                 known.withColumn("before", F.col("lowest")),
@@ -105,40 +115,76 @@ def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
             .agg(F.min("lowest").alias("lowest"), F.min("before").alias("before")),
             F.count_if(F.col("lowest") != F.col("before")),
         )
+        release(outdated)
     ahead = F.max(F.when(F.col("ahead"), F.col("lowest.node"))).alias("ahead")
     behind = F.max(F.when(~F.col("ahead"), F.col("lowest.node"))).alias("behind")
-    return stage(known.groupBy("node").agg(F.struct(ahead, behind).alias("sides")))
+    sides = stage(known.groupBy("node").agg(F.struct(ahead, behind).alias("sides")))
+    release(known)
+    return sides
+
+
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    """The edges with the `exits` and `entries` of their ends, as `at_src` and `at_dst`."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_entry", "node"))
+    exits, entries = F.sum(1 - F.col("is_entry")).alias("exits"), F.sum("is_entry").alias("entries")
+    degrees = shared(ends.groupBy("node").agg(F.struct(exits, entries).alias("degrees")))
+    from_sources = edges.select("src", "dst").join(degrees.toDF("src", "at_src"), "src")
+    return from_sources.join(degrees.toDF("dst", "at_dst"), "dst")
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off the edges that start or end in a dead end, for as long as that pays."""
+    core, edge_count = stage_measured(edges.select("src", "dst"))
+    while edge_count:
+        outdated, count_before = core, edge_count
+        inner = _with_degrees(core).where("at_src.entries > 0 AND at_dst.exits > 0")
+        core, edge_count = stage_measured(inner.select("src", "dst"))
+        release(outdated)
+        if edge_count > count_before * (1 - _MIN_TRIMMED_SHARE):
+            break
+    return core, edge_count
+
 
+def _chains(edges: DataFrame) -> DataFrame:
+    """Group nodes along the edges that are the only exit of one and the only entry of the next."""
+    is_link = (F.col("at_src.exits") == 1) & (F.col("at_dst.entries") == 1)
+    ends = _with_degrees(edges).withColumn("node", F.explode(F.array("src", "dst")))
+    links = ends.select("node", F.when(is_link, F.col("dst")).otherwise(F.col("node")))
+    return connected_components(links.toDF("src", "dst").distinct())
 
-def strong_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Group nodes that can all reach each other. A node on no cycle is alone or left out.
 
-    No such group spans two connected components, so components of up to `task_edges` edges are
-    solved in tasks, many side by side. In a larger one, the nodes that both reach and are reached
-    by the same lowest draw form a group. The others fall apart by their pair of lowest draws, and
-    the pieces are treated the same way.
+def strong_components(edges: DataFrame, attempt: int = 0) -> DataFrame:
+    """Group nodes that can all reach each other along distinct edges, leaving out all others.
+
+    Dead ends are trimmed, and each unbranched chain is contracted to one node, since a cycle takes
+    in all of a chain or none. In what remains, the nodes that both reach and are reached by the
+    same lowest draw form a group. The others fall apart by their pair of lowest draws, and the
+    pieces are treated the same way, all at once.
     """
-    found = []
-    for attempt in count():
-        entered = edges.select(F.col("dst").alias("src")).distinct()
-        exited = edges.select(F.col("src").alias("dst")).distinct()
-        inner = skewed_join(skewed_join(edges, entered, "src", "semi"), exited, "dst", "semi")
-        inner, edge_count = stage_measured(inner.select("src", "dst"))
-        pieces = inner.join(connected_components(inner, task_edges).toDF("src", "piece"), "src")
-        large, large_count = stage_measured(
-            pieces.groupBy("piece").count().where(F.col("count") > task_edges)
-        )
-        bundles = max(shuffle_partitions(edges), edge_count // task_edges + 1)
-        found.append(
-            pieces.join(large, "piece", "left_anti")
-            .groupBy(F.pmod(F.xxhash64("piece"), bundles))
-            .applyInArrow(kernels.strong_roots, _ROOTS)
-        )
-        if not large_count:
-            return stage(stack(*found))
-
-        edges = stage(pieces.join(large, "piece", "left_semi"))
-        sides = _lowest_reachable(edges, attempt)
-        is_settled = F.col("sides.ahead") == F.col("sides.behind")
-        found.append(sides.where(is_settled).select("node", F.col("sides.ahead").alias("root")))
-        edges = stage(edges_within(edges, sides.where(~is_settled), "sides"))
+    core, edge_count = _trimmed(edges)
+    if not edge_count:
+        return core.toDF("node", "root")
+    chains = _chains(core)
+    between_chains = stage(
+        core.join(chains.toDF("src", "from_chain"), "src")
+        .join(chains.toDF("dst", "to_chain"), "dst")
+        .select(F.col("from_chain").alias("src"), F.col("to_chain").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+    sides = _lowest_reachable(between_chains, attempt)
+    is_settled = F.col("sides.ahead") == F.col("sides.behind")
+    pieces = edges_within(between_chains, sides.where(~is_settled), "sides")
+    later = strong_components(pieces, attempt + 1)
+    members = _merged(chains, sides.where(is_settled).select("node", "sides.ahead").union(later))
+
+    # A chain on no cycle has one edge fewer than nodes.
+    cyclic = (
+        stack(members, edges_within(core, members, "root"))
+        .groupBy("root")
+        .agg((F.count("src") >= F.count("node")).alias("is_cyclic"))
+        .where("is_cyclic")
+    )
+    groups = stage(skewed_join(members, cyclic, "root", "left_semi").select("node", "root"))
+    release(core, chains, between_chains, sides, later)
+    return groups

@@ -71,35 +71,3 @@ def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[p
             held, edge_count = [], 0
     if edge_count:
         yield _roots(pa.Table.from_batches(held))
-
-
-def _finishing_order(successors: list[list[int]]) -> list[int]:
-    finished, seen = [], [False] * len(successors)
-    path = [(-1, iter(range(len(successors))))]
-    while path:
-        following = next((node for node in path[-1][1] if not seen[node]), None)
-        if following is None:
-            finished.append(path.pop()[0])
-        else:
-            seen[following] = True
-            path.append((following, iter(successors[following])))
-    return finished[:-1]
-
-
-def strong_roots(edges: pa.Table) -> pa.Table:
-    """Map each node to one node of its strongly connected component, by Kosaraju's method."""
-    nodes, sources, targets = _number_nodes(edges)
-    successors, predecessors = [[] for _ in range(len(nodes))], [[] for _ in range(len(nodes))]
-    for source, target in zip(sources.tolist(), targets.tolist(), strict=True):
-        successors[source].append(target)
-        predecessors[target].append(source)
-
-    root_of = [None] * len(nodes)
-    for root in reversed(_finishing_order(successors)):
-        waiting = [root]
-        while waiting:
-            node = waiting.pop()
-            if root_of[node] is None:
-                root_of[node] = root
-                waiting.extend(predecessors[node])
-    return pa.table({"node": nodes, "root": nodes.take(root_of)})

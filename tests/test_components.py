@@ -2,13 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgertide.plans import components, kernels
+from ledgertide.plans import components, kernels, staging
 from tests.builders import values
 
 
@@ -61,14 +61,36 @@ def test_connected_components_of_a_long_path_a_hub_and_loose_ends(spark, configu
     )
 
 
-@pytest.mark.parametrize("task_edges", [25, components.TASK_EDGES])
-def test_strong_components_of_linked_rings_and_a_tangle(spark, task_edges):
+def assert_strong_components_match(spark, edges) -> None:
+    roots = components.strong_components(spark.createDataFrame(edge_table(set(edges))))
+    found = {group for group in groups(values(roots)) if len(group) > 1}
+    assert found == {group for group in mutually_reachable(edges) if len(group) > 1}
+
+
+def test_strong_components_of_linked_rings_and_a_tangle(spark):
     draw = random.Random(5)
     edges = ring(0, 40) + ring(100, 3) + ring(200, 2) + [(5, 100), (101, 200), (201, 300), (99, 7)]
     edges += [(draw.randrange(300, 330), draw.randrange(300, 330)) for _ in range(45)]
-    roots = components.strong_components(spark.createDataFrame(edge_table(edges)), task_edges)
-    found = {group for group in groups(values(roots)) if len(group) > 1}
-    assert found == {group for group in mutually_reachable(edges) if len(group) > 1}
+    bridge = [(9, 400), *ring(400, 30)[:-1], (429, 102)]
+    assert_strong_components_match(spark, edges + bridge)
+
+
+def test_strong_components_of_many_random_graphs_side_by_side(spark):
+    draw = random.Random(6)
+    edges = [
+        (first + draw.randrange(15), first + draw.randrange(15))
+        for first in range(0, 3000, 15)
+        for _ in range(draw.randrange(40))
+    ]
+    assert_strong_components_match(spark, edges)
+
+
+def test_a_long_ring_takes_few_passes(spark):
+    edges = spark.range(20_000).selectExpr("string(id) AS src", "string((id + 1) % 20000) AS dst")
+    with patch.object(staging, "scratch_folder", wraps=staging.scratch_folder) as passes:
+        roots = components.strong_components(edges)
+    assert values(roots.groupBy("root").count(), "count") == [20_000]
+    assert passes.call_count <= 12
 
 
 def test_a_graph_without_edges_has_no_components(spark):
@@ -80,13 +102,6 @@ def test_a_graph_without_edges_has_no_components(spark):
 small_graphs = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), min_size=1, max_size=40)
 
 
-@settings(deadline=None, database=None)
-@given(small_graphs)
-def test_one_task_finds_strong_components(edges):
-    roots = kernels.strong_roots(edge_table(edges)).to_pylist()
-    assert groups([tuple(row.values()) for row in roots]) == mutually_reachable(edges)
-
-
 @settings(deadline=None, database=None)
 @given(small_graphs, st.permutations(range(15)))
 def test_one_task_contracts_each_component_to_its_lowest_draw(edges, draws):
