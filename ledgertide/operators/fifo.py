@@ -2,8 +2,8 @@
 
 No queue is replayed. A wallet's receipts are laid end to end on a line, the covered parts of its
 payments likewise, and the matches are the overlaps. Whole spans are overlaid first. That
-cuts the line into cells, each with the receipts of one span and the payments of one span, and
-single transfers then meet only within a cell.
+cuts the line into cells, each with the receipts of one span and the payments of one span. A
+second overlay cuts each span's transfers at its cells' ends, and a third matches them in each cell.
 """
 
 from collections.abc import Sequence
@@ -15,65 +15,73 @@ from ledgertide.functions.amounts import money
 from ledgertide.functions.chain import position
 from ledgertide.operators.ledger import WALLET_SPAN, ledger_entries, so_far_in_span, span_balances
 from ledgertide.operators.transfers import distinct_transfers, legs, payments
+from ledgertide.plans.joins import stack
 from ledgertide.plans.scans import chain_chunks
+from ledgertide.plans.staging import shared
 
 
 def _stretch(is_payment: bool, start: Column, end: Column) -> Column:
     return F.struct(F.lit(is_payment).alias("is_payment"), start.alias("start"), end.alias("end"))
 
 
-def _overlay(stretches: DataFrame, keys: Sequence[str], label: Column) -> DataFrame:
-    """Cut each key's payments where its receipts end, giving both labels as `payment`, `receipt`.
+def _overlay(
+    stretches: DataFrame, keys: Sequence[str], is_upper: Column, label: Column
+) -> DataFrame:
+    """Cut each key's upper stretches where its lower ones end, with the labels `upper`, `lower`.
 
-    Each side's stretches follow one another without gaps. The piece below an end therefore
-    belongs to the payment and to the receipt that end there or next above it.
+    Each side's stretches follow one another without gaps from the same start. The piece below an
+    end therefore belongs to the stretch of either side that ends there or next above it.
     """
     downwards = Window.partitionBy(*keys).orderBy(F.desc("end"))
-    is_payment, own = F.col("is_payment"), F.struct(label.alias("label"), "start")
+    own = F.struct(label.alias("label"), "start")
     pieces = stretches.where(F.col("start") < F.col("end")).select(
         *keys,
         "end",
-        F.last(F.when(is_payment, own), ignorenulls=True).over(downwards).alias("paying"),
-        F.last(F.when(~is_payment, own), ignorenulls=True).over(downwards).alias("funding"),
+        F.last(F.when(is_upper, own), ignorenulls=True).over(downwards).alias("over"),
+        F.last(F.when(~is_upper, own), ignorenulls=True).over(downwards).alias("under"),
         F.lag("end").over(downwards).eqNullSafe(F.col("end")).alias("is_repeat"),
     )
-    return pieces.where(F.isnotnull("paying") & ~F.col("is_repeat")).select(
+    return pieces.where(F.isnotnull("over") & ~F.col("is_repeat")).select(
         *keys,
-        F.col("paying.label").alias("payment"),
-        F.col("funding.label").alias("receipt"),
-        F.greatest("paying.start", "funding.start").alias("start"),
+        F.col("over.label").alias("upper"),
+        F.col("under.label").alias("lower"),
+        F.greatest("over.start", "under.start").alias("start"),
         "end",
     )
 
 
-def _span_cells(entries: DataFrame) -> DataFrame:
-    """For each span with a match, what was `received_before` and `held` then, and its `cells`."""
+def _span_stretches(entries: DataFrame) -> DataFrame:
+    """Each span with what was `received_before` and `held` then, and its two `stretches`."""
     before, after = F.col("received_before"), F.col("received_after")
     held_before = F.col("net_before") - F.col("lowest_before")
     held_after = F.col("net_after") - F.col("lowest_after")
     sides = F.array(
         _stretch(False, before, after), _stretch(True, before - held_before, after - held_after)
     )
-    spans = span_balances(entries).select("*", F.inline(sides))
-    opening = F.struct("span", "received_before", held_before.alias("held"))
-    cells = _overlay(spans, ["wallet_address"], opening)
-    own = F.when(F.col("is_payment"), F.col("payment")).otherwise(F.col("receipt"))
+    return span_balances(entries).select(
+        *WALLET_SPAN, before, held_before.alias("held"), sides.alias("stretches")
+    )
+
+
+def _cells(spans: DataFrame) -> DataFrame:
+    """Each cell twice: under the span of its payments, and under that of its receipts."""
+    stretches = spans.select(*WALLET_SPAN, F.inline("stretches"))
+    is_payment = F.col("is_payment")
     return (
-        cells.withColumn("is_payment", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("own", own)
-        .groupBy("wallet_address", "own.span", "own.received_before", "own.held")
-        .agg(F.collect_list(F.struct("is_payment", "start", "end")).alias("cells"))
+        _overlay(stretches, ["wallet_address"], is_payment, F.col("span"))
+        .withColumn("is_payment", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("span", F.when(is_payment, F.col("upper")).otherwise(F.col("lower")))
+        .select(*WALLET_SPAN, "is_payment", "start", "end")
     )
 
 
-def _placed(entries: DataFrame) -> DataFrame:
-    """Each entry with its span's cells and its stretch; a payment's may end before `wanted_end`."""
-    change, is_payment = F.col("change"), F.col("change") < 0
-    # In a span without a match, nothing was held when a payment was made.
-    held, received_before = (F.coalesce(name, money(0)) for name in ("held", "received_before"))
-    received = F.col("received")
+def _placed(entries: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each entry's stretch, and with `rest_of` set, what a payment wants beyond all receipts."""
+    change, is_payment, received = F.col("change"), F.col("change") < 0, F.col("received")
     lowest_before = F.least(F.min("net").over(so_far_in_span(-1)), money(0))
     unspent = F.col("net") - change - lowest_before
+    wanted_end = F.col("start") + F.abs(change)
+    covered_end, is_rest = F.least(wanted_end, received), F.isnotnull("rest_of")
     return (
         entries.withColumns(
             {
@@ -81,11 +89,20 @@ def _placed(entries: DataFrame) -> DataFrame:
                 "received": F.sum(received).over(so_far_in_span()),
             }
         )
-        .join(_span_cells(entries), WALLET_SPAN, "left")
-        .withColumns({"net": held + F.col("net"), "received": received_before + received})
+        .join(spans, WALLET_SPAN)
+        .withColumns(
+            {"net": F.col("held") + F.col("net"), "received": F.col("received_before") + received}
+        )
         .withColumn("start", received - F.when(is_payment, unspent).otherwise(change))
-        .withColumn("wanted_end", F.col("start") + F.abs(change))
-        .withColumns({"is_payment": is_payment, "end": F.least("wanted_end", received)})
+        .withColumn("rest_of", F.explode(F.array(F.lit(None), position())))
+        .select(
+            *WALLET_SPAN,
+            "rest_of",
+            is_payment.alias("is_payment"),
+            position().alias("entry"),
+            F.when(is_rest, covered_end).otherwise(F.col("start")).alias("start"),
+            F.when(is_rest, wanted_end).otherwise(covered_end).alias("end"),
+        )
     )
 
 
@@ -95,27 +112,21 @@ def fifo_matches(transfers: DataFrame) -> DataFrame:
     What the receipts cannot cover gets a row without one, and is never charged to later receipts.
     """
     entries = ledger_entries(legs(distinct_transfers(payments(transfers))), chain_chunks(transfers))
-    # The null stands for an uncovered rest, which lies in a cell of its own without receipts.
-    cell = F.explode_outer(F.concat("cells", F.array(F.lit(None))))
-    is_rest = F.isnull("cell")
-    clipped = (
-        _placed(entries)
-        .withColumn("cell", cell)
-        .where(is_rest | (F.col("cell.is_payment") == F.col("is_payment")))
-        .withColumns(
-            {
-                "cell_end": F.col("cell.end"),
-                "rest_of": F.when(is_rest, position()),
-                "start": F.when(is_rest, F.col("end")).otherwise(F.greatest("start", "cell.start")),
-                "end": F.when(is_rest, F.col("wanted_end")).otherwise(F.least("end", "cell.end")),
-            }
-        )
-    )
-    return _overlay(clipped, ["wallet_address", "cell_end", "rest_of"], position()).select(
+    spans = shared(_span_stretches(entries))
+    in_cells = _overlay(
+        stack(_placed(entries, spans), _cells(spans)),
+        [*WALLET_SPAN, "is_payment", "rest_of"],
+        F.isnotnull("entry"),
+        F.struct("entry", "end"),
+    ).withColumns({"entry": F.col("upper.entry"), "cell_end": F.col("lower.end")})
+    # Unspent receipts lie in no cell, and each uncovered rest makes one of its own.
+    spent = in_cells.where(F.isnotnull("cell_end") | F.isnotnull("rest_of"))
+    cell = ["wallet_address", "cell_end", "rest_of"]
+    return _overlay(spent, cell, F.col("is_payment"), F.col("entry")).select(
         "wallet_address",
-        F.col("payment.block_number").alias("out_block"),
-        F.col("payment.log_index").alias("out_log_index"),
-        F.col("receipt.block_number").alias("in_block"),
-        F.col("receipt.log_index").alias("in_log_index"),
+        F.col("upper.block_number").alias("out_block"),
+        F.col("upper.log_index").alias("out_log_index"),
+        F.col("lower.block_number").alias("in_block"),
+        F.col("lower.log_index").alias("in_log_index"),
         (F.col("end") - F.col("start")).alias("matched_amount"),
     )

@@ -1,5 +1,6 @@
 """Shapes in the transfer graph that laundering leaves behind. Copies of a row count once."""
 
+import math
 from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,14 @@ from ledgertide.operators.transfers import (
     route_volumes,
 )
 from ledgertide.plans.components import connected_components
-from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.joins import skewed_join, stack, tiled_join
 from ledgertide.plans.scans import as_of_join, chain_chunks
-from ledgertide.plans.staging import stage
+from ledgertide.plans.staging import release, stage
 from ledgertide.settings import WHALE_THRESHOLD
 
+# The amounts that can relay a receipt lie in its own band or in this many below.
+_BANDS_IN_REACH = 2
+
 
 def _outgoing(value: Column | str) -> Column:
     return F.when(F.col("is_sender"), F.col(value) if isinstance(value, str) else value)
@@ -144,7 +148,8 @@ def _relays(
 ) -> DataFrame:
     """Pairs of transfers in which an unlisted wallet soon passes on most of what it just got.
 
-    Time slots are part of the join key, so a busy wallet's receipts meet only nearby payments.
+    Payments are put in cells by wallet, time slot and logarithmic amount band. A receipt meets only
+    the few cells whose extremes leave room for a match, and crowded cells are joined in tiles.
     """
     block, slot_blocks = F.col("block_number"), max_wait_blocks + 1
     transfer = F.struct(
@@ -154,24 +159,45 @@ def _relays(
         "to_address",
         "amount",
     )
+    # The margin keeps rounding from putting a match one band too low.
+    reach = -math.log(max(min_percent / 100, 1e-30)) + 1e-6
+    band = F.floor(F.log("amount") * _BANDS_IN_REACH / reach)
+    cell = ["wallet", "slot", "band"]
+    sendings = candidates.select(
+        "from_address", floor_divide(block, slot_blocks), band, transfer
+    ).toDF(*cell, "passed")
+    extremes = sendings.groupBy(*cell).agg(
+        F.struct(F.min("passed.amount").alias("amount"), F.min("passed.place").alias("place")),
+        F.struct(F.max("passed.amount").alias("amount"), F.max("passed.place").alias("place")),
+    )
+
+    def may_relay(lowest: str, highest: str) -> Column:
+        waited = F.col(f"{lowest}.place.block_number") - F.col("got.place.block_number")
+        return (
+            (F.col(f"{highest}.place") > F.col("got.place"))
+            & (waited <= max_wait_blocks)
+            & (F.col(f"{highest}.amount") * 100 >= F.col("got.amount") * min_percent)
+            & (F.col(f"{lowest}.amount") <= F.col("got.amount"))
+        )
+
     slots = F.sequence(
         floor_divide(block, slot_blocks), floor_divide(block + max_wait_blocks, slot_blocks)
     )
-    receipts = unlisted(candidates, entities, "to_address").select(
-        F.col("to_address").alias("wallet"), F.explode(slots).alias("slot"), transfer.alias("got")
-    )
-    sendings = candidates.select(
-        F.col("from_address").alias("wallet"),
-        floor_divide(block, slot_blocks).alias("slot"),
-        transfer.alias("passed"),
+    receipts = (
+        unlisted(candidates, entities, "to_address")
+        .withColumn("slot", F.explode(slots))
+        .select("to_address", "slot", F.explode(F.sequence(band - _BANDS_IN_REACH, band)), transfer)
+        .toDF(*cell, "got")
     )
-    waited = F.col("passed.place.block_number") - F.col("got.place.block_number")
-    return (
-        receipts.join(sendings, ["wallet", "slot"])
-        .where((F.col("passed.place") > F.col("got.place")) & (waited <= max_wait_blocks))
-        .where(_is_most_of("passed.amount", "got.amount", min_percent))
-        .select("got", "passed")
+    hopeful = stage(
+        skewed_join(receipts, extremes.toDF(*cell, "lowest", "highest"), cell)
+        .where(may_relay("lowest", "highest"))
+        .select(*cell, "got")
     )
+    pairs = tiled_join(hopeful, sendings, cell)
+    relays = stage(pairs.where(may_relay("passed", "passed")).select("got", "passed"))
+    release(hopeful)
+    return relays
 
 
 def layering_paths(
@@ -190,7 +216,9 @@ def layering_paths(
     """
     smallest = Decimal(str(threshold)) * (Decimal(min_percent) / 100) ** (max_hops - 1)
     large = payments(transfers).where(F.col("amount") >= money(smallest.to_integral(ROUND_FLOOR)))
-    relays = stage(_relays(distinct_transfers(large), entities, max_wait_blocks, min_percent))
+    candidates = stage(distinct_transfers(large))
+    relays = _relays(candidates, entities, max_wait_blocks, min_percent)
+    release(candidates)
 
     paths = (
         relays.select("got.*")

@@ -1,13 +1,16 @@
 """Wallets that pay nearly the same recipients."""
 
+import math
 from fractions import Fraction
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.operators.labels import unlisted
 from ledgertide.operators.transfers import payments
-from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.joins import skewed_join, stack, tiled_join
 from ledgertide.plans.scans import with_running
 from ledgertide.plans.staging import stage
 
@@ -15,6 +18,11 @@ from ledgertide.plans.staging import stage
 _LARGE_SET = 100_000
 _CHUNKS_PER_POPULARITY = 1024
 
+# A set of up to this size signs with several recipients at once, but at most this many times.
+_SMALL_SET = 64
+_MAX_SIGNED_RECIPIENTS = 4
+_MAX_SIGNATURES = 128
+
 
 def _wallets_by_set(routes: DataFrame, min_recipients: int) -> DataFrame:
     """Each large enough wallet with its set's `size` and `set_id`, the first wallet with that set.
@@ -37,8 +45,64 @@ def _qualifies(shared: Column, least: Fraction) -> Column:
     return shared * least.denominator >= union * least.numerator
 
 
+def _signature_width(size: int, least: Fraction) -> int:
+    """How many recipients make a signature, for pairs in which the larger set has this size."""
+    shared = math.ceil(least * size)
+    widths = range(2, min(shared, _MAX_SIGNED_RECIPIENTS) + 1) if size <= _SMALL_SET else ()
+    return max((k for k in widths if math.comb(size - shared + k, k) <= _MAX_SIGNATURES), default=1)
+
+
+def _signed_ranks(least: Fraction) -> pa.Table:
+    """For each small `size`, the `ranks` that may hold the first recipients of a similar pair.
+
+    Two sets that share n recipients have their first k shared ones among each set's first
+    `size - n + k`. The smaller of the two has to share more of its own, so it needs fewer.
+    """
+    rows = []
+    for size in range(1, _SMALL_SET + 1):
+        partners = [other for other in range(size, _SMALL_SET + 1) if size >= least * other]
+        roles = (True, [size], least * size), (False, partners, 2 * least / (1 + least) * size)
+        for is_larger, larger_sizes, shared in roles:
+            for width in {_signature_width(larger, least) for larger in larger_sizes} - {1}:
+                early = range(1, min(size, size - math.ceil(shared) + width) + 1)
+                rows += [(size, is_larger, ranks) for ranks in combinations(early, width)]
+    columns = {"size": pa.int64(), "is_larger": pa.bool_(), "ranks": pa.list_(pa.int32())}
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(columns)))
+
+
+def _signatures(ranked: DataFrame, least: Fraction) -> DataFrame:
+    """Each set's signatures in either role, with the `most` it can share if they come first."""
+    size, rank = F.col("size"), F.col("rank")
+    in_order = F.sort_array(F.collect_list(F.struct(rank, F.xxhash64("recipient").alias("code"))))
+    ranks = F.broadcast(ranked.sparkSession.createDataFrame(_signed_ranks(least)))
+    wide = (
+        ranked.where(size <= _SMALL_SET)
+        .groupBy("set_id", "size")
+        .agg(in_order["code"].alias("codes"))
+        .join(ranks, "size")
+        .select(
+            F.xxhash64(F.transform("ranks", lambda place: F.element_at("codes", place))),
+            "set_id",
+            size,
+            size - F.array_max("ranks") + F.size("ranks"),
+            "is_larger",
+        )
+    )
+    narrow_sizes = [n for n in range(1, _SMALL_SET + 2) if _signature_width(n, least) == 1]
+    partner_sizes = {n for big in narrow_sizes for n in range(math.ceil(least * big), big + 1)}
+    is_larger, most = F.col("is_larger"), size - rank + 1
+    signs_singly = F.when(is_larger, size.isin(narrow_sizes)).otherwise(size.isin(partner_sizes))
+    narrow = (
+        ranked.where((F.col("payers") > 1) & (most * least.denominator >= size * least.numerator))
+        .withColumn("is_larger", F.explode(F.array(F.lit(True), F.lit(False))))
+        .where(signs_singly | (size > _SMALL_SET))
+        .select(F.xxhash64("recipient"), "set_id", size, most, is_larger)
+    )
+    return wide.union(narrow).toDF("signature", "set_id", "size", "most", "is_larger")
+
+
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs of sets that can still qualify after the first recipient they share, rarest first."""
+    """Pairs of sets that can still qualify after the first recipients they share, rarest first."""
     popularity = members.groupBy("recipient").agg(F.count("*").alias("payers"))
     spread = F.pmod(F.xxhash64("recipient"), _CHUNKS_PER_POPULARITY)
     rarity = F.floor(F.log2("payers")) * _CHUNKS_PER_POPULARITY + spread
@@ -49,14 +113,17 @@ def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
         ["rarity", "recipient"],
         rank=(F.sum, F.lit(1)),
     )
-    rest = F.col("size") - F.col("rank") + 1
-    rare = ranked.where(
-        (F.col("payers") > 1) & (rest * least.denominator >= F.col("size") * least.numerator)
-    ).select("recipient", "set_id", "size", rest)
-    rare = stage(rare.toDF("recipient", "set_a", "size_a", "rest_a"))
+    signatures = stage(_signatures(stage(ranked), least))
+    larger = signatures.where("is_larger").drop("is_larger")
+    smaller = signatures.where("NOT is_larger").drop("is_larger")
     return (
-        rare.join(rare.toDF("recipient", "set_b", "size_b", "rest_b"), "recipient")
-        .where((F.col("set_a") < F.col("set_b")) & _qualifies(F.least("rest_a", "rest_b"), least))
+        tiled_join(
+            larger.toDF("signature", "set_a", "size_a", "most_a"),
+            smaller.toDF("signature", "set_b", "size_b", "most_b"),
+            ["signature"],
+        )
+        .where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(_qualifies(F.least("most_a", "most_b"), least))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
@@ -67,10 +134,10 @@ def similar_wallets(
 ) -> DataFrame:
     """Every pair of unlisted wallets whose sets of unlisted recipients have a high Jaccard index.
 
-    The result is exact, yet the payers of a popular recipient are not paired up. With recipients
-    ordered rarest first, two similar sets must share one early in both (the prefix and position
-    filters of Xiao et al., 2008), so only rare recipients propose pairs. Wallets with equal sets
-    are compared as one.
+    The result is exact. With recipients ordered rarest first, two similar sets must share several
+    early in both (Xiao et al., 2008; Wang et al., 2012). Small sets are therefore compared only if
+    they share two to four of their rarer recipients, and large ones if they share one. Wallets with
+    equal sets are compared as one, and crowded keys are joined in tiles.
     """
     least = Fraction(str(min_similarity))
     links = unlisted(payments(transfers), entities, "from_address", "to_address")
@@ -89,13 +156,13 @@ def similar_wallets(
         .agg(F.count("*").alias("shared_count"))
         .where(_qualifies(F.col("shared_count"), least))
     )
-    equal = sets.select("set_id", "size", "set_id", "size", "size").toDF(*similar.columns)
+    repeated = wallets.where(F.col("wallet") != F.col("set_id")).drop("wallet").distinct()
+    equal = repeated.select("set_id", "size", "set_id", "size", "size").toDF(*similar.columns)
     owners = wallets.select("set_id", "wallet")
     union = F.col("size_a") + F.col("size_b") - F.col("shared_count")
+    halves = stage(tiled_join(stage(stack(similar, equal)), owners.toDF("set_a", "one"), ["set_a"]))
     return (
-        stack(similar, equal)
-        .join(owners.toDF("set_a", "one"), "set_a")
-        .join(owners.toDF("set_b", "other"), "set_b")
+        tiled_join(halves, owners.toDF("set_b", "other"), ["set_b"])
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("wallet_a"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 10 * 2**20
+TILE_ROWS = 1000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -41,6 +42,30 @@ def skewed_join(
     return _forget_partitioning(rows.join(_forget_partitioning(per_key, key), on, how), key)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution goes by input size and does not see their product. Here each side's rows of
+    a key are dealt into groups of about `TILE_ROWS`, and each pair of groups meets on its own.
+    Both sides are read twice, so stage any that is costly to compute.
+    """
+    sides = {"_left": left, "_right": right}
+    marks = stack(*(rows.select(*on, F.lit(1).alias(side)) for side, rows in sides.items()))
+    groups = (F.ceil(F.count(side) / TILE_ROWS).alias(side) for side in sides)
+    grid = marks.groupBy(*on).agg(*groups).where("_left > 0 AND _right > 0")
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        return (
+            skewed_join(rows, grid, on)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(rows), *on, *sides)
+        )
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [*on, *sides]).drop(*sides)
+
+
 def reduce_matching(
     rows: DataFrame, keys: DataFrame, on: str, reduction: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

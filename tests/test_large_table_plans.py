@@ -5,9 +5,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from ledgertide.operators import similarity
 from ledgertide.plans import joins, scans
-from ledgertide.queries import compliance, dashboard, trails, wallets
+from ledgertide.queries import compliance, dashboard, maintenance, networks, trails, wallets
 from ledgertide.queries.definitions import sql_definition
+from ledgertide.sources import tables
 from tests.builders import values
 from tests.comparing import assert_matches_sql
 
@@ -16,7 +18,9 @@ from tests.comparing import assert_matches_sql
 def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with (
-        patch.object(joins, "BROADCAST_LIMIT_BYTES", -1),
+        patch.multiple(joins, BROADCAST_LIMIT_BYTES=-1, TILE_ROWS=2),
+        patch.multiple(similarity, _LARGE_SET=0, _SMALL_SET=6),
+        patch.object(tables, "_MAX_BROADCAST_BLOCKS", 0),
         patch.multiple(scans, _MIN_CROWDED_ROWS=0, _LOGS_PER_CHUNK=4),
     ):
         yield
@@ -35,9 +39,12 @@ def test_a_burst_in_one_block_is_cut_up_and_quiet_spans_are_not(spark):
     "query",
     [
         compliance.dormant_wallet_wakeups,
+        compliance.layering_paths,
         compliance.returned_funds,
         compliance.unusual_transfers,
         dashboard.daily_ecosystem_kpis,
+        maintenance.repair_lost_transfers,
+        networks.similar_wallets,
         trails.batch_two_hop_trails,
         trails.exchange_daily_net_flow,
         trails.fifo_fund_matching,
