@@ -7,7 +7,7 @@ from ledgertide.operators.labels import unlisted
 from ledgertide.operators.transfers import distinct_transfers, legs, parties, payments
 from ledgertide.plans.components import connected_components, named_components
 from ledgertide.plans.ranking import top_per_group
-from ledgertide.plans.staging import stage, stage_measured
+from ledgertide.plans.staging import release, stage, stage_measured
 
 
 def _strengths(ties: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
@@ -70,7 +70,9 @@ def wallet_communities(
         merged_ties = stage(merged_ties.agg(F.sum("weight").alias("weight")))
         merged_strengths, merged_modularity = _strengths(merged_ties, total_weight)
         if merged_modularity <= modularity + min_improvement:
+            release(ties, merged_ties, merged_strengths)
             break
+        release(ties, strengths)
         ties, strengths, modularity = merged_ties, merged_strengths, merged_modularity
         members = _renamed(members, mergers, "root")
 

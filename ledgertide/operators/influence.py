@@ -7,7 +7,7 @@ from ledgertide.functions.chain import floor_divide
 from ledgertide.operators.labels import of_category, unlisted
 from ledgertide.operators.transfers import parties, route_volumes
 from ledgertide.plans.joins import skewed_join, stack
-from ledgertide.plans.staging import cached, stage, stage_measured
+from ledgertide.plans.staging import cached, release, stage, stage_measured
 from ledgertide.settings import RISKY_CATEGORIES
 
 # A wallet with more routes than this passes its rank on from several tasks.
@@ -69,6 +69,7 @@ def flow_ranks(
         for _ in range(iterations if wallet_count else 0):
             senders = passed.select(F.col("id").alias("sender"), every_slice, "passed")
             flow = (F.zeroifnull("passed") + floor) * F.col("share") * damping
+            outdated = passed
             passed, passed_total = stage_measured(
                 links.join(senders, key, "left")
                 .groupBy("id", "last_slice")
@@ -76,6 +77,8 @@ def flow_ranks(
                 F.zeroifnull(F.sum("passed")),
             )
             floor = (1 - passed_total) / wallet_count
+            release(outdated)
+    release(routes)
     return wallets.join(passed.select("id", "passed"), "id", "left").select(
         "wallet_address", (F.zeroifnull("passed") + floor).alias("flow_rank")
     )

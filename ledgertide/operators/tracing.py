@@ -16,7 +16,7 @@ from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs
 from ledgertide.operators.wallets import sent_by
 from ledgertide.plans.joins import broadcast_if_small, reduce_matching, skewed_join, stack
 from ledgertide.plans.scans import chain_chunks, with_recurrence
-from ledgertide.plans.staging import stage, stage_measured
+from ledgertide.plans.staging import release, stage, stage_measured
 
 
 def _onward(transfers: DataFrame, wallets: DataFrame, entities: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def multi_hop_reach(
     steps = moves.where(sent_by(source))
     for hop in range(1, max_hops + 1):
         offers = steps.select("to_address", F.lit(hop), "from_address").toDF(*reached.columns)
-        is_new = F.col("hops") == hop
+        is_new, outdated = F.col("hops") == hop, reached
         reached, newcomers = stage_measured(
             stack(reached, offers)
             .groupBy("wallet_address")
@@ -49,6 +49,7 @@ def multi_hop_reach(
             .select("wallet_address", "shortest.*"),
             F.count_if(is_new),
         )
+        release(outdated)
         if not newcomers:
             break
         steps = _onward(moves, reached.where(is_new).select("wallet_address"), entities)
@@ -82,6 +83,7 @@ def time_ordered_reach(
             ),
             F.count_if("is_earlier"),
         )
+        release(*settled)
         if not improvements:
             break
         frontier = reached.where("is_earlier").select("wallet_address", "arrival")
