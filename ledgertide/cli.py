@@ -18,12 +18,11 @@ from ledgertide.queries.defaults import TRADING_DESK
 from ledgertide.session import build_session
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources import nodes
-from ledgertide.sources.chain_head import stream_chain
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import read_landed, stream_landed
 from ledgertide.sources.tables import publish
 from ledgertide.sources.warehouse import Warehouse
-from ledgertide.streaming.ingestion import start_ingestion
+from ledgertide.streaming.ingestion import follow_chain, start_ingestion
 
 _SHOWN_ROWS = 20
 
@@ -74,18 +73,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the chain's head through JSON-RPC endpoints, and ingest each new block."""
-    deliveries = stream_chain(
-        spark,
+    follow_chain(
+        Warehouse(spark, args.root),
         args.endpoint,
         nodes.json_rpc_transport(args.token),
         nodes.json_rpc_head,
         first_block=args.first_block,
         confirmations=args.confirmations,
-    )
-    start_ingestion(
-        deliveries,
-        Warehouse(spark, args.root),
-        source="chain",
         token=args.token,
         threshold=args.threshold,
     ).awaitTermination()
@@ -93,14 +87,16 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a range of landed blocks, replacing what was stored for them."""
-    deliveries, warehouse = read_landed(spark, args.landing), Warehouse(spark, args.root)
-    loading.backfill(deliveries, warehouse, args.first_block, args.last_block, args.token)
+    blocks = args.first_block, args.last_block
+    deliveries, warehouse = read_landed(spark, args.landing, *blocks), Warehouse(spark, args.root)
+    loading.backfill(deliveries, warehouse, *blocks, args.token, args.threshold)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the landed blocks that came with their logs."""
     deliveries, warehouse = read_landed(spark, args.landing), Warehouse(spark, args.root)
-    _show(loading.merge_feed(deliveries, warehouse, args.token).groupBy("outcome").count())
+    merged = loading.merge_feed(deliveries, warehouse, args.token, args.threshold)
+    _show(merged.groupBy("outcome").count())
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,14 +105,15 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop copies and merge small files in a warehouse."""
+    """Drop copies and the rows of reorganised blocks from a warehouse."""
     maintenance.compact_warehouse(Warehouse(spark, args.root), args.first_block, args.last_block)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the transfers of a raw log export that a warehouse lacks."""
     event_logs, warehouse = Dataset(spark, args.data).event_logs, Warehouse(spark, args.root)
-    _show(overview.transfer_totals(maintenance.repair_transfers(event_logs, warehouse, args.token)))
+    added = maintenance.repair_transfers(event_logs, warehouse, args.token, args.threshold)
+    _show(overview.transfer_totals(added))
 
 
 def _registry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,11 +200,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "fetch": (_fetch, "--endpoint --blocks --landing --token --connections"),
     "ingest": (_ingest, "--landing --first-block --token --threshold --files-per-batch --drain"),
     "follow": (_follow, "--endpoint --first-block --confirmations --token --threshold"),
-    "backfill": (_backfill, "--landing --first-block --last-block --token"),
-    "merge": (_merge, "--landing --token"),
+    "backfill": (_backfill, "--landing --first-block --last-block --token --threshold"),
+    "merge": (_merge, "--landing --token --threshold"),
     "import": (_import, "--data"),
     "compact": (_compact, "--first-block --last-block"),
-    "repair": (_repair, "--data --token"),
+    "repair": (_repair, "--data --token --threshold"),
     "registry": (_registry, "--data"),
     "dashboard": (_dashboard, "--landing --address --token"),
     "profile": (_profile, "--address"),

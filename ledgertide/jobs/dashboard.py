@@ -6,15 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.functions.amounts import is_whale
 from ledgertide.operators import overview, reports, trails, wallets
 from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import stack
+from ledgertide.plans.staging import release, stage
 from ledgertide.settings import MAINNET_USDT, Token
 from ledgertide.sources.landing import stream_landed
-from ledgertide.sources.tables import publish
+from ledgertide.sources.tables import BlockTable, publish
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.ingestion import start_ingestion
 
+_WHALE_FEED = """
+    block_number bigint, usdt_amount decimal(38,6), from_address string, to_address string,
+    tx_hash string, from_entity string, to_entity string, amount_text string"""
+
 
 def _publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
@@ -33,25 +39,70 @@ def publish_profile(
     return {**published, "profile": publish(profile, f"{folder}/profile")}
 
 
-def publish_dashboard(
-    transactions: DataFrame, transfers: DataFrame, entities: DataFrame, address: str, folder: str
+def wallet_totals(transactions: DataFrame, transfers: DataFrame) -> list[DataFrame]:
+    """Staged totals by sender for both tables, each made in one scan."""
+    senders = overview.sender_totals(transfers, F.count_if(is_whale()).alias("whales"))
+    totals = overview.payer_totals(transactions), senders
+    return run_together(transfers.sparkSession, *(partial(stage, rows) for rows in totals))
+
+
+def overview_panels(
+    payers: DataFrame, senders: DataFrame, entities: DataFrame
 ) -> dict[str, DataFrame]:
-    """Publish every panel under `folder`, with the profile and trail of one typed address."""
-    trail = reports.trail_report(trails.trace_two_hop(transfers, entities, address))
-    panels = {
-        "kpis": reports.kpi_report(overview.ecosystem_kpis(transactions, transfers)),
-        "recent_blocks": overview.recent_block_stats(transactions),
-        "top_senders": reports.sender_report(overview.top_senders(transfers, entities)),
-        "top_gas_consumers": reports.gas_report(overview.top_gas_consumers(transactions, entities)),
-        "trail": reports.with_trail_headings(trail),
-        "whale_feed": reports.whale_report(overview.whale_feed(transfers, entities)),
+    """The headline figures and both leaderboards, from `wallet_totals` alone."""
+    return {
+        "kpis": reports.kpi_report(overview.kpis_of_wallets(payers, senders)),
+        "top_senders": reports.sender_report(overview.leading_senders(senders, entities)),
+        "top_gas_consumers": reports.gas_report(overview.leading_payers(payers, entities)),
     }
-    general, profile = run_together(
-        transfers.sparkSession,
-        partial(_publish_all, panels, folder),
+
+
+def _publish_whale_feed(transfers: BlockTable, entities: DataFrame, path: str) -> DataFrame:
+    """Publish the feed by block bucket: those with new transfers, or all if labels changed."""
+
+    def feed(rows: DataFrame) -> DataFrame:
+        return reports.whale_report(overview.labelled_whales(rows, entities))
+
+    (labels,) = entities.agg(F.bit_xor(F.xxhash64("address", "entity_label"))).first()
+    table = BlockTable(transfers.spark, path, _WHALE_FEED)
+    table.derive_from(transfers, feed, recipe=f"labels {labels}")
+    return table.read()
+
+
+def publish_dashboard(
+    warehouse: Warehouse, entities: DataFrame, address: str
+) -> dict[str, DataFrame]:
+    """Publish every panel under `dashboard`, with the profile and trail of one typed address."""
+    spark, folder = warehouse.spark, warehouse.path("dashboard")
+    transactions, transfers = run_together(
+        spark, warehouse.transactions.read, warehouse.transfers.read
+    )
+
+    def publish_overview() -> dict[str, DataFrame]:
+        totals = wallet_totals(transactions, transfers)
+        published = _publish_all(overview_panels(*totals, entities), folder)
+        release(*totals)
+        return published
+
+    def publish_trail() -> DataFrame:
+        trail = reports.trail_report(trails.trace_two_hop(transfers, entities, address))
+        return publish(reports.with_trail_headings(trail), f"{folder}/trail")
+
+    general, profile, trail, recent, whales = run_together(
+        spark,
+        publish_overview,
         partial(publish_profile, transactions, transfers, entities, address, folder),
+        publish_trail,
+        lambda: publish(overview.recent_block_stats(transactions), f"{folder}/recent_blocks"),
+        partial(_publish_whale_feed, warehouse.transfers, entities, f"{folder}/whale_feed"),
     )
-    return {**general, **profile}
+    return {**general, **profile, "trail": trail, "recent_blocks": recent, "whale_feed": whales}
+
+
+def ingest_landed(landing: str, warehouse: Warehouse, token: Token = MAINNET_USDT) -> None:
+    """Ingest what has landed since the last run."""
+    deliveries = stream_landed(warehouse.spark, landing)
+    start_ingestion(deliveries, warehouse, token=token, drain=True).awaitTermination()
 
 
 def refresh_dashboard(
@@ -61,12 +112,9 @@ def refresh_dashboard(
     address: str,
     token: Token = MAINNET_USDT,
 ) -> dict[str, DataFrame]:
-    """Ingest what has landed since the last run, then publish the panels under `dashboard`."""
-    deliveries = stream_landed(warehouse.spark, landing)
-    start_ingestion(deliveries, warehouse, token=token, drain=True).awaitTermination()
-    transactions, transfers = warehouse.transactions.read(), warehouse.transfers.read()
-    folder = warehouse.path("dashboard")
-    return publish_dashboard(transactions, transfers, entities, address, folder)
+    """Ingest what has landed since the last run, then publish the panels."""
+    ingest_landed(landing, warehouse, token)
+    return publish_dashboard(warehouse, entities, address)
 
 
 def headline_figures(panels: Mapping[str, DataFrame]) -> DataFrame:

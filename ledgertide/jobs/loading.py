@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import total
-from ledgertide.functions.chain import in_block_range
 from ledgertide.operators import blocks
-from ledgertide.operators.audit import ingest_summary
+from ledgertide.operators.audit import saved_counts
+from ledgertide.operators.overview import whale_alerts
 from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import broadcast_if_small, stack
 from ledgertide.plans.staging import stage
-from ledgertide.settings import MAINNET_USDT, Token
+from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources.warehouse import Warehouse
 
 
@@ -21,6 +21,7 @@ def _load(
     eligible: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
     token: Token,
+    threshold: float,
 ) -> DataFrame:
     """Let each height's best eligible delivery replace its rows, and return those headers."""
     # Staging parses each payload once, and lets the choice be made without moving the records.
@@ -28,13 +29,15 @@ def _load(
     headers = stage(blocks.best_deliveries(eligible(parsed)).drop("transactions", "logs"))
     chosen = parsed.join(broadcast_if_small(headers.select("line")), "line", "left_semi")
 
-    transactions = blocks.flatten_transactions(chosen)
-    transfers = blocks.decode_transfers(chosen, token)
-    counts = ingest_summary(headers, transactions, transfers)
+    transactions = blocks.flatten_transactions(chosen, "block_hash")
+    transfers = blocks.decode_transfers(chosen, token, "block_hash")
+    alerts = whale_alerts(transfers, threshold, "block_hash")
+    counts = saved_counts(headers, transactions, transfers)
     run_together(
         warehouse.spark,
         lambda: warehouse.transactions.replace_blocks(headers, transactions),
         lambda: warehouse.transfers.replace_blocks(headers, transfers),
+        lambda: warehouse.alerts.replace_blocks(headers, alerts),
         lambda: warehouse.headers.replace_blocks(headers, headers),
         lambda: warehouse.block_counts.replace_blocks(headers, counts),
         lambda: warehouse.rejects.append_new(blocks.rejected_records(parsed, token)),
@@ -48,15 +51,15 @@ def backfill(
     first_block: int | None = None,
     last_block: int | None = None,
     token: Token = MAINNET_USDT,
+    threshold: float = WHALE_THRESHOLD,
 ) -> None:
-    """Load an inclusive block range, with its headers, its counts per block and its rejects.
+    """Load an inclusive block range, with its headers, alerts, counts per block and rejects.
 
     Each height comes from its latest delivery with logs, or its latest if none has any, and
     replaces what was stored. Reruns and overlapping ranges therefore double nothing.
     """
-    height = F.coalesce("block_number", "requested_block")
-    in_range = height.isNull() | in_block_range(height, first_block, last_block)
-    _load(blocks.parse_deliveries(deliveries).where(in_range), blocks.readable, warehouse, token)
+    parsed = blocks.in_height_range(blocks.parse_deliveries(deliveries), first_block, last_block)
+    _load(parsed, blocks.readable, warehouse, token, threshold)
 
 
 def block_totals(warehouse: Warehouse, **counted: DataFrame) -> DataFrame:
@@ -76,15 +79,19 @@ def block_totals(warehouse: Warehouse, **counted: DataFrame) -> DataFrame:
 
 
 def merge_feed(
-    deliveries: DataFrame, warehouse: Warehouse, token: Token = MAINNET_USDT
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    token: Token = MAINNET_USDT,
+    threshold: float = WHALE_THRESHOLD,
 ) -> DataFrame:
-    """Add new heights, and replace refetched or reorganised ones whole.
+    """Add new heights, and replace refetched or reorganised ones whole, alerts included.
 
     A delivery without logs would wipe out a block's stored transfers and is ignored. Returns the
     merged `block_totals` with each block's `outcome`: inserted, replaced or kept.
     """
     stored = stack(warehouse.transactions.read(), warehouse.transfers.read())
-    delivered = _load(blocks.parse_deliveries(deliveries), blocks.complete, warehouse, token)
+    parsed = blocks.parse_deliveries(deliveries)
+    delivered = _load(parsed, blocks.complete, warehouse, token, threshold)
     outcome = (
         F.when(F.col("delivered") == 0, "kept")
         .when(F.col("stored") == 0, "inserted")

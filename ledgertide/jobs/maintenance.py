@@ -1,31 +1,66 @@
 """Importing, compacting and repairing the stored tables."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.operators import logs
+from ledgertide.operators import audit, logs
+from ledgertide.operators.overview import whale_alerts
 from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.plans.concurrency import run_together
-from ledgertide.plans.joins import stack
+from ledgertide.plans.joins import broadcast_if_small, stack
+from ledgertide.plans.ranking import top_per_group
 from ledgertide.plans.staging import stage
-from ledgertide.settings import MAINNET_USDT, Token
+from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources.dataset import FACT_TABLES, Dataset, canonical_spelling
-from ledgertide.sources.tables import Batch, BlockTable, quarantine
+from ledgertide.sources.folders import Folder
+from ledgertide.sources.landing import land, read_landed
+from ledgertide.sources.tables import BUCKET_BLOCKS, Batch, BlockTable, quarantine
 from ledgertide.sources.warehouse import Warehouse
+from ledgertide.streaming.running import write_batches
+
+
+def _take_new_files(
+    source: Dataset, name: str, warehouse: Warehouse, write: Callable[[DataFrame, Batch], None]
+) -> None:
+    """Pass `write` the rows of a table's files that this warehouse has not taken yet."""
+    origin = hashlib.sha256(Folder(source.spark, source.root).uri().encode()).hexdigest()[:16]
+    checkpoint = warehouse.checkpoint(f"{name}-from-{origin}")
+    write_batches(source.stream(name), write, checkpoint, drain=True).awaitTermination()
 
 
 def import_tables(
     source: Dataset, warehouse: Warehouse, names: Sequence[str] = FACT_TABLES
 ) -> None:
-    """Add the transactions and transfers of `source`, copies included. A folder is taken once."""
-    tables, once = warehouse.fact_tables(), Batch(f"import of {source.root}", 0)
-    copies = (partial(tables[name].append, source.table(name), once) for name in names)
+    """Add the transactions and transfers of `source`, copies included, without raising alerts.
+
+    Each file is taken once, however its path is spelled, so a rerun adds just the new ones.
+    """
+    tables = warehouse.fact_tables()
+    copies = (partial(_take_new_files, source, n, warehouse, tables[n].append) for n in names)
     run_together(warehouse.spark, *copies)
 
 
+def land_feed(source: Dataset, warehouse: Warehouse) -> str:
+    """Land the recorded deliveries that no earlier run has, and return the landing folder."""
+    landing = warehouse.path("landing")
+    begun = Folder(source.spark, f"{landing}/_begun")
+    begun.make()
+
+    def land_once(deliveries: DataFrame, batch: Batch) -> None:
+        # A batch that was begun before a stop may have been landed in part.
+        if not begun.create_text(f"{batch.source}-{batch.number}", ""):
+            landed = read_landed(source.spark, landing).select("delivery_id")
+            deliveries = deliveries.join(landed, "delivery_id", "left_anti")
+        land(deliveries, landing)
+
+    _take_new_files(source, "block_feed", warehouse, land_once)
+    return landing
+
+
 def _compaction_report(before: DataFrame, after: DataFrame, bucket: Column) -> DataFrame:
     spelling = canonical_spelling()
     index = F.col("tx_index" if "tx_index" in before.columns else "log_index")
@@ -61,37 +96,70 @@ def compact_tables(source: Dataset, warehouse: Warehouse) -> DataFrame:
 def compact_warehouse(
     warehouse: Warehouse, first_block: int | None = None, last_block: int | None = None
 ) -> None:
-    """In place, drop copies and merge the small files that ingestion leaves.
+    """In place, leave one row per place, from the canonical block, and merge small files.
 
-    Only the buckets that overlap the block range are rewritten. Rows that are appended meanwhile
-    are kept.
+    Where ingestion stored rival blocks at one height, the rows, alerts and header of the losers go.
+    Only the buckets that overlap the block range are rewritten, and rows that are appended
+    meanwhile are kept. If ingestion merges the same files first, `RewriteConflict` is raised.
     """
+    first = None if first_block is None else first_block // BUCKET_BLOCKS * BUCKET_BLOCKS
+    last = None if last_block is None else (last_block // BUCKET_BLOCKS + 1) * BUCKET_BLOCKS - 1
+    versions = warehouse.block_counts.read_range(first, None)
+    losers = audit.canonical_versions(versions).where(~F.col("is_canonical"))
+    losers = broadcast_if_small(stage(losers.select("block_number", "block_hash")))
+
+    def standing(rows: DataFrame, *index: str) -> DataFrame:
+        # A delivered row goes before an imported one, which names no version.
+        order = [F.desc_nulls_last(name) for name in ("block_hash", *rows.columns)]
+        winners = rows.join(losers, losers.columns, "left_anti")
+        return top_per_group(winners, ["block_number", *index], order, 1)
+
+    def compact(table: BlockTable, index: str) -> None:
+        table.rewrite_buckets(lambda rows: standing(rows, index), first, last)
+
+    def with_winning_headers(headers: DataFrame) -> DataFrame:
+        rivals = warehouse.block_counts.read_range(first, last).join(losers, "block_number", "semi")
+        return standing(headers.unionByName(rivals.select(*headers.columns)))
+
+    def recounted(counts: DataFrame) -> DataFrame:
+        facts = (table.read_range(first, last) for table in warehouse.fact_tables().values())
+        headers = standing(counts.drop("tx_count", "transfer_count"))
+        return headers.join(audit.ingest_summary(headers, *facts), "block_number")
 
-    def compact(table: BlockTable) -> None:
-        table.rewrite_buckets(lambda rows: rows.distinct(), first_block, last_block)
-
-    tables = (warehouse.transactions, warehouse.transfers, warehouse.alerts, warehouse.headers)
     run_together(
         warehouse.spark,
-        *(partial(compact, table) for table in tables),
-        lambda: warehouse.rejects.merge_fragments(max_folders=1),
+        partial(compact, warehouse.transactions, "tx_index"),
+        partial(compact, warehouse.transfers, "log_index"),
+        partial(compact, warehouse.alerts, "log_index"),
+        partial(warehouse.headers.rewrite_buckets, with_winning_headers, first, last),
     )
+    # The losers are forgotten last, so that a rerun after a stop finds them again.
+    warehouse.block_counts.rewrite_buckets(recounted, first, last)
+
+
+def _lacking(table: BlockTable, rows: DataFrame) -> DataFrame:
+    stored = table.read_blocks(rows).select(*CHAIN_ORDER).distinct()
+    return rows.join(stored, list(CHAIN_ORDER), "left_anti")
 
 
 def repair_transfers(
-    event_logs: DataFrame, warehouse: Warehouse, token: Token = MAINNET_USDT
+    event_logs: DataFrame,
+    warehouse: Warehouse,
+    token: Token = MAINNET_USDT,
+    threshold: float = WHALE_THRESHOLD,
 ) -> DataFrame:
     """Insert the transfers of a raw log export that the warehouse lacks, and return them.
 
-    Stored rows are never changed, even where the export disagrees. Damaged Transfer logs of the
-    token go to the table `rejected_logs`.
+    Whales among them raise alerts. Stored rows are never changed, even where the export
+    disagrees. Damaged Transfer logs of the token go to the table `rejected_logs`.
     """
-    placed, transfers = logs.with_log_place(event_logs), warehouse.transfers
+    placed = logs.with_log_place(event_logs)
+    transfers, alerts = warehouse.transfers, warehouse.alerts
 
     def insert_missing() -> DataFrame:
-        exported = stage(logs.decode_token(placed, token).distinct())
-        stored = transfers.read_blocks(exported).select(*CHAIN_ORDER).distinct()
-        missing = stage(exported.join(stored, list(CHAIN_ORDER), "left_anti"))
+        missing = stage(_lacking(transfers, stage(logs.decode_token(placed, token).distinct())))
+        # The alerts go first: after a stop, a rerun finds the same transfers missing.
+        alerts.append(_lacking(alerts, whale_alerts(missing, threshold)))
         transfers.append(missing)
         return missing
 

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import block_span, utc_day
-from ledgertide.operators.blocks import decode_transfers, parse_deliveries, readable
+from ledgertide.operators.blocks import (
+    complete,
+    decode_transfers,
+    flatten_transactions,
+    parse_deliveries,
+    readable,
+)
 from ledgertide.operators.transfers import whale_transfers
-from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.staging import shared, stage, stage_measured
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 
@@ -25,6 +31,21 @@ def ingest_summary(headers: DataFrame, transactions: DataFrame, transfers: DataF
     )
 
 
+def saved_counts(versions: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Each version's header and last `delivery_id`, with its records counted by `block_hash`."""
+    version, details = ("block_number", "block_hash"), ("parent_hash", "block_time", "delivery_id")
+    rows = stack(
+        versions.select(*version, *details),
+        transactions.select(*version, F.lit(1).alias("transaction")),
+        transfers.select(*version, F.lit(1).alias("transfer")),
+    )
+    return rows.groupBy(*version).agg(
+        *(F.max(name).alias(name) for name in details),
+        F.count("transaction").alias("tx_count"),
+        F.count("transfer").alias("transfer_count"),
+    )
+
+
 def _steps(blocks: DataFrame) -> DataFrame:
     """Each distinct `block_number` as `after`, with the next lower one as `before`."""
     spans = (
@@ -143,7 +164,12 @@ def endpoint_health(deliveries: DataFrame) -> DataFrame:
 
 
 def canonical_chain(deliveries: DataFrame) -> DataFrame:
-    """Every delivered version of every height, and whether it belongs to the chain.
+    """Every delivered version of every height, and whether it belongs to the chain."""
+    return canonical_versions(readable(parse_deliveries(deliveries, with_records=False)))
+
+
+def canonical_versions(headers: DataFrame) -> DataFrame:
+    """For headers with their `delivery_id`, every version and whether it belongs to the chain.
 
     A height's canonical version is the parent that the canonical version above it names. If
     there is none above, or it names no version that was delivered, the latest delivery stands.
@@ -154,8 +180,7 @@ def canonical_chain(deliveries: DataFrame) -> DataFrame:
     """
     version = F.struct("block_number", "block_hash")
     versions = stage(
-        readable(parse_deliveries(deliveries, with_records=False))
-        .groupBy("block_number", "block_hash", "parent_hash")
+        headers.groupBy("block_number", "block_hash", "parent_hash")
         .agg(F.count("*").alias("delivery_count"), F.max("delivery_id").alias("last_delivery"))
         .withColumn("version", version)
     )
@@ -204,21 +229,30 @@ def alert_confirmations(
 ) -> DataFrame:
     """Each whale transfer that the deliveries alerted on, how often, and whether it stands.
 
-    Alerts are raised as a block arrives. `status` is `confirmed` if that block is canonical,
-    `moved` if it lost but the transaction made a whale transfer in one that won, and `retracted`
-    otherwise.
+    Alerts are raised as a block arrives. `status` is `confirmed` if that block is canonical, and
+    `moved` if it lost but the transaction made a whale transfer in one that won. It is `unknown`
+    if the winner at its height, or one that holds the transaction, never came with its logs.
+    Otherwise it is `retracted`.
     """
-    transfers = decode_transfers(parse_deliveries(deliveries), token, "block_hash")
+    parsed = parse_deliveries(deliveries)
     alert = ("block_number", "block_hash", "log_index", "tx_hash", "amount")
     versions = canonical_chain(deliveries).select("block_hash", "is_canonical")
+    transfers = decode_transfers(parsed, token, "block_hash")
     counted = whale_transfers(transfers, threshold).groupBy(*alert).count()
     alerts = shared(skewed_join(counted, versions, "block_hash"))
-    survivors = alerts.groupBy("tx_hash").agg(F.bool_or("is_canonical").alias("survives"))
+
+    logged = complete(parse_deliveries(deliveries, with_records=False)).select("block_hash")
+    unlogged = stage(versions.where("is_canonical").join(logged, "block_hash", "left_anti"))
+    blind = stage(readable(parsed).join(broadcast_if_small(unlogged), "block_hash", "left_semi"))
+    blind_heights = blind.select("block_number", F.lit(True).alias("is_blind")).distinct()
+    unseen = flatten_transactions(blind).select("tx_hash", F.lit(True).alias("is_unseen"))
+    fates = stack(alerts, unseen).groupBy("tx_hash")
+    fates = fates.agg(F.bool_or("is_canonical").alias("survives"), F.max("is_unseen").alias("may"))
     status = (
         F.when(F.col("is_canonical"), "confirmed")
         .when(F.col("survives"), "moved")
+        .when(F.col("is_blind") | F.col("may"), "unknown")
         .otherwise("retracted")
     )
-    return skewed_join(alerts, survivors, "tx_hash").select(
-        *alert, F.col("count").alias("times_raised"), status.alias("status")
-    )
+    judged = skewed_join(alerts, fates, "tx_hash").join(blind_heights, "block_number", "left")
+    return judged.select(*alert, F.col("count").alias("times_raised"), status.alias("status"))

@@ -21,7 +21,7 @@ _WEI_PER_GWEI_DIGITS = 9
 _COUNTED_RECORD = "struct<logIndex:string>"
 
 
-def parse_deliveries(deliveries: DataFrame, *, with_records: bool = True) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, *carried: str, with_records: bool = True) -> DataFrame:
     """Parse each delivery's payload once, keeping the unreadable ones.
 
     A payload is readable if it is one complete JSON object with a hex `number`; `block_number`
@@ -57,9 +57,23 @@ def parse_deliveries(deliveries: DataFrame, *, with_records: bool = True) -> Dat
         "block.transactions",
         "block.logs",
         F.isnotnull("block.logs").alias("has_logs"),
+        *carried,
     )
 
 
+def delivery_height() -> Column:
+    """The block that a parsed delivery holds, or if it is unreadable, the one asked for."""
+    return F.coalesce("block_number", "requested_block")
+
+
+def in_height_range(
+    parsed: DataFrame, first_block: int | None, last_block: int | None
+) -> DataFrame:
+    """The parsed deliveries of an inclusive block range, and those that cannot be placed."""
+    height = delivery_height()
+    return parsed.where(height.isNull() | in_block_range(height, first_block, last_block))
+
+
 def readable(parsed: DataFrame) -> DataFrame:
     """The parsed deliveries that hold a block."""
     return parsed.where(F.isnotnull("block_number"))
@@ -135,7 +149,7 @@ def _from_wei(quantity: str, digits: int) -> Column:
     return hexadecimal.scale_units(hexadecimal.quantity_digits(quantity), digits, digits)
 
 
-def flatten_transactions(parsed: DataFrame) -> DataFrame:
+def flatten_transactions(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per sound transaction, with its value in ETH and gas price in gwei, to the wei."""
     return (
         readable(parsed)
@@ -143,6 +157,7 @@ def flatten_transactions(parsed: DataFrame) -> DataFrame:
         .where(_transaction_fault().isNull())
         .select(
             "delivery_id",
+            *carried,
             "block_number",
             "tx_index",
             hexadecimal.canonical_hash("tx.hash").alias("tx_hash"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.amounts import is_whale, mean, money, quotient, total
@@ -77,10 +77,29 @@ def recent_block_stats(transactions: DataFrame, limit: int = 20) -> DataFrame:
     return stats.drop("max_gas").orderBy(F.desc("block_number")).limit(limit)
 
 
-def sender_totals(transfers: DataFrame) -> DataFrame:
-    """The number and sum of the transfers that each wallet sent."""
+def sender_totals(transfers: DataFrame, *more: Column) -> DataFrame:
+    """The number and sum of the transfers that each wallet sent, and any `more` aggregates."""
     return transfers.groupBy(F.col("from_address").alias("wallet_address")).agg(
-        F.count("*").alias("total_transfers"), F.sum("amount").alias("total_usdt_sent")
+        F.count("*").alias("total_transfers"), F.sum("amount").alias("total_usdt_sent"), *more
+    )
+
+
+def payer_totals(transactions: DataFrame) -> DataFrame:
+    """The number and the mean and highest gas price of the transactions that each wallet sent."""
+    return transactions.groupBy(F.col("from_address").alias("wallet_address")).agg(
+        F.count("*").alias("total_txs"),
+        mean("gas_price_gwei").alias("avg_gas_gwei"),
+        F.max("gas_price_gwei").alias("max_gas_gwei"),
+    )
+
+
+def kpis_of_wallets(payers: DataFrame, senders: DataFrame) -> DataFrame:
+    """`ecosystem_kpis` from `payer_totals`, and `sender_totals` with a count of `whales`."""
+    return stack(payers, senders).agg(
+        total("total_txs").alias("total_eth_txs"),
+        total("total_transfers").alias("total_usdt_txs"),
+        total("total_usdt_sent").alias("total_usdt_vol"),
+        total("whales").alias("total_alerts"),
     )
 
 
@@ -90,21 +109,27 @@ def leaderboard(wallets: DataFrame, entities: DataFrame, figure: str, limit: int
     return with_labels(leaders, entities, entity_label="wallet_address").orderBy("place")
 
 
+def leading_senders(senders: DataFrame, entities: DataFrame, limit: int = 10) -> DataFrame:
+    """`top_senders` from `sender_totals`."""
+    count, sent = F.col("total_transfers"), F.col("total_usdt_sent")
+    average = quotient(sent, count).alias("avg_transfer_size")
+    figures = senders.select("wallet_address", count, sent, average)
+    return leaderboard(figures, entities, "total_usdt_sent", limit)
+
+
+def leading_payers(payers: DataFrame, entities: DataFrame, limit: int = 10) -> DataFrame:
+    """`top_gas_consumers` from `payer_totals`."""
+    return leaderboard(payers, entities, "avg_gas_gwei", limit)
+
+
 def top_senders(transfers: DataFrame, entities: DataFrame, limit: int = 10) -> DataFrame:
     """The wallets that sent the most money. Wallets of one entity stay apart."""
-    average = quotient(F.col("total_usdt_sent"), F.col("total_transfers"))
-    senders = sender_totals(transfers).withColumn("avg_transfer_size", average)
-    return leaderboard(senders, entities, "total_usdt_sent", limit)
+    return leading_senders(sender_totals(transfers), entities, limit)
 
 
 def top_gas_consumers(transactions: DataFrame, entities: DataFrame, limit: int = 10) -> DataFrame:
     """The wallets that pay the highest mean gas price, however few transactions they sent."""
-    senders = transactions.groupBy(F.col("from_address").alias("wallet_address")).agg(
-        F.count("*").alias("total_txs"),
-        mean("gas_price_gwei").alias("avg_gas_gwei"),
-        F.max("gas_price_gwei").alias("max_gas_gwei"),
-    )
-    return leaderboard(senders, entities, "avg_gas_gwei", limit)
+    return leading_payers(payer_totals(transactions), entities, limit)
 
 
 def largest_transfers(transfers: DataFrame, limit: int = 5) -> DataFrame:
@@ -119,13 +144,12 @@ def largest_transfers(transfers: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def whale_feed(
-    transfers: DataFrame, entities: DataFrame, threshold: float = WHALE_THRESHOLD
+def labelled_whales(
+    transfers: DataFrame, entities: DataFrame, threshold: float = WHALE_THRESHOLD, *carried: str
 ) -> DataFrame:
-    """Every whale transfer with both parties labelled, newest block and largest amount first."""
+    """The rows of the whale feed, in no order."""
     whales = whale_transfers(transfers, threshold)
-    labelled = with_labels(whales, entities, from_entity="from_address", to_entity="to_address")
-    return sort_selection(labelled, F.desc("block_number"), F.desc("amount"), "log_index").select(
+    return with_labels(whales, entities, from_entity="from_address", to_entity="to_address").select(
         "block_number",
         F.col("amount").alias("usdt_amount"),
         "from_address",
@@ -133,10 +157,22 @@ def whale_feed(
         "tx_hash",
         "from_entity",
         "to_entity",
+        *carried,
     )
 
 
-def whale_alerts(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) -> DataFrame:
+def whale_feed(
+    transfers: DataFrame, entities: DataFrame, threshold: float = WHALE_THRESHOLD
+) -> DataFrame:
+    """Every whale transfer with both parties labelled, newest block and largest amount first."""
+    whales = labelled_whales(transfers, entities, threshold, "log_index")
+    order = F.desc("block_number"), F.desc("usdt_amount"), "log_index"
+    return sort_selection(whales, *order).drop("log_index")
+
+
+def whale_alerts(
+    transfers: DataFrame, threshold: float = WHALE_THRESHOLD, *carried: str
+) -> DataFrame:
     """One row of the alerts table per whale transfer; nothing is grouped or suppressed."""
     return whale_transfers(transfers, threshold).select(
         *CHAIN_ORDER,
@@ -144,6 +180,7 @@ def whale_alerts(transfers: DataFrame, threshold: float = WHALE_THRESHOLD) -> Da
         F.col("from_address").alias("sender"),
         F.col("to_address").alias("receiver"),
         "amount",
+        *carried,
     )
 
 

@@ -154,26 +154,27 @@ def wallet_profiles(
     return labelled.select("wallet_address", "entity_label", *figures)
 
 
-def updated_balances(balances: DataFrame, new_transfers: DataFrame) -> DataFrame:
-    """Wallets' net positions after distinct transfers that `balances` does not count yet."""
-    changes = legs(new_transfers).select(
+def summed_balances(changes: DataFrame) -> DataFrame:
+    """One row per wallet from any number of `balance_changes`, as a table or a stream."""
+    return changes.groupBy("wallet_address").agg(
+        F.sum("usdt_received").alias("usdt_received"),
+        F.sum("usdt_sent").alias("usdt_sent"),
+        (F.sum("usdt_received") - F.sum("usdt_sent")).alias("net_balance"),
+        F.sum("transfer_count").alias("transfer_count"),
+        F.max("last_block").alias("last_block"),
+    )
+
+
+def balance_changes(transfers: DataFrame) -> DataFrame:
+    """What some distinct transfers add to each wallet's net position."""
+    changes = legs(transfers).select(
         "wallet_address",
         F.col("received").alias("usdt_received"),
         F.col("sent").alias("usdt_sent"),
         counts_once().cast("long").alias("transfer_count"),
         F.col("block_number").alias("last_block"),
     )
-    return (
-        stack(balances, changes)
-        .groupBy("wallet_address")
-        .agg(
-            F.sum("usdt_received").alias("usdt_received"),
-            F.sum("usdt_sent").alias("usdt_sent"),
-            (F.sum("usdt_received") - F.sum("usdt_sent")).alias("net_balance"),
-            F.sum("transfer_count").alias("transfer_count"),
-            F.max("last_block").alias("last_block"),
-        )
-    )
+    return summed_balances(changes)
 
 
 def running_balances(transfers: DataFrame) -> DataFrame:

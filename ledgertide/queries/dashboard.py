@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.jobs.dashboard import headline_figures, refresh_dashboard
-from ledgertide.jobs.maintenance import import_tables
+from ledgertide.jobs.dashboard import headline_figures, ingest_landed, publish_dashboard
+from ledgertide.jobs.maintenance import import_tables, land_feed
 from ledgertide.operators import gas, overview, reports
 from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import stack
 from ledgertide.queries.defaults import EXCHANGE_WALLET, TOKEN, TRADING_DESK, output_folder
-from ledgertide.queries.ingestion import replay_feed
 from ledgertide.settings import WHALE_THRESHOLD, Token
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.warehouse import Warehouse
@@ -43,10 +42,12 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Add the feed to copies of the stored tables, publish every panel, and list the figures."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_folder(spark, output))
-    landing, _ = run_together(
-        spark, lambda: replay_feed(data, warehouse), lambda: import_tables(data, warehouse)
+    run_together(
+        spark,
+        lambda: ingest_landed(land_feed(data, warehouse), warehouse, token),
+        lambda: import_tables(data, warehouse),
     )
-    return headline_figures(refresh_dashboard(landing, warehouse, data.entities, address, token))
+    return headline_figures(publish_dashboard(warehouse, data.entities, address))
 
 
 def ecosystem_kpis(

@@ -4,26 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.jobs import loading
+from ledgertide.jobs.maintenance import land_feed
 from ledgertide.operators import audit, blocks, logs
 from ledgertide.plans.joins import stack
 from ledgertide.queries.defaults import TOKEN, output_folder
 from ledgertide.settings import Token
 from ledgertide.sources.dataset import Dataset
-from ledgertide.sources.folders import Folder
-from ledgertide.sources.landing import land, read_landed, stream_landed
+from ledgertide.sources.landing import read_landed, stream_landed
 from ledgertide.sources.tables import quarantine
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.ingestion import start_ingestion
 
 
-def replay_feed(data: Dataset, warehouse: Warehouse) -> str:
-    """Land the recorded deliveries unchanged, unless an earlier run has, and return the folder."""
-    landing = warehouse.path("landing")
-    if not Folder(data.spark, landing).has("_SUCCESS"):
-        land(data.deliveries, landing)
-    return landing
-
-
 def continuous_ingestion(
     spark: SparkSession,
     data_dir: str,
@@ -33,7 +25,7 @@ def continuous_ingestion(
 ) -> DataFrame:
     """Stream the landed feed into a warehouse, and total what was stored for each block."""
     warehouse = Warehouse(spark, output_folder(spark, output))
-    landed = stream_landed(spark, replay_feed(Dataset(spark, data_dir), warehouse))
+    landed = stream_landed(spark, land_feed(Dataset(spark, data_dir), warehouse))
     stream = start_ingestion(landed, warehouse, start_block=start_block, token=token, drain=True)
     stream.awaitTermination()
     return loading.block_totals(warehouse, alert_count=warehouse.alerts.read())
@@ -49,7 +41,8 @@ def block_range_backfill(
 ) -> DataFrame:
     """Load a block range of the landed feed into a warehouse, and list every stored record."""
     warehouse = Warehouse(spark, output_folder(spark, output))
-    landed = read_landed(spark, replay_feed(Dataset(spark, data_dir), warehouse))
+    landing = land_feed(Dataset(spark, data_dir), warehouse)
+    landed = read_landed(spark, landing, first_block, last_block)
     loading.backfill(landed, warehouse, first_block, last_block, token)
 
     def records(rows: DataFrame, kind: str, index: str) -> DataFrame:
@@ -89,7 +82,8 @@ def block_range_scan(
     last_block: int | None = 22_400_000,
 ) -> DataFrame:
     """The header and record counts of every delivered block in an inclusive range."""
-    return blocks.scan_blocks(Dataset(spark, data_dir).deliveries, first_block, last_block)
+    deliveries = Dataset(spark, data_dir).deliveries_near(first_block, last_block)
+    return blocks.scan_blocks(deliveries, first_block, last_block)
 
 
 def block_range_logs(
@@ -99,7 +93,8 @@ def block_range_logs(
     last_block: int | None = None,
 ) -> DataFrame:
     """Every event log of the delivered blocks in an inclusive range, with its topics as text."""
-    found = blocks.scan_logs(Dataset(spark, data_dir).deliveries, first_block, last_block)
+    deliveries = Dataset(spark, data_dir).deliveries_near(first_block, last_block)
+    found = blocks.scan_logs(deliveries, first_block, last_block)
     return found.withColumn("topics", F.array_join("topics", ","))
 
 

@@ -20,8 +20,15 @@ WITH RECURSIVE versions AS MATERIALIZED (
     GROUP BY ALL
 ), confirmed AS (
     SELECT * FROM alerts SEMI JOIN canonical USING (block_hash)
+), blind AS (
+    SELECT * FROM blocks SEMI JOIN canonical USING (block_hash)
+    WHERE block_hash NOT IN (SELECT block_hash FROM blocks WHERE has_logs)
+), unseen AS (
+    SELECT tx_hash FROM feed_transactions SEMI JOIN blind USING (delivery_id, block_number)
 )
 SELECT *, CASE WHEN block_hash IN (SELECT block_hash FROM confirmed) THEN 'confirmed'
                WHEN tx_hash IN (SELECT tx_hash FROM confirmed) THEN 'moved'
+               WHEN block_number IN (SELECT block_number FROM blind)
+                 OR tx_hash IN (SELECT tx_hash FROM unseen) THEN 'unknown'
                ELSE 'retracted' END AS status
 FROM alerts

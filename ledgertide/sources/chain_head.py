@@ -1,5 +1,6 @@
 """A streaming source that follows the head of the chain."""
 
+import json
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from ledgertide.settings import REQUEST_TIMEOUT_SECONDS
+from ledgertide.sources.folders import Folder
 from ledgertide.sources.nodes import Transport, ask_nodes, outcome_schema, with_delivery_id
 
 # Send this module with the tasks, so that executors need not have the package installed.
@@ -60,24 +62,35 @@ class _BlockReader(DataSourceStreamReader):
         return ask_nodes(requests, self.endpoints, self.transport)
 
 
+def _last_offset(spark: SparkSession, checkpoint: str) -> dict | None:
+    """The newest offset that a stream has logged. Spark does not tell a Python source of it."""
+    log = Folder(spark, f"{checkpoint}/offsets")
+    newest = max(filter(str.isdigit, log.names()), key=int, default=None)
+    return json.loads(log.read_text(newest).splitlines()[-1]) if newest else None
+
+
 def stream_chain(
     spark: SparkSession,
     endpoints: Sequence[str],
     transport: Transport,
     read_head: HeadReader,
     *,
+    checkpoint: str,
     first_block: int | None = None,
     confirmations: int = 0,
     connections: int = 8,
 ) -> DataFrame:
     """One delivery per block, from `first_block` or else from the current head onwards.
 
-    After a restart the stream goes on where its checkpoint left off. It stays `confirmations`
-    blocks behind the head, and waits while no endpoint answers. A block that none delivers has a
-    null payload, so it is rejected and later shows as a gap. A backlog is taken in one batch;
-    load long stretches of history with the fetch job instead.
+    `checkpoint` is that of the query which reads the stream. After a restart it goes on from there
+    and never reads below, even if the node now lags. It stays `confirmations` blocks behind the
+    head, and waits while no endpoint answers. A block that none delivers has a null payload, so it
+    is rejected and later shows as a gap. A backlog is taken in one batch; load long stretches of
+    history with the fetch job instead.
     """
     reader = _BlockReader(endpoints, transport, read_head, first_block, confirmations, connections)
+    if reached := _last_offset(spark, checkpoint):
+        reader.first_block, reader.newest = reached["first"], reached["next"] - 1
     source_name = f"chain_{uuid.uuid4().hex}"
 
     # A source's options can only be text, so the functions reach it through this closure.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.hexadecimal import canonical_hash
 from ledgertide.sources import schemas
+from ledgertide.sources.additions import stream_additions
 from ledgertide.sources.folders import Folder
-from ledgertide.sources.landing import file_stream, read_landed
+from ledgertide.sources.landing import as_deliveries, file_stream, paths_between, read_landed
 from ledgertide.sources.tables import Table
 
 FACT_TABLES = ("eth_transactions", "token_transfers")
@@ -59,22 +60,46 @@ class Dataset:
         return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet export as a stream of the files that are added to it."""
+        """A table as a stream: the rows that it has, and then those that are added.
+
+        An export grows by new files; a file that was read is not read again. A table that is not
+        there yet is awaited as a warehouse table if ingestion has started on this root, and else
+        as `<name>.parquet`.
+        """
+        schema, export = schemas.BY_TABLE[name], self._export(name)
         folder = Folder(self.spark, self.root)
-        if folder.has(name) or folder.has(f"{name}.json"):
-            raise ValueError(f"{name} can be followed only as an export named {name}.parquet")
-        reader = file_stream(self.spark, files_per_batch).schema(schemas.BY_TABLE[name])
+        root = folder.full_path()
+        if export is None and (folder.has(name) or folder.has("_checkpoints")):
+            return stream_additions(self.spark, f"{root}/{name}", schema)
         # As a pattern, the path may be a folder, a single file or not there yet.
-        rows = reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        pattern = f"{root}/{{{export or f'{name}.parquet'}}}"
+        reader = file_stream(self.spark, files_per_batch)
+        if export == "block_feed.json":
+            return as_deliveries(reader.text(pattern, recursiveFileLookup=True))
+        kind = "json" if export == f"{name}.json" else "parquet"
+        rows = reader.load(pattern, kind, schema, mode="FAILFAST", recursiveFileLookup=True)
         return rows.withColumns(canonical_spelling()) if name in FACT_TABLES else rows
 
+    def deliveries_near(self, first_block: int | None, last_block: int | None) -> DataFrame:
+        """The deliveries, but for those in `block_bucket` folders outside a block range."""
+        export = self._export("block_feed")
+        if export is None:
+            return self.deliveries
+        path = f"{self.root}/{export}"
+        if export.endswith(".json"):
+            return read_landed(self.spark, path, first_block, last_block)
+        paths = paths_between(self.spark, path, first_block, last_block)
+        return self.spark.read.schema(schemas.DELIVERIES).parquet(*paths, recursiveFileLookup=True)
+
     def sql(self, statement: str, parameters: Sequence[Any] = ()) -> DataFrame:
         """Run any statement over the tables, binding each `?` to a parameter as a value.
 
-        The tables are views in a session of their own, so the caller's views stay as they are.
-        `transactions` is a second name for `eth_transactions`.
+        The tables are views in a session of their own with the caller's settings, so the caller's
+        views stay as they are. `transactions` is a second name for `eth_transactions`.
         """
         isolated = Dataset(self.spark.newSession(), self.root)
+        for key, value in self.spark.conf.getAll.items() - isolated.spark.conf.getAll.items():
+            isolated.spark.conf.set(key, value)
         views = {**{name: name for name in schemas.BY_TABLE}, "transactions": "eth_transactions"}
         for view, name in views.items():
             if name in FACT_TABLES or name in statement.lower():

@@ -1,10 +1,25 @@
 """Listings and small text files on whichever file system Spark is configured for."""
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+def _link_new(draft: Path, target: Path, text: str) -> bool:
+    """A local rename would replace the target, but a hard link never does."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(text, encoding="utf-8")
+    try:
+        os.link(draft, target)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
@@ -12,10 +27,19 @@ class Folder:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(self._path)
+        self._local = None
+        if self._system.getUri().getScheme() == "file":
+            self._local = Path(self._path.toUri().getPath()).resolve()
+            self._path = self._system.makeQualified(self._path_of(str(self._local)))
+
+    def full_path(self) -> str:
+        """The folder's one path for Spark, however it was spelled."""
+        return self._path.toString()
 
     def uri(self) -> str:
-        """The folder's full address, however its path was spelled."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        """The full path with special characters escaped."""
+        return self._path.toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._path_of(self._path, name))
@@ -26,6 +50,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path_of(self._path, name)).getLength()
+
     def make(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -37,8 +65,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole or not at all. Returns False if the name is taken."""
-        draft = self._path_of(self._path, f".{name}.{uuid.uuid4().hex}")
+        """Make a new file appear whole or not at all. Returns False if the name is taken.
+
+        Of writers that race, exactly one succeeds on a local disk and on HDFS. An object store
+        cannot promise that, so there a table must have one writer at a time.
+        """
+        draft_name = f".{name}.{uuid.uuid4().hex}"
+        if self._local:
+            return _link_new(self._local / draft_name, self._local / name, text)
+        draft = self._path_of(self._path, draft_name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -3,14 +3,23 @@
 A line is normally a delivery record that wraps the reply (`schemas.DELIVERIES`). Any other line
 is taken as a bare reply. That admits block dumps from other tools, and it sends a damaged line to
 the quarantine instead of dropping it.
+
+Deliveries are landed in folders by `block_bucket`, so that reading a block range opens only those.
+Files that other tools put anywhere else in the folder are always read.
 """
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgertide.functions.chain import floor_divide
+from ledgertide.operators.blocks import delivery_height, parse_deliveries
 from ledgertide.sources import schemas
 from ledgertide.sources.folders import Folder
+from ledgertide.sources.tables import BUCKET_BLOCKS
 
 # Spark's default would cut arrival times to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -18,11 +27,33 @@ _MAX_BATCH_BYTES = 256 * 2**30
 
 
 def land(deliveries: DataFrame, landing: str) -> None:
-    """Add deliveries to a landing folder."""
-    deliveries.write.mode("append").json(landing, timestampFormat=_TIMESTAMP_FORMAT)
+    """Add deliveries to a landing folder, each under the block that its payload holds."""
+    bucket = floor_divide(delivery_height(), BUCKET_BLOCKS).alias("block_bucket")
+    placed = parse_deliveries(deliveries, "payload", with_records=False).select(
+        "delivery_id", "requested_block", "endpoint", "received_at", "payload", bucket
+    )
+    writer = placed.write.mode("append").partitionBy("block_bucket")
+    writer.json(landing, timestampFormat=_TIMESTAMP_FORMAT)
+
 
+def paths_between(
+    spark: SparkSession, folder: str, first_block: int | None, last_block: int | None
+) -> list[str]:
+    """Everything in a folder but its buckets outside an inclusive block range."""
+    lowest = -math.inf if first_block is None else first_block // BUCKET_BLOCKS
+    highest = math.inf if last_block is None else last_block // BUCKET_BLOCKS
 
-def _as_deliveries(lines: DataFrame) -> DataFrame:
+    def may_overlap(name: str) -> bool:
+        bucket = re.fullmatch(r"block_bucket=(\d+)", name)
+        return bucket is None or lowest <= int(bucket[1]) <= highest
+
+    names = [name for name in Folder(spark, folder).names() if name[0] not in "_."]
+    wanted = [f"{folder}/{name}" for name in names if may_overlap(name)]
+    return [folder] if len(wanted) == len(names) else wanted
+
+
+def as_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of landed files as deliveries."""
     records = lines.select(
         "value",
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -35,9 +66,12 @@ def _as_deliveries(lines: DataFrame) -> DataFrame:
     return records.withColumns(columns).drop("value", "landed_at")
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Every delivery in a landing folder."""
-    return _as_deliveries(spark.read.text(landing))
+def read_landed(
+    spark: SparkSession, landing: str, first_block: int | None = None, last_block: int | None = None
+) -> DataFrame:
+    """The deliveries in all files that may hold a block of an inclusive range."""
+    paths = paths_between(spark, landing, first_block, last_block)
+    return as_deliveries(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -52,4 +86,5 @@ def stream_landed(
 ) -> DataFrame:
     """The deliveries of a landing folder as a stream, which may start before the first arrives."""
     Folder(spark, landing).make()
-    return _as_deliveries(file_stream(spark, files_per_batch).text(landing))
+    lines = file_stream(spark, files_per_batch).text(landing, recursiveFileLookup=True)
+    return as_deliveries(lines)

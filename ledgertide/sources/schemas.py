@@ -37,8 +37,6 @@ ALERTS = """
 
 REJECTS = "delivery_id bigint, block_number bigint, kind string, item_index int, reason string"
 
-BLOCK_COUNTS = "block_number bigint, tx_count bigint, transfer_count bigint"
-
 # The records inside a payload, under the field names of the Ethereum JSON-RPC interface.
 RAW_TRANSACTION = "struct<hash:string, `from`:string, `to`:string, value:string, gasPrice:string>"
 RAW_LOG = """struct<

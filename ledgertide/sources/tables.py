@@ -13,12 +13,12 @@ that the newest listing does not name may be cleared away, but the listings must
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
-from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,16 +27,20 @@ from pyspark.sql.types import StructType
 
 from ledgertide.functions.chain import floor_divide, in_block_range
 from ledgertide.plans.joins import skewed_join, stack
-from ledgertide.plans.ranking import top_per_group
 from ledgertide.sources.folders import Folder
+from ledgertide.sources.listings import Listing, Listings
 
 BUCKET_BLOCKS = 100_000
-# For tables whose buckets a stream rewrites within a micro-batch.
+# For tables whose buckets a stream reads or rewrites within a micro-batch.
 SMALL_BUCKET_BLOCKS = 10_000
-# A stream's writes are merged once a reader would have to open more folders than this.
-MAX_FOLDERS = 64
+
+# This many folders of about one size are merged, until they reach the full size.
+MERGED_AT_ONCE = 8
+_SMALLEST_TIER_BYTES, _FULL_FOLDER_BYTES = 2**18, 2**30
 _MAX_BROADCAST_BLOCKS = 1_000_000
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names one of a source's numbered writes, such as a micro-batch, so it is taken only once."""
@@ -45,84 +49,88 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Listing:
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    schema: dict | None = None
-
-
-def _listing_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+class RewriteConflict(RuntimeError):
+    """Another job has rewritten the same rows first. Nothing was changed."""
 
 
 class Table:
-    """A table with a declared schema. One that was never written reads as empty."""
+    """A table with a declared schema. One that was never written reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    The schema's `internal` columns are stored if a write has them, but only rewrites see them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, internal: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
-        self._listings = Folder(spark, f"{path}/_listings")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._internal = internal
+        self._listings = Listings(spark, path)
 
     def version(self) -> int:
-        """The number of changes so far, found by bisection since a stream makes very many."""
-
-        def is_missing(version: int) -> bool:
-            return not self._listings.has(_listing_name(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        """The number of changes so far."""
+        return self._listings.newest().version
 
     def folders(self) -> list[str]:
         """The paths that hold the current rows. Any Parquet reader can be pointed at them."""
-        return [f"{self.path}/{folder}" for folder in self._listing().folders]
-
-    def _has_taken(self, batch: Batch | None) -> bool:
-        if batch is None:
-            return False
-        return batch.number <= self._listing().last_batches.get(batch.source, -1)
+        return [f"{self.path}/{folder}" for folder in self._folders()]
 
     def read(self) -> DataFrame:
-        return self._read(self._listing().folders)
+        return self.read_internal().drop(*self._internal)
+
+    def read_internal(self) -> DataFrame:
+        return self._read(self._folders())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. If there are none, the table stays as it is, or stays unwritten."""
         if not self._has_taken(batch) and (written := self._write(rows)):
-            self._commit([], written, batch)
+            self._commit([], [], written, batch)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the distinct rows that the table does not hold yet; a rerun adds none."""
-        self.append(self._conform(rows).subtract(self.read()))
+        self.append(self._conform(rows).subtract(self.read_internal()))
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._swap(self._listing().folders, rows, batch)
+        self._swap(self._folders(), rows, batch)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+    def rewrite(self, change: Change, batch: Batch | None = None) -> None:
         """Replace the rows by a function of them. Rows appended meanwhile are kept."""
-        folders = self._listing().folders
+        folders = self._folders()
         self._swap(folders, change(self._read(folders)), batch)
 
-    def merge_fragments(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite the table, with the same rows, if appends have left it in too many folders."""
-        if len(self._listing().folders) > max_folders:
-            self.rewrite(lambda rows: rows.hint("rebalance"))
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to give few files of even size."""
+        return rows.hint("rebalance")
+
+    def merge_fragments(self, change: Change = lambda rows: rows) -> None:
+        """Merge small folders wherever enough of about one size have piled up.
+
+        Called after each append, it keeps the folders few, and rewrites a row only a logarithmic
+        number of times. It gives way to any other job that rewrites the same folders.
+        """
+        listing, tiers = self._listings.newest(), defaultdict(list)
+        for folder in listing.folders:
+            if (size := listing.sizes.get(folder, _FULL_FOLDER_BYTES)) < _FULL_FOLDER_BYTES:
+                tier = (size // _SMALLEST_TIER_BYTES).bit_length() // 3
+                tiers[folder.partition("/")[2], tier].append(folder)
+        piled = [name for names in tiers.values() if len(names) >= MERGED_AT_ONCE for name in names]
+        if piled:
+            with suppress(RewriteConflict):
+                self._swap(piled, self.clustered(change(self._read(piled))))
+
+    def _folders(self) -> list[str]:
+        return self._listings.newest().folders
 
-    def _listing(self) -> _Listing:
-        version = self.version()
-        if version == 0:
-            return _Listing()
-        return _Listing(**json.loads(self._listings.read_text(_listing_name(version))))
+    def _has_taken(self, batch: Batch | None) -> bool:
+        if batch is None:
+            return False
+        return batch.number <= self._listings.newest().last_batches.get(batch.source, -1)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema.toNullable())
+        absent = set(self._internal) - set(rows.columns)
+        given = [name for name in self.schema.names if name not in absent]
+        return rows.select(*given).to(self.schema.toNullable())
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -137,31 +145,43 @@ class Table:
         counted.write.parquet(f"{self.path}/{folder}")
         return [folder] if observation.get["rows"] else []
 
-    def _swap(self, replaced: list[str], rows: DataFrame, batch: Batch | None) -> None:
+    def _swap(self, replaced: list[str], rows: DataFrame, batch: Batch | None = None) -> None:
         if not self._has_taken(batch):
-            self._commit(replaced, self._write(rows), batch)
+            self._commit(replaced, self._write(rows), [], batch)
+
+    def _commit(
+        self,
+        replaced: list[str],
+        rewritten: list[str],
+        added: list[str],
+        batch: Batch | None,
+        origins: dict[str, str] | None = None,
+    ) -> None:
+        root = Folder(self.spark, self.path)
+        new_sizes = {folder: root.size_of(folder) for folder in rewritten + added}
 
-    def _commit(self, replaced: list[str], written: list[str], batch: Batch | None) -> None:
-        while True:
-            current = self._listing()
+        def change(current: Listing) -> Listing:
             if not set(replaced) <= set(current.folders):
-                raise RuntimeError(f"another job rewrote {self.path} meanwhile; run this one again")
-            following = _Listing(
-                version=current.version + 1,
-                folders=sorted(set(current.folders) - set(replaced)) + written,
+                raise RewriteConflict(f"another job rewrote {self.path} meanwhile; run again")
+            kept = set(current.folders) - set(replaced)
+            return replace(
+                current,
+                folders=sorted(kept) + rewritten + added,
+                sizes={name: n for name, n in current.sizes.items() if name in kept} | new_sizes,
+                added=added,
                 last_batches=current.last_batches | ({batch.source: batch.number} if batch else {}),
+                origins=origins or {},
                 schema=self.schema.jsonValue(),
             )
-            name, text = _listing_name(following.version), json.dumps(asdict(following))
-            if self._listings.create_text(name, text):
-                return
+
+        self._listings.advance(change)
 
 
 class BlockTable(Table):
     """A table in folders by `block_bucket`, so that work on some blocks touches only theirs.
 
-    Columns named in `searched` get Parquet bloom filters, with which an equality filter skips
-    the row groups that lack its value.
+    `by` names the column that holds the block. Columns named in `searched` get Parquet bloom
+    filters, with which an equality filter skips the row groups that lack its value.
     """
 
     def __init__(
@@ -171,13 +191,16 @@ class BlockTable(Table):
         schema: StructType | str,
         bucket_blocks: int = BUCKET_BLOCKS,
         searched: Sequence[str] = (),
+        internal: Sequence[str] = (),
+        by: str = "block_number",
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, internal)
         self.bucket_blocks = bucket_blocks
         self._searched = searched
+        self._by = by
 
     def bucket(self) -> Column:
-        return floor_divide(F.col("block_number"), self.bucket_blocks).alias("block_bucket")
+        return floor_divide(F.col(self._by), self.bucket_blocks).alias("block_bucket")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give few files of even size, each in block order.
@@ -186,27 +209,27 @@ class BlockTable(Table):
         scattered need this, or every task writes a file to every bucket.
         """
         spread = rows.select("*", self.bucket()).hint("rebalance", "block_bucket")
-        return spread.sortWithinPartitions("block_bucket", "block_number").drop("block_bucket")
+        return spread.sortWithinPartitions("block_bucket", self._by).drop("block_bucket")
 
     def read_range(self, first_block: int | None, last_block: int | None) -> DataFrame:
         """The rows of an inclusive block range; None leaves that end open."""
-        rows = self._read(self._folders_between(first_block, last_block))
-        return rows.where(in_block_range(F.col("block_number"), first_block, last_block))
+        rows = self._read(self._folders_between(first_block, last_block)).drop(*self._internal)
+        return rows.where(in_block_range(F.col(self._by), first_block, last_block))
 
     def read_blocks(self, blocks: DataFrame) -> DataFrame:
-        """The rows whose `block_number` is in `blocks`, read from their buckets alone."""
-        folders = self._listing().folders
+        """The rows whose block is in `blocks`, read from their buckets alone."""
+        folders = self._folders()
         if not folders:
-            return self._read(folders)
+            return self._read(folders).drop(*self._internal)
         extents = self._extents(blocks)
         first_block = min((first for first, _ in extents.values()), default=None)
         last_block = max((last for _, last in extents.values()), default=None)
-        rows = self._read([folder for folder in folders if self._bucket_of(folder) in extents])
-        nearby = rows.where(in_block_range(F.col("block_number"), first_block, last_block))
-        wanted = blocks.select("block_number").distinct()
+        rows = self._read(self._in_buckets(folders, extents)).drop(*self._internal)
+        nearby = rows.where(in_block_range(F.col(self._by), first_block, last_block))
+        wanted = blocks.select(self._by).distinct()
         if sum(last - first + 1 for first, last in extents.values()) <= _MAX_BROADCAST_BLOCKS:
             wanted = F.broadcast(wanted)
-        return skewed_join(nearby, wanted, "block_number", "left_semi")
+        return skewed_join(nearby, wanted, self._by, "left_semi")
 
     def replace_blocks(
         self, blocks: DataFrame, rows: DataFrame, batch: Batch | None = None
@@ -215,45 +238,56 @@ class BlockTable(Table):
 
         Only buckets that already hold one of the blocks are rewritten; new heights are appended.
         """
-        folders = self._listing().folders
-        touched = self._extents(self.read_blocks(blocks)) if folders else {}
-        replaced = [folder for folder in folders if self._bucket_of(folder) in touched]
-        kept = self._read(replaced).join(blocks, "block_number", "left_anti")
-        self._swap(replaced, kept.unionByName(self._conform(rows)), batch)
+        folders, held = self._folders(), self.read_blocks(blocks).select(self._by).distinct()
+        replaced = self._in_buckets(folders, self._extents(held)) if folders else []
+        if not replaced:
+            self.append(rows, batch)
+        elif not self._has_taken(batch):
+            kept = self._read(replaced).join(held, self._by, "left_anti")
+            rewritten = self._write(stack(kept, rows.join(held, self._by, "left_semi")))
+            added = self._write(rows.join(held, self._by, "left_anti"))
+            self._commit(replaced, rewritten, added, batch)
 
     def rewrite_buckets(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        first_block: int | None,
-        last_block: int | None,
+        self, change: Change, first_block: int | None, last_block: int | None
     ) -> None:
         """Like `rewrite`, for the whole buckets that overlap an inclusive block range."""
         folders = self._folders_between(first_block, last_block)
-        self._swap(folders, self.clustered(change(self._read(folders))), None)
+        self._swap(folders, self.clustered(change(self._read(folders))))
 
-    def merge_fragments(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite, with the same rows, each bucket that appends have left in too many folders."""
-        folders = self._listing().folders
-        per_bucket = Counter(map(self._bucket_of, folders))
-        fragments = [name for name in folders if per_bucket[self._bucket_of(name)] > max_folders]
-        if fragments:
-            self._swap(fragments, self.clustered(self._read(fragments)), None)
+    def derive_from(self, source: BlockTable, change: Change, recipe: str) -> None:
+        """Make this table a row-by-row function of `source`, redoing only the changed buckets.
+
+        `recipe` stands for whatever else the function depends on. A new one redoes all buckets.
+        """
+        inputs, listing = source._folders(), self._listings.newest()
+        digests = defaultdict(lambda: hashlib.sha256(recipe.encode()))
+        for folder in sorted(inputs):
+            digests[self._bucket_of(folder)].update(folder.encode())
+        origins = {str(bucket): digest.hexdigest() for bucket, digest in digests.items()}
+        stale = {int(bucket) for bucket, _ in origins.items() ^ listing.origins.items()}
+        if stale or not listing.version:
+            rewritten = self._write(change(source._read(self._in_buckets(inputs, stale))))
+            self._commit(self._in_buckets(listing.folders, stale), rewritten, [], None, origins)
 
     @staticmethod
     def _bucket_of(folder: str) -> int:
         return int(folder.rpartition("=")[2])
 
+    def _in_buckets(self, folders: list[str], buckets: Collection[int]) -> list[str]:
+        return [folder for folder in folders if self._bucket_of(folder) in buckets]
+
     def _folders_between(self, first_block: int | None, last_block: int | None) -> list[str]:
         return [
             folder
-            for folder in self._listing().folders
+            for folder in self._folders()
             if (first_block is None or self._bucket_of(folder) >= first_block // self.bucket_blocks)
             and (last_block is None or self._bucket_of(folder) <= last_block // self.bucket_blocks)
         ]
 
     def _extents(self, rows: DataFrame) -> dict[int, tuple[int, int]]:
         """The lowest and highest block per bucket. The chain's height bounds their number."""
-        per_bucket = rows.groupBy(self.bucket()).agg(F.min("block_number"), F.max("block_number"))
+        per_bucket = rows.groupBy(self.bucket()).agg(F.min(self._by), F.max(self._by))
         return {bucket: (first, last) for bucket, first, last in per_bucket.collect()}
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -267,49 +301,6 @@ class BlockTable(Table):
         return [f"{folder}/{name}" for name in names if name.startswith("block_bucket=")]
 
 
-class KeyedTable:
-    """A table with one row per key, for streams that change a few keys at a time.
-
-    An upsert appends only its changes, and reading keeps each key's newest one. Once more than
-    `max_changes` upserts have piled up they are folded into one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        max_changes: int = MAX_FOLDERS,
-    ):
-        self._changes = Table(spark, path, f"{schema}, revision bigint, is_deleted boolean")
-        self._key = key
-        self._max_changes = max_changes
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of `matching` in its key columns."""
-        folders = self._changes._listing().folders
-        changes = self._changes._read(folders)
-        if matching is not None:
-            shared = [column for column in self._key if column in matching.columns]
-            changes = changes.join(matching.select(*shared).distinct(), shared, "left_semi")
-        newest = self._newest(changes) if len(folders) > 1 else changes
-        return newest.where(~F.col("is_deleted")).drop("revision", "is_deleted")
-
-    def upsert(self, rows: DataFrame, batch: Batch, deleted: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and remove the keys in `deleted`. No key may come twice."""
-        changes = rows.withColumn("is_deleted", F.lit(False))
-        if deleted is not None:
-            changes = stack(changes, deleted.select(*self._key, F.lit(True).alias("is_deleted")))
-        revision = F.lit(self._changes.version() + 1)
-        self._changes.append(changes.withColumn("revision", revision), batch)
-        if len(self._changes.folders()) > self._max_changes:
-            self._changes.rewrite(lambda piled: self._newest(piled).where(~F.col("is_deleted")))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return top_per_group(changes, self._key, [F.desc("revision")], 1).drop("place")
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make rows the current version of the table at `path`, and read them back."""
     table = Table(rows.sparkSession, path, rows.schema)
@@ -319,7 +310,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of any table, with the schema that it was written with."""
-    schema = Table(spark, path, StructType())._listing().schema
+    schema = Listings(spark, path).newest().schema
     if schema is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
     return Table(spark, path, StructType.fromJson(schema)).read()

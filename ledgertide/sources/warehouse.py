@@ -1,11 +1,26 @@
 """The tables that ingestion fills, under one root folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgertide.sources import schemas
 from ledgertide.sources.tables import BlockTable, Table
 
 
+class BlockCounts(BlockTable):
+    """The rows saved per block. Each version that was saved adds a row with its header."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        columns = f"{schemas.HEADERS}, delivery_id bigint, tx_count bigint, transfer_count bigint"
+        super().__init__(spark, path, columns)
+
+    def read(self) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("tx_count", "transfer_count"))
+        return self.read_internal().groupBy("block_number").agg(*sums)
+
+
 class Warehouse:
     """Write access to a root. Addresses and hashes in it are always lower case with `0x`."""
 
@@ -16,27 +31,34 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def checkpoint(self, source: str) -> str:
+        """Where a stream into this root keeps its progress."""
+        return self.path(f"_checkpoints/{source}")
+
+    def _records(self, name: str, schema: str, searched: Sequence[str] = ()) -> BlockTable:
+        """A table whose rows remember which version of their block they came from."""
+        path, columns = self.path(name), f"{schema}, block_hash string"
+        return BlockTable(self.spark, path, columns, searched=searched, internal=["block_hash"])
+
     @property
     def transactions(self) -> BlockTable:
-        path = self.path("eth_transactions")
-        return BlockTable(self.spark, path, schemas.TRANSACTIONS, searched=["from_address"])
+        return self._records("eth_transactions", schemas.TRANSACTIONS, ["from_address"])
 
     @property
     def transfers(self) -> BlockTable:
-        path, parties = self.path("token_transfers"), ["from_address", "to_address"]
-        return BlockTable(self.spark, path, schemas.TRANSFERS, searched=parties)
+        return self._records("token_transfers", schemas.TRANSFERS, ["from_address", "to_address"])
 
     @property
     def headers(self) -> BlockTable:
         return BlockTable(self.spark, self.path("block_headers"), schemas.HEADERS)
 
     @property
-    def block_counts(self) -> BlockTable:
-        return BlockTable(self.spark, self.path("block_counts"), schemas.BLOCK_COUNTS)
+    def block_counts(self) -> BlockCounts:
+        return BlockCounts(self.spark, self.path("block_counts"))
 
     @property
     def alerts(self) -> BlockTable:
-        return BlockTable(self.spark, self.path("alerts"), schemas.ALERTS)
+        return self._records("alerts", schemas.ALERTS)
 
     @property
     def rejects(self) -> Table:

@@ -12,8 +12,9 @@ from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources import schemas
-from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, KeyedTable, Table
+from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, Table
 from ledgertide.streaming.copies import for_new_transfers
+from ledgertide.streaming.keyed import KeyedTable
 from ledgertide.streaming.running import append_to_files, for_each_batch
 
 
@@ -66,7 +67,8 @@ class LiveIncidents:
     """Each sender's whale transfers, grouped into incidents, open ones included.
 
     Session windows would need a watermark. Instead each batch is merged with the stored incidents
-    that it could touch, so a transfer of any age can extend one or unite two.
+    that it could touch, so a transfer of any age can extend one or unite two. Incidents that ended
+    before the batch's oldest transfer are not read.
     """
 
     _SCHEMA = """
@@ -81,7 +83,9 @@ class LiveIncidents:
         threshold: float = WHALE_THRESHOLD,
         max_gap_blocks: int = incidents.MAX_GAP_BLOCKS,
     ):
-        self._incidents = KeyedTable(spark, f"{folder}/incidents", self._SCHEMA, self._KEY)
+        self._incidents = KeyedTable(
+            spark, f"{folder}/incidents", self._SCHEMA, self._KEY, F.col("last_block")
+        )
         self._folder = folder
         self._threshold = threshold
         self._gap = max_gap_blocks
@@ -100,8 +104,11 @@ class LiveIncidents:
             (F.min("first_block") - self._gap).alias("low"),
             (F.max("last_block") + self._gap).alias("high"),
         )
+        (oldest,) = whales.agg(F.min("block_number")).first()
+        if oldest is None:
+            return
         touched = (
-            self._incidents.read(matching=reach)
+            self._incidents.read(first_position=oldest - self._gap)
             .join(reach, "wallet_address")
             .where((F.col("last_block") >= F.col("low")) & (F.col("first_block") <= F.col("high")))
         )

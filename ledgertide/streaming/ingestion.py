@@ -1,17 +1,21 @@
 """Streams from node deliveries into tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgertide.functions.chain import in_block_range
 from ledgertide.operators import blocks
+from ledgertide.operators.audit import saved_counts
 from ledgertide.operators.overview import whale_alerts
 from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources import schemas
+from ledgertide.sources.chain_head import HeadReader, stream_chain
+from ledgertide.sources.nodes import Transport
 from ledgertide.sources.tables import SMALL_BUCKET_BLOCKS, Batch, BlockTable, Table
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.running import for_each_batch
@@ -27,31 +31,65 @@ def start_ingestion(
     threshold: float = WHALE_THRESHOLD,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Append the transactions, transfers, whale alerts and rejects of every delivery.
+    """Append the transactions, transfers, whale alerts, counts and rejects of every delivery.
 
     A block that is delivered twice is stored twice, until `compact_warehouse` or `merge_feed`
-    settles it; only its header is replaced. The checkpoint lies in the warehouse under the name
-    of the `source`, so starting again on the same root resumes.
+    settles it; only its header is replaced. Small files are merged on the way. The checkpoint lies
+    in the warehouse under the name of the `source`, so starting again on the same root resumes.
     """
 
     def store(parsed: DataFrame, batch: Batch) -> None:
-        transfers = blocks.decode_transfers(parsed, token)
-        headers = blocks.best_deliveries(parsed)
+        def append(table: Table, rows: DataFrame) -> None:
+            table.append(rows, batch)
+            table.merge_fragments()
+
+        def replace_headers() -> None:
+            table, headers = warehouse.headers, blocks.best_deliveries(parsed)
+            table.replace_blocks(headers, headers, batch)
+            table.merge_fragments()
+
+        transactions = blocks.flatten_transactions(parsed, "block_hash")
+        transfers = blocks.decode_transfers(parsed, token, "block_hash")
+        versions = blocks.readable(parsed)
         run_together(
             parsed.sparkSession,
-            lambda: warehouse.transactions.append(blocks.flatten_transactions(parsed), batch),
-            lambda: warehouse.transfers.append(transfers, batch),
-            lambda: warehouse.alerts.append(whale_alerts(transfers, threshold), batch),
-            lambda: warehouse.headers.replace_blocks(headers, headers, batch),
-            lambda: warehouse.rejects.append(blocks.rejected_records(parsed, token), batch),
+            lambda: append(warehouse.transactions, transactions),
+            lambda: append(warehouse.transfers, transfers),
+            lambda: append(warehouse.alerts, whale_alerts(transfers, threshold, "block_hash")),
+            lambda: append(warehouse.block_counts, saved_counts(versions, transactions, transfers)),
+            lambda: append(warehouse.rejects, blocks.rejected_records(parsed, token)),
+            replace_headers,
         )
-        for small_table in (warehouse.headers, warehouse.alerts, warehouse.rejects):
-            small_table.merge_fragments()
 
-    height = F.coalesce("block_number", "requested_block")
-    wanted = height.isNull() | in_block_range(height, start_block, None)
-    parsed = blocks.parse_deliveries(deliveries).where(wanted)
-    return for_each_batch(parsed, store, warehouse.path(f"_checkpoints/{source}"), drain)
+    parsed = blocks.in_height_range(blocks.parse_deliveries(deliveries), start_block, None)
+    return for_each_batch(parsed, store, warehouse.checkpoint(source), drain)
+
+
+def follow_chain(
+    warehouse: Warehouse,
+    endpoints: Sequence[str],
+    transport: Transport,
+    read_head: HeadReader,
+    *,
+    first_block: int | None = None,
+    confirmations: int = 0,
+    token: Token = MAINNET_USDT,
+    threshold: float = WHALE_THRESHOLD,
+    drain: bool = False,
+) -> StreamingQuery:
+    """Ingest every block that the nodes add to the chain, once, across any stops and restarts."""
+    deliveries = stream_chain(
+        warehouse.spark,
+        endpoints,
+        transport,
+        read_head,
+        checkpoint=warehouse.checkpoint("chain"),
+        first_block=first_block,
+        confirmations=confirmations,
+    )
+    return start_ingestion(
+        deliveries, warehouse, source="chain", token=token, threshold=threshold, drain=drain
+    )
 
 
 class LiveTransfers:
@@ -80,6 +118,7 @@ class LiveTransfers:
             lambda: self._replace_older(blocks.best_deliveries(blocks.complete(parsed)), batch),
             lambda: self.rejects.append(blocks.rejected_records(parsed, self._token), batch),
         )
+        self.rejects.merge_fragments()
 
     def _replace_older(self, offered: DataFrame, batch: Batch) -> None:
         # Each block has one row without a log index, to remember a winner without transfers.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgertide.plans.staging import cached
 from ledgertide.session import is_local
 from ledgertide.settings import POLL_SECONDS
+from ledgertide.sources.folders import Folder
 from ledgertide.sources.tables import Batch
 
 # State without a watermark grows with the chain, so it belongs on disk rather than on the heap.
@@ -39,12 +40,27 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    begun, finished = (
+        max(filter(str.isdigit, Folder(spark, f"{checkpoint}/{log}").names()), key=int, default="")
+        for log in ("offsets", "commits")
+    )
+    return begun != finished
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, drain: bool
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if drain else {"processingTime": f"{POLL_SECONDS} seconds"}
-    with _STARTING, _stream_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def start() -> StreamingQuery:
+        with _STARTING, _stream_defaults(spark):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    # Spark drains a Python source with a single batch, which after a stop is the unfinished one.
+    if drain and _has_unfinished_batch(spark, checkpoint):
+        start().awaitTermination()
+    return start()
 
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, drain: bool) -> StreamingQuery:
@@ -53,24 +69,62 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, drain: bool)
     return _start(stream.sparkSession, writer, checkpoint, drain)
 
 
-def for_each_batch(
+def write_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
+    write: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     drain: bool,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass every micro-batch that has rows to `handle`, computed once however often it is used.
+    """Pass every micro-batch to `write`, which uses its rows once.
 
     After a stop the last batch may come again. Tables ignore a `Batch` they have taken already.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(rows, Batch(stream_id or checkpoint, number))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return _start(stream.sparkSession, writer, checkpoint, drain)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    drain: bool,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like `write_batches`, but only batches with rows, each computed once however often used."""
+
+    def run(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             # Counting runs every partition, which a stateful stream needs even on a replay.
             if rows.count():
-                handle(rows, Batch(stream_id or checkpoint, number))
+                handle(rows, batch)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    return _start(stream.sparkSession, writer, checkpoint, drain)
+    return write_batches(stream, run, checkpoint, drain, output_mode)
+
+
+class StreamChain:
+    """Streams that each feed the next. They are awaited and stopped as one."""
+
+    def __init__(self, drain: bool, *starts: Callable[[], StreamingQuery]):
+        self._queries = []
+        for start in starts:
+            if drain and self._queries:
+                self._queries.pop().awaitTermination()
+            self._queries.append(start())
+
+    def awaitTermination(self) -> None:
+        """Wait until one of them ends, stop the others, and raise its error if it had one."""
+        try:
+            while not any(query.awaitTermination(1) for query in self._queries):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()

@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.amounts import total
 from ledgertide.operators import overview, wallets
-from ledgertide.operators.transfers import CHAIN_ORDER, parties
+from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.plans.joins import stack
-from ledgertide.sources.tables import Batch, KeyedTable, Table
+from ledgertide.sources.additions import stream_additions
+from ledgertide.sources.tables import Batch, Table
 from ledgertide.streaming.copies import for_new_transfers
-from ledgertide.streaming.running import for_each_batch
+from ledgertide.streaming.keyed import KeyedTable
+from ledgertide.streaming.running import StreamChain, for_each_batch
 
 
 class LiveKpis:
@@ -86,7 +88,11 @@ class LiveTopSenders:
 
 
 class LiveBalances:
-    """Every wallet's net position, with each transfer counted exactly once."""
+    """Every wallet's net position, with each transfer counted exactly once.
+
+    One stream drops copies and sums each batch by wallet. A second adds those changes to the
+    balances in Spark's state store, so a batch touches only its own wallets.
+    """
 
     _SCHEMA = """
         wallet_address string, usdt_received decimal(38,6), usdt_sent decimal(38,6),
@@ -94,15 +100,22 @@ class LiveBalances:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._wallets = KeyedTable(spark, f"{folder}/balances", self._SCHEMA, ["wallet_address"])
+        self._changes = Table(spark, f"{folder}/changes", self._SCHEMA)
         self._folder = folder
 
-    def start(self, transfers: DataFrame, drain: bool = False) -> StreamingQuery:
+    def start(self, transfers: DataFrame, drain: bool = False) -> StreamChain:
         moves = transfers.select(*CHAIN_ORDER, "from_address", "to_address", "amount")
-        return for_new_transfers(moves, self._add, self._folder, drain)
+        changes = stream_additions(transfers.sparkSession, self._changes.path, self._SCHEMA)
+        balances, checkpoint = wallets.summed_balances(changes), f"{self._folder}/_sums_checkpoint"
+        return StreamChain(
+            drain,
+            lambda: for_new_transfers(moves, self._note_changes, self._folder, drain),
+            lambda: for_each_batch(balances, self._wallets.upsert, checkpoint, drain, "update"),
+        )
 
     def read(self) -> DataFrame:
         return self._wallets.read()
 
-    def _add(self, new_transfers: DataFrame, batch: Batch) -> None:
-        affected = self._wallets.read(matching=parties(new_transfers))
-        self._wallets.upsert(wallets.updated_balances(affected, new_transfers), batch)
+    def _note_changes(self, new_transfers: DataFrame, batch: Batch) -> None:
+        self._changes.append(wallets.balance_changes(new_transfers), batch)
+        self._changes.merge_fragments()

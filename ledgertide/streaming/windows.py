@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertide.functions.amounts import is_whale, total
+from ledgertide.functions.chain import floor_divide
 from ledgertide.operators import blocks
 from ledgertide.plans.concurrency import run_together
 from ledgertide.plans.joins import stack
 from ledgertide.plans.ranking import top_per_group
 from ledgertide.plans.staging import cached
-from ledgertide.settings import MAINNET_USDT, Token
+from ledgertide.settings import MAINNET_USDT, POLL_SECONDS, Token
 from ledgertide.sources import schemas
-from ledgertide.sources.tables import Batch, KeyedTable, Table
+from ledgertide.sources.tables import Batch, Table
+from ledgertide.streaming.keyed import KeyedTable
 from ledgertide.streaming.running import for_each_batch
 
 WINDOW_LENGTH = "10 minutes"
@@ -42,8 +44,13 @@ class LiveVolumeWindows:
     """
 
     def __init__(self, spark: SparkSession, folder: str, token: Token = MAINNET_USDT):
-        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["window_start"])
-        self._counted = KeyedTable(spark, f"{folder}/counted_blocks", _COUNTED, ["block_number"])
+        start_in_blocks = F.zeroifnull(floor_divide(F.unix_seconds("window_start"), POLL_SECONDS))
+        self._windows = KeyedTable(
+            spark, f"{folder}/windows", _WINDOWS, ["window_start"], start_in_blocks
+        )
+        self._counted = KeyedTable(
+            spark, f"{folder}/counted_blocks", _COUNTED, ["block_number"], F.col("block_number")
+        )
         self.late = Table(spark, f"{folder}/late", _LATE)
         self._checkpoint = f"{folder}/_checkpoint"
         self._token = token
@@ -63,6 +70,7 @@ class LiveVolumeWindows:
             lambda: self._count(delivered.where(~is_late), batch),
             lambda: self.late.append(delivered.where(is_late), batch),
         )
+        self.late.merge_fragments()
 
     def _count(self, timely: DataFrame, batch: Batch) -> None:
         delivery = ("block_number", "delivery_id", "block_time")
@@ -79,14 +87,14 @@ class LiveVolumeWindows:
             )
         )
         # Whatever was counted for these heights is taken out, and their first deliveries put in.
-        previous = self._counted.read(matching=timely)
+        previous = self._counted.read_at(timely)
         withdrawn = previous.withColumns({name: -F.col(name) for name in _FIGURES})
         firsts = top_per_group(stack(offered, previous), ["block_number"], ["delivery_id"], 1)
         with cached(firsts):
             window = F.window("block_time", WINDOW_LENGTH, WINDOW_SLIDE)
             changes = stack(firsts, withdrawn).withColumn("window_start", window["start"])
             windows = (
-                stack(changes, self._windows.read(matching=changes))
+                stack(changes, self._windows.read_at(changes))
                 .groupBy("window_start")
                 .agg(*(F.sum(name).alias(name) for name in _FIGURES))
             )

@@ -8,8 +8,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from ledgertide.jobs.dashboard import overview_panels, wallet_totals
 from ledgertide.jobs.maintenance import import_tables
-from ledgertide.plans import joins
+from ledgertide.plans import joins, staging
 from ledgertide.queries import compliance, dashboard, ingestion, trails, wallets
 from ledgertide.queries.defaults import TRADING_DESK
 from ledgertide.sources.dataset import Dataset
@@ -83,6 +84,16 @@ def test_net_flows_scan_each_table_once(spark, tangled_dir):
     assert executed_plan(trails.transaction_net_flows(spark, tangled_dir)).count("FileScan") == 2
 
 
+def test_the_dashboards_figures_and_leaderboards_share_one_scan_per_table(spark, tangled_dir):
+    data = Dataset(spark, tangled_dir)
+    with patch("ledgertide.jobs.dashboard.stage", wraps=staging.stage) as staged:
+        totals = wallet_totals(data.transactions, data.transfers)
+    scans = [plan(call.args[0], "simple").count("FileScan") for call in staged.call_args_list]
+    assert scans == [1, 1]
+    for panel in overview_panels(*totals, data.entities).values():
+        assert not re.search("eth_transactions|token_transfers", " ".join(panel.inputFiles()))
+
+
 def test_a_hot_group_is_cut_to_its_top_rows_before_the_shuffle(spark, tangled_dir):
     text = plan(wallets.top_counterparties(spark, tangled_dir), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", text)

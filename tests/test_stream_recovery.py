@@ -19,6 +19,7 @@ STOPS = [
     ("stream_top_senders", None),
     ("stream_wallet_balances", None),
     ("stream_wallet_balances", "seen"),
+    ("stream_wallet_balances", "balances"),
     ("stream_whale_incidents", None),
     ("stream_whale_incidents", "seen"),
     ("stream_block_stats", "block_stats"),

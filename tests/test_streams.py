@@ -6,11 +6,10 @@ from ledgertide.jobs.loading import block_totals
 from ledgertide.queries import live
 from ledgertide.queries.defaults import TOKEN
 from ledgertide.queries.definitions import sql_definition
-from ledgertide.sources.chain_head import stream_chain
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import land, stream_landed
 from ledgertide.sources.warehouse import Warehouse
-from ledgertide.streaming.ingestion import LiveTransfers, start_ingestion
+from ledgertide.streaming.ingestion import LiveTransfers, follow_chain, start_ingestion
 from ledgertide.streaming.windows import LiveVolumeWindows
 from tests.builders import (
     address,
@@ -70,14 +69,15 @@ def test_following_the_chain_starts_at_its_head_and_then_misses_nothing(spark, t
     warehouse = Warehouse(spark, str(tmp_path))
 
     def follow(heads: dict[str, int]) -> None:
-        deliveries = stream_chain(
-            spark,
+        follow_chain(
+            warehouse,
             ["down", "up"],
             lambda endpoint, request, timeout: {"up": replies}[endpoint][request["block_number"]],
             lambda endpoint, timeout: heads[endpoint],
             confirmations=1,
-        )
-        start_ingestion(deliveries, warehouse, token=TOKEN, drain=True).awaitTermination()
+            token=TOKEN,
+            drain=True,
+        ).awaitTermination()
 
     with pytest.raises(Exception, match="none of the 2 endpoints"):
         follow({})
@@ -89,6 +89,22 @@ def test_following_the_chain_starts_at_its_head_and_then_misses_nothing(spark, t
     assert values(warehouse.rejects.read(), "block_number", "reason") == [(12, "no_reply")]
 
 
+def test_a_restart_on_a_lagging_node_stores_no_block_twice(spark, tmp_path):
+    replies = {block: payload(block, logs=[raw_log(0)]) for block in range(100, 108)}
+    warehouse = Warehouse(spark, str(tmp_path))
+    for head in (105, 102, 107):
+        follow_chain(
+            warehouse,
+            ["node"],
+            lambda endpoint, request, timeout: replies[request["block_number"]],
+            lambda endpoint, timeout, head=head: head,
+            first_block=100,
+            token=TOKEN,
+            drain=True,
+        ).awaitTermination()
+    assert sorted(values(warehouse.transfers.read(), "block_number")) == list(replies)
+
+
 def test_a_late_whale_unites_two_incidents(spark, tmp_path):
     def incidents_after(*blocks: int) -> list:
         whales = [transfer(block, 0, address(1), address(2), 50_000) for block in blocks]

@@ -1,11 +1,17 @@
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgertide.plans.staging import scratch_folder, stage_measured
+from ledgertide.plans.staging import release, scratch_folder, stage, stage_measured
+from ledgertide.sources import tables
 from ledgertide.sources.dataset import Dataset
-from ledgertide.sources.tables import Batch, BlockTable, KeyedTable, Table, publish, read_published
+from ledgertide.sources.tables import Batch, BlockTable, Table, publish, read_published
+from ledgertide.streaming.keyed import KeyedTable
 from tests.builders import address, transfer, values, write_tables
 from tests.faults import stopped_before_commit_to
 
@@ -101,20 +107,70 @@ def test_only_fragmented_buckets_are_merged(spark, tmp_path, rows):
     for blocks in ((1, 11), (1, 12), (2,)):
         table.append(rows("a", *blocks))
     before = held(table)
-    table.merge_fragments(max_folders=2)
+    with patch.object(tables, "MERGED_AT_ONCE", 3):
+        table.merge_fragments()
     assert held(table) == before
     assert sorted(folder[-1] for folder in table.folders()) == ["0", "1", "1"]
 
 
+def test_merging_small_folders_leaves_a_large_one_alone(spark, tmp_path, rows):
+    table = BlockTable(spark, str(tmp_path), SCHEMA)
+    table.append(spark.range(60_000).selectExpr("id AS block_number", "sha(string(id)) AS note"))
+    (large,) = table.folders()
+    for block in range(tables.MERGED_AT_ONCE):
+        table.append(rows("a", block))
+        table.merge_fragments()
+    assert len(table.folders()) == 2 and large in table.folders()
+    assert table.read().count() == 60_000 + tables.MERGED_AT_ONCE
+
+
+def test_racing_writers_lose_no_commit(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+
+    def commit(number: int) -> None:
+        (tmp_path / f"write-{number}").mkdir()
+        table._commit([], [], [f"write-{number}"], None)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit, range(80)))
+    assert len(table.folders()) == table.version() == 80
+
+
+def test_a_derived_table_redoes_only_what_changed(spark, tmp_path, rows):
+    source, derived = (BlockTable(spark, str(tmp_path / name), SCHEMA, 10) for name in "ab")
+
+    def folders_after(recipe: str) -> set[str]:
+        derived.derive_from(source, lambda found: found.withColumn("note", F.lit(recipe)), recipe)
+        return set(derived.folders())
+
+    source.append(rows("a", 1, 11))
+    first = folders_after("x")
+    source.append(rows("a", 12))
+    assert [folder[-1] for folder in first & folders_after("x")] == ["0"]
+    assert not first & folders_after("y")
+    assert held(derived) == [(1, "y"), (11, "y"), (12, "y")]
+
+
+def test_a_keyed_lookup_opens_only_the_buckets_it_needs(spark, tmp_path, rows):
+    position = F.col("block_number") * tables.BUCKET_BLOCKS
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], position)
+    table.upsert(rows("a", 1, 2, 3), Batch("s", 0))
+    table.upsert(rows("b", 1, 3), Batch("s", 1))
+    for found in (table.read_at(rows("", 3)), table.read(3 * tables.BUCKET_BLOCKS)):
+        assert values(found) == [(3, "b")]
+        assert all("block_bucket=3" in path for path in found.inputFiles())
+
+
+@patch.object(tables, "MERGED_AT_ONCE", 3)
 def test_upserts_and_deletions_survive_folding(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["block_number"], F.col("block_number"))
     table.upsert(rows("a", 1, 2, 3), Batch("s", 0))
     table.upsert(rows("b", 2), Batch("s", 1), deleted=rows("", 3))
     assert held(table) == [(1, "a"), (2, "b")]
     table.upsert(rows("c", 3), Batch("s", 2), deleted=rows("", 1))
     table.upsert(rows("d", 2), Batch("s", 3))
     assert held(table) == [(2, "d"), (3, "c")]
-    assert values(table.read(matching=rows("", 1, 2))) == [(2, "d")]
+    assert values(table.read_at(rows("", 1, 2))) == [(2, "d")]
 
 
 def test_a_published_table_keeps_its_columns_when_empty(spark, tmp_path, rows):
@@ -136,6 +192,11 @@ def test_sql_parameters_are_only_ever_values(spark, tmp_path):
     assert not spark.catalog.tableExists("token_transfers")
 
 
+def test_sql_runs_with_the_callers_settings(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert values(Dataset(spark, str(tmp_path)).sql("SELECT current_timezone()")) == ["Asia/Tokyo"]
+
+
 def test_a_plain_parquet_folder_is_read_as_an_export(spark, tangled_dir, tmp_path):
     exported = Dataset(spark, tangled_dir)
     exported.raw("token_transfers").write.parquet(str(tmp_path / "token_transfers"))
@@ -156,6 +217,16 @@ def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark, rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_releasing_removes_a_staged_folder_and_nothing_else(spark, tmp_path, rows):
+    stored = publish(rows("a", 1), str(tmp_path / "stored"))
+    staged = stage(stored)
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    release(staged.select("note"))
+    assert folder.exists()
+    release(stored, staged)
+    assert stored.count() == 1 and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="test", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
