@@ -8,7 +8,7 @@ That can be undone exactly, and leaves every other text as it is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.llm.columns import running_totals, whole_text
+from ledgertide.llm.columns import excerpts, running_totals, whole_text
 from ledgertide.plans.joins import skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
 from ledgertide.plans.staging import stage_measured
@@ -32,6 +32,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat logs (`conv_id`, `turn`, `role`, `text`) as trees: each row answers the one before.
 
     Every row becomes a message. Null turns come last, and equal turns go by role and then text.
+    One task sorts a conversation, which will become a single row anyway.
     """
     rows = turns.select(
         "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
@@ -192,8 +193,5 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-
-    def part(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-
-    return F.array_join(F.transform(loss_spans, part), "")
+    parts = excerpts(formatted, loss_spans["start"], loss_spans["end"])
+    return F.array_join(F.transform(parts, unescape), "")

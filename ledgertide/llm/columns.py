@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RUN = 512
+_UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -53,6 +54,22 @@ def running_totals(values: Column) -> Column:
     return let(let(values, cut), join)
 
 
+def excerpts(text: Column, starts: Column, ends: Column) -> Column:
+    """The parts of a text between two arrays of code point offsets; empty where they cross.
+
+    `substring` would count through UTF-8 from the beginning for each part, so this cuts UTF-32.
+    """
+
+    def cut(wide: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            units = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_UTF32_MARK), units), "UTF-32")
+
+        return F.zip_with(starts, ends, part)
+
+    return let(F.encode(text, "UTF-32"), cut)
+
+
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """About `size` rows, or all if there are fewer. The same keys are drawn in every run."""
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), max(rows.count(), 1)) < size)

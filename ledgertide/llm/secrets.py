@@ -14,7 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.llm.columns import bounded_sample, let, row_key, running_totals, whole_text
+from ledgertide.llm.columns import (
+    bounded_sample,
+    excerpts,
+    let,
+    row_key,
+    running_totals,
+    whole_text,
+)
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "random")
@@ -257,7 +264,7 @@ def redact_secrets(
         # With starts and ends sorted apart, what lies from one end to the next start is clear.
         ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
         starts = F.concat(spans["start"], F.array(F.length(text)))
-        gaps = F.zip_with(ends, starts, lambda end, start: F.substring(text, end + 1, start - end))
+        gaps = excerpts(text, ends, starts)
         kept = F.filter(gaps, lambda gap, n: (gap != "") | (n == 0) | (n == F.size(spans)))
         return F.when(F.size(spans) > 0, F.array_join(kept, placeholder))
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ledgertide.llm.columns import bounded_sample, running_totals
+from ledgertide.llm.columns import bounded_sample, excerpts, running_totals
 from ledgertide.llm.queries import PACKING_TOKENIZER, RECORD_TOKENIZER, tokenizer_file
 from ledgertide.llm.texts import Words, folded_words, runs_of
 from ledgertide.llm.tokens import Encoder
@@ -82,6 +82,12 @@ def test_running_totals_of_empty_short_and_long_arrays(spark):
     assert totals == [list(accumulate(range(n))) for n in lengths]
 
 
+def test_excerpts_count_code_points_and_keep_byte_order_marks(spark):
+    text, starts, ends = "\ufeffa\U0001f600\ufeffé", [0, 2, 3, 4, 5], [2, 3, 5, 1, 5]
+    (parts,) = values(spark.range(1).select(excerpts(F.lit(text), F.lit(starts), F.lit(ends))))
+    assert parts == [text[start:end] for start, end in zip(starts, ends, strict=True)]
+
+
 def test_a_sample_has_about_its_size_however_rows_are_partitioned(spark):
     def drawn(rows: int, partitions: int) -> list[int]:
         return values(bounded_sample(spark.range(0, rows, 1, partitions), F.col("id"), 500))
