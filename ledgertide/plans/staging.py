@@ -71,12 +71,13 @@ def stage_measured(rows: DataFrame, measure: Column | None = None) -> tuple[Data
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, not at some later clean-up."""
-    before = spark.conf.get(_FREE_SHUFFLES)
+    was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 @contextmanager
