@@ -4,6 +4,7 @@ Edges have the string columns `src` and `dst`. Results map each `node` to a `roo
 node that stands for its component.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -39,31 +40,32 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     Each task contracts whatever its share of the edges connects. A node that got different roots
     in different tasks links those roots, and they form the next, smaller graph. Edges are shared
     out by their end with the higher draw, so each level removes at least a quarter of the nodes
-    on average, and usually nearly all.
+    on average, and usually nearly all. The later levels use only as many tasks as they can fill.
     """
     contract = partial(kernels.local_roots, max_edges=task_edges)
-    levels = []
+    levels, shares = [], 2**62
     for level in count():
         draws = {"src_draw": _draw("src", level), "dst_draw": _draw("dst", level)}
         # The full sort makes a task that is run again cut its edges in the same places.
         shared_out = (
             edges.select("src", "dst")
             .withColumns(draws)
-            .withColumn("share", F.greatest(*draws))
+            .withColumn("share", F.pmod(F.greatest(*draws), shares))
             .hint("rebalance", "share")
-            .sortWithinPartitions("share", *draws)
+            .sortWithinPartitions(F.greatest(*draws), *draws)
         )
         # A node has at most one root for every `task_edges` edges or task, whatever its degree.
-        roots, undecided = stage_measured(
+        roots, link_count = stage_measured(
             shared_out.mapInArrow(contract, _ROOTS)
             .groupBy("node")
             .agg(F.collect_set("root").alias("roots"))
             .withColumn("root", F.array_min("roots")),
-            F.count_if(F.size("roots") > 1),
+            F.sum(F.size("roots") - 1),
         )
         levels.append(roots)
-        if not undecided:
+        if not link_count:
             break
+        shares = math.ceil(link_count / task_edges)
         links = roots.select(F.col("root").alias("src"), F.explode("roots").alias("dst"))
         edges = links.where(F.col("src") != F.col("dst")).distinct()
 
