@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.llm.columns import row_key, whole_text
+from ledgertide.llm.columns import whole_text
 from ledgertide.llm.texts import (
     Words,
     covered,
@@ -127,7 +127,7 @@ class _Anchoring:
 
 
 def _shared_anchors(texts: DataFrame, steps: _Anchoring) -> DataFrame:
-    """For each document, the positions of its anchors that also occur somewhere else."""
+    """For each distinct text, the positions of its anchors that also occur somewhere else."""
     # An anchor has at most one unsalted row for each slice of text.
     is_shared = F.col("known") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     return (
@@ -140,15 +140,14 @@ def _shared_anchors(texts: DataFrame, steps: _Anchoring) -> DataFrame:
 
 
 def _first_windows(anchored: DataFrame, steps: _Anchoring) -> DataFrame:
-    """For each document, the positions of its extended windows that occur nowhere earlier."""
+    """For each distinct text, the places of its extended windows that occur nowhere earlier."""
     windows = "digest long, more_digest int, rank long, key long, position int"
     return (
-        anchored.withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
-        .mapInArrow(steps.windows, windows)
+        anchored.mapInArrow(steps.windows, windows)
         .groupBy("digest", "more_digest")
         .agg(F.min(F.struct("rank", "key", "position")).alias("first"))
         .groupBy("first.key")
-        .agg(F.collect_list("first.position").alias("firsts"))
+        .agg(F.collect_list(F.struct("first.rank", "first.position")).alias("firsts"))
     )
 
 
@@ -171,11 +170,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
         raise ValueError("a window needs at least one word")
     longest_period = max(1, window - _MIN_ANCHOR_WORDS + 1)
     steps = _Anchoring(window, max(p for p in DIFFERENCE_COVERS if p <= longest_period))
-    texts = documents.select(
-        F.col("doc_id").cast("long"), whole_text().alias("text"), row_key().alias("key")
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # Copies share a key. They meet in the join, and their windows are combined before the shuffle.
+    texts = texts.withColumns(
+        {"key": F.xxhash64("text"), "rank": F.coalesce("doc_id", F.lit(2**63 - 1))}
     )
     with freeing_shuffles(documents.sparkSession):
         shared = stage(_shared_anchors(texts, steps))
         firsts = stage(_first_windows(texts.join(shared, "key"), steps))
     marked = texts.join(shared.join(firsts, "key", "left"), "key", "left")
-    return marked.mapInArrow(steps.cut, "doc_id long, text string, n_words long, n_removed long")
+    own_firsts = F.filter("firsts", lambda first: first["rank"] == F.col("rank"))["position"]
+    return marked.withColumn("firsts", own_firsts).mapInArrow(
+        steps.cut, "doc_id long, text string, n_words long, n_removed long"
+    )
