@@ -25,6 +25,7 @@ from ledgertide.llm.texts import (
     strings_at,
     window_hashes,
 )
+from ledgertide.plans.joins import skewed_join
 from ledgertide.plans.staging import freeing_shuffles, stage
 
 WINDOW_WORDS = 20
@@ -178,7 +179,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     with freeing_shuffles(documents.sparkSession):
         shared = stage(_shared_anchors(texts, steps))
         firsts = stage(_first_windows(texts.join(shared, "key"), steps))
-    marked = texts.join(shared.join(firsts, "key", "left"), "key", "left")
+    marked = skewed_join(texts, shared.join(firsts, "key", "left"), "key", "left")
     own_firsts = F.filter("firsts", lambda first: first["rank"] == F.col("rank"))["position"]
     return marked.withColumn("firsts", own_firsts).mapInArrow(
         steps.cut, "doc_id long, text string, n_words long, n_removed long"
