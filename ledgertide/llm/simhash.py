@@ -198,10 +198,13 @@ def drop_near_copies(
     and of rows that agree in both, any one stays.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
-    kept = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
+    leaders = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
+    rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    # With plain numbers as keys, the join reuses the shuffle that drops repeated rows.
+    keys = {"id": F.zeroifnull("identity.doc_id"), "key": F.col("identity.key")}
     return (
-        documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        .dropDuplicates(["identity"])
-        .join(kept, "identity", "left_semi")
+        rows.withColumns(keys)
+        .dropDuplicates(list(keys))
+        .join(leaders.withColumns(keys), list(keys), "left_semi")
         .select("row.*")
     )

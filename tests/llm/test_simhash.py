@@ -57,6 +57,12 @@ def test_no_link_is_lost_wherever_bits_differ_or_values_are_crowded(spark, max_d
     assert smallest_reachable(prints, links) == smallest_reachable(prints, close)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    simhash.drop_near_copies(queries.read_table(spark, sample_dir)).explain()
+    assert capsys.readouterr().out.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(2000, 1), prose(50, 2)
     rows = [(None, text), (7, text), (5, f"{text} more"), (5, f"{text} more"), (5, other)]
