@@ -5,16 +5,21 @@ texts, a marker gets a backslash after its `<`, and so does one that already has
 That can be undone exactly, and leaves every other text as it is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.llm.columns import excerpts, running_totals, whole_text
-from ledgertide.plans.joins import skewed_join, stack
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
-from ledgertide.plans.staging import stage_measured
+from ledgertide.plans.staging import freeing_shuffles, release, stage, stage_measured
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
+# The texts of a tree with more rows than this are spread over many tasks.
+SMALL_TREE_ROWS = 256
+
 _MARKER_TAIL = r"(\\*(?:/?turn|text)>)"
 
 
@@ -28,112 +33,143 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _MARKER_TAIL, "<$1")
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Flat logs (`conv_id`, `turn`, `role`, `text`) as trees: each row answers the one before.
-
-    Every row becomes a message. Null turns come last, and equal turns go by role and then text.
-    One task sorts a conversation, which will become a single row anyway.
-    """
-    rows = turns.select(
-        "conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text")
-    )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(in_order)).select(
-        "conv_id",
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
+def _tree() -> Column:
+    """A conversation's key. Structs are equal even where their fields are null."""
+    return F.struct("conv_id").alias("tree")
 
 
 def _address(message: str) -> Column:
-    """A message's key. Structs are equal even where their fields are null."""
     return F.struct("conv_id", F.col(message).alias("id"))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    rows = messages.select(
-        "conv_id",
-        "message_id",
-        "parent_id",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-        F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-    )
-    order = F.desc_nulls_last("score"), "parent_id", "role", "text"
-    return top_per_group(rows, ["conv_id", "message_id"], order, 1).select(
-        _address("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _address("parent_id")).alias("above"),
-        "role",
-        "text",
-        "score",
-    )
+def _spoken() -> list[Column]:
+    return [whole_text(name).alias(name) for name in ("role", "text")]
 
 
-def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _rooted(levels: list[DataFrame]) -> DataFrame:
+    return stack(*levels).where(F.isnull("above"))
+
+
+def _climb(links: DataFrame) -> list[DataFrame]:
     """Follow all messages up to their roots by self-joins that double the distance each time.
 
-    Returns the messages that reach a root, with the `depth`, `total` score and `scored` messages
-    of their path, and for k from 0 the tables that lead from a `node` to the one 2^k `above` it.
+    Staged table k leads from a `node` to the one 2^k `above` it. Where that is null, the row is
+    the node's last, and has the `depth`, `total` score and `scored` messages of its whole path.
     """
     is_open = F.col("above").isNotNull()
     tally = F.array(F.count_if(is_open), F.count_if(~is_open))
-    start = nodes.select(
-        "node",
-        "above",
+    start = links.select(
+        _address("message_id").alias("node"),
+        F.when(F.col("parent_id").isNotNull(), _address("parent_id")).alias("above"),
         F.lit(1).cast("long").alias("depth"),
         F.coalesce("score", F.lit(0.0)).alias("total"),
         F.col("score").isNotNull().cast("long").alias("scored"),
     )
+    sums = [
+        (F.col(name) + F.coalesce(f"up.{name}", F.lit(0))).alias(name)
+        for name in ("depth", "total", "scored")
+    ]
     level, (still_open, _) = stage_measured(start, tally)
-    rooted, jumps = [], []
+    levels = [level]
     while still_open:
-        jumps.append(level.where(is_open).select("node", "above"))
-        further = stack(level, *rooted).select(
+        climbing = level.where(is_open)
+        further = stack(climbing, _rooted(levels)).select(
             F.col("node").alias("above"), F.struct("above", "depth", "total", "scored").alias("up")
         )
-        sums = [
-            (F.col(name) + F.coalesce(f"up.{name}", F.lit(0))).alias(name)
-            for name in ("depth", "total", "scored")
-        ]
-        rooted.append(level.where(~is_open))
         level, (still_open, arrived) = stage_measured(
-            level.where(is_open).join(further, "above", "left").select("node", "up.above", *sums),
-            tally,
+            climbing.join(further, "above", "left").select("node", "up.above", *sums), tally
         )
+        levels.append(level)
         # While any path is unfinished, some path ends in every pass. What is left goes in circles.
         if not arrived:
             break
-    return stack(level.where(~is_open), *rooted), jumps
-
-
-def _best_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
-    """One row per `node` on a chosen path, with the path's `branch` and the node's `depth`."""
-    rooted, jumps = _climb(nodes)
-    answered = jumps[0].select(F.col("above").alias("node")).distinct() if jumps else None
-    leaves = (rooted.join(answered, "node", "left_anti") if jumps else rooted).select(
-        "node", "node.conv_id", "depth", F.try_divide("total", "scored").alias("score")
+    return levels
+
+
+def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
+    """One staged row per `node` on a chosen path, with its `tree`, `branch` and `depth`."""
+    levels = _climb(links)
+    jumps = [level.select("node", "above").where(F.isnotnull("above")) for level in levels]
+    answered = jumps[0].select(F.col("above").alias("node")).distinct()
+    leaves = (
+        _rooted(levels)
+        .join(answered, "node", "left_anti")
+        .select("node", "node.conv_id", "depth", F.try_divide("total", "scored").alias("score"))
     )
     order = F.desc_nulls_last("score"), F.desc("depth"), "node"
     chosen = top_per_group(leaves, ["conv_id"], order, 2**31 - 1 if branches is None else branches)
     branch = F.struct(
         "conv_id", F.col("node.id").alias("leaf_id"), F.col("place").alias("rank"), "score"
     )
-    paths = chosen.select(branch.alias("branch"), "node", "depth")
+    paths = chosen.select(_tree(), branch.alias("branch"), "node", "depth")
     # Every distance from the leaf is one sum of powers of two, so each ancestor is met once.
-    for power, jump in reversed(list(enumerate(jumps))):
+    for power, jump in reversed(list(enumerate(jumps[:-1]))):
         depth_above = F.col("depth") - 2**power
         ancestor = F.struct(F.col("above").alias("node"), depth_above.alias("depth"))
         paths = (
             paths.join(jump, "node", "left")
-            .select("branch", F.inline(F.array(F.struct("node", "depth"), ancestor)))
+            .select("tree", "branch", F.inline(F.array(F.struct("node", "depth"), ancestor)))
             .where("depth > 0")
         )
+    paths = stage(paths)
+    release(*levels)
     return paths
 
 
+def _turns_by_tree(paths: DataFrame, said: DataFrame) -> DataFrame:
+    """Texts meet their paths by tree, so grouping them by branch needs no further shuffle."""
+    depths = F.map_from_entries(F.collect_list(F.struct("node", "depth")))
+    return (
+        said.join(paths.groupBy("tree", "branch").agg(depths.alias("depths")), "tree")
+        .withColumn("depth", F.try_element_at("depths", "node"))
+        .where(F.isnotnull("depth"))
+    )
+
+
+def _turns_by_message(paths: DataFrame, said: DataFrame) -> DataFrame:
+    """Texts meet their paths by message, so no task gets a whole tree."""
+    return skewed_join(paths, said.drop("tree"), "node")
+
+
+def _large_trees(messages: DataFrame) -> DataFrame:
+    sizes = messages.groupBy("conv_id").count()
+    return broadcast_if_small(stage(sizes.where(F.col("count") > SMALL_TREE_ROWS).select(_tree())))
+
+
+def _gather_turns(paths: DataFrame, messages: DataFrame, large: DataFrame) -> DataFrame:
+    """Each `branch` with its `turns` in order, by a join that suits the size of its tree."""
+    said = messages.select(_tree(), _address("message_id").alias("node"), "role", "text")
+    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns")
+
+    def gathered(join: Callable[[DataFrame, DataFrame], DataFrame], how: str) -> DataFrame:
+        sides = (skewed_join(rows, large, "tree", how) for rows in (paths, said))
+        return join(*sides).groupBy("tree", "branch").agg(turns).select("branch", "turns")
+
+    return stack(gathered(_turns_by_tree, "left_anti"), gathered(_turns_by_message, "left_semi"))
+
+
+def _apply_template(branches: DataFrame, trained_role: str) -> DataFrame:
+    def escaped(turn: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(TURN_START), escape(turn.role), F.lit(TEXT_START)).alias("opening"),
+            escape(turn.text).alias("body"),
+            (turn.role == trained_role).alias("is_trained"),
+        )
+
+    def loss_span(turn: Column, turn_end: Column) -> Column:
+        end = turn_end - len(TURN_END)
+        span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
+        return F.when(turn.is_trained, span)
+
+    written = F.transform("turns", lambda turn: F.concat(turn.opening, turn.body, F.lit(TURN_END)))
+    turn_ends = running_totals(F.transform(written, lambda turn: F.length(turn)))
+    return branches.withColumn("turns", F.transform("turns", escaped)).select(
+        "branch.*",
+        F.array_join(written, "").alias("formatted"),
+        F.array_compact(F.zip_with("turns", turn_ends, loss_span)).alias("loss_spans"),
+    )
+
+
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant"
 ) -> DataFrame:
@@ -144,40 +180,36 @@ def format_reply_trees(
     `rank` from 1, `score`, the `formatted` text and its `loss_spans`: the (`start`, `end`) in code
     points of all that `trained_role` says, as escaped.
 
-    The joins take a logarithmic number of passes and move no texts. A tree may be of any size,
-    since only a single chosen path is ever gathered in one place.
+    The self-joins take a logarithmic number of passes and move no texts. A tree may be of any
+    size, since only a single chosen path is ever gathered in one place.
 
     A null role or text is empty, and a null or NaN score does not count; paths without any rank
     last. A null `conv_id` is one more conversation. A message whose parent is null or missing is
     a root, and those in or below a cycle are on no path. Of rows with one `message_id`, the best
     scored counts. Other columns are left out, and no messages give no rows.
     """
-    nodes = _distinct_messages(messages)
-    said = nodes.select(
-        "node",
-        F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START)).alias("opening"),
-        escape(F.col("text")).alias("body"),
-        (F.col("role") == trained_role).alias("is_trained"),
-    )
-    turns = F.sort_array(F.collect_list(F.struct("depth", "opening", "body", "is_trained")))
-    written = F.transform("turns", lambda turn: F.concat(turn.opening, turn.body, F.lit(TURN_END)))
+    key, order = ["conv_id", "message_id"], [F.desc_nulls_last("score"), "parent_id"]
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    rows = messages.select(*key, "parent_id", score, *_spoken())
+    with freeing_shuffles(messages.sparkSession):
+        paths = _best_paths(top_per_group(rows, key, order, 1), branches)
+    distinct = top_per_group(rows, key, [*order, "role", "text"], 1)
+    return _apply_template(_gather_turns(paths, distinct, _large_trees(rows)), trained_role)
 
-    def loss_span(turn: Column, turn_end: Column) -> Column:
-        end = turn_end - len(TURN_END)
-        span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
-        return F.when(turn.is_trained, span)
 
-    turn_ends = running_totals(F.transform(written, lambda turn: F.length(turn)))
-    return (
-        skewed_join(_best_paths(nodes, branches), said, "node")
-        .groupBy("branch")
-        .agg(turns.alias("turns"))
-        .select(
-            "branch.*",
-            F.array_join(written, "").alias("formatted"),
-            F.array_compact(F.zip_with("turns", turn_ends, loss_span)).alias("loss_spans"),
-        )
-    )
+def format_chat_logs(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Format flat logs (`conv_id`, `turn`, `role`, `text`) as reply trees with a single branch.
+
+    Each turn answers the one before, and the result is like that of `format_reply_trees`. Every
+    row stays, even a repeated one: null turns come last, and equal turns go by role and then text.
+    """
+    rows = turns.select("conv_id", F.col("turn").alias("message_id"), *_spoken())
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id"))
+    chained = {"parent_id": F.lag("message_id").over(in_order), "score": F.lit(None).cast("double")}
+    links = rows.select("conv_id", "message_id").distinct().withColumns(chained)
+    with freeing_shuffles(turns.sparkSession):
+        paths = _best_paths(links, branches=1)
+    return _apply_template(_gather_turns(paths, rows, _large_trees(rows)), trained_role)
 
 
 def parse_turns(formatted: Column) -> Column:

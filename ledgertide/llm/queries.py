@@ -115,7 +115,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format flat chat logs, and digest the turns and the loss mask as read back from that."""
     formatted = F.col("formatted")
-    read_back = chat.format_reply_trees(chat.chain_turns(turns)).select(
+    read_back = chat.format_chat_logs(turns).select(
         "conv_id",
         chat.parse_turns(formatted).alias("turns"),
         chat.masked_text(formatted, F.col("loss_spans")).alias("trained"),

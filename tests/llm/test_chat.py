@@ -2,6 +2,7 @@
 
 import random
 from statistics import mean
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ def ranked_paths(tree: list[tuple]) -> list[list[tuple]]:
     return [path for _, path in sorted(paths)]
 
 
+# About half of these trees count as large.
+@patch.object(chat, "SMALL_TREE_ROWS", 20)
 @pytest.mark.parametrize("branches", [2, None])
 def test_chosen_paths_equal_those_of_a_walk_up_each_tree(spark, branches):
     draw, rows, expected = random.Random(4), [], []
@@ -59,7 +62,7 @@ def test_texts_full_of_markers_come_back_exactly(spark):
         for turn, role in enumerate([text, "assistant"])
     ]
     turns = spark.createDataFrame(rows, TURNS).coalesce(2)
-    assert read_back(chat.format_reply_trees(chat.chain_turns(turns))) == [
+    assert read_back(chat.format_chat_logs(turns)) == [
         (conv, 1, [(text, text), ("assistant", text)], text) for conv, text in enumerate(texts)
     ]
 
@@ -87,6 +90,18 @@ def test_orphans_cycles_repeats_and_clashing_columns(spark):
 def test_flat_logs_keep_every_row_with_null_turns_last(spark):
     rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, None, "c")]
     turns = spark.createDataFrame(rows, TURNS).coalesce(1)
-    ((_, _, said, _),) = read_back(chat.format_reply_trees(chat.chain_turns(turns)))
+    ((_, _, said, _),) = read_back(chat.format_chat_logs(turns))
     assert said == [("", "c"), ("user", "b"), ("user", "b"), ("user", "z")]
-    assert read_back(chat.format_reply_trees(chat.chain_turns(turns.limit(0)))) == []
+    assert read_back(chat.format_chat_logs(turns.limit(0))) == []
+
+
+@patch.object(chat, "SMALL_TREE_ROWS", 3)
+def test_long_and_short_logs_agree_on_gaps_repeats_and_clashing_columns(spark):
+    said = [(-4, "user", "a"), (7, "assistant", "b"), (7, "assistant", "b"), (None, "user", "c")]
+    sizes = {None: 4, 1: 3, 2: 4}
+    rows = [(conv, *row) for conv, size in sizes.items() for row in reversed(said[:size])]
+    clashes = dict.fromkeys(["message_id", "parent_id", "score", "tree", "count"], F.lit("x"))
+    turns = spark.createDataFrame(rows, TURNS).coalesce(1).withColumns(clashes)
+    assert read_back(chat.format_chat_logs(turns)) == [
+        (conv, 1, [row[1:] for row in said[:size]], "bb") for conv, size in sizes.items()
+    ]
