@@ -19,9 +19,9 @@ from ledgertide.operators.wallets import sent_by
 from ledgertide.plans.joins import (
     broadcast_if_small,
     reduce_matching,
-    shuffle_partitions,
     skewed_join,
     stack,
+    tiled_join,
 )
 from ledgertide.plans.ranking import top, top_per_group
 from ledgertide.plans.staging import shared, stage
@@ -105,23 +105,18 @@ def trace_lookups(lookups: DataFrame, transfers: DataFrame, limit: int = 20) ->
     return skewed_join(asked, trails, "source_wallet").select("lookup_id", *_TRAIL_COLUMNS)
 
 
-def all_paths(transfers: DataFrame, address: str, slices: int = 32) -> DataFrame:
+def all_paths(transfers: DataFrame, address: str) -> DataFrame:
     """A typed address's whole trail, one row per pair of transfers and one per dead end.
 
     A busy recipient multiplies rows, which input sizes do not reveal to adaptive execution. Its
-    transfers are therefore dealt into `slices`, each of which meets its own copy of the first hops.
+    pairs are therefore formed in tiles, as many as they need.
     """
     sent = stage(_sent_by_one(transfers, address))
     recipients = broadcast_if_small(_recipients(sent).toDF("from_address").distinct())
     onward = skewed_join(transfers, recipients, "from_address", "left_semi")
-    first_hops, second_hops = _as_hop(sent, 1).drop("source_wallet"), _as_hop(onward, 2)
-
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-    own_slice = F.pmod(F.hash("hop_2_block", "hop_2_log_index"), slices)
-    key = ["hop_1_recipient", "slice"]
-    # An explicit count keeps partitions that are small before the join from being merged.
-    dealt = second_hops.withColumn("slice", own_slice).repartition(shuffle_partitions(sent), *key)
-    paths = dealt.join(first_hops.withColumn("slice", every_slice), key)
+    first_hops, second_hops = _as_hop(sent, 1).drop("source_wallet"), stage(_as_hop(onward, 2))
+
+    paths = tiled_join(second_hops, first_hops, ["hop_1_recipient"])
     senders = second_hops.select("hop_1_recipient").distinct()
     dead_ends = skewed_join(first_hops, senders, "hop_1_recipient", "left_anti")
     return stack(paths, dead_ends).select(*first_hops.columns, *second_hops.columns[1:])

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import floor_divide
+from ledgertide.plans.joins import skewed_join
 from ledgertide.plans.staging import shared
 
 # Bins are about 0.3% wide, and the whole range of a decimal column needs some 32,000 of them.
 _BINS_PER_DOUBLING = 256
+_SLIVERS_PER_BIN = 2**16
 
 
 def sort_selection(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -53,11 +55,12 @@ def order_statistics(
 
     Each keyword names a result column and maps a group's size to a place from 1. Values must
     not be negative. No group is ever sorted whole: a logarithmic histogram shows which bins hold
-    the wanted places, and only the distinct values in those bins are ranked.
+    the wanted places, and only the distinct values in those bins are ranked. They are ranked in
+    slivers, so values that crowd into one bin are still spread over many tasks.
     """
-    bin_number = F.floor(F.log2(F.col(value).cast("double") + 1e-18) * _BINS_PER_DOUBLING)
+    position = F.log2(F.col(value).cast("double") + 1e-18) * _BINS_PER_DOUBLING
     tallies = rows.groupBy(key, value).agg(F.count("*").alias("_n"))
-    tallies = shared(tallies.withColumn("_bin", bin_number))
+    tallies = shared(tallies.withColumn("_bin", F.floor(position)))
 
     group = Window.partitionBy(key).orderBy("_bin")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -76,13 +79,22 @@ def order_statistics(
         F.exists(F.array(*offsets.values()), lambda offset: offset.between(1, F.col("_in_bin")))
     )
 
-    reached = F.sum("_n").over(Window.partitionBy(key, "_bin").orderBy(value))
+    sliver = [key, "_bin", "_sliver"]
+    candidates = skewed_join(tallies, wanted_bins, [key, "_bin"])
+    candidates = shared(candidates.withColumn("_sliver", F.floor(position * _SLIVERS_PER_BIN)))
+    before = F.sum("_n").over(Window.partitionBy(key, "_bin").orderBy("_sliver")) - F.col("_n")
+    openings = (
+        candidates.groupBy(*sliver)
+        .agg(F.sum("_n").alias("_n"))
+        .select(*sliver, before.alias("_before"))
+    )
+    reached = F.col("_before") + F.sum("_n").over(Window.partitionBy(*sliver).orderBy(value))
     picks = [
         F.min(F.when(F.col("_reached") >= offset, F.col(value))).alias(name)
         for name, offset in offsets.items()
     ]
     return (
-        tallies.join(wanted_bins, [key, "_bin"])
+        candidates.join(openings, sliver)
         .withColumn("_reached", reached)
         .groupBy(key)
         .agg(F.max("value_count").alias("value_count"), *picks)

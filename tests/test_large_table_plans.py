@@ -48,9 +48,11 @@ def test_a_burst_in_one_block_is_cut_up_and_quiet_spans_are_not(spark):
         trails.batch_two_hop_trails,
         trails.exchange_daily_net_flow,
         trails.fifo_fund_matching,
+        trails.trail_all_paths,
         trails.trail_destinations,
         trails.whale_next_hop,
         wallets.batch_wallet_histories,
+        wallets.wallet_amount_distribution,
         wallets.whale_labels_as_of,
     ],
 )

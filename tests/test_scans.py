@@ -82,6 +82,7 @@ def test_order_statistics_with_ties_zeros_and_crowded_bins(spark):
         "crowded": [100 + Decimal(_draw.randrange(50)) / 10**6 for _ in range(301)],
         "wide": [Decimal(10 ** _draw.randrange(18)) / 10**6 for _ in range(40)] + [Decimal(0)] * 9,
         "lone": [Decimal(0)],
+        "one bin": [1024 + Decimal(_draw.randrange(2 * 10**6)) / 10**6 for _ in range(500)],
     }
     rows = [(key, value) for key, group in groups.items() for value in group]
     percents = (1, 25, 50, 99, 100)
