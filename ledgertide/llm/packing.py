@@ -10,11 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.llm.columns import whole_text
-from ledgertide.llm.texts import offsets_of, sliced, spread
+from ledgertide.llm.texts import offsets_of, sliced, spread, struct_of
 from ledgertide.llm.tokens import ENCODING_SLICE_BYTES, Encode, shared_encoder
 
 SEQUENCE_TOKENS = 4096
@@ -107,13 +107,19 @@ def shard_count(documents: DataFrame, shard_documents: int = SHARD_DOCUMENTS) ->
     return max(1, math.ceil(documents.count() / shard_documents))
 
 
-def _place(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    bins = BestFit(capacity)
-    for batch in filter(len, batches):
-        lengths = batch["row"].field("length").to_pylist()
-        numbers, offsets = np.array([bins.place(length) for length in lengths]).T
-        sequences = (batch["shard"].to_numpy().astype(np.int64) << 32) + numbers
-        yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+def _place(length: str, capacity: int) -> Column:
+    """The `bin` and `offset` of each row of a partition, when they are placed in their order."""
+
+    @F.arrow_udf("bin long, offset long")
+    def best_fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bins = BestFit(capacity)
+        for lengths in batches:
+            places = [bins.place(size) for size in lengths.to_pylist()]
+            numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
+            yield struct_of(bin=numbers, offset=offsets)
+
+    # A place depends on the rows before it, so the optimizer must not filter or reorder them.
+    return best_fit.asNondeterministic()(length)
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -121,22 +127,23 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS)
 
     Pieces are dealt to `shards` by hash, so that each shard has the same mix of lengths. Spark
     sorts a shard by falling `length`, and one pass puts each piece into the tightest sequence
-    that has room. Only the open sequences' numbers are held in memory. Equal lengths go in the
-    order of their hash, so the layout does not depend on how the input is partitioned.
+    that has room. That pass sees only the lengths, and holds only the open sequences' numbers.
+    Equal lengths go in the order of their hash, so the layout does not depend on how the input
+    is partitioned.
 
     All columns are carried along, but for an earlier `sequence_id` or `offset`. Repeated pieces
     are each placed, and no pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    dealt = (
+    sequence_id = F.shiftleft(F.col("shard").cast("long"), 32) + F.col("place.bin")
+    return (
         pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("draw"))
         .withColumn("shard", F.pmod("draw", shards).cast("int"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("row.length"), "draw")
+        .withColumn("place", _place("row.length", capacity))
+        .select("row.*", sequence_id.alias("sequence_id"), "place.offset")
     )
-    schema = dealt.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = dealt.mapInArrow(partial(_place, capacity=capacity), schema)
-    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

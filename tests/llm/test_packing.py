@@ -59,3 +59,12 @@ def test_sequences_from_several_shards_hold_every_document_whole(spark):
     assert restored == {doc_id: [*encode(text), 1] for doc_id, text in enumerate(texts)}
     assert sorted(packing.pack_pieces(pieces.repartition(5), 3, 32).collect()) == rows
     pieces.unpersist()
+
+
+def test_a_later_filter_or_sort_leaves_the_layout_as_it_is(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    pieces = spark.range(200).selectExpr("id AS doc_id", "1 + id * 37 % 50 AS length")
+    placed = packing.pack_pieces(pieces, shards=2, capacity=50)
+    layout = sorted(placed.collect())
+    assert placed.where("doc_id % 3 = 0").orderBy("doc_id").collect() == layout[::3]
+    assert len({(row.sequence_id, row.offset) for row in layout}) == 200
