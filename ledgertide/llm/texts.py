@@ -1,6 +1,8 @@
 """Working on many texts at once inside a task, in slices of bounded size."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise, repeat
 
@@ -30,6 +32,13 @@ def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
+def return_freed_memory() -> None:
+    """Hand back what the allocators keep for reuse, or a worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _text_runs(texts: pa.Array, limit: int) -> Iterator[slice]:
     return runs_of(pc.binary_length(texts).to_numpy(), limit)
 
@@ -38,6 +47,7 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     """The same rows in batches with about `limit` bytes of `text`, none of them without rows."""
     for batch in batches:
         yield from (batch[run] for run in _text_runs(batch["text"], limit))
+        return_freed_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -45,7 +55,9 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
 
     def apply(texts: pa.Array) -> pa.Array:
         runs = list(_text_runs(texts, SLICE_BYTES)) or [slice(0)]
-        return pa.concat_arrays([function(texts[run]) for run in runs])
+        results = pa.concat_arrays([function(texts[run]) for run in runs])
+        return_freed_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)(whole_text())
 

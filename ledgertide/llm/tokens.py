@@ -12,7 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgertide.llm.texts import is_among, offsets_of, runs_of, strings_at, text_bytes
+from ledgertide.llm.texts import (
+    is_among,
+    offsets_of,
+    return_freed_memory,
+    runs_of,
+    strings_at,
+    text_bytes,
+)
 
 # Every slice is looked up against the whole cache, so slices are larger than elsewhere.
 ENCODING_SLICE_BYTES = 4 * 2**20
@@ -81,15 +88,21 @@ class Encoder:
         wanted_at = pc.index_in(self._fragments, value_set=distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_at >= 0)
         slots = np.full(len(distinct), -1)
-        slots[wanted_at[known]] = known
+        slots[wanted_at[known]] = np.arange(len(known))
         unknown = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._fragments) + np.arange(len(unknown))
-        fragments = pa.concat_arrays([self._fragments, unknown])
-        ids = pa.concat_arrays([self._ids, self._ask(unknown)])
-        # Frequent words turn up early, so a full cache simply takes no more.
-        if fragments.nbytes + ids.nbytes <= self._cache_bytes:
-            self._fragments, self._ids = fragments, ids
-        return ids.take(slots)
+        slots[slots < 0] = len(known) + np.arange(len(unknown))
+        asked = self._ask(unknown)
+        self._remember(unknown, asked)
+        return pa.concat_arrays([self._ids.take(known), asked]).take(slots)
+
+    def _remember(self, fragments: pa.Array, ids: pa.LargeListArray) -> None:
+        """Add to the cache. Frequent words turn up early, so a full one simply takes no more."""
+        parts = self._fragments, self._ids, fragments, ids
+        if len(fragments) and sum(part.nbytes for part in parts) <= self._cache_bytes:
+            self._fragments = pa.concat_arrays([self._fragments, fragments])
+            self._ids = pa.concat_arrays([self._ids, ids])
+            # The outgrown arrays are too small to be of use for the next ones.
+            return_freed_memory()
 
     def _by_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
