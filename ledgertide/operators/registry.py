@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgertide.functions.amounts import total
 from ledgertide.functions.chain import BEFORE_ALL_LOGS
 from ledgertide.functions.hexadecimal import is_address, typed_address
-from ledgertide.operators.labels import with_labels
-from ledgertide.operators.transfers import CHAIN_ORDER, distinct_transfers, legs, whale_transfers
-from ledgertide.plans.joins import stack
+from ledgertide.operators.labels import of_category, with_entry, with_labels
+from ledgertide.operators.transfers import (
+    CHAIN_ORDER,
+    distinct_transfers,
+    legs,
+    payments,
+    whale_transfers,
+)
+from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
 from ledgertide.plans.scans import as_of_join, chain_chunks
-from ledgertide.settings import MAINNET_ENTITIES, WHALE_THRESHOLD
+from ledgertide.plans.staging import stage
+from ledgertide.settings import MAINNET_ENTITIES, RISKY_CATEGORIES, WHALE_THRESHOLD
 from ledgertide.sources import schemas
 
 
@@ -49,6 +57,47 @@ def apply_edits(entities: DataFrame, deciding: DataFrame) -> DataFrame:
     return stack(untouched, deciding.where(~F.col("is_removal")).select(*columns, "update_id"))
 
 
+def risk_changes(entities: DataFrame, updates: DataFrame) -> DataFrame:
+    """The addresses that their deciding edit has `flagged` as risky or `cleared`.
+
+    `entities` is the registry before any of the `updates`. A move from one risky category to
+    another is no change.
+    """
+    risky = of_category(entities, RISKY_CATEGORIES)
+    edits = with_entry(deciding_edits(valid_edits(updates)), risky, "address", old="category")
+    is_risky = (~F.col("is_removal") & F.col("category").isin(*RISKY_CATEGORIES)).eqNullSafe(True)
+    return edits.where(is_risky != F.isnotnull("old")).select(
+        F.col("address").alias("changed_address"),
+        F.when(is_risky, "flagged").otherwise("cleared").alias("risk_change"),
+        "update_id",
+        "effective_block",
+    )
+
+
+def affected_wallets(transfers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every wallet that ever paid or was paid by an address in `risk_changes`, and how much.
+
+    Sums are as the wallet sees them, and `usdt_since_edit` covers both directions from the edit's
+    effective block on. Copies count once. The changes are staged, so that their true size decides
+    whether the history can be filtered without shuffling it.
+    """
+    sides = legs(payments(transfers.select(*CHAIN_ORDER, "from_address", "to_address", "amount")))
+    sides = sides.withColumnRenamed("counterparty", "changed_address")
+    contacts = skewed_join(sides, broadcast_if_small(stage(changes)), "changed_address")
+    since_edit = F.when(F.col("block_number") >= F.col("effective_block"), F.col("amount"))
+    return (
+        contacts.drop("from_address", "to_address")
+        .distinct()
+        .groupBy("changed_address", "wallet_address", "risk_change", "update_id")
+        .agg(
+            F.count("*").alias("transfer_count"),
+            total("sent").alias("usdt_sent"),
+            total("received").alias("usdt_received"),
+            total(since_edit).alias("usdt_since_edit"),
+        )
+    )
+
+
 def whale_labels_as_of(
     transfers: DataFrame,
     entities: DataFrame,

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.operators import laundering, screening
+from ledgertide.operators import laundering, registry, screening
+from ledgertide.queries.defaults import output_folder
 from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources.dataset import Dataset
+from ledgertide.sources.tables import publish
 
 
 def wallet_risk_flags(
@@ -15,6 +17,16 @@ def wallet_risk_flags(
     return screening.risk_flags(data.transfers, data.entities, threshold)
 
 
+def registry_lookback_screening(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish for review the wallets that ever dealt with an address now flagged or cleared."""
+    data = Dataset(spark, data_dir)
+    changes = registry.risk_changes(data.entities, data.entity_updates)
+    affected = registry.affected_wallets(data.transfers, changes)
+    return publish(affected, f"{output_folder(spark, output)}/lookback_reviews")
+
+
 def structuring_alerts(
     spark: SparkSession, data_dir: str, threshold: float = WHALE_THRESHOLD
 ) -> DataFrame:
