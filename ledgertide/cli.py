@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.jobs import dashboard, loading, maintenance, scoring
+from ledgertide.jobs import dashboard, loading, maintenance, scoring, settlement
 from ledgertide.jobs.fetch import fetch_blocks
 from ledgertide.jobs.registry import Registry
 from ledgertide.operators import audit, overview
@@ -23,6 +23,7 @@ from ledgertide.sources.landing import read_landed, stream_landed
 from ledgertide.sources.tables import publish
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.ingestion import follow_chain, start_ingestion
+from ledgertide.streaming.monitor import StoreMonitor
 
 _SHOWN_ROWS = 20
 
@@ -53,7 +54,9 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         data = Dataset(spark, args.root)
         ranges = audit.refetch_ranges(data.headers, data.transactions, data.transfers, args.token)
-        requests = nodes.range_requests(ranges, args.connections)
+        unlogged = Warehouse(spark, args.root).blocks_without_logs.read()
+        ranges = ranges.drop("reasons").union(unlogged.select("block_number", "block_number"))
+        requests = nodes.range_requests(ranges.distinct(), args.connections)
     transport, failures = nodes.json_rpc_transport(args.token), f"{args.root}/failed_blocks"
     outcomes = fetch_blocks(requests, args.endpoint, transport, args.landing, failures)
     _show(outcomes.groupBy("endpoint").count())
@@ -71,6 +74,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest a landing folder, and keep the live views of the stored tables current."""
+    monitor = StoreMonitor(Warehouse(spark, args.root), args.threshold)
+    entities = Dataset(spark, args.root).entities
+    monitor.start(args.landing, entities, args.token, args.drain).awaitTermination()
+    _show(monitor.panels())
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the chain's head through JSON-RPC endpoints, and ingest each new block."""
     follow_chain(
@@ -100,8 +111,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add exported transactions and transfers to a warehouse."""
-    maintenance.import_tables(Dataset(spark, args.data), Warehouse(spark, args.root))
+    """Add exported transactions and transfers to a warehouse, with their whale alerts."""
+    data, warehouse = Dataset(spark, args.data), Warehouse(spark, args.root)
+    maintenance.import_tables(data, warehouse, threshold=args.threshold)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +121,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_warehouse(Warehouse(spark, args.root), args.first_block, args.last_block)
 
 
+def _settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest what has landed, keep only the canonical chain, and verify the tables."""
+    settled = settlement.settle_landed(args.landing, Warehouse(spark, args.root), args.token)
+    _show(settled.where("logs_missing OR rows_removed > 0"))
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the transfers of a raw log export that a warehouse lacks."""
     event_logs, warehouse = Dataset(spark, args.data).event_logs, Warehouse(spark, args.root)
@@ -199,11 +217,13 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "fetch": (_fetch, "--endpoint --blocks --landing --token --connections"),
     "ingest": (_ingest, "--landing --first-block --token --threshold --files-per-batch --drain"),
+    "monitor": (_monitor, "--landing --token --threshold --drain"),
     "follow": (_follow, "--endpoint --first-block --confirmations --token --threshold"),
     "backfill": (_backfill, "--landing --first-block --last-block --token --threshold"),
     "merge": (_merge, "--landing --token --threshold"),
-    "import": (_import, "--data"),
+    "import": (_import, "--data --threshold"),
     "compact": (_compact, "--first-block --last-block"),
+    "settle": (_settle, "--landing --token"),
     "repair": (_repair, "--data --token --threshold"),
     "registry": (_registry, "--data"),
     "dashboard": (_dashboard, "--landing --address --token"),

@@ -29,9 +29,9 @@ def _load(
     headers = stage(blocks.best_deliveries(eligible(parsed)).drop("transactions", "logs"))
     chosen = parsed.join(broadcast_if_small(headers.select("line")), "line", "left_semi")
 
-    transactions = blocks.flatten_transactions(chosen, "block_hash")
-    transfers = blocks.decode_transfers(chosen, token, "block_hash")
-    alerts = whale_alerts(transfers, threshold, "block_hash")
+    transactions = blocks.flatten_transactions(chosen)
+    transfers = blocks.decode_transfers(chosen, token)
+    alerts = whale_alerts(transfers, threshold, "delivery_id")
     counts = saved_counts(headers, transactions, transfers)
     run_together(
         warehouse.spark,

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.functions.chain import in_block_range
 from ledgertide.operators import audit, logs
 from ledgertide.operators.overview import whale_alerts
 from ledgertide.operators.transfers import CHAIN_ORDER
@@ -18,7 +19,7 @@ from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources.dataset import FACT_TABLES, Dataset, canonical_spelling
 from ledgertide.sources.folders import Folder
 from ledgertide.sources.landing import land, read_landed
-from ledgertide.sources.tables import BUCKET_BLOCKS, Batch, BlockTable, quarantine
+from ledgertide.sources.tables import BUCKET_BLOCKS, Batch, BlockTable, Table, quarantine
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.running import write_batches
 
@@ -33,14 +34,23 @@ def _take_new_files(
 
 
 def import_tables(
-    source: Dataset, warehouse: Warehouse, names: Sequence[str] = FACT_TABLES
+    source: Dataset,
+    warehouse: Warehouse,
+    names: Sequence[str] = FACT_TABLES,
+    threshold: float | None = None,
 ) -> None:
-    """Add the transactions and transfers of `source`, copies included, without raising alerts.
+    """Add the transactions and transfers of `source`, copies included.
 
-    Each file is taken once, however its path is spelled, so a rerun adds just the new ones.
+    With a `threshold`, every transfer that reaches it raises an alert. Each file is taken once,
+    however its path is spelled, so a rerun adds just the new ones.
     """
-    tables = warehouse.fact_tables()
-    copies = (partial(_take_new_files, source, n, warehouse, tables[n].append) for n in names)
+
+    def store(name: str, rows: DataFrame, batch: Batch) -> None:
+        warehouse.fact_tables()[name].append(rows, batch)
+        if name == "token_transfers" and threshold is not None:
+            warehouse.alerts.append(whale_alerts(rows, threshold), batch)
+
+    copies = (partial(_take_new_files, source, n, warehouse, partial(store, n)) for n in names)
     run_together(warehouse.spark, *copies)
 
 
@@ -93,38 +103,49 @@ def compact_tables(source: Dataset, warehouse: Warehouse) -> DataFrame:
     return stack(*run_together(warehouse.spark, *(partial(compact, name) for name in FACT_TABLES)))
 
 
+def _one_per_place(rows: DataFrame, *index: str) -> DataFrame:
+    # A delivered row goes before an imported one, which names no delivery.
+    order = [F.desc_nulls_last(name) for name in ("delivery_id", *rows.columns)]
+    return top_per_group(rows, ["block_number", *index], order, 1)
+
+
 def compact_warehouse(
     warehouse: Warehouse, first_block: int | None = None, last_block: int | None = None
-) -> None:
+) -> DataFrame:
     """In place, leave one row per place, from the canonical block, and merge small files.
 
-    Where ingestion stored rival blocks at one height, the rows, alerts and header of the losers go.
+    Each height keeps the rows, alerts and header of its canonical version's best delivery, and
+    the headers of those deliveries are returned. Rows of losing forks are set aside and come back
+    if later blocks build on them, so it makes no difference when or how often this is run.
+
     Only the buckets that overlap the block range are rewritten, and rows that are appended
     meanwhile are kept. If ingestion merges the same files first, `RewriteConflict` is raised.
     """
     first = None if first_block is None else first_block // BUCKET_BLOCKS * BUCKET_BLOCKS
     last = None if last_block is None else (last_block // BUCKET_BLOCKS + 1) * BUCKET_BLOCKS - 1
-    versions = warehouse.block_counts.read_range(first, None)
-    losers = audit.canonical_versions(versions).where(~F.col("is_canonical"))
-    losers = broadcast_if_small(stage(losers.select("block_number", "block_hash")))
-
-    def standing(rows: DataFrame, *index: str) -> DataFrame:
-        # A delivered row goes before an imported one, which names no version.
-        order = [F.desc_nulls_last(name) for name in ("block_hash", *rows.columns)]
-        winners = rows.join(losers, losers.columns, "left_anti")
-        return top_per_group(winners, ["block_number", *index], order, 1)
+    key, is_canonical = audit.DELIVERY_KEY, F.col("is_canonical")
+    saved = warehouse.block_counts.read_range(first, None).where(F.col("times_saved") > 0)
+    best = stage(audit.best_of_versions(saved))
+    winners = best.where(is_canonical & in_block_range(F.col("block_number"), first, last))
+    # A delivery without a verdict was outdone by another of its own version, and can never win.
+    judged = saved.select(*key).distinct().join(best.select(*key, is_canonical), key, "left")
+    losers = broadcast_if_small(stage(judged.where(~is_canonical.eqNullSafe(True))))
+
+    def settled(orphans: Table, index: str, rows: DataFrame) -> DataFrame:
+        orphans.append_new(rows.join(losers.where(~is_canonical), key, "left_semi"))
+        orphans.merge_fragments()
+        restored = orphans.read().join(winners, key, "left_semi")
+        standing = stack(rows.join(losers, key, "left_anti"), restored)
+        # Rows of a batch that ingestion has not accounted for yet wait for the next run.
+        unaccounted = rows.select(*key).dropna().distinct().join(saved, key, "left_anti")
+        waiting = broadcast_if_small(stage(unaccounted.withColumn("waits", F.col("delivery_id"))))
+        return _one_per_place(standing.join(waiting, key, "left"), index, "waits")
 
     def compact(table: BlockTable, index: str) -> None:
-        table.rewrite_buckets(lambda rows: standing(rows, index), first, last)
+        table.rewrite_buckets(partial(settled, warehouse.orphans_of(table), index), first, last)
 
     def with_winning_headers(headers: DataFrame) -> DataFrame:
-        rivals = warehouse.block_counts.read_range(first, last).join(losers, "block_number", "semi")
-        return standing(headers.unionByName(rivals.select(*headers.columns)))
-
-    def recounted(counts: DataFrame) -> DataFrame:
-        facts = (table.read_range(first, last) for table in warehouse.fact_tables().values())
-        headers = standing(counts.drop("tx_count", "transfer_count"))
-        return headers.join(audit.ingest_summary(headers, *facts), "block_number")
+        return _one_per_place(stack(headers, winners.select(*headers.columns, "delivery_id")))
 
     run_together(
         warehouse.spark,
@@ -133,8 +154,13 @@ def compact_warehouse(
         partial(compact, warehouse.alerts, "log_index"),
         partial(warehouse.headers.rewrite_buckets, with_winning_headers, first, last),
     )
-    # The losers are forgotten last, so that a rerun after a stop finds them again.
+
+    def recounted(entries: DataFrame) -> DataFrame:
+        tables = warehouse.fact_tables().values()
+        return audit.recounted(entries, *(t.read_internal_range(first, last) for t in tables))
+
     warehouse.block_counts.rewrite_buckets(recounted, first, last)
+    return winners.select(*warehouse.headers.schema.names, "delivery_id", "has_logs")
 
 
 def _lacking(table: BlockTable, rows: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.chain import block_span, utc_day
 from ledgertide.operators.blocks import (
+    best_deliveries,
     complete,
     decode_transfers,
+    delivery_height,
     flatten_transactions,
     parse_deliveries,
     readable,
@@ -16,6 +18,8 @@ from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.staging import shared, stage, stage_measured
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 
+DELIVERY_KEY = ["block_number", "delivery_id"]
+
 
 def ingest_summary(headers: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
     """The rows stored for each block in any of the tables, zeros included."""
@@ -31,19 +35,40 @@ def ingest_summary(headers: DataFrame, transactions: DataFrame, transfers: DataF
     )
 
 
-def saved_counts(versions: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Each version's header and last `delivery_id`, with its records counted by `block_hash`."""
-    version, details = ("block_number", "block_hash"), ("parent_hash", "block_time", "delivery_id")
+def recounted(entries: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Entries of `saved_counts`, one per delivery, with the records that are now its own."""
     rows = stack(
-        versions.select(*version, *details),
-        transactions.select(*version, F.lit(1).alias("transaction")),
-        transfers.select(*version, F.lit(1).alias("transfer")),
+        entries,
+        transactions.select(*DELIVERY_KEY, F.lit(1).alias("transaction")),
+        transfers.select(*DELIVERY_KEY, F.lit(1).alias("transfer")),
     )
-    return rows.groupBy(*version).agg(
-        *(F.max(name).alias(name) for name in details),
+    counted = rows.groupBy(*DELIVERY_KEY).agg(
+        *(F.max(n).alias(n) for n in ("block_hash", "parent_hash", "block_time", "has_logs")),
+        *(F.sum(n).alias(n) for n in ("times_saved", "times_failed", "rows_saved")),
         F.count("transaction").alias("tx_count"),
         F.count("transfer").alias("transfer_count"),
     )
+    return counted.where(F.isnotnull("times_saved"))
+
+
+def saved_counts(parsed: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """One entry per parsed delivery, with its header and the number of its records.
+
+    An unreadable one counts as failed under the block that was asked for. If that is unknown too,
+    as for a damaged line of a block dump, it has no entry and shows only among the rejects.
+    """
+    is_readable = F.isnotnull("block_number")
+    header = ("block_hash", "parent_hash", "block_time", "has_logs")
+    entries = parsed.where(delivery_height().isNotNull()).select(
+        "delivery_id",
+        *(F.when(is_readable, F.col(name)).alias(name) for name in header),
+        is_readable.cast("long").alias("times_saved"),
+        (~is_readable).cast("long").alias("times_failed"),
+        F.lit(0).alias("rows_saved"),
+        delivery_height().alias("block_number"),
+    )
+    counted = recounted(entries, transactions, transfers)
+    return counted.withColumn("rows_saved", F.col("tx_count") + F.col("transfer_count"))
 
 
 def _steps(blocks: DataFrame) -> DataFrame:
@@ -224,6 +249,20 @@ def canonical_versions(headers: DataFrame) -> DataFrame:
     )
 
 
+def best_of_versions(headers: DataFrame) -> DataFrame:
+    """The header of each version's best delivery, and whether that version `is_canonical`."""
+    version = ["block_number", "block_hash"]
+    verdicts = canonical_versions(headers).select(*version, "is_canonical")
+    return best_deliveries(headers, "block_hash").join(verdicts, version)
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct alert of two versions of the alert table, and how often each holds it."""
+    versions = {"alerts_before": before, "alerts_after": after}
+    rows = stack(*(alerts.withColumn(name, F.lit(1)) for name, alerts in versions.items()))
+    return rows.groupBy(*before.columns).agg(*(F.count(name).alias(name) for name in versions))
+
+
 def alert_confirmations(
     deliveries: DataFrame, token: Token = MAINNET_USDT, threshold: float = WHALE_THRESHOLD
 ) -> DataFrame:

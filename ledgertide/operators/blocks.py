@@ -84,10 +84,13 @@ def complete(parsed: DataFrame) -> DataFrame:
     return readable(parsed).where("has_logs")
 
 
-def best_deliveries(parsed: DataFrame) -> DataFrame:
-    """One delivery per height: the latest with logs, or the latest of all if none has any."""
+def best_deliveries(parsed: DataFrame, *within: str) -> DataFrame:
+    """One delivery per height: the latest with logs, or the latest of all if none has any.
+
+    With `within`, there is one for each value of those columns at a height.
+    """
     preference = [F.desc("has_logs"), F.desc("delivery_id"), "block_hash"]
-    return top_per_group(readable(parsed), ["block_number"], preference, 1).drop("place")
+    return top_per_group(readable(parsed), ["block_number", *within], preference, 1).drop("place")
 
 
 def scan_blocks(

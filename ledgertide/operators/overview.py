@@ -47,6 +47,23 @@ def ecosystem_kpis(
     )
 
 
+def store_figures(
+    transactions: DataFrame, transfers: DataFrame, threshold: float = WHALE_THRESHOLD
+) -> DataFrame:
+    """The `row_count` and `figure` of those of transactions, transfers and whales that have rows.
+
+    The figure is the mean gas price of transactions, and the volume of the others.
+    """
+    kinds = F.when(is_whale(threshold), F.lit(["transfers", "whales"]))
+    item = F.explode(kinds.otherwise(F.lit(["transfers"]))).alias("item")
+    rows = stack(
+        transactions.select(F.lit("transactions").alias("item"), "gas_price_gwei"),
+        transfers.select(item, "amount"),
+    )
+    figure = F.coalesce(mean("gas_price_gwei"), F.sum("amount").cast("double"))
+    return rows.groupBy("item").agg(F.count("*").alias("row_count"), figure.alias("figure"))
+
+
 def stored_totals(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
     """Rows stored in both tables, and the volume rounded to cents after summing."""
     return ecosystem_kpis(transactions, transfers).select(

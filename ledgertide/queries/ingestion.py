@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.jobs import loading
+from ledgertide.jobs.dashboard import ingest_landed
 from ledgertide.jobs.maintenance import land_feed
+from ledgertide.jobs.settlement import settle_landed
 from ledgertide.operators import audit, blocks, logs
 from ledgertide.plans.joins import stack
 from ledgertide.queries.defaults import TOKEN, output_folder
@@ -31,6 +33,23 @@ def continuous_ingestion(
     return loading.block_totals(warehouse, alert_count=warehouse.alerts.read())
 
 
+def stream_ingest_progress(
+    spark: SparkSession, data_dir: str, token: Token = TOKEN, output: str | None = None
+) -> DataFrame:
+    """Stream the landed feed into a warehouse, and tell per block what was saved or failed."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    ingest_landed(land_feed(Dataset(spark, data_dir), warehouse), warehouse, token)
+    return warehouse.block_counts.progress()
+
+
+def settle_reorganisations(
+    spark: SparkSession, data_dir: str, token: Token = TOKEN, output: str | None = None
+) -> DataFrame:
+    """Ingest the landed feed, keep only the canonical chain, and report what stands per block."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    return settle_landed(land_feed(Dataset(spark, data_dir), warehouse), warehouse, token)
+
+
 def block_range_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -6,14 +6,27 @@ it keeps following the files until it is stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgertide.jobs.maintenance import land_feed
 from ledgertide.queries.defaults import TOKEN, output_folder
 from ledgertide.settings import Token
 from ledgertide.sources.dataset import Dataset
+from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming import alerts, totals
 from ledgertide.streaming.ingestion import LiveTransfers
+from ledgertide.streaming.monitor import StoreMonitor
 from ledgertide.streaming.windows import LiveVolumeWindows
 
 
+def live_store_monitoring(
+    spark: SparkSession, data_dir: str, token: Token = TOKEN, output: str | None = None
+) -> DataFrame:
+    """Ingest the landed feed, let the live views follow the stored tables, and list them."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_folder(spark, output))
+    monitor = StoreMonitor(warehouse)
+    monitor.start(land_feed(data, warehouse), data.entities, token, drain=True).awaitTermination()
+    return monitor.panels()
+
+
 def whale_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, drain: bool = True
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from ledgertide.jobs import loading, maintenance
 from ledgertide.jobs.registry import Registry
 from ledgertide.operators import audit
 from ledgertide.queries.defaults import TOKEN, output_folder
-from ledgertide.settings import Token
+from ledgertide.settings import WHALE_THRESHOLD, Token
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.warehouse import Warehouse
 
@@ -61,6 +61,22 @@ def repair_lost_transfers(
     return maintenance.repair_transfers(data.event_logs, warehouse, token)
 
 
+def reconcile_whale_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    token: Token = TOKEN,
+    threshold: float = WHALE_THRESHOLD,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge the feed and the log export into a copy of the transfers, and compare its alerts."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, output_folder(spark, output))
+    maintenance.import_tables(data, warehouse, ["token_transfers"], threshold)
+    before = warehouse.alerts.read()
+    loading.merge_feed(data.deliveries, warehouse, token, threshold)
+    maintenance.repair_transfers(data.event_logs, warehouse, token, threshold)
+    return audit.alert_changes(before, warehouse.alerts.read())
+
+
 def registry_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the analysts' edits to a copy of the registry, and return it."""
     data = Dataset(spark, data_dir)

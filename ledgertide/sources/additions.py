@@ -72,7 +72,7 @@ class _AdditionsSource(DataSource):
         return _AdditionsReader(self.options["table"], schema)
 
 
-def stream_additions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_additions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table's rows when the stream first starts, and from then on every row that is added.
 
     Merging, compacting or replacing rows brings none of them again, and takes none back. The table

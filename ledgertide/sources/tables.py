@@ -213,7 +213,10 @@ class BlockTable(Table):
 
     def read_range(self, first_block: int | None, last_block: int | None) -> DataFrame:
         """The rows of an inclusive block range; None leaves that end open."""
-        rows = self._read(self._folders_between(first_block, last_block)).drop(*self._internal)
+        return self.read_internal_range(first_block, last_block).drop(*self._internal)
+
+    def read_internal_range(self, first_block: int | None, last_block: int | None) -> DataFrame:
+        rows = self._read(self._folders_between(first_block, last_block))
         return rows.where(in_block_range(F.col(self._by), first_block, last_block))
 
     def read_blocks(self, blocks: DataFrame) -> DataFrame:

@@ -10,15 +10,29 @@ from ledgertide.sources.tables import BlockTable, Table
 
 
 class BlockCounts(BlockTable):
-    """The rows saved per block. Each version that was saved adds a row with its header."""
+    """The account of every delivery: its header, whether it was saved, and its rows.
+
+    `rows_saved` is what it brought, and the two counts are what the tables still hold of that.
+    """
+
+    _ENTRY = """
+        delivery_id bigint, has_logs boolean, times_saved bigint, times_failed bigint,
+        rows_saved bigint, tx_count bigint, transfer_count bigint"""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = f"{schemas.HEADERS}, delivery_id bigint, tx_count bigint, transfer_count bigint"
-        super().__init__(spark, path, columns)
+        super().__init__(spark, path, f"{schemas.HEADERS}, {self._ENTRY}")
+
+    def progress(self) -> DataFrame:
+        """For each block that was delivered or asked for, how that went and what is stored."""
+        without_logs = F.when(~F.col("has_logs"), F.col("times_saved")).otherwise(0)
+        sums = ("times_saved", "times_without_logs", "times_failed", "tx_count", "transfer_count")
+        entries = self.read_internal().withColumn("times_without_logs", without_logs)
+        return entries.groupBy("block_number").agg(*(F.sum(name).alias(name) for name in sums))
 
     def read(self) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("tx_count", "transfer_count"))
-        return self.read_internal().groupBy("block_number").agg(*sums)
+        """The rows stored for each block that was saved."""
+        saved = self.progress().where(F.col("times_saved") > 0)
+        return saved.select("block_number", "tx_count", "transfer_count")
 
 
 class Warehouse:
@@ -36,9 +50,13 @@ class Warehouse:
         return self.path(f"_checkpoints/{source}")
 
     def _records(self, name: str, schema: str, searched: Sequence[str] = ()) -> BlockTable:
-        """A table whose rows remember which version of their block they came from."""
-        path, columns = self.path(name), f"{schema}, block_hash string"
-        return BlockTable(self.spark, path, columns, searched=searched, internal=["block_hash"])
+        """A table whose rows remember which delivery they came from, if any."""
+        path, columns = self.path(name), f"{schema}, delivery_id bigint"
+        return BlockTable(self.spark, path, columns, searched=searched, internal=["delivery_id"])
+
+    def orphans_of(self, records: BlockTable) -> Table:
+        """Where a table's rows from losing forks wait, in case their fork wins after all."""
+        return Table(self.spark, f"{records.path}_orphaned", records.schema)
 
     @property
     def transactions(self) -> BlockTable:
@@ -64,6 +82,10 @@ class Warehouse:
     def rejects(self) -> Table:
         return Table(self.spark, self.path("rejects"), schemas.REJECTS)
 
+    @property
+    def blocks_without_logs(self) -> Table:
+        return Table(self.spark, self.path("blocks_without_logs"), schemas.HEADERS)
+
     def fact_tables(self) -> dict[str, BlockTable]:
         """The transactions and transfers tables by name."""
         return {"eth_transactions": self.transactions, "token_transfers": self.transfers}

@@ -38,6 +38,32 @@ class LiveWhaleAlerts:
         return self._spark.read.schema(self._SCHEMA).parquet(self._path)
 
 
+class LiveWhaleFeed:
+    """Every whale transfer with the labels of its parties, appended by the batch that brings it."""
+
+    _SCHEMA = """
+        block_number bigint, usdt_amount decimal(38,6), from_address string, to_address string,
+        tx_hash string, from_entity string, to_entity string"""
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = WHALE_THRESHOLD):
+        self._whales = BlockTable(spark, f"{folder}/whales", self._SCHEMA)
+        self._checkpoint = f"{folder}/_checkpoint"
+        self._threshold = threshold
+
+    def start(
+        self, transfers: DataFrame, entities: DataFrame, drain: bool = False
+    ) -> StreamingQuery:
+        def append(whales: DataFrame, batch: Batch) -> None:
+            self._whales.append(overview.labelled_whales(whales, entities, self._threshold), batch)
+            self._whales.merge_fragments()
+
+        whales = whale_transfers(transfers, self._threshold)
+        return for_each_batch(whales, append, self._checkpoint, drain)
+
+    def read(self) -> DataFrame:
+        return self._whales.read()
+
+
 class LiveRiskyContacts:
     """Each transfer to or from a risky address, reported once however often it arrives."""
 

@@ -48,15 +48,14 @@ def start_ingestion(
             table.replace_blocks(headers, headers, batch)
             table.merge_fragments()
 
-        transactions = blocks.flatten_transactions(parsed, "block_hash")
-        transfers = blocks.decode_transfers(parsed, token, "block_hash")
-        versions = blocks.readable(parsed)
+        transactions = blocks.flatten_transactions(parsed)
+        transfers = blocks.decode_transfers(parsed, token)
         run_together(
             parsed.sparkSession,
             lambda: append(warehouse.transactions, transactions),
             lambda: append(warehouse.transfers, transfers),
-            lambda: append(warehouse.alerts, whale_alerts(transfers, threshold, "block_hash")),
-            lambda: append(warehouse.block_counts, saved_counts(versions, transactions, transfers)),
+            lambda: append(warehouse.alerts, whale_alerts(transfers, threshold, "delivery_id")),
+            lambda: append(warehouse.block_counts, saved_counts(parsed, transactions, transfers)),
             lambda: append(warehouse.rejects, blocks.rejected_records(parsed, token)),
             replace_headers,
         )

@@ -108,19 +108,29 @@ def for_each_batch(
 
 
 class StreamChain:
-    """Streams that each feed the next. They are awaited and stopped as one."""
-
-    def __init__(self, drain: bool, *starts: Callable[[], StreamingQuery]):
-        self._queries = []
-        for start in starts:
-            if drain and self._queries:
-                self._queries.pop().awaitTermination()
-            self._queries.append(start())
+    """A stream and those that follow what it writes. They are awaited and stopped as one."""
+
+    def __init__(
+        self,
+        drain: bool,
+        leader: Callable[[], StreamingQuery],
+        *followers: Callable[[], StreamingQuery],
+    ):
+        self._have_ended = all if drain else any
+        self._queries = [leader()]
+        try:
+            if drain:
+                self._queries[0].awaitTermination()
+            for start in followers:
+                self._queries.append(start())
+        except BaseException:
+            self.stop()
+            raise
 
     def awaitTermination(self) -> None:
-        """Wait until one of them ends, stop the others, and raise its error if it had one."""
+        """Wait until all have drained or a polling one ends. An error stops them and is raised."""
         try:
-            while not any(query.awaitTermination(1) for query in self._queries):
+            while not self._have_ended(query.awaitTermination(1) for query in self._queries):
                 pass
         finally:
             self.stop()

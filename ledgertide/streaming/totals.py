@@ -8,6 +8,7 @@ from ledgertide.functions.amounts import total
 from ledgertide.operators import overview, wallets
 from ledgertide.operators.transfers import CHAIN_ORDER
 from ledgertide.plans.joins import stack
+from ledgertide.settings import WHALE_THRESHOLD
 from ledgertide.sources.additions import stream_additions
 from ledgertide.sources.tables import Batch, Table
 from ledgertide.streaming.copies import for_new_transfers
@@ -38,6 +39,29 @@ class LiveKpis:
         return figures.agg(*(total(name).alias(name) for name in figures.columns))
 
 
+class LiveStoreFigures:
+    """The count and mean gas price or volume of transactions, transfers and whales."""
+
+    _SCHEMA = "item string, row_count bigint, figure double"
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = WHALE_THRESHOLD):
+        self._figures = Table(spark, f"{folder}/figures", self._SCHEMA)
+        self._checkpoint = f"{folder}/_checkpoint"
+        self._threshold = threshold
+
+    def start(
+        self, transactions: DataFrame, transfers: DataFrame, drain: bool = False
+    ) -> StreamingQuery:
+        figures = overview.store_figures(transactions, transfers, self._threshold)
+        return for_each_batch(figures, self._figures.overwrite, self._checkpoint, drain, "complete")
+
+    def read(self) -> DataFrame:
+        """Exactly three rows, with zeros for an item of which nothing has arrived."""
+        names = F.explode(F.lit(["transactions", "transfers", "whales"])).alias("item")
+        items = self._figures.spark.range(1, numPartitions=1).select(names)
+        return items.join(self._figures.read(), "item", "left").fillna(0)
+
+
 class LiveBlockStats:
     """Transaction count and gas prices per block, updated by however late a row."""
 

@@ -33,7 +33,9 @@ def test_from_a_landed_block_to_a_labelled_report(spark, tmp_path, capsys):
 
     command("ingest", "--landing", landing, "--token", TOKEN.contract, "--drain")
     assert "150000.00" in command("summary")
+    assert "150000.0" in command("monitor", "--landing", landing, "--drain")
     command("compact")
+    assert word(50) in command("settle", "--landing", landing)
     command("registry", "--data", tmp_path)
     statement = "SELECT sum(amount) FROM token_transfers WHERE from_address = ? AND amount > ?"
     assert "75000.000000" in command("sql", statement, wallet, 10)

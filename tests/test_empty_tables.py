@@ -11,6 +11,7 @@ from tests.parallel import run_cases
 FIXED_ROWS = {
     "dashboard_refresh": 4,
     "ecosystem_kpis": 1,
+    "live_store_monitoring": 3,
     "multi_hop_reach": 1,
     "parameterized_sql": 4,
     "stored_totals": 1,

@@ -5,18 +5,21 @@ from unittest.mock import patch
 
 import pytest
 
-from ledgertide.jobs import loading, maintenance
+from ledgertide.jobs import loading, maintenance, settlement
 from ledgertide.jobs.dashboard import ingest_landed
 from ledgertide.operators import audit
 from ledgertide.queries import dashboard, ingestion, live
 from ledgertide.queries.defaults import TOKEN
 from ledgertide.queries.definitions import sql_definition
+from ledgertide.queries.maintenance import reconcile_whale_alerts
 from ledgertide.sources import tables
 from ledgertide.sources.dataset import Dataset
 from ledgertide.sources.landing import land, stream_landed
 from ledgertide.sources.warehouse import Warehouse
 from ledgertide.streaming.ingestion import start_ingestion
+from ledgertide.streaming.monitor import StoreMonitor
 from tests.builders import (
+    address,
     delivery,
     frame,
     payload,
@@ -48,7 +51,16 @@ def ingest(warehouse, *deliveries: tuple) -> None:
     ingest_landed(landing, warehouse, TOKEN)
 
 
-@pytest.mark.parametrize("query", [ingestion.continuous_ingestion, dashboard.dashboard_refresh])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.continuous_ingestion,
+        ingestion.stream_ingest_progress,
+        ingestion.settle_reorganisations,
+        dashboard.dashboard_refresh,
+        live.live_store_monitoring,
+    ],
+)
 def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, tangled, tmp_path, query):
     fixed = {"known_entities": tangled["known_entities"], "event_logs": []}
     folder = write_tables(tmp_path / "data", fixed)
@@ -147,6 +159,81 @@ def test_compaction_keeps_only_the_canonical_block_even_after_a_stop(spark, ware
     assert warehouse.alerts.read().isEmpty()
 
 
+def test_a_fork_that_was_dropped_comes_back_when_the_chain_builds_on_it(warehouse):
+    ingest(warehouse, block(1, 10, 60_000), block(2, 10, 5, 6, fork=1))
+    maintenance.compact_warehouse(warehouse)
+    assert sorted(values(warehouse.transfers.read(), "amount")) == [5, 6]
+
+    ingest(warehouse, block(3, 11, 8))
+    maintenance.compact_warehouse(warehouse)
+    assert sorted(values(warehouse.transfers.read(), "amount")) == [8, 60_000]
+    assert values(warehouse.alerts.read(), "amount") == [60_000]
+    assert sorted(values(warehouse.headers.read(), "block_hash")) == [word(100), word(110)]
+    assert sorted(values(warehouse.block_counts.read())) == [(10, 1, 1), (11, 1, 1)]
+
+
+def test_compaction_spares_the_rows_of_a_batch_that_was_stopped_midway(warehouse):
+    ingest(warehouse, block(5, 10, 1, fork=1))
+    with stopped_before_commit_to("block_counts"):
+        ingest(warehouse, block(2, 10, 7), block(3, 11, 8))
+    maintenance.compact_warehouse(warehouse)
+    settlement.settle_landed(warehouse.path("landing"), warehouse, TOKEN)
+    assert sorted(values(warehouse.transfers.read(), "amount")) == [7, 8]
+
+
+def test_neither_a_loser_nor_an_older_delivery_fills_in_for_the_winner(warehouse):
+    without_logs = delivery(4, 20, payload(20, [raw_transaction()], logs=None))
+    ingest(warehouse, block(1, 10, 7, 9), block(2, 10, 7), block(3, 20, 5, fork=1), without_logs)
+    settled = settlement.settle_landed(warehouse.path("landing"), warehouse, TOKEN)
+    columns = ("delivery_id", "logs_missing", "usdt_volume", "rows_removed")
+    assert sorted(values(settled, *columns)) == [(2, False, 7, 3), (4, True, 0, 2)]
+    assert values(warehouse.blocks_without_logs.read(), "block_number") == [20]
+
+
+def test_every_delivery_is_accounted_for_and_repeated_places_are_noticed(warehouse):
+    failed = [delivery(1, 10, None), delivery(2, 11, "{")]
+    misplaced_and_empty = delivery(3, 10, payload(12, logs=None))
+    ingest(warehouse, *failed, misplaced_and_empty, block(4, 10, 7), block(5, 10, 7))
+    progress = sorted(values(warehouse.block_counts.progress()))
+    assert progress == [(10, 2, 0, 1, 2, 2), (11, 0, 0, 1, 0, 0), (12, 1, 1, 0, 0, 0)]
+    with pytest.raises(ValueError, match="repeats log_index 0 of block 10"):
+        settlement.verify_unique_places(warehouse.transfers, "log_index")
+
+
+def test_the_monitor_doubles_nothing_after_a_stop_and_a_compaction(spark, warehouse):
+    monitor, landing = StoreMonitor(warehouse), warehouse.path("landing")
+    entities = frame(spark, "known_entities", [(address(1), "Desk", None)])
+    ingest(warehouse, block(1, 10, 60_000), block(2, 10, 60_000))
+    with stopped_before_commit_to("whale_feed/whales"):
+        monitor.start(landing, entities, TOKEN, drain=True).awaitTermination()
+    maintenance.compact_warehouse(warehouse)
+    land(frame(spark, "block_feed", [block(3, 11, 5)]), landing)
+    monitor.start(landing, entities, TOKEN, drain=True).awaitTermination()
+    assert sorted(values(monitor.panels())) == [
+        ("block", "10", 2, 1, None),
+        ("block", "11", 1, 1, None),
+        ("kpi", "transactions", 3, 1, None),
+        ("kpi", "transfers", 3, 120_005, None),
+        ("kpi", "whales", 2, 120_000, None),
+        ("sender", address(1), 3, 120_005, "Desk"),
+        ("whale", word(1), 2, 120_000, None),
+    ]
+    assert values(monitor.whales.read(), "from_entity", "to_entity") == [("Desk", address(2))] * 2
+
+
+def test_loads_that_stopped_before_the_alerts_catch_up_and_can_be_repeated(
+    spark, tangled_dir, warehouse
+):
+    with stopped_before_commit_to("alerts"):
+        reconcile_whale_alerts(spark, tangled_dir, output=warehouse.root)
+    first = reconcile_whale_alerts(spark, tangled_dir, output=warehouse.root)
+    assert_matches_sql(first, tangled_dir, sql_definition("reconcile_whale_alerts"))
+    again = reconcile_whale_alerts(spark, tangled_dir, output=warehouse.root)
+    assert again.where("alerts_before <> alerts_after").isEmpty()
+    whales = warehouse.transfers.read().where("amount >= 50000").drop("token_symbol")
+    assert sorted(values(warehouse.alerts.read())) == sorted(values(whales))
+
+
 def test_a_winner_without_logs_retracts_no_alert(spark):
     def loser(number: int) -> tuple:
         whale = raw_log(0, 60_000, transactionHash=word(number))
