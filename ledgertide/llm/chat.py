@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgertide.llm.columns import excerpts, running_totals, whole_text
 from ledgertide.plans.joins import broadcast_if_small, skewed_join, stack
 from ledgertide.plans.ranking import top_per_group
-from ledgertide.plans.staging import freeing_shuffles, release, stage, stage_measured
+from ledgertide.plans.staging import freeing_shuffles, release, shared, stage, stage_measured
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
@@ -91,8 +91,9 @@ def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
     levels = _climb(links)
     jumps = [level.select("node", "above").where(F.isnotnull("above")) for level in levels]
     answered = jumps[0].select(F.col("above").alias("node")).distinct()
+    # Left to itself, Spark would join and sort each level apart, all in the same tasks.
     leaves = (
-        _rooted(levels)
+        shared(_rooted(levels))
         .join(answered, "node", "left_anti")
         .select("node", "node.conv_id", "depth", F.try_divide("total", "scored").alias("score"))
     )
