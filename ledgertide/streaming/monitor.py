@@ -1,5 +1,7 @@
 """Ingestion and the live views of what it stores, run as one application."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,18 +46,19 @@ class StoreMonitor:
         """Ingest a landing folder and follow it. Each stream resumes from its own checkpoint."""
         warehouse = self._warehouse
         deliveries = stream_landed(warehouse.spark, landing)
-        prices = _added(warehouse.transactions, "block_number", "gas_price_gwei")
-        sent = _added(warehouse.transfers, "from_address", "amount")
-        moved = _added(warehouse.transfers, "block_number", "tx_hash", "to_address", *sent.columns)
+        # Each view opens its own sources, so that streams running side by side share no reader.
+        prices = partial(_added, warehouse.transactions, "block_number", "gas_price_gwei")
+        sent = partial(_added, warehouse.transfers, "from_address", "amount")
+        moved = partial(sent, "block_number", "tx_hash", "to_address")
         return StreamChain(
             drain,
             lambda: start_ingestion(
                 deliveries, warehouse, token=token, threshold=self._threshold, drain=drain
             ),
-            lambda: self.figures.start(prices, sent, drain),
-            lambda: self.blocks.start(prices, drain),
-            lambda: self.senders.start(sent, entities, drain),
-            lambda: self.whales.start(moved, entities, drain),
+            lambda: self.figures.start(prices(), sent(), drain),
+            lambda: self.blocks.start(prices(), drain),
+            lambda: self.senders.start(sent(), entities, drain),
+            lambda: self.whales.start(moved(), entities, drain),
         )
 
     def panels(self, newest_blocks: int = 20) -> DataFrame:

@@ -119,9 +119,9 @@ class StreamChain:
         self._have_ended = all if drain else any
         self._queries = [leader()]
         try:
-            if drain:
-                self._queries[0].awaitTermination()
             for start in followers:
+                if drain:
+                    self._queries[-1].awaitTermination()
                 self._queries.append(start())
         except BaseException:
             self.stop()
