@@ -3,6 +3,10 @@
 Cut two fingerprints that differ in at most k bits into `k // 2 + 1` segments, and one segment
 differs in at most one bit. Such segments are equal, or have an equal variant with one bit made a
 wildcard. For k = 3 that gives keys of 31 bits, where asking for equal segments gives only 16.
+
+Every table here grows with the corpus, so every join asks for a sort-merge. Left alone, Spark would
+judge a staged table by its compressed files, overlook that each value has 32 variants, and
+broadcast many millions of rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -103,7 +107,7 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
     )
     with_zero = variants.where("bit = 0").drop("bit")
     with_one = variants.where("bit = 1").drop("bit").withColumnRenamed("blocks", "other_blocks")
-    return with_zero.join(with_one, ["variant", "first_bit", "wildcard"]).select(
+    return with_zero.join(with_one.hint("merge"), ["variant", "first_bit", "wildcard"]).select(
         "first_bit",
         F.col("variant").alias("value"),
         "blocks",
@@ -131,7 +135,7 @@ def fingerprint_links(
     )
     block_of = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).alias("block")
     blocks = stage(
-        skewed_join(segments, values, ["value", "first_bit"])
+        skewed_join(segments, values.hint("merge"), ["value", "first_bit"])
         .groupBy("value", "first_bit", block_of)
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -143,7 +147,7 @@ def fingerprint_links(
         _one_bit_apart(values)
         .union(equal)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(blocks, ["value", "first_bit", "block"])
+        .join(blocks.hint("merge"), ["value", "first_bit", "block"])
         .withColumn("other_block", F.explode(F.sequence(first_other, F.col("other_blocks") - 1)))
         .join(other_blocks.hint("merge"), ["other_value", "first_bit", "other_block"])
         .select("members", "other_members")
@@ -166,7 +170,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     links = fingerprint_links(stage(prints.select("fingerprint").distinct()), max_distance)
     roots = connected_components(links.selectExpr("string(src)", "string(dst)"))
     roots = roots.selectExpr("bigint(node) AS fingerprint", "bigint(root)")
-    return prints.join(roots, "fingerprint", "left").select(
+    return prints.join(roots.hint("merge"), "fingerprint", "left").select(
         "identity", "fingerprint", F.coalesce("root", "fingerprint").alias("group")
     )
 
@@ -205,6 +209,6 @@ def drop_near_copies(
     return (
         rows.withColumns(keys)
         .dropDuplicates(list(keys))
-        .join(leaders.withColumns(keys), list(keys), "left_semi")
+        .join(leaders.withColumns(keys).hint("merge"), list(keys), "left_semi")
         .select("row.*")
     )

@@ -72,7 +72,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     components = levels[-1].select("node", "root")
     if len(levels) > 1:
         for finer in reversed(levels[:-1]):
-            components = _merged(finer.select("node", "root"), components)
+            # A level with small files can still be too large in memory to broadcast.
+            components = _merged(finer.select("node", "root"), components.hint("merge"))
         components = stage(components)
         release(*levels)
     return components

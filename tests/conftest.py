@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgertide.session import build_session
 from tests.builders import write_tables
@@ -56,6 +57,19 @@ def commits_can_be_stopped():
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written as Parquet during the test, staged ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

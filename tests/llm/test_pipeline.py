@@ -4,6 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from ledgertide.llm import queries
+from ledgertide.plans.staging import stage
 from tests.builders import values
 from tests.llm.corpus import documents, plain_encoder, prose, save
 
@@ -36,6 +37,16 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     ]
 
 
+def test_dropping_near_copies_broadcasts_nothing(spark, tmp_path, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    texts = [prose(2000, 1), f"{prose(2000, 1)} more", prose(50, 2), prose(50, 2)]
+    folder = save(tmp_path, documents=documents(spark, list(enumerate(texts))))
+    kept = corpus_pipeline.drop_near_copies(spark, queries.read_table(spark, folder), folder)
+    assert sorted(values(stage(kept), "doc_id")) == [0, 2]
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def test_redaction_keeps_the_character_count_true(spark):
     docs = documents(spark, [(1, "token: abcdef"), (2, "nothing here"), (3, None)])
     redacted = corpus_pipeline.redact_secrets(spark, docs, "").orderBy("doc_id")

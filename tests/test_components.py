@@ -61,6 +61,20 @@ def test_connected_components_of_a_long_path_a_hub_and_loose_ends(spark, configu
     )
 
 
+def test_levels_are_merged_without_a_broadcast(spark, configure, written_plans):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "10m",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "10",
+        }
+    )
+    edges = spark.createDataFrame(edge_table(ring(0, 40)))
+    roots = components.connected_components(edges, task_edges=20)
+    assert groups(values(roots, "node", "root")) == {frozenset(range(40))}
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def assert_strong_components_match(spark, edges) -> None:
     roots = components.strong_components(spark.createDataFrame(edge_table(set(edges))))
     found = {group for group in groups(values(roots)) if len(group) > 1}
