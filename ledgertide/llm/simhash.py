@@ -188,7 +188,7 @@ def near_copy_groups(
     """
     grouped = stage(_grouped(documents, shingle_words, max_distance))
     smallest = grouped.groupBy("group").agg(F.min("identity.doc_id").alias("component_id"))
-    return skewed_join(grouped, smallest, "group").select(
+    return skewed_join(grouped, smallest.hint("merge"), "group").select(
         "identity.doc_id", "fingerprint", "component_id"
     )
 

@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from ledgertide.llm import queries, simhash
+from ledgertide.plans.staging import stage
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, save
 
@@ -63,6 +64,15 @@ def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir, configure, c
     assert capsys.readouterr().out.partition("FileScan")[0].count("Exchange") == 1
 
 
+def test_grouping_broadcasts_nothing(spark, tmp_path, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    texts = [prose(2000, 1), f"{prose(2000, 1)} more", prose(50, 2), prose(50, 2)]
+    groups = queries.simhash_groups(spark, save(tmp_path, documents=numbered(spark, texts)))
+    assert dict(values(stage(groups), "doc_id", "component_id")) == {0: 0, 1: 0, 2: 2, 3: 2}
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(2000, 1), prose(50, 2)
     rows = [(None, text), (7, text), (5, f"{text} more"), (5, f"{text} more"), (5, other)]
