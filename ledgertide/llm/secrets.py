@@ -184,7 +184,7 @@ def _spans(
     group: int = 0,
     is_secret: Callable[[Column], Column] = lambda value: value.isNotNull(),
 ) -> Column:
-    """The places of `group`, which must end the pattern, in the matches that pass `is_secret`."""
+    """The places of the matches whose value, a `group` that ends them, passes `is_secret`."""
 
     def length(gap: Column, match: Column) -> Column:
         return F.length(gap) + F.coalesce(F.length(match), F.lit(0))
@@ -193,12 +193,20 @@ def _spans(
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     ends = running_totals(F.zip_with(F.split(text, pattern), matches, length))
 
-    def span(size: Column, end: Column) -> Column:
-        fields = {"start": end - size, "rank": F.lit(KINDS.index(kind)), "end": end}
+    def bounds(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def span(size: Column, match: Column) -> Column:
+        fields = {
+            "start": match["start"],
+            "rank": F.lit(KINDS.index(kind)),
+            "end": match["end"],
+            "value_start": match["end"] - size,
+        }
         return F.when(size > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
 
     def located(sizes: Column) -> Column:
-        found = F.array_compact(F.zip_with(sizes, ends, span))
+        found = F.array_compact(F.zip_with(sizes, F.zip_with(matches, ends, bounds), span))
         return F.when(F.array_max(sizes) > 0, found).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(pattern), group)
@@ -207,13 +215,15 @@ def _spans(
 
 
 def secret_spans(text: Column, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
-    """An array of (`kind`, `start`, `end`) in code points, end excluded, by start and then kind.
+    """An array of (`kind`, `start`, `end`, `value_start`), by start and then kind.
 
-    - `assign`: a value of 6 or more characters given to a password, secret, token or API key.
+    - `assign`: a password, secret, token or API key with its value of 6 or more characters.
     - `access`: a cloud access key id of 20 or more characters.
     - `hex`: 24 or more lower-case hex digits.
     - `random`: 16 or more varied base64 characters with a log ratio of at least `min_log_ratio`.
 
+    Places are in code points, end excluded. A span is the whole match, and the secret itself runs
+    from `value_start` to `end`; only an assignment starts before that, at its keyword.
     Spans of one kind never overlap, but one secret may be found as several kinds.
     """
 
@@ -231,7 +241,8 @@ def secret_spans(text: Column, model: SecretModel, min_log_ratio: float = MIN_LO
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        places = (span[name].alias(name) for name in ("start", "end", "value_start"))
+        return F.struct(kind.alias("kind"), *places)
 
     return F.transform(F.sort_array(let(text, of_all_kinds)), named)
 
@@ -255,15 +266,16 @@ def redact_secrets(
     min_log_ratio: float = MIN_LOG_RATIO,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """Replace each secret in `text` by the placeholder, once for spans that overlap or touch.
+    """Replace each secret in `text` by the placeholder, once for values that overlap or touch.
 
-    All rows and other columns stay, and so does a text without secrets, even a null one.
+    An assignment keeps its keyword. All rows and other columns stay, and so does a text without
+    secrets, even a null one.
     """
 
     def redact(text: Column, spans: Column) -> Column:
         # With starts and ends sorted apart, what lies from one end to the next start is clear.
         ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-        starts = F.concat(spans["start"], F.array(F.length(text)))
+        starts = F.concat(F.sort_array(spans["value_start"]), F.array(F.length(text)))
         gaps = excerpts(text, ends, starts)
         kept = F.filter(gaps, lambda gap, n: (gap != "") | (n == 0) | (n == F.size(spans)))
         return F.when(F.size(spans) > 0, F.array_join(kept, placeholder))

@@ -30,7 +30,7 @@ RULES = {
 
 def spans_by_rule(text: str) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -64,6 +64,19 @@ def test_rule_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", found[doc_id].spans) == listed
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_is_redacted(spark, model):
+    texts = numbered(spark, [f'\U0001f600 token = "{HEX}"', f"{HEX}api_key: hunter22"])
+    found = by_id(secrets.find_secrets(texts, model, min_log_ratio=float("inf")))
+    assert [span[:3] for span in found[0].spans] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert [span[:3] for span in found[1].spans] == [("hex", 0, 25), ("assign", 24, 41)]
+    assert [span.value_start for span in found[0].spans + found[1].spans] == [11, 11, 0, 33]
+    redacted = secrets.redact_secrets(texts, model, min_log_ratio=float("inf")).orderBy("doc_id")
+    assert values(redacted, "text") == [
+        '\U0001f600 token = "[REDACTED]"',
+        "[REDACTED]pi_key: [REDACTED]",
+    ]
+
+
 def test_the_chains_tell_unseen_keys_from_real_identifiers(spark, model):
     draw, letters = random.Random(2), string.ascii_letters + string.digits
     alphabets = letters, letters + "+/", letters + "-_", string.ascii_uppercase + string.digits
