@@ -20,6 +20,7 @@ from ledgertide.streaming.ingestion import start_ingestion
 _WHALE_FEED = """
     block_number bigint, usdt_amount decimal(38,6), from_address string, to_address string,
     tx_hash string, from_entity string, to_entity string, amount_text string"""
+_RECENT_BLOCKS = 20
 
 
 def _publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -29,11 +30,19 @@ def _publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def publish_profile(
-    transactions: DataFrame, transfers: DataFrame, entities: DataFrame, address: str, folder: str
+    transactions: DataFrame,
+    transfers: DataFrame,
+    entities: DataFrame,
+    address: str,
+    folder: str,
+    staged: bool = False,
 ) -> dict[str, DataFrame]:
-    """Publish a typed address's `eth_history`, `token_history` and `profile` under `folder`."""
+    """Publish a typed address's `eth_history`, `token_history` and `profile` under `folder`.
+
+    Set `staged` if `transfers` are its staged `own_transfers`.
+    """
     sent = wallets.eth_history(transactions, entities, address)
-    moved = reports.history_report(wallets.token_history(transfers, entities, address))
+    moved = reports.history_report(wallets.token_history(transfers, entities, address, staged))
     published = _publish_all({"eth_history": sent, "token_history": moved}, folder)
     profile = wallets.summarize_histories(*published.values(), entities, address)
     return {**published, "profile": publish(profile, f"{folder}/profile")}
@@ -57,6 +66,18 @@ def overview_panels(
     }
 
 
+def _newest_buckets(table: BlockTable, blocks: int) -> DataFrame:
+    """The rows of enough buckets to hold the newest `blocks` blocks. One usually does."""
+    starts, opened = table.bucket_starts(), 1
+    while opened < len(starts):
+        rows = table.read_range(starts[-opened], None)
+        # Every bucket holds at least one block.
+        if opened >= blocks or len(rows.select("block_number").distinct().take(blocks)) == blocks:
+            return rows
+        opened *= 2
+    return table.read()
+
+
 def _publish_whale_feed(transfers: BlockTable, entities: DataFrame, path: str) -> DataFrame:
     """Publish the feed by block bucket: those with new transfers, or all if labels changed."""
 
@@ -84,19 +105,33 @@ def publish_dashboard(
         release(*totals)
         return published
 
-    def publish_trail() -> DataFrame:
-        trail = reports.trail_report(trails.trace_two_hop(transfers, entities, address))
+    def publish_trail(own: DataFrame) -> DataFrame:
+        trail = reports.trail_report(trails.trace_two_hop(transfers, entities, address, own=own))
         return publish(reports.with_trail_headings(trail), f"{folder}/trail")
 
-    general, profile, trail, recent, whales = run_together(
+    def publish_wallet() -> dict[str, DataFrame]:
+        own = stage(wallets.own_transfers(transfers, address))
+        profile, trail = run_together(
+            spark,
+            partial(publish_profile, transactions, own, entities, address, folder, staged=True),
+            partial(publish_trail, own),
+        )
+        release(own)
+        return {**profile, "trail": trail}
+
+    def publish_recent_blocks() -> DataFrame:
+        newest = _newest_buckets(warehouse.transactions, _RECENT_BLOCKS)
+        series = overview.recent_block_stats(newest, _RECENT_BLOCKS)
+        return publish(series, f"{folder}/recent_blocks")
+
+    general, wallet, recent, whales = run_together(
         spark,
         publish_overview,
-        partial(publish_profile, transactions, transfers, entities, address, folder),
-        publish_trail,
-        lambda: publish(overview.recent_block_stats(transactions), f"{folder}/recent_blocks"),
+        publish_wallet,
+        publish_recent_blocks,
         partial(_publish_whale_feed, warehouse.transfers, entities, f"{folder}/whale_feed"),
     )
-    return {**general, **profile, "trail": trail, "recent_blocks": recent, "whale_feed": whales}
+    return {**general, **wallet, "recent_blocks": recent, "whale_feed": whales}
 
 
 def ingest_landed(landing: str, warehouse: Warehouse, token: Token = MAINNET_USDT) -> None:

@@ -76,14 +76,20 @@ def _largest_of_each(transfers: DataFrame, addresses: DataFrame, limit: int) ->
 
 
 def trace_two_hop(
-    transfers: DataFrame, entities: DataFrame, address: str, limit: int = 20
+    transfers: DataFrame,
+    entities: DataFrame,
+    address: str,
+    limit: int = 20,
+    own: DataFrame | None = None,
 ) -> DataFrame:
     """The first rows of a typed address's trail, largest first hop and then second hop first.
 
     Every first hop gives at least one row, so only the `limit` largest can appear, and of each
     recipient's transfers only the `limit` largest. The join is never larger than `limit` squared.
+    If the address's `own` transfers have been extracted already, the first hops come from those.
     """
-    first_hops = stage(_sent_by_one(transfers, address).orderBy(*_largest_first()).limit(limit))
+    sent = _sent_by_one(transfers if own is None else own, address)
+    first_hops = stage(sent.orderBy(*_largest_first()).limit(limit))
     second_hops = _largest_of_each(transfers, _recipients(first_hops), limit)
     pairs = _as_hop(first_hops, 1).join(_as_hop(second_hops, 2), "hop_1_recipient", "left")
     return with_labels(

@@ -36,11 +36,21 @@ def eth_history(transactions: DataFrame, entities: DataFrame, address: str) -> D
     )
 
 
-def token_history(transfers: DataFrame, entities: DataFrame, address: str) -> DataFrame:
-    """Every transfer that a typed address sent or received, newest block first."""
-    own = transfers.where(_involves(address))
+def own_transfers(transfers: DataFrame, address: str) -> DataFrame:
+    """The transfers that a typed address sent or received."""
+    return transfers.where(_involves(address))
+
+
+def token_history(
+    transfers: DataFrame, entities: DataFrame, address: str, staged: bool = False
+) -> DataFrame:
+    """Every transfer that a typed address sent or received, newest block first.
+
+    Set `staged` if `transfers` are its staged `own_transfers`, which saves a shuffle.
+    """
+    own = own_transfers(transfers, address)
     labelled = with_labels(own, entities, from_label="from_address", to_label="to_address")
-    return sort_selection(labelled, F.desc("block_number"), "log_index").select(
+    return sort_selection(labelled, F.desc("block_number"), "log_index", staged=staged).select(
         "block_number", "tx_hash", "from_address", "to_address", "amount", "from_label", "to_label"
     )
 

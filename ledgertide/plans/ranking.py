@@ -14,14 +14,17 @@ _BINS_PER_DOUBLING = 256
 _SLIVERS_PER_BIN = 2**16
 
 
-def sort_selection(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_selection(rows: DataFrame, *order: Column | str, staged: bool = False) -> DataFrame:
     """Sort rows that were filtered out of a large table.
 
     A sort reads its input twice, first to sample it. With a shuffle in between, that repeats only
     the selected rows and not the scan. Equal rows are ordered by the task that found them, so a
-    mass of copies can still be divided among partitions.
+    mass of copies can still be divided among partitions. A selection that has been `staged` is
+    cheap to read again and needs no such shuffle.
     """
-    found = rows.withColumn("_found_by", F.spark_partition_id()).hint("rebalance")
+    found = rows.withColumn("_found_by", F.spark_partition_id())
+    if not staged:
+        found = found.hint("rebalance")
     return found.orderBy(*order, "_found_by").drop("_found_by")
 
 

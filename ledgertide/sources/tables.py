@@ -202,6 +202,10 @@ class BlockTable(Table):
     def bucket(self) -> Column:
         return floor_divide(F.col(self._by), self.bucket_blocks).alias("block_bucket")
 
+    def bucket_starts(self) -> list[int]:
+        """The block at which each bucket that has rows begins, in ascending order."""
+        return sorted({self._bucket_of(folder) * self.bucket_blocks for folder in self._folders()})
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give few files of even size, each in block order.
 
