@@ -48,14 +48,23 @@ def start_ingestion(
             table.replace_blocks(headers, headers, batch)
             table.merge_fragments()
 
+        def append_transfers_alerts_and_counts() -> None:
+            with cached(blocks.decode_transfers(parsed, token)) as transfers:
+                # This write fills the cache, so the logs are decoded once for all three tables.
+                append(warehouse.transfers, transfers)
+                alerts = whale_alerts(transfers, threshold, "delivery_id")
+                counts = saved_counts(parsed, transactions, transfers)
+                run_together(
+                    parsed.sparkSession,
+                    lambda: append(warehouse.alerts, alerts),
+                    lambda: append(warehouse.block_counts, counts),
+                )
+
         transactions = blocks.flatten_transactions(parsed)
-        transfers = blocks.decode_transfers(parsed, token)
         run_together(
             parsed.sparkSession,
             lambda: append(warehouse.transactions, transactions),
-            lambda: append(warehouse.transfers, transfers),
-            lambda: append(warehouse.alerts, whale_alerts(transfers, threshold, "delivery_id")),
-            lambda: append(warehouse.block_counts, saved_counts(parsed, transactions, transfers)),
+            append_transfers_alerts_and_counts,
             lambda: append(warehouse.rejects, blocks.rejected_records(parsed, token)),
             replace_headers,
         )

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgertide.plans.staging import cached
@@ -89,6 +90,14 @@ def write_batches(
     return _start(stream.sparkSession, writer, checkpoint, drain)
 
 
+def _fill_cache(rows: DataFrame) -> int:
+    """Compute cached rows and count them on the way. `count` would scan them again and shuffle."""
+    observation = Observation()
+    counted = rows.select().observe(observation, F.count("*").alias("rows"))
+    counted.write.format("noop").mode("append").save()
+    return observation.get["rows"]
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], None],
@@ -100,8 +109,8 @@ def for_each_batch(
 
     def run(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            # Counting runs every partition, which a stateful stream needs even on a replay.
-            if rows.count():
+            # This runs every partition, which a stateful stream needs even on a replay.
+            if _fill_cache(rows):
                 handle(rows, batch)
 
     return write_batches(stream, run, checkpoint, drain, output_mode)
