@@ -246,10 +246,13 @@ class BlockTable(Table):
         Only buckets that already hold one of the blocks are rewritten; new heights are appended.
         """
         folders, held = self._folders(), self.read_blocks(blocks).select(self._by).distinct()
-        replaced = self._in_buckets(folders, self._extents(held)) if folders else []
+        extents = self._extents(held) if folders else {}
+        replaced = self._in_buckets(folders, extents)
         if not replaced:
             self.append(rows, batch)
         elif not self._has_taken(batch):
+            if sum(last - first + 1 for first, last in extents.values()) <= _MAX_BROADCAST_BLOCKS:
+                held = F.broadcast(held)
             kept = self._read(replaced).join(held, self._by, "left_anti")
             rewritten = self._write(stack(kept, rows.join(held, self._by, "left_semi")))
             added = self._write(rows.join(held, self._by, "left_anti"))

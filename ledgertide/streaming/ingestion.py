@@ -1,6 +1,7 @@
 """Streams from node deliveries into tables."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from ledgertide.operators import blocks
 from ledgertide.operators.audit import saved_counts
 from ledgertide.operators.overview import whale_alerts
 from ledgertide.plans.concurrency import run_together
-from ledgertide.plans.joins import stack
+from ledgertide.plans.joins import broadcast_if_few, stack
 from ledgertide.plans.staging import cached
 from ledgertide.settings import MAINNET_USDT, WHALE_THRESHOLD, Token
 from ledgertide.sources import schemas
@@ -123,19 +124,26 @@ class LiveTransfers:
     def _take(self, parsed: DataFrame, batch: Batch) -> None:
         run_together(
             parsed.sparkSession,
-            lambda: self._replace_older(blocks.best_deliveries(blocks.complete(parsed)), batch),
+            lambda: self._replace_older(parsed, batch),
             lambda: self.rejects.append(blocks.rejected_records(parsed, self._token), batch),
         )
         self.rejects.merge_fragments()
 
-    def _replace_older(self, offered: DataFrame, batch: Batch) -> None:
+    def _replace_older(self, parsed: DataFrame, batch: Batch) -> None:
+        # Winners are chosen by their headers, so no log is shuffled. Lines tell copies apart.
+        delivered = blocks.complete(parsed.withColumn("line", F.monotonically_increasing_id()))
+        header = ("block_number", "delivery_id", "block_hash", "line")
+        offered = blocks.best_deliveries(delivered).select(*header)
         # Each block has one row without a log index, to remember a winner without transfers.
-        standing = self._rows.read_blocks(offered).where(F.isnull("log_index"))
+        standing = self._rows.read_blocks(delivered).where(F.isnull("log_index"))
         standing = standing.select("block_number", F.col("delivery_id").alias("standing_id"))
         is_newer = F.isnull("standing_id") | (F.col("delivery_id") > F.col("standing_id"))
-        newer = offered.drop("transactions").join(standing, "block_number", "left").where(is_newer)
-        with cached(newer):
-            markers = newer.select("block_number", "delivery_id", "block_hash")
-            transfers = blocks.decode_transfers(newer, self._token, "block_hash")
-            self._rows.replace_blocks(markers, stack(markers, transfers), batch)
+        newer = offered.join(standing, "block_number", "left").where(is_newer)
+        # An empty table has no blocks to look up, so the choice is then used only once.
+        with cached(newer) if self._rows.folders() else nullcontext():
+            lines = broadcast_if_few(newer.select("line"), among=parsed)
+            transfers = blocks.decode_transfers(delivered, self._token, "block_hash", "line")
+            # A semi join would be pushed into both halves, and make the choice twice.
+            rows = stack(delivered.select(*header), transfers).join(lines, "line")
+            self._rows.replace_blocks(newer, self._rows.clustered(rows), batch)
         self._rows.merge_fragments()
